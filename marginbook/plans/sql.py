@@ -9,16 +9,23 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 VIEWS = "views.sql"
 
 
-def equivalent_sql(query: Callable) -> str | None:
-    """One self-contained statement with the query's result; ``None`` if SQL cannot state it."""
-    folder = Path(inspect.getfile(query)).parent
-    statement = folder / f"{query.__name__}.sql"
-    if not statement.exists():
-        return None
-    view_files = [Path(__file__).with_name(VIEWS), folder / VIEWS]
+def _folder_of(owner: Callable | ModuleType) -> Path:
+    return Path(inspect.getfile(owner)).parent
+
+
+def with_views(statement: str, owner: Callable | ModuleType) -> str:
+    """Make a statement self-contained, with the common views and those beside its owner."""
+    view_files = [Path(__file__).with_name(VIEWS), _folder_of(owner) / VIEWS]
     views = ",\n".join(file.read_text("utf-8").strip() for file in view_files if file.exists())
-    return f"WITH\n{views}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"WITH\n{views}\nSELECT * FROM (\n{statement})"
+
+
+def equivalent_sql(query: Callable) -> str | None:
+    """One statement with the query's result; ``None`` if SQL cannot state it."""
+    statement = _folder_of(query) / f"{query.__name__}.sql"
+    return with_views(statement.read_text("utf-8"), query) if statement.exists() else None

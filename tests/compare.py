@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from marginbook.plans import loading
+from marginbook.plans.sql import with_views
 from marginbook.sources.schemas import SCHEMAS
 
 
@@ -24,6 +26,17 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the library's common table expressions."""
+    with duck(folder) as connection:
+        return connection.sql(with_views(statement, loading)).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
