@@ -1,22 +1,23 @@
 """Outlier limits by sigma clipping: set extreme amounts aside, measure the rest, and repeat.
 
-What is kept is always an interval, so a pass carries only two bounds per group. All groups advance
-together, and each pass is one scan of the amount counts with map-side aggregation.
+What is kept is always an interval, so a group's whole state is two bounds and three exact sums. All
+groups advance together. A pass scans the amount counts once, and takes only the newly dropped
+amounts off the sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marginbook.frames import materialize
+from marginbook.frames import materialize, stack
 from marginbook.functions.money import ratio
 from marginbook.operators.entries import booked_items
 from marginbook.sources.ledger import Ledger
 from marginbook.sources.schemas import AMOUNT
 
 GROUP = ["side", "warehouse_base_id", "title_id"]
-MAX_BROADCAST_GROUPS = 100_000
+SUM_TYPES = {"kept": "bigint", "total": "decimal(30,3)", "squares": "decimal(38,6)"}
 # A few units in the last place of a double, so that an amount exactly on a limit is kept.
 ROUNDING_SLACK = 1 + 1e-14
 
@@ -31,18 +32,19 @@ def clipped_limits(ledger: Ledger, deviations: float = 3.0, max_passes: int = 10
         raise ValueError("less than one deviation could drop every amount")
     counts = ledger.both_sides(booked_items).groupBy(*GROUP, "amount").count()
     counts = materialize(counts, "amount-counts")
-    extremes = [F.min("amount").alias("low"), F.max("amount").alias("high")]
-    state = materialize(counts.groupBy(*GROUP).agg(*extremes, *_moments()), "amount-moments")
-    few_groups = state.count() <= MAX_BROADCAST_GROUPS
-    state = state.withColumns({"items": F.col("kept"), "passes": F.lit(0)})
-
-    for _ in range(max_passes):
-        bounds = _narrowed(state, deviations)
-        kept = counts.join(F.broadcast(bounds) if few_groups else bounds, GROUP)
-        kept = kept.where(F.col("amount").between(F.col("low"), F.col("high")))
-        dropped_some = (F.col("kept") < F.col("kept_before")).cast("int")
-        state = kept.groupBy(*bounds.columns).agg(*_moments())
-        state = state.withColumn("passes", F.col("passes") + dropped_some)
+    start = _terms(counts, sign=1).groupBy(*GROUP).agg(
+        *_sums(),
+        F.min("amount").alias("low"),
+        F.max("amount").alias("high"),
+        F.sum("kept").alias("items"),
+        F.lit(0).alias("passes"),
+    )
+    state = materialize(start, "clipping")
+    for number in range(1, max_passes + 1):
+        progress, dropping = Observation(), F.count_if(F.col("passes") == number).alias("dropping")
+        state = materialize(_clip(state, counts, deviations).observe(progress, dropping), "clipping")
+        if not progress.get.get("dropping"):
+            break
 
     mean = F.col("centre") + F.col("drift")
     return _described(state).select(
@@ -56,13 +58,20 @@ def clipped_limits(ledger: Ledger, deviations: float = 3.0, max_passes: int = 10
     )
 
 
-def _moments() -> list[Column]:
-    amount, count = F.col("amount"), F.col("count")
-    return [
-        F.sum(count).alias("kept"),
-        F.sum(amount * count).alias("sum"),
-        F.sum(amount * amount * count).alias("squares"),
-    ]
+def _terms(counts: DataFrame, sign: int) -> DataFrame:
+    """What each counted amount adds to its group's sums, or takes off them."""
+    weight = f"{sign} * `count`"
+    return counts.selectExpr(
+        *GROUP,
+        "amount",
+        f"{weight} AS kept",
+        f"{weight} * amount AS total",
+        f"{weight} * (amount * amount) AS squares",
+    )
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).cast(data_type).alias(name) for name, data_type in SUM_TYPES.items()]
 
 
 def _described(state: DataFrame) -> DataFrame:
@@ -71,26 +80,37 @@ def _described(state: DataFrame) -> DataFrame:
     The squares are moved to the centre while they are exact decimals. Only then do they become
     doubles, so large and nearly equal amounts lose no precision.
     """
-    kept, summed, centre = F.col("kept"), F.col("sum"), F.col("centre")
-    centred_squares = F.col("squares") - centre * (summed * 2 - centre * kept)
+    kept, total, centre = F.col("kept"), F.col("total"), F.col("centre")
+    centred_squares = F.col("squares") - centre * (total * 2 - centre * kept)
     variance = ratio(centred_squares, kept) - F.pow("drift", 2)
     return (
-        state.withColumn("centre", (summed / kept).cast(AMOUNT))
-        .withColumn("drift", ratio(summed - centre * kept, kept))
+        state.withColumn("centre", (total / kept).cast(AMOUNT))
+        .withColumn("drift", ratio(total - centre * kept, kept))
         .withColumn("stddev", F.sqrt(F.greatest(variance, F.lit(0.0))))
     )
 
 
-def _narrowed(state: DataFrame, deviations: float) -> DataFrame:
-    """Each group's bounds for the next pass."""
-    reach = F.col("stddev") * (deviations * ROUNDING_SLACK)
-    below = F.ceil((F.col("drift") - reach).cast("decimal(30,12)"), F.lit(AMOUNT.scale))
-    above = F.floor((F.col("drift") + reach).cast("decimal(30,12)"), F.lit(AMOUNT.scale))
-    return _described(state).select(
-        *GROUP,
-        "items",
-        "passes",
-        F.col("kept").alias("kept_before"),
-        F.greatest("low", F.col("centre") + below).cast(AMOUNT).alias("low"),
-        F.least("high", F.col("centre") + above).cast(AMOUNT).alias("high"),
+def _clip(state: DataFrame, counts: DataFrame, deviations: float) -> DataFrame:
+    """The state after one more pass."""
+    reach, places = F.col("stddev") * (deviations * ROUNDING_SLACK), F.lit(AMOUNT.scale)
+    below = F.ceil((F.col("drift") - reach).cast("decimal(30,12)"), places)
+    above = F.floor((F.col("drift") + reach).cast("decimal(30,12)"), places)
+    narrowed = _described(state).select(
+        *state.columns,
+        F.greatest("low", F.col("centre") + below).cast(AMOUNT).alias("new_low"),
+        F.least("high", F.col("centre") + above).cast(AMOUNT).alias("new_high"),
+    )
+    dropped = counts.join(narrowed, GROUP).where(
+        "amount BETWEEN low AND high AND amount NOT BETWEEN new_low AND new_high"
+    )
+    return (
+        stack([narrowed, _terms(dropped, sign=-1)])
+        .groupBy(*GROUP)
+        .agg(
+            *_sums(),
+            F.max("new_low").alias("low"),
+            F.max("new_high").alias("high"),
+            F.max("items").alias("items"),
+            (F.max("passes") + (F.count("amount") > 0).cast("int")).alias("passes"),
+        )
     )

@@ -31,7 +31,8 @@ def weekday_shares(ledger: Ledger, period: Period) -> DataFrame:
 def rhythm_segments(ledger: Ledger, period: Period, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each org's weekday shares and its ``segment``, found by distributed k-means."""
     shares = materialize(weekday_shares(ledger, period), "weekday-shares")
-    if shares.isEmpty():
+    # K-means needs two different points to start from.
+    if shares.select(SHARES).distinct().limit(2).count() < 2:
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)

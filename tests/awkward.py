@@ -161,7 +161,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     days = ["2020-01-01", "2023-01-31", "2023-02-01", "2023-12-31", "2024-01-01"]
     amounts = [-1, 0, 1, 99999, 100000, 100001, 199999, 200000, 2**31 - 1]
     entered = ["2023-06-30 23:59:59.999999", "2023-07-01 00:00:00"]
-    texts = [None, "", " \t\n", "a A a. a　b c\x85d", "a​b \x1cc﻿", "a A"]
+    texts = [None, "", " \t\n", "a A a. a　b\xa0c\x85d", "a​b \x1cc﻿", "a A"]
     return write_ledger(
         folder,
         companies=[(id_, f"C{id_}", name) for id_, name in enumerate(COMPANY_NAMES, 1)],

@@ -8,11 +8,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from marginbook.plans import loading
 from marginbook.plans.sql import with_views
 from marginbook.sources.schemas import SCHEMAS
+from marginbook.sources.store import Store
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -37,6 +39,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def files_of(store: Store, table: str) -> list[Path]:
+    """A stored table's data files, in the order of their names."""
+    folders = [Path(folder.removeprefix("file:")) for folder in store.tables[table].folders]
+    return [file for folder in folders for file in sorted(folder.glob("part-*"))]
+
+
+def in_file_order(store: Store, table: str, *columns: str) -> list[tuple]:
+    """Columns of a stored table, as a reader of its files would meet them."""
+    rows = [row for file in files_of(store, table) for row in pq.ParquetFile(file).read().to_pylist()]
+    return [tuple(row[column] for column in columns) for row in rows]
+
+
+def rewritten(before: Store, after: Store, table: str) -> set[str]:
+    """The partitions of a table whose folders differ between two versions of a store."""
+    changed = set(before.tables[table].folders) ^ set(after.tables[table].folders)
+    return {folder.rpartition("=")[2] for folder in changed}
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from marginbook import build_session, open_ledger
+from marginbook.sources.files import Folder
 from tests.awkward import write_awkward_tables
 from tests.tables import WORKED_EXAMPLE, write_ledger
 
@@ -69,3 +71,19 @@ def source_of(tmp_path_factory):
 @pytest.fixture
 def ledger_of(spark, source_of):
     return lambda reports=(), **tables: open_ledger(spark, source_of(reports, **tables))
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which jobs write their files and are then stopped before they can commit."""
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "create_text", stop)
+            yield
+
+    return context

@@ -53,6 +53,16 @@ def january(day: int) -> date:
     return date(2024, 1, day)
 
 
+def posting(posting_id: int, day, amount, company_id: int = 1, at: str = WRITTEN) -> tuple:
+    """A sales posting for a shipment from warehouse 1."""
+    return (posting_id, "sales", company_id, 1, day, "shipment", "S", 1, 1, amount, at, at)
+
+
+def change(change_id: int, item_id: int, report_id=None, amount=None, kind="update", hour=12) -> tuple:
+    """A row of the item change log."""
+    return (change_id, item_id, kind, report_id, "S", 1, 1, amount, datetime(2024, 6, 1, hour))
+
+
 def _typed(value, data_type: pa.DataType):
     if value is not None and pa.types.is_decimal(data_type):
         return Decimal(str(value))
