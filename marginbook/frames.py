@@ -13,8 +13,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 200_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,11 +54,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast narrow rows whose number is known to be small; otherwise leave the join to Spark."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """End a stage after grouped rows, before they are joined back to what they came from.
+
+    Adaptive execution then learns their true size, and either broadcasts them or splits the other
+    side's hot keys. It can do neither while the join shares its stage with the grouping.
+    """
+    return rows.hint("rebalance")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached inside a ``with`` block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    """Keep rows cached inside a ``with`` block. Lost blocks are recomputed from lineage.
+
+    The cache is filled at once, so that the plans built on it know its size.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

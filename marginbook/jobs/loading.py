@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import materialize, stack
+from marginbook.frames import cached, materialize, stack
 from marginbook.functions.dates import WEEK, local_time
 from marginbook.functions.money import money
 from marginbook.operators import postings, samples, uploads
-from marginbook.operators.profit import on_side, report_totals
+from marginbook.operators.profit import report_totals
 from marginbook.periods import DateLike, MomentLike, Period, as_date, moment_or_now
 from marginbook.sources.lake import DAY, LedgerStore
 from marginbook.sources.ledger import Book, Ledger
@@ -87,14 +87,15 @@ def conform_uploads(
     spark: SparkSession, source: str, target: str, load_time: MomentLike | None = None
 ) -> DataFrame:
     """Convert uploaded lines to the ledger's types, and quarantine the rest with their text."""
-    lines = uploads.upload_lines(read_table(spark, source, UPLOADS))
-    conforming = F.col("violations") == ""
-    stamped = lines.drop("original").withColumn("loaded_at", local_time(moment_or_now(load_time)))
-    store = Store(spark, target).commit(
-        Write(CONFORMING_LINES, stamped.where(conforming)),
-        Write(QUARANTINED_LINES, lines.where(~conforming)),
-    )
-    return stack(map(store.read, (CONFORMING_LINES, QUARANTINED_LINES))).drop("original", "loaded_at")
+    store, loaded_at = Store(spark, target), local_time(moment_or_now(load_time))
+    with cached(uploads.upload_lines(read_table(spark, source, UPLOADS))) as lines:
+        conforming = lines.where("violations = ''").drop("original")
+        store.commit(
+            Write(CONFORMING_LINES, conforming.withColumn("loaded_at", loaded_at)),
+            Write(QUARANTINED_LINES, lines.where("violations != ''")),
+        )
+    stored = stack(map(store.read, (CONFORMING_LINES, QUARANTINED_LINES)))
+    return stored.drop("original", "loaded_at")
 
 
 def _with_new_ids(store: LedgerStore, accepted: DataFrame) -> DataFrame:
@@ -186,23 +187,20 @@ def close_postings(
     store = LedgerStore(spark, target, layout=DAY).start_from(source, MASTER_TABLES)
     if store.layout != DAY:
         raise ValueError("days can only be closed into a ledger that is stored by day")
-    feed = read_table(spark, source, POSTINGS)
+    feed, load_time = read_table(spark, source, POSTINGS), moment_or_now(load_time)
     if day is not None:
         feed = feed.where(F.col(DAY).isNull() | (F.col(DAY) == as_date(day)))
     days = partition_values(feed, DAY)
 
-    judged = postings.judge_postings(feed, store.ledger(), business_rules=False)
-    accepted = F.col("verdict") == postings.ACCEPTED
-    items = postings.condense_postings(judged.where(accepted), max(store.highest_ids().values()))
-    items = materialize(items, "closed-items")
-    invalid = judged.where(~accepted).drop("title_id").distinct()
-    if INVALID_POSTINGS in store:
-        earlier = store.read(INVALID_POSTINGS)
-        invalid = invalid.unionByName(earlier.join(feed, "posting_id", "left_anti"))
-
-    now = local_time(moment_or_now(load_time))
-    stamped = items.withColumns({"price": F.col("unit_price"), "created_at": now, "updated_at": now})
-    first_items = stamped.where("item_id = report_id")
-    books = [Book(side, first_items.where(on_side(side)), stamped.where(on_side(side))) for side in SIDES]
-    store.commit(*store.writing(*books, partitions=days), Write(INVALID_POSTINGS, invalid))
+    judging = postings.judge_postings(feed.distinct(), store.ledger(), business_rules=False)
+    with cached(judging) as judged:
+        accepted = F.col("verdict") == postings.ACCEPTED
+        last_id = max(store.highest_ids().values())
+        items = materialize(postings.condense_postings(judged.where(accepted), last_id), "closing")
+        invalid = judged.where(~accepted).drop("title_id")
+        if INVALID_POSTINGS in store:
+            not_closed = F.col(DAY).isNull() | ~F.col(DAY).cast("string").isin(days)
+            invalid = invalid.unionByName(store.read(INVALID_POSTINGS).where(not_closed)).distinct()
+        books = [postings.condensed_book(items, side, load_time) for side in SIDES]
+        store.commit(*store.writing(*books, partitions=days), Write(INVALID_POSTINGS, invalid))
     return items

@@ -118,9 +118,10 @@ def restore_items(spark: SparkSession, source: str, target: str, moment: MomentL
     store.stage(store.writing_items(Book(SALES, snapshot.reports, items)))
 
     restored = store.ledger().sales.items
+    report_ids = restored.select("report_id").distinct()
     violations = {
         "repeated ids": duplicate_keys(restored, ["item_id"]),
-        "unknown reports": orphan_rows(restored, "report_id", store.read(REPORTS[SALES])),
+        "unknown reports": orphan_rows(report_ids, "report_id", store.read(REPORTS[SALES])),
     }
     found = stack(rows.select(F.lit(name).alias("violation")) for name, rows in violations.items())
     if counts := dict(found.groupBy("violation").count().collect()):

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
-from marginbook.functions.money import money, or_zero
+from marginbook.frames import measured, stack
+from marginbook.functions.money import or_zero, total
 from marginbook.sources.ledger import Book
 from marginbook.sources.schemas import ITEM, ORG_DAY
 
@@ -89,27 +89,22 @@ def daily_movements(book: Book, applied: DataFrame, incoming: DataFrame) -> Data
     name is taken back as it was and booked as it is now, so repeated and outdated changes cancel
     out. Days that do not move give no row.
     """
-    touched = incoming.select("item_id").distinct()
-    history = applied.join(touched, "item_id", "left_semi")
-    first_touched = touched.join(history.select("item_id").distinct(), "item_id", "left_anti")
-
-    def booked(items: DataFrame, sign: int) -> DataFrame:
-        signed = (F.col("amount") * sign).alias("amount")
-        return items.select("report_id", F.lit(sign).alias("items"), signed)
-
-    moves = stack(
-        [
-            booked(book.items.join(first_touched, "item_id", "left_semi"), -1),
-            booked(latest_versions(history).where("NOT deleted"), -1),
-            booked(latest_versions(history.unionByName(incoming)).where("NOT deleted"), 1),
-        ]
-    )
-    per_report = moves.groupBy("report_id").agg(
-        F.sum("items").alias("items"), F.sum("amount").alias("amount")
-    )
+    # The book's own rows have no change time, and a null sorts before every change.
+    earlier = stack([book.items, applied]).withColumn("is_earlier", F.lit(True))
+    touched = measured(incoming.select("item_id").distinct())
+    held_by = F.when(~F.col("change_kind").eqNullSafe(DELETE), F.col("report_id"))
+    version = F.struct("changed_at", "change_id", held_by.alias("report_id"), "amount")
+    taken_back = F.max(F.when(F.col("is_earlier"), version)).withField("sign", F.lit(-1))
+    booked = F.max(version).withField("sign", F.lit(1))
     return (
-        per_report.join(book.reports, "report_id")
+        stack([earlier.join(touched, "item_id", "left_semi"), incoming])
+        .groupBy("item_id")
+        .agg(F.array(taken_back, booked).alias("moves"))
+        .select(F.inline("moves"))
+        .groupBy("report_id")
+        .agg(F.sum("sign").alias("items"), F.sum(F.col("sign") * F.col("amount")).alias("amount"))
+        .join(book.reports, "report_id")
         .groupBy(*ORG_DAY)
-        .agg(F.sum("items").alias("item_count"), money(F.sum("amount")).alias("sales_amount"))
+        .agg(F.sum("items").alias("item_count"), total("amount").alias("sales_amount"))
         .where("item_count != 0 OR sales_amount != 0")
     )

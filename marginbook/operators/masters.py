@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
+from marginbook.frames import broadcast_if_few, measured, stack
 from marginbook.functions.money import or_zero
 from marginbook.functions.text import code_key
 from marginbook.operators.numbering import number_rows
@@ -18,20 +19,37 @@ from marginbook.sources.schemas import MASTER_TABLES, ORG, SIDES
 OPTIONS_PER_BLOCK = 1024
 
 
-def master_list(ledger: Ledger) -> DataFrame:
-    """All rows of the four masters; ``list_no`` numbers each table's rows by id."""
+def _master_rows(ledger: Ledger) -> DataFrame:
     rows = stack(ledger.table(name).withColumn("table_name", F.lit(name)) for name in MASTER_TABLES)
-    ordered = rows.select("table_name", "id", "code", "name", "disabled").orderBy("table_name", "id")
-    numbered = number_rows(ordered, "list_no", within=["table_name"])
-    return numbered.select("table_name", "id", "list_no", "code", "name", "disabled")
+    return rows.select("table_name", "id", "code", "name", "disabled")
+
+
+def master_sizes(ledger: Ledger) -> dict[str, int]:
+    """The number of rows of each of the four masters."""
+    counts = dict(_master_rows(ledger).groupBy("table_name").count().collect())
+    return {name: counts.get(name, 0) for name in MASTER_TABLES}
+
+
+def master_list(ledger: Ledger, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """All rows of the four masters; ``list_no`` numbers each table's rows by id.
+
+    A caller that already has ``master_sizes`` can pass them in.
+    """
+    sizes, table = sizes or master_sizes(ledger), F.col("table_name")
+    numbered = number_rows(_master_rows(ledger).orderBy(table, "id"), "number")
+    in_earlier_tables = sum((table > name).cast("bigint") * size for name, size in sizes.items())
+    list_no = (F.col("number") - in_earlier_tables).alias("list_no")
+    return numbered.select(table, "id", list_no, "code", "name", "disabled")
 
 
 def with_references(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """Look up the company, warehouse and side's title code of unchecked rows.
 
-    Adds ``company_known``, ``warehouse_known`` and ``title_id``, all null where nothing is found.
+    Adds ``title_id``, and the flags that ``unknown_references`` reads. Companies are many, so each
+    distinct id is looked up once and only the unknown ones come back to the rows.
     """
-    companies = ledger.companies.select("company_id", F.lit(True).alias("company_known"))
+    strangers = rows.select("company_id").distinct().join(ledger.companies, "company_id", "left_anti")
+    strangers = measured(strangers).withColumn("company_unknown", F.lit(True))
     warehouses = ledger.warehouses.select("warehouse_base_id", F.lit(True).alias("warehouse_known"))
     titles = stack(
         ledger.titles(side).select(
@@ -43,15 +61,15 @@ def with_references(rows: DataFrame, ledger: Ledger) -> DataFrame:
         rows.withColumn("title_key", code_key("title_code"))
         .join(titles, ["side", "title_key"], "left")
         .join(warehouses, "warehouse_base_id", "left")
-        .join(companies, "company_id", "left")
+        .join(strangers, "company_id", "left")
         .drop("title_key")
     )
 
 
 def unknown_references() -> dict[str, Column]:
-    """The faults that ``with_references`` can reveal, by name."""
+    """The faults that ``with_references`` can reveal, by name. A null reference is unknown."""
     return {
-        "unknown_company": F.col("company_known").isNull(),
+        "unknown_company": F.col("company_id").isNull() | F.col("company_unknown").isNotNull(),
         "unknown_warehouse": F.col("warehouse_known").isNull(),
         "unknown_title": F.col("title_id").isNull(),
     }
@@ -65,14 +83,15 @@ def has_bad_side() -> Column:
 def with_each(rows: DataFrame, options: DataFrame, option_count: int) -> DataFrame:
     """Repeat every row once for each of the ``option_count`` distinct options.
 
-    Options are packed into lists of about a thousand, and rows fetch each list by an equi-join. No
-    task holds more than one list, and Spark broadcasts the lists only while they are small.
+    Options are packed into lists of about a thousand, and rows fetch each list by an equi-join. A
+    few lists are broadcast; many spread that join evenly over the cluster.
     """
     blocks = max(1, math.ceil(option_count / OPTIONS_PER_BLOCK))
     block = F.pmod(F.hash(*options.columns), F.lit(blocks)).alias("_block")
     lists = options.groupBy(block).agg(F.collect_list(F.struct(*options.columns)).alias("_options"))
     wanting = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return wanting.join(lists, "_block").select(*rows.columns, F.inline("_options"))
+    paired = wanting.join(broadcast_if_few(lists, option_count), "_block")
+    return paired.select(*rows.columns, F.inline("_options"))
 
 
 def org_grid(ledger: Ledger) -> DataFrame:

@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.frames import materialize
-from marginbook.functions.money import or_zero
 
 
-def number_rows(
-    rows: DataFrame, name: str, within: Sequence[str] = (), running: Mapping[str, str] | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, running: Mapping[str, str] | None = None) -> DataFrame:
     """Number rows 1, 2, 3... in their present order, without gaps.
 
-    Sort the rows first if the order matters. ``within`` restarts the numbers for each group and
-    must then be the leading sort keys. ``running`` maps new columns to the columns that they sum
-    up to and including each row.
+    Sort the rows first if the order matters. ``running`` maps new columns to the non-null columns
+    that they sum up to and including each row.
 
-    Each partition numbers its own rows, and is then shifted by the size of the partitions before
-    it. The positions are stored first, so a retried task cannot hand out different numbers.
+    Each partition numbers its own rows, and is then shifted by the partitions before it; only one
+    row of sums per partition is collected. The positions are stored first, so a retried task cannot
+    hand out different numbers.
     """
     running = running or {}
     position = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = materialize(rows.withColumns(position), "numbering")
-
-    block = ["_block", *within]
-    earlier_blocks = (
-        Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    sizes = placed.groupBy(*block).agg(
-        F.count("*").alias(name),
-        F.min("_serial").alias("_first"),
-        *[F.sum(summed).alias(column) for column, summed in running.items()],
+    sums = placed.groupBy("_block").agg(
+        F.count("*").alias(name), *[F.sum(running[column]).alias(column) for column in running]
     )
-    offsets = sizes.withColumns(
-        {column: or_zero(F.sum(column).over(earlier_blocks)) for column in (name, *running)}
-    )
-
-    so_far = Window.partitionBy(*block).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    shifted = {column: F.col(column) + F.sum(running[column]).over(so_far) for column in running}
-    shifted[name] = F.col(name) + F.col("_serial") - F.col("_first") + 1
-    # Without groups there is one offset per partition, which is always few enough to broadcast.
-    offsets = offsets if within else F.broadcast(offsets)
-    return placed.join(offsets, block).withColumns(shifted).select(*rows.columns, name, *running)
+    blocks = {row["_block"]: row for row in sums.collect()}
+
+    def before_block(column: str) -> Column:
+        sizes = [blocks[n][column] if n in blocks else 0 for n in range(max(blocks, default=0))]
+        # One text literal stays cheap to plan even for many thousands of partitions.
+        offsets = F.split(F.lit(",".join(map(str, accumulate(sizes, initial=0)))), ",")
+        return F.get(offsets, F.col("_block")).cast(sums.schema[column].dataType)
+
+    # The low 33 bits of a monotonically increasing id count the rows within their partition.
+    number = before_block(name) + F.col("_serial") % 2**33 + 1
+    so_far = Window.partitionBy("_block").orderBy("_serial")
+    totals = [(before_block(new) + F.sum(running[new]).over(so_far)).alias(new) for new in running]
+    return placed.select(*rows.columns, number.alias(name), *totals)

@@ -6,13 +6,20 @@ to be gone, unless they say otherwise.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginbook.frames import measured
 from marginbook.functions.checks import first_of
-from marginbook.functions.dates import SECONDS_PER_HOUR, date_of, hour_start, seconds_between
+from marginbook.functions.dates import (
+    SECONDS_PER_HOUR,
+    date_of,
+    hour_start,
+    local_time,
+    seconds_between,
+)
 from marginbook.functions.grades import (
     ABNORMAL_AMOUNT,
     QUALITY_LIMITS,
@@ -23,9 +30,9 @@ from marginbook.functions.grades import (
 from marginbook.functions.money import or_zero, ratio, sum_or_zero, total
 from marginbook.operators.masters import has_bad_side, unknown_references, with_references
 from marginbook.operators.numbering import number_rows
-from marginbook.operators.profit import NAMES, side_amounts
-from marginbook.sources.ledger import Ledger
-from marginbook.sources.schemas import BUSINESS_KEY, ORG_DAY, PRICE, SIDES
+from marginbook.operators.profit import NAMES, on_side, side_amounts
+from marginbook.sources.ledger import Book, Ledger
+from marginbook.sources.schemas import BUSINESS_KEY, ITEM, ORG_DAY, PRICE, REPORT, SIDES
 
 ACCEPTED = "accepted"
 WAREHOUSE_HOUR = ["warehouse_base_id", "hour_start"]
@@ -63,20 +70,29 @@ def judge_postings(postings: DataFrame, ledger: Ledger, business_rules: bool = T
 def condense_postings(accepted: DataFrame, last_id: int = 0) -> DataFrame:
     """One item per report, size and unit price, with new ``report_id`` and ``item_id``.
 
-    Copies count once. Items are numbered from ``last_id + 1``, and a report takes the number of its
-    first item, which saves numbering twice.
+    Items are numbered from ``last_id + 1``. A report takes the number of its first item, which
+    saves numbering twice.
     """
     report = ["side", *BUSINESS_KEY]
     price = or_zero("unit_price").cast(PRICE).alias("unit_price")
-    distinct = accepted.select("posting_id", *report, "size", price, "quantity", "amount").distinct()
-    items = distinct.groupBy(*report, "size", "unit_price").agg(
+    items = accepted.groupBy(*report, "size", price).agg(
         F.count("*").alias("posting_count"),
         sum_or_zero("quantity").alias("quantity"),
         total("amount").alias("amount"),
     )
     numbered = number_rows(items, "item_id").withColumn("item_id", F.col("item_id") + last_id)
     reports = numbered.groupBy(*report).agg(F.min("item_id").alias("report_id"))
-    return numbered.join(reports, report).select(*items.columns, "report_id", "item_id")
+    return numbered.join(measured(reports), report).select(*items.columns, "report_id", "item_id")
+
+
+def condensed_book(items: DataFrame, side: str, load_time: datetime) -> Book:
+    """One side's rows of ``condense_postings`` as reports and items, written at ``load_time``."""
+    now = local_time(load_time)
+    rows = items.where(on_side(side)).withColumns(
+        {"price": F.col("unit_price"), "created_at": now, "updated_at": now}
+    )
+    reports = rows.where("item_id = report_id").select(REPORT.names)
+    return Book(side, reports, rows.select(*ITEM.names, "target_date"))
 
 
 def posted_totals(postings: DataFrame, keys: list[str]) -> DataFrame:

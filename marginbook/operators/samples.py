@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.frames import broadcast_if_few
 from marginbook.functions.dates import local_time
-from marginbook.operators.masters import master_list, with_each
+from marginbook.operators.masters import master_list, master_sizes
 from marginbook.periods import Period
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import (
@@ -40,8 +41,8 @@ def report_grids(ledger: Ledger, period: Period) -> dict[str, DataFrame]:
 
     The number follows from the masters' order by id, so it does not depend on how rows are split.
     """
-    listed = master_list(ledger)
-    sizes = dict(listed.groupBy("table_name").count().collect())
+    sizes = master_sizes(ledger)
+    listed = master_list(ledger, sizes)
     cores = listed.sparkSession.sparkContext.defaultParallelism
 
     def places(table: str, id_name: str, place_name: str) -> DataFrame:
@@ -50,14 +51,17 @@ def report_grids(ledger: Ledger, period: Period) -> dict[str, DataFrame]:
 
     def grid(side: str) -> DataFrame:
         axes = {"warehouse_base_id": WAREHOUSES, "title_id": TITLES[side]}
-        size = period.days * math.prod(sizes.get(table, 0) for table in (COMPANIES, *axes.values()))
+        size = period.days * math.prod(sizes[table] for table in (COMPANIES, *axes.values()))
         # The companies are few next to what they unfold into, so they are spread out first.
         tasks = max(cores, math.ceil(size / REPORTS_PER_TASK))
         rows = places(COMPANIES, "company_id", "serial").repartition(tasks, "company_id")
         for id_name, table in axes.items():
-            count = sizes.get(table, 0)
-            rows = with_each(rows, places(table, id_name, "place"), count)
-            rows = rows.withColumn("serial", F.col("serial") * count + F.col("place")).drop("place")
+            count = sizes[table]
+            rows = (
+                rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+                .join(broadcast_if_few(places(table, id_name, "place"), count), "place")
+                .withColumn("serial", F.col("serial") * count + F.col("place"))
+            )
         dated = rows.withColumn("target_date", F.explode(period.dates()))
         serial = F.col("serial") * period.days + period.position()
         return dated.select(*BUSINESS_KEY, serial.alias("serial"))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.frames import measured
 from marginbook.functions.dates import local_time, month_label, month_start
 from marginbook.functions.money import money, sum_or_zero, total
 from marginbook.operators.profit import on_side, profit_by, report_totals
@@ -42,7 +43,7 @@ def remap_values(rows: DataFrame, column: str, pairs: Pairs) -> DataFrame:
         .when(F.col("_choices") > 1, conflict)
         .otherwise(F.col(column))
     )
-    matched = rows.join(choices, F.col(column) == F.col("_old"), "left")
+    matched = rows.join(measured(choices), F.col(column) == F.col("_old"), "left")
     return matched.withColumn(column, value).select(rows.columns)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
+from marginbook.frames import measured, stack
 from marginbook.functions.checks import (
     Checked,
     check_date,
@@ -116,11 +116,11 @@ def judge_batches(screened: DataFrame, ledger: Ledger) -> DataFrame:
     claims = stack(rows.select(*REPORT_KEY) for rows in (sound, booked_matches(sound, ledger)))
     contested = claims.groupBy(*REPORT_KEY).count().where("count > 1")
     duplicate = F.when(F.col("fault").isNull() & F.col("count").isNotNull(), DUPLICATE)
-    judged = screened.join(contested, REPORT_KEY, "left").withColumns(
+    judged = screened.join(measured(contested), REPORT_KEY, "left").withColumns(
         {name: F.coalesce(duplicate, name) for name in ("fault", "reasons")}
     )
     batches = judged.groupBy(*BATCH_SIDE).agg((F.count("fault") == 0).alias("accepted"))
-    return judged.join(batches, BATCH_SIDE).select(*screened.columns, "accepted")
+    return judged.join(measured(batches), BATCH_SIDE).select(*screened.columns, "accepted")
 
 
 def batch_outcomes(judged: DataFrame) -> DataFrame:

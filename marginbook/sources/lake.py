@@ -34,9 +34,12 @@ def ledger_tables(spark: SparkSession, source: str) -> dict[str, Table]:
 def _ledger_of(
     spark: SparkSession, tables: Mapping[str, Table], partitions: Collection[str] | None = None
 ) -> Ledger:
-    return Ledger(
-        lambda name: tables[name].read(spark, partitions if name in FACT_TABLES else None)
-    )
+    def read(name: str) -> DataFrame:
+        if name not in tables:
+            raise LookupError(f"the store holds no ledger table {name}")
+        return tables[name].read(spark, partitions if name in FACT_TABLES else None)
+
+    return Ledger(read)
 
 
 def open_ledger(spark: SparkSession, source: str) -> Ledger:

@@ -2,6 +2,8 @@
 
 from itertools import accumulate, product
 
+from pyspark.sql import functions as F
+
 from marginbook.operators.entries import nest_item_pages
 from marginbook.operators.masters import OPTIONS_PER_BLOCK, with_each
 from marginbook.operators.numbering import number_rows
@@ -16,10 +18,12 @@ def test_numbers_and_running_totals_continue_across_partitions(spark):
     assert rows_of(numbered) == list(zip(ids, range(1, 300), accumulate(ids)))
 
 
-def test_numbers_restart_in_groups_that_span_partitions(spark):
-    rows = spark.range(300, numPartitions=7).selectExpr("id", "id DIV 110 AS kind")
-    numbered = number_rows(rows, "number", within=["kind"])
-    assert rows_of(numbered, "id", "number") == [(id_, id_ % 110 + 1) for id_ in range(300)]
+def test_numbers_follow_a_sort_that_splits_a_large_tie(spark):
+    rows = spark.range(300).selectExpr("id", "greatest(id, 200) AS score")
+    ordered = rows.repartitionByRange(7, F.desc("score"), "id")
+    numbered = number_rows(ordered.sortWithinPartitions(F.desc("score"), "id"), "number")
+    expected = [*range(299, 200, -1), *range(201)]
+    assert rows_of(numbered, "number", "id") == list(enumerate(expected, 1))
 
 
 def test_a_grid_is_whole_when_its_options_need_several_lists(spark):
