@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.grades import AlertThresholds
 from marginbook.jobs import (
+    change_log,
+    daily,
     exports,
     flat,
     forecasts,
@@ -31,11 +33,13 @@ from marginbook.plans.catalog import run_query
 from marginbook.session import build_session
 from marginbook.sources.database import Database
 from marginbook.sources.store import Store
-from marginbook.streaming import feed, items, profit
+from marginbook.streaming import alerts, feed, items, profit
 from marginbook.streaming.runner import Pace
 
 
-def show_table(spark: SparkSession, target: str, table: str, version: int | None = None) -> DataFrame:
+def show_table(
+    spark: SparkSession, target: str, table: str, version: int | None = None
+) -> DataFrame:
     """Print a table of a store, as it is now or was at an earlier version."""
     return Store(spark, target, version).read(table)
 
@@ -50,7 +54,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "title-report": reports.write_title_report,
     "period-report": reports.write_period_report,
     "trend-report": reports.write_trend_report,
-    "daily-profit": reports.write_daily_profit,
+    "daily-profit": daily.write_daily_profit,
     "org-usage": reports.write_org_usage,
     "export-csv": exports.export_profit_csv,
     "export-json": exports.export_trend_json,
@@ -62,8 +66,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "due-summaries": notifications.run_due_summaries,
     "ingest": ingest.ingest_ledger,
     "extract-database": ingest.extract_database,
+    "load-database": ingest.load_database,
     "extract-increment": ingest.extract_increment,
-    "apply-retention": ingest.apply_retention,
     "sample-week": loading.populate_sample_week,
     "conform-uploads": loading.conform_uploads,
     "load-uploads": loading.load_uploads,
@@ -71,9 +75,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "close-postings": loading.close_postings,
     "delete-reports": maintenance.delete_reports,
     "repair-amounts": maintenance.repair_amounts,
-    "merge-changes": maintenance.merge_item_changes,
-    "restore-items": maintenance.restore_items,
-    "refresh-profit": maintenance.refresh_daily_profit,
+    "apply-retention": maintenance.apply_retention,
+    "compact": maintenance.compact_table,
+    "merge-changes": change_log.merge_item_changes,
+    "restore-items": change_log.restore_items,
+    "refresh-profit": daily.refresh_daily_profit,
     "append-rows": flat.append_rows,
     "store-by-range": flat.store_by_range,
     "update-values": flat.update_values,
@@ -88,7 +94,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-silences": feed.start_silence_watch,
     "stream-profit": profit.start_daily_profit,
     "stream-hourly": profit.start_hourly_summary,
-    "stream-alerts": profit.start_alert_monitor,
+    "stream-alerts": alerts.start_alert_monitor,
     "stream-items": items.start_item_upsert,
     "query": run_query,
     "show": show_table,
@@ -131,7 +137,9 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     kind, default = parameter.annotation.removesuffix(" | None"), parameter.default
     if kind == "Database":
         parser.add_argument("--url", required=True, help="JDBC URL")
-        parser.add_argument("--options-file", help="JSON object of JDBC options, such as credentials")
+        parser.add_argument(
+            "--options-file", help="JSON object of JDBC options, such as credentials"
+        )
         _add_option(parser, "connections", Database.connections, type=int)
     elif type(default) in SETTING_TYPES:
         for name, value, value_type in zip(default._fields, default, SETTING_TYPES[type(default)]):
@@ -155,14 +163,20 @@ def _value(parameter: inspect.Parameter, given: argparse.Namespace, spark: Spark
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser("marginbook", description="Sales, cost and profit jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        "marginbook", description="Sales, cost and profit jobs on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         for parameter in inspect.signature(job).parameters.values():
             _add_parameter(command, parameter)
-        command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
+        command.add_argument(
+            "--show", type=int, default=20, help="result rows to print (default: 20)"
+        )
     return parser
 
 

@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast narrow rows whose number is known to be small; otherwise leave the join to Spark."""
+    """Broadcast narrow rows if their counted number is small; otherwise leave it to Spark."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 

@@ -29,13 +29,18 @@ def append_rows(rows: DataFrame, target: str, table: str, load_time: MomentLike)
 
 
 def store_by_range(
-    rows: DataFrame, target: str, table: str, bounds: Sequence[DateLike], column: str = "target_date"
+    rows: DataFrame,
+    target: str,
+    table: str,
+    bounds: Sequence[DateLike],
+    column: str = "target_date",
 ) -> DataFrame:
     """Publish rows with one folder per date range; ``bounds`` are the exclusive upper ends."""
     ranges, store = DateRanges(bounds), Store(rows.sparkSession, target)
     layout = {"column": column, "bounds": [str(bound) for bound in ranges.bounds]}
     store.notes.setdefault("ranges", {})[table] = layout
-    return store.commit(Write(table, rows.withColumn(RANGE, ranges.name_of(column)), RANGE)).read(table)
+    ranged = rows.withColumn(RANGE, ranges.name_of(column))
+    return store.commit(Write(table, ranged, partition_by=RANGE)).read(table)
 
 
 def read_period(spark: SparkSession, target: str, table: str, period: Period) -> DataFrame:

@@ -117,12 +117,12 @@ def load_uploads(
     if UPLOAD_LOG in store:
         waiting = waiting.join(store.read(UPLOAD_LOG), "upload_id", "left_anti")
     screened = materialize(uploads.screen_uploads(waiting, ledger), "screened-uploads")
-    judged = materialize(uploads.judge_batches(screened, ledger), "judged-uploads")
+    vetted = materialize(uploads.vet_batches(screened, ledger), "vetted-uploads")
 
-    numbered = _with_new_ids(store, judged.where("accepted"))
+    numbered = _with_new_ids(store, vetted.where("accepted"))
     books = [uploads.upload_book(numbered, side, load_time) for side in SIDES]
-    decisions = judged.select("upload_id", *uploads.BATCH_SIDE, "entry_count", "fault", "accepted")
-    rejected = judged.where("NOT accepted").replace("", "fault_in_batch", subset=["reasons"])
+    decisions = vetted.select("upload_id", *uploads.BATCH_SIDE, "entry_count", "fault", "accepted")
+    rejected = vetted.where("NOT accepted").replace("", "fault_in_batch", subset=["reasons"])
     store.commit(
         *store.writing(*books, append=True),
         Write(UPLOAD_LOG, decisions, append=True),
@@ -150,7 +150,8 @@ def merge_uploads(
         *uploads.REPORT_KEY, F.col("report_id").alias("booked_id"), "created_at"
     )
     latest = uploads.latest_uploads(valid).join(booked, uploads.REPORT_KEY, "left")
-    numbered = _with_new_ids(store, latest).withColumn("report_id", F.coalesce("booked_id", "report_id"))
+    numbered = _with_new_ids(store, latest)
+    numbered = numbered.withColumn("report_id", F.coalesce("booked_id", "report_id"))
     books = [
         uploads.overlay(before.book(side), uploads.upload_book(numbered, side, load_time))
         for side in SIDES
@@ -192,12 +193,12 @@ def close_postings(
         feed = feed.where(F.col(DAY).isNull() | (F.col(DAY) == as_date(day)))
     days = partition_values(feed, DAY)
 
-    judging = postings.judge_postings(feed.distinct(), store.ledger(), business_rules=False)
-    with cached(judging) as judged:
+    vetting = postings.vet_postings(feed.distinct(), store.ledger(), business_rules=False)
+    with cached(vetting) as vetted:
         accepted = F.col("verdict") == postings.ACCEPTED
         last_id = max(store.highest_ids().values())
-        items = materialize(postings.condense_postings(judged.where(accepted), last_id), "closing")
-        invalid = judged.where(~accepted).drop("title_id")
+        items = materialize(postings.condense_postings(vetted.where(accepted), last_id), "closing")
+        invalid = vetted.where(~accepted).drop("title_id")
         if INVALID_POSTINGS in store:
             not_closed = F.col(DAY).isNull() | ~F.col(DAY).cast("string").isin(days)
             invalid = invalid.unionByName(store.read(INVALID_POSTINGS).where(not_closed)).distinct()

@@ -1,4 +1,4 @@
-"""Jobs that correct the ledger at ``target``: deletes, repairs and the item change log.
+"""Jobs that correct and tidy the ledger at ``target``.
 
 A target that lacks ledger tables starts from those of ``source`` without copying them. A target
 that has them, such as the lake, is changed in place, and only its touched partitions are written.
@@ -9,37 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import cached, materialize, stack
-from marginbook.functions.dates import local_time, month_label
-from marginbook.functions.money import money, sum_or_zero, total
-from marginbook.jobs.reports import DAILY_PROFIT
-from marginbook.operators import changes, updates
-from marginbook.operators.constraints import duplicate_keys, orphan_rows
+from marginbook.frames import stack
+from marginbook.functions.money import sum_or_zero, total
+from marginbook.operators import updates
 from marginbook.operators.entries import booked_items
-from marginbook.operators.profit import daily_profit, report_totals, with_profit
-from marginbook.periods import MomentLike, moment_or_now
+from marginbook.operators.layouts import DEFAULT_RETENTION, PURGE, RetentionPolicy
+from marginbook.operators.profit import report_totals
+from marginbook.periods import DateLike, MomentLike, date_or_today, moment_or_now
 from marginbook.sources.lake import LedgerStore, open_ledger
-from marginbook.sources.ledger import MONTH, Book
-from marginbook.sources.schemas import (
-    ITEM_CHANGES,
-    ITEMS,
-    LEDGER_TABLES,
-    ORG_DAY,
-    REPORTS,
-    SALES,
-    SCHEMAS,
-    SIDES,
-)
-from marginbook.sources.store import Store, Write, partition_values
-from marginbook.sources.tables import read_table
+from marginbook.sources.ledger import Book, stored_columns
+from marginbook.sources.schemas import ITEMS, MASTER_TABLES, REPORTS, SALES, SIDES
+from marginbook.sources.store import Store, Write
 
-APPLIED_CHANGES = "applied_changes"
-IGNORED_CHANGES = "ignored_changes"
-LAST_MOVEMENTS = "last_movements"
-
-
-class IntegrityError(ValueError):
-    """A table broke a key or a reference, and was therefore not published."""
+TIER = "tier"
 
 
 def delete_reports(
@@ -60,7 +42,9 @@ def delete_reports(
     store.commit(*store.writing(*kept, partitions=touched))
 
     went = stack(report_totals(book).withColumn("side", F.lit(book.side)) for book in deleted)
-    reports = stack([went.withColumn("gone", F.lit(True)), store.ledger().both_sides(report_totals)])
+    reports = stack(
+        [went.withColumn("gone", F.lit(True)), store.ledger().both_sides(report_totals)]
+    )
     gone, left = F.col("gone").isNotNull(), F.col("gone").isNull()
     return reports.groupBy("side", "company_id").agg(
         F.count_if(gone).alias("reports_deleted"),
@@ -88,98 +72,43 @@ def repair_amounts(
     return updates.clamp_amounts(whole.items, repair_time, cap)
 
 
-def merge_item_changes(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Merge the change log into the sales items, and quarantine the changes that cannot apply."""
-    store = LedgerStore(spark, target).start_from(source)
-    whole = store.ledger().sales
-    screened = changes.screen_changes(read_table(spark, source, ITEM_CHANGES), whole.reports)
-    screened = materialize(screened, "screened-changes")
-    usable = changes.usable(screened)
-
-    touched = store.touched_by(changes.touched_reports(whole, usable))
-    book = store.ledger(touched).sales
-    merged = Book(SALES, book.reports, changes.apply_changes(book.items, usable))
-    quarantine = Write(IGNORED_CHANGES, changes.ignored(screened))
-    store.commit(store.writing_items(merged, touched), quarantine)
-    return store.read(ITEMS[SALES]).select(SCHEMAS[ITEMS[SALES]].names)
-
-
-def restore_items(spark: SparkSession, source: str, target: str, moment: MomentLike) -> DataFrame:
-    """Publish the source's ledger with the sales items as they were at a moment of the change log.
+def apply_retention(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    today: DateLike | None = None,
+    policy: RetentionPolicy = DEFAULT_RETENTION,
+) -> DataFrame:
+    """Sort reports and their items into one folder per tier by age, and count every tier.
 
-    The restored items are checked for unique ids and known reports before they become visible.
-    Returns each sales report's restored totals, and how far its amount is from the snapshot's.
+    Rows older than the last tier are counted but not written. The source is left as it is.
     """
-    store = LedgerStore(spark, target).withdraw(*LEDGER_TABLES).start_from(source)
-    snapshot = store.ledger().sales
-    log = read_table(spark, source, ITEM_CHANGES).where(F.col("changed_at") <= local_time(moment))
-    usable = materialize(changes.usable(changes.screen_changes(log, snapshot.reports)), "changes")
-    items = changes.apply_changes(snapshot.items, usable)
-    store.stage(store.writing_items(Book(SALES, snapshot.reports, items)))
-
-    restored = store.ledger().sales.items
-    report_ids = restored.select("report_id").distinct()
-    violations = {
-        "repeated ids": duplicate_keys(restored, ["item_id"]),
-        "unknown reports": orphan_rows(report_ids, "report_id", store.read(REPORTS[SALES])),
-    }
-    found = stack(rows.select(F.lit(name).alias("violation")) for name, rows in violations.items())
-    if counts := dict(found.groupBy("violation").count().collect()):
-        raise IntegrityError(f"the restored items were not published: {counts}")
-    store.commit()
-
-    earlier = snapshot.items.select("report_id", F.col("amount").alias("earlier"))
-    both = Book(SALES, snapshot.reports, stack([restored, earlier]))
-    return report_totals(both, item_count=F.count("item_id"), earlier=F.sum("earlier")).select(
-        "report_id",
-        "item_count",
-        F.col("quantity").alias("total_quantity"),
-        F.col("amount").alias("total_amount"),
-        money(F.col("amount") - F.col("earlier")).alias("amount_change"),
-    )
-
+    ledger = open_ledger(spark, source)
+    tier = policy.tier_of(date_or_today(today)).alias(TIER)
 
-def stage_changes(store: Store, snapshot: Book, incoming: DataFrame) -> DataFrame:
-    """Stage changes in the store's logs, and return how they move each org-day's sales.
+    def tiered(table: str, rows: DataFrame) -> Write:
+        kept = rows.select(*stored_columns(table), tier).where(F.col(TIER) != PURGE)
+        return Write(table, kept, partition_by=TIER)
 
-    The store remembers every change that it has applied, so offering one again moves nothing.
-    """
-    with cached(changes.screen_changes(incoming.distinct(), snapshot.reports)) as screened:
-        usable = changes.usable(screened)
-        applied = store.read(APPLIED_CHANGES) if APPLIED_CHANGES in store else usable.limit(0)
-        store.stage(
-            Write(LAST_MOVEMENTS, changes.daily_movements(snapshot, applied, usable)),
-            store.appending_new(APPLIED_CHANGES, usable, ["change_id"]),
-            store.appending_new(IGNORED_CHANGES, changes.ignored(screened), ["change_id"]),
+    books = [ledger.book(side) for side in SIDES]
+    LedgerStore(spark, target).start_from(source, MASTER_TABLES).commit(
+        *[tiered(REPORTS[book.side], book.reports) for book in books],
+        *[tiered(ITEMS[book.side], booked_items(book)) for book in books],
+    )
+    return (
+        ledger.both_sides(report_totals)
+        .groupBy("side", tier)
+        .agg(
+            F.count("*").alias("report_count"),
+            F.sum("item_count").alias("item_count"),
+            total("amount").alias("total_amount"),
+            F.min("target_date").alias("first_date"),
+            F.max("target_date").alias("last_date"),
         )
-    return store.read(LAST_MOVEMENTS)
-
+    )
 
-def refresh_daily_profit(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Apply the item change log to the stored daily profit, rewriting only the months it moves.
 
-    The table is first built from the source's snapshot if the target lacks it. Returns the org-days
-    whose sales changed in this refresh.
-    """
-    ledger, store = open_ledger(spark, source), Store(spark, target)
-    if DAILY_PROFIT not in store:
-        store.commit(Write(DAILY_PROFIT, daily_profit(ledger).withColumn(MONTH, month_label()), MONTH))
-    moved = stage_changes(store, ledger.sales, read_table(spark, source, ITEM_CHANGES))
-    moved = moved.select(*ORG_DAY, F.col("sales_amount").alias("change")).where("change != 0")
-
-    months = partition_values(moved, month_label())
-    stored = store.read(DAILY_PROFIT, months)
-    sales = F.col("sales_amount")
-    revised = with_profit(
-        stored.join(moved, ORG_DAY, "left").withColumns(
-            {"old_sales": sales, "sales_amount": F.coalesce(money(sales + F.col("change")), sales)}
-        )
-    )
-    store.commit(Write(DAILY_PROFIT, revised.select(stored.columns), MONTH, months))
-    return revised.where("change IS NOT NULL").select(
-        *ORG_DAY,
-        "old_sales",
-        sales.alias("new_sales"),
-        "cost_amount",
-        F.col("profit_amount").alias("new_profit"),
-    )
+def compact_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Merge the small files that appends and streams have left in a table."""
+    store = Store(spark, target)
+    return store.commit(store.compacting(table)).read(table)

@@ -72,7 +72,8 @@ def check_profit_alerts(
     store = Store(spark, target).stage(Write(ALERT_LOG, checks))
     log = store.read(ALERT_LOG)
     raised = log.where(F.col("alert_level") != NORMAL)
-    store.commit(queuing(store, notifications.alert_messages(raised, ["check_date", "alert_level"])))
+    messages = notifications.alert_messages(raised, ["check_date", "alert_level"])
+    store.commit(queuing(store, messages))
     return log
 
 
@@ -82,7 +83,8 @@ def compare_weeks(
     """Queue, for each Monday of a period, how its seven days compare with the seven before."""
     period = Period.of(start, end)
     needed = Period.last_days(period.end, period.days + 2 * WEEK)
-    weeks = alerts.weekly_comparison(daily_profit(open_ledger(spark, source).between(needed)), period)
+    daily = daily_profit(open_ledger(spark, source).between(needed))
+    weeks = alerts.weekly_comparison(daily, period)
     store = Store(spark, target).stage(Write(WEEKLY_COMPARISONS, weeks))
     comparisons = store.read(WEEKLY_COMPARISONS)
     store.commit(queuing(store, notifications.weekly_messages(comparisons)))
@@ -143,7 +145,11 @@ def _summaries(ledger: Ledger, runs: Sequence[Run], thresholds: AlertThresholds)
 
 
 def _catch_up(
-    spark: SparkSession, ledger: Ledger, target: str, runs: Sequence[Run], thresholds: AlertThresholds
+    spark: SparkSession,
+    ledger: Ledger,
+    target: str,
+    runs: Sequence[Run],
+    thresholds: AlertThresholds,
 ) -> None:
     """Commit the runs together; on failure, halve them until the failing run stands alone."""
     try:
@@ -152,7 +158,8 @@ def _catch_up(
         store.notes["finished_runs"] = finished
         with cached(_summaries(ledger, runs, thresholds)) as summaries:
             messages = queuing(store, notifications.run_messages(summaries))
-            store.commit(Write(RUN_SUMMARIES, summaries, append=True), messages)
+            results = store.appending_new(RUN_SUMMARIES, summaries, ["run_date", "period_days"])
+            store.commit(results, messages)
         return
     except Exception as error:
         if len(runs) == 1:

@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import month_label
 from marginbook.operators.masters import org_usage
-from marginbook.operators.profit import NAME_ORDER, named_daily_profit
+from marginbook.operators.profit import NAME_ORDER
 from marginbook.operators.scopes import ALL, Scope, period_report, period_totals
 from marginbook.operators.titles import SHIPMENT, title_report
 from marginbook.operators.trends import org_series, trend_stats
 from marginbook.periods import DateLike, Period
 from marginbook.sources.lake import open_ledger
-from marginbook.sources.ledger import MONTH
 from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store, Write, publish
 
@@ -24,7 +22,6 @@ PERIOD_DAYS = "period_days"
 PERIOD_TOTALS = "period_totals"
 TREND_STATS = "trend_stats"
 TREND_SERIES = "trend_series"
-DAILY_PROFIT = "daily_profit"
 ORG_USAGE = "org_usage"
 
 
@@ -46,7 +43,9 @@ def write_period_report(
     warehouse_id: int = ALL,
 ) -> DataFrame:
     """Publish profit for every day of a period, and its totals. Id 0 means all."""
-    return write_period_reports(spark, source, target, start, end, [Scope(company_id, warehouse_id)])
+    return write_period_reports(
+        spark, source, target, start, end, [Scope(company_id, warehouse_id)]
+    )
 
 
 def write_period_reports(
@@ -86,12 +85,6 @@ def write_trend_report(
     return store.commit(Write(TREND_STATS, stats)).read(TREND_STATS)
 
 
-def write_daily_profit(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Publish profit per org and day for the whole history, stored by month."""
-    daily = named_daily_profit(open_ledger(spark, source)).withColumn(MONTH, month_label())
-    return publish(daily, target, DAILY_PROFIT, partition_by=MONTH).drop(MONTH)
-
-
 def write_org_usage(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Publish every company and warehouse pair with how much it is used, by names."""
     return publish(org_usage(open_ledger(spark, source)).orderBy(*NAME_ORDER), target, ORG_USAGE)

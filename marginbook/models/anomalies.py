@@ -1,7 +1,8 @@
 """Scoring items by how far their price, quantity and amount lie from those of similar items.
 
 Values are compared as logarithms, because typing errors multiply: a slipped digit is as far from a
-cheap parcel as from a dear one. Profiles use quantiles, so the errors themselves do not distort them.
+cheap parcel as from a dear one. Profiles use quantiles, so the errors themselves do not distort
+them.
 """
 
 from __future__ import annotations

@@ -45,9 +45,11 @@ def estimate_costs(ledger: Ledger, period: Period) -> DataFrame:
     )
 
     def blended(rate: str, days: str, prior: Column) -> Column:
-        return (or_zero(F.col(rate) * F.col(days)) + prior * PRIOR_DAYS) / (or_zero(days) + PRIOR_DAYS)
+        weight = or_zero(days)
+        return (or_zero(rate) * weight + prior * PRIOR_DAYS) / (weight + PRIOR_DAYS)
 
-    rate = blended("rate", "days", blended("company_rate", "company_days", F.col("business.typical")))
+    company_rate = blended("company_rate", "company_days", prior=F.col("business.typical"))
+    rate = blended("rate", "days", prior=company_rate)
     sales = F.col("sales_amount")
     return (
         daily_profit(ledger.between(period), *side_sums("item_count", "items"))

@@ -42,7 +42,8 @@ def clipped_limits(ledger: Ledger, deviations: float = 3.0, max_passes: int = 10
     state = materialize(start, "clipping")
     for number in range(1, max_passes + 1):
         progress, dropping = Observation(), F.count_if(F.col("passes") == number).alias("dropping")
-        state = materialize(_clip(state, counts, deviations).observe(progress, dropping), "clipping")
+        clipped = _clip(state, counts, deviations).observe(progress, dropping)
+        state = materialize(clipped, "clipping")
         if not progress.get.get("dropping"):
             break
 

@@ -58,7 +58,9 @@ def smoothed_forecast(
         return F.aggregate("sales", state(F.col("sales")[0], F.lit(0.0)), step)
 
     fits = series.select(
-        *ORG, F.size("sales").alias("day_count"), F.transform(F.lit(list(weights)), fit).alias("fits")
+        *ORG,
+        F.size("sales").alias("day_count"),
+        F.transform(F.lit(list(weights)), fit).alias("fits"),
     )
     good_enough = F.array_min("fits.squares") * (1 + EQUALLY_GOOD)
     best = F.array_min(F.filter("fits", lambda fitted: fitted["squares"] <= good_enough))
@@ -84,6 +86,7 @@ def fit_weekday_model(
     active = Period.last_days(last_day, active_weeks * WEEK)
     history = Period.last_days(last_day, max(history_weeks, active_weeks) * WEEK)
     sales = F.col("sales_amount").cast("double")
+    recent_mean = ratio(total("sales_amount", active.contains()), F.lit(active.days))
 
     def usual(weekday: int) -> Column:
         on_weekday = F.median(F.when(F.weekday("target_date") == weekday, sales))
@@ -94,7 +97,7 @@ def fit_weekday_model(
         .groupBy(*ORG)
         .agg(
             F.array(*map(usual, range(WEEK))).alias("weekday_sales"),
-            ratio(total("sales_amount", active.contains()), F.lit(active.days)).alias("baseline_sales"),
+            recent_mean.alias("baseline_sales"),
         )
     )
 

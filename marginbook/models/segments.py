@@ -19,7 +19,7 @@ SHARES = [f"share_{weekday}" for weekday in WEEKDAYS]
 
 
 def weekday_shares(ledger: Ledger, period: Period) -> DataFrame:
-    """The fraction of each org's sales that falls on each weekday, over days with positive sales."""
+    """Each weekday's fraction of an org's sales, over its days with positive sales."""
     weekday, whole = F.weekday("target_date"), F.sum("sales_amount")
     shares = [
         ratio(total("sales_amount", weekday == number), whole).alias(name)

@@ -125,7 +125,7 @@ def business_alerts(
 
 
 def weekly_comparison(daily: DataFrame, period: Period) -> DataFrame:
-    """For each Monday of the period: the mean per org-day of the week it ends, and the one before."""
+    """For each Monday: the mean per org-day of the week that it ends, and of the week before."""
     weeks = business_windows(daily, [WEEK]).withColumn("back", F.explode(F.lit([0, WEEK])))
     weeks = weeks.withColumn("run_date", F.date_add("check_date", "back"))
     calendar = daily.sparkSession.range(1, numPartitions=1).select(

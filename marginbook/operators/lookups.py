@@ -1,8 +1,8 @@
-"""Looking up many keys at once, in place of one query per key."""
+"""Looking up rows by any column: one value, or many in a single pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
@@ -10,6 +10,14 @@ from marginbook.functions.money import or_zero
 KEY = "lookup_key"
 
 
+def lookup_row(table: DataFrame, column: str, value: object, id_column: str = "id") -> Row:
+    """The row with the lowest id whose column has one given value, or ``LookupError``."""
+    row = table.where(F.col(column) == value).orderBy(id_column).first()
+    if row is None:
+        raise LookupError(f"no row has {column} {value!r}")
+    return row
+
+
 def _distinct_keys(keys: DataFrame) -> DataFrame:
     return keys.toDF(KEY).dropna().distinct()
 
@@ -29,8 +37,8 @@ def lookup_keys(
 ) -> DataFrame:
     """Look up each distinct, non-null value of the one-column ``keys`` in a table's column.
 
-    Returns ``lookup_key``, ``found``, ``match_count`` and, in the struct ``match``, the matching row
-    with the lowest id. With ``strict``, any miss raises ``LookupError``.
+    Returns ``lookup_key``, ``found``, ``match_count`` and, in the struct ``match``, the matching
+    row with the lowest id. With ``strict``, any miss raises ``LookupError``.
     """
     keys = _distinct_keys(keys)
     first = F.min_by(F.struct(*table.columns), id_column).alias("match")

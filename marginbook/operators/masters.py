@@ -48,7 +48,8 @@ def with_references(rows: DataFrame, ledger: Ledger) -> DataFrame:
     Adds ``title_id``, and the flags that ``unknown_references`` reads. Companies are many, so each
     distinct id is looked up once and only the unknown ones come back to the rows.
     """
-    strangers = rows.select("company_id").distinct().join(ledger.companies, "company_id", "left_anti")
+    named = rows.select("company_id").distinct()
+    strangers = named.join(ledger.companies, "company_id", "left_anti")
     strangers = measured(strangers).withColumn("company_unknown", F.lit(True))
     warehouses = ledger.warehouses.select("warehouse_base_id", F.lit(True).alias("warehouse_known"))
     titles = stack(

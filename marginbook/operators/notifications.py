@@ -93,7 +93,9 @@ def _toned(rows: DataFrame, grade: str, tones: dict[str, Tone]) -> DataFrame:
     """Add the ``color``, ``icon`` and ``wording`` of each row's grade."""
     position = F.array_position(F.lit(list(tones)), F.col(grade)).cast("int")
     looks = zip(Tone._fields, zip(*tones.values()))
-    return rows.withColumns({name: F.element_at(F.lit(list(each)), position) for name, each in looks})
+    return rows.withColumns(
+        {name: F.element_at(F.lit(list(each)), position) for name, each in looks}
+    )
 
 
 def _clock(moment: datetime) -> str:
@@ -138,7 +140,7 @@ def trend_digest(stats: DataFrame, period: Period, run_time: datetime, top: int
     places = F.sort_array(F.collect_list(F.struct("profit_rank", place.alias("place"))))["place"]
     overall = _attachment("good", "全体統計", figures)
     podium = _attachment("warning", f"組織別トップ{top}", top_orgs(stats, top).agg(places).scalar())
-    attachments = F.when(F.col("org_count") > 1, F.array(overall, podium)).otherwise(F.array(overall))
+    attachments = F.array_compact(F.array(overall, F.when(F.col("org_count") > 1, podium)))
     text = f"📊 粗利推移分析結果 (過去{period.days}日間)"
     return overall_stats(stats).select(
         *_message([trend_digest_key(period)], text, attachments=attachments)
@@ -204,7 +206,8 @@ def alert_messages(grades: DataFrame, key: list[str]) -> DataFrame:
 
 def weekly_messages(comparison: DataFrame) -> DataFrame:
     """One message per week of a ``weekly_comparison``."""
-    change = F.coalesce(F.concat(F.format_number("change_pct", 1), F.lit("%")), F.lit(NOT_AVAILABLE))
+    percent = F.concat(F.format_number("change_pct", 1), F.lit("%"))
+    change = F.coalesce(percent, F.lit(NOT_AVAILABLE))
     figures = F.array(
         _field("今週平均粗利", yen_suffixed("current_avg")),
         _field("変化率", F.format_string("%s (%s)", change, "wording")),

@@ -1,4 +1,4 @@
-"""The raw feed: judging postings, and condensing them into totals, reports and items.
+"""The raw feed: vetting postings, and condensing them into totals, reports and items.
 
 Rows with the same ``posting_id`` are exact copies. Functions that add up amounts expect the copies
 to be gone, unless they say otherwise.
@@ -50,7 +50,7 @@ def lacks_value() -> Column:
     return F.greatest(*[F.col(name).isNull() for name in needed])
 
 
-def judge_postings(postings: DataFrame, ledger: Ledger, business_rules: bool = True) -> DataFrame:
+def vet_postings(postings: DataFrame, ledger: Ledger, business_rules: bool = True) -> DataFrame:
     """Add ``verdict``, the first fault or ``accepted``, and an accepted posting's ``title_id``.
 
     Without ``business_rules``, future dates and negative amounts pass.
@@ -59,8 +59,8 @@ def judge_postings(postings: DataFrame, ledger: Ledger, business_rules: bool = T
     if business_rules:
         faults["future_date"] = F.col("target_date") > date_of("received_at")
         faults["negative_amount"] = F.col("amount") < 0
-    judged = with_references(postings, ledger).withColumn("fault", first_of(faults))
-    return judged.select(
+    vetted = with_references(postings, ledger).withColumn("fault", first_of(faults))
+    return vetted.select(
         *postings.columns,
         F.coalesce("fault", F.lit(ACCEPTED)).alias("verdict"),
         F.when(F.col("fault").isNull(), F.col("title_id")).alias("title_id"),
@@ -95,14 +95,14 @@ def condensed_book(items: DataFrame, side: str, load_time: datetime) -> Book:
     return Book(side, reports, rows.select(*ITEM.names, "target_date"))
 
 
-def posted_totals(postings: DataFrame, keys: list[str]) -> DataFrame:
-    """``posting_count``, ``sales_amount`` and ``cost_amount`` of countable postings per key.
+def posting_hour() -> Column:
+    """The clock hour of the sender's time, or of the arrival if the sender gave none."""
+    return hour_start(F.coalesce("posted_at", "received_at"))
 
-    Besides the postings' columns, keys may name ``hour_start``: the clock hour of the sender's time,
-    or of the arrival if the sender gave none.
-    """
-    timed = postings.withColumn("hour_start", hour_start(F.coalesce("posted_at", "received_at")))
-    return timed.groupBy(*keys).agg(F.count("*").alias("posting_count"), *side_amounts())
+
+def posted_totals(postings: DataFrame, keys: list[str]) -> DataFrame:
+    """``posting_count``, ``sales_amount`` and ``cost_amount`` of countable postings per key."""
+    return postings.groupBy(*keys).agg(F.count("*").alias("posting_count"), *side_amounts())
 
 
 def outlier_notices(postings: DataFrame, ledger: Ledger, limit: int = ABNORMAL_AMOUNT) -> DataFrame:

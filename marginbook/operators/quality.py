@@ -21,7 +21,7 @@ from marginbook.sources.schemas import LEDGER_TABLES, ORG, REPORTS
 
 
 def daily_quality(ledger: Ledger) -> DataFrame:
-    """Per date: its org-days, companies and warehouses, and the org-days without items on a side."""
+    """Per date: its org-days, companies and warehouses, and the org-days lacking a side's items."""
     records = daily_profit(ledger, *side_sums("item_count", "items"))
     return records.groupBy("target_date").agg(
         F.count("*").alias("total_records"),

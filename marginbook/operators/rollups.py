@@ -64,7 +64,8 @@ def quarterly_subtotals(ledger: Ledger) -> DataFrame:
             F.bit_count(F.bit_or("days")).alias("day_count"),
             *summed_amounts(),
         )
-        .withColumns({"target_quarter": quarter_label("month"), **{id_: _or_all(id_) for id_ in ORG}})
+        .withColumns({id_: _or_all(id_) for id_ in ORG})
+        .withColumn("target_quarter", quarter_label("month"))
     )
     # Different months share no day, so from here on day counts simply add up.
     keys = [*ORG, "target_quarter"]

@@ -70,7 +70,12 @@ def report_grids(ledger: Ledger, period: Period) -> dict[str, DataFrame]:
 
 
 def sample_book(
-    grid: DataFrame, side: str, seed: int, load_time: datetime, last_report_id: int, last_item_id: int
+    grid: DataFrame,
+    side: str,
+    seed: int,
+    load_time: datetime,
+    last_report_id: int,
+    last_item_id: int,
 ) -> Book:
     """A report for each row of a grid, with randomly priced items under ids above the given ones.
 

@@ -90,7 +90,7 @@ def every_scope_report(ledger: Ledger, period: Period) -> DataFrame:
         scoped = scoped.withColumn(column, F.explode(F.array(column, F.lit(ALL))))
     daily = scoped.dropna(subset=ORG).groupBy(*ORG_DAY).agg(*side_amounts())
 
-    so_far = Window.partitionBy(*ORG).orderBy("target_date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*ORG).orderBy("target_date")
     running = money(F.sum("profit_amount").over(so_far)).alias("running_profit")
     filled = fill_days(daily, ORG, ["sales_amount", "cost_amount"], period)
     return with_profit(filled).select(*ORG_DAY, *PROFIT, running)

@@ -34,11 +34,11 @@ DAILY_MEANS = {
 }
 
 
-def _quantities():
+def _quantities() -> list[Column]:
     return side_sums("quantity", "quantity")
 
 
-def _summed_quantities():
+def _summed_quantities() -> list[Column]:
     return [F.sum(name).alias(name) for name in QUANTITIES]
 
 
@@ -56,7 +56,8 @@ def title_summary(ledger: Ledger) -> DataFrame:
     per_day = profit_by(ledger.both_sides(report_totals), ["target_date"], *_quantities())
     totals = per_day.agg(F.count("*").alias("day_count"), *summed_amounts(), *_summed_quantities())
     means = [ratio(summed, "day_count").alias(name) for name, summed in DAILY_MEANS.items()]
-    return with_profit(totals).where("day_count > 0").select("day_count", *PROFIT, *QUANTITIES, *means)
+    summary = with_profit(totals).where("day_count > 0")
+    return summary.select("day_count", *PROFIT, *QUANTITIES, *means)
 
 
 def coded_report_totals(ledger: Ledger) -> DataFrame:
@@ -73,7 +74,9 @@ def monthly_title_profit(ledger: Ledger) -> DataFrame:
     """Profit, quantities and the number of companies per month, warehouse and title."""
     keys = ["warehouse_base_id", "title_code"]
     month = month_start().alias("month")
-    per_company = profit_by(coded_report_totals(ledger), [month, *keys, "company_id"], *_quantities())
+    per_company = profit_by(
+        coded_report_totals(ledger), [month, *keys, "company_id"], *_quantities()
+    )
     totals = per_company.groupBy("month", *keys).agg(
         F.count("*").alias("company_count"), *summed_amounts(), *_summed_quantities()
     )

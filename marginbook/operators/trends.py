@@ -156,11 +156,12 @@ def anomaly_days(
 ) -> DataFrame:
     """The days whose profit lies far from their org's median, in median absolute deviations.
 
-    Orgs with fewer than ``min_days`` days, or without any spread, are not judged.
+    Orgs with fewer than ``min_days`` days, or without any spread, are skipped.
     """
     days = daily.select(*ORG_DAY, "profit_amount")
     days = days.withColumn("day_count", F.count("*").over(Window.partitionBy(*ORG)))
-    centred = with_median(days.where(F.col("day_count") >= min_days), ORG, "profit_amount", "median")
+    days = days.where(F.col("day_count") >= min_days)
+    centred = with_median(days, ORG, "profit_amount", "median")
     deviation = F.col("profit_amount") - F.col("median")
     spread = with_median(centred.withColumn("distance", F.abs(deviation)), ORG, "distance", "mad")
     mad = F.col("mad")

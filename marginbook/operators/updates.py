@@ -52,16 +52,16 @@ def _clamped(cap: int) -> Column:
 
 
 def clamp_amounts(items: DataFrame, repair_time: datetime, cap: int = REPAIR_CAP) -> DataFrame:
-    """Cap large amounts and zero negative ones; ``old_amount`` and ``repair`` tell what was done."""
+    """Cap large amounts and zero negative ones, noting each ``old_amount`` and ``repair``."""
     amount = F.col("amount")
+    repair = F.when(amount > cap, "capped").when(amount < 0, "zeroed").otherwise(NO_REPAIR)
+    repaired_at = F.when(repair != NO_REPAIR, local_time(repair_time))
     return items.withColumns(
         {
             "old_amount": amount,
             "amount": _clamped(cap).cast(items.schema["amount"].dataType),
-            "repair": F.when(amount > cap, "capped").when(amount < 0, "zeroed").otherwise(NO_REPAIR),
-            "updated_at": F.when(amount.between(0, cap), F.col("updated_at")).otherwise(
-                local_time(repair_time)
-            ),
+            "repair": repair,
+            "updated_at": F.coalesce(repaired_at, "updated_at"),
         }
     )
 

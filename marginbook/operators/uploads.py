@@ -41,12 +41,14 @@ BATCH_SIDE = ["batch_id", "side"]
 
 
 def _entry_checks(entry: Column) -> dict[str, Checked]:
-    numbers = {name: check_number(entry[name], ITEM[name].dataType.simpleString()) for name in NUMBERS}
+    numbers = {
+        name: check_number(entry[name], ITEM[name].dataType.simpleString()) for name in NUMBERS
+    }
     return {"size": check_text(entry["size"], SIZE_LIMIT, required=False), **numbers}
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
-    """One row per distinct upload and entry: converted values, ``violations`` and ``original`` text.
+    """Per distinct upload and entry: converted values, ``violations`` and ``original`` text.
 
     ``line_no`` counts from 1. An upload without entries has one line 0 with null entry columns.
     """
@@ -69,8 +71,8 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 def screen_uploads(uploads: DataFrame, ledger: Ledger) -> DataFrame:
     """Each distinct upload with its date, ``title_id``, ``entry_count``, ``fault`` and ``reasons``.
 
-    The fault is ``malformed``, else ``orphan``, else null. The date as typed stays in ``date_text``,
-    and a null side becomes empty text.
+    The fault is ``malformed``, else ``orphan``, else null. The date as typed stays in
+    ``date_text``, and a null side becomes empty text.
     """
 
     def is_broken(entry: Column) -> Column:
@@ -107,7 +109,7 @@ def booked_matches(uploads: DataFrame, ledger: Ledger) -> DataFrame:
     return all_reports(ledger).join(uploads.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
 
 
-def judge_batches(screened: DataFrame, ledger: Ledger) -> DataFrame:
+def vet_batches(screened: DataFrame, ledger: Ledger) -> DataFrame:
     """Mark sound uploads whose key is booked or uploaded twice as ``duplicate``.
 
     Also adds ``accepted``: true if no upload on that side of the batch has any fault.
@@ -116,17 +118,17 @@ def judge_batches(screened: DataFrame, ledger: Ledger) -> DataFrame:
     claims = stack(rows.select(*REPORT_KEY) for rows in (sound, booked_matches(sound, ledger)))
     contested = claims.groupBy(*REPORT_KEY).count().where("count > 1")
     duplicate = F.when(F.col("fault").isNull() & F.col("count").isNotNull(), DUPLICATE)
-    judged = screened.join(measured(contested), REPORT_KEY, "left").withColumns(
+    vetted = screened.join(measured(contested), REPORT_KEY, "left").withColumns(
         {name: F.coalesce(duplicate, name) for name in ("fault", "reasons")}
     )
-    batches = judged.groupBy(*BATCH_SIDE).agg((F.count("fault") == 0).alias("accepted"))
-    return judged.join(measured(batches), BATCH_SIDE).select(*screened.columns, "accepted")
+    batches = vetted.groupBy(*BATCH_SIDE).agg((F.count("fault") == 0).alias("accepted"))
+    return vetted.join(measured(batches), BATCH_SIDE).select(*screened.columns, "accepted")
 
 
-def batch_outcomes(judged: DataFrame) -> DataFrame:
+def batch_outcomes(vetted: DataFrame) -> DataFrame:
     """Per side of a batch: its uploads, their faults, and what it put into the ledger."""
     fault, accepted = F.col("fault"), F.col("accepted")
-    return judged.groupBy(*BATCH_SIDE).agg(
+    return vetted.groupBy(*BATCH_SIDE).agg(
         F.count("*").alias("uploads"),
         F.count_if(fault == MALFORMED).alias("malformed"),
         F.count_if(fault == ORPHAN).alias("orphans"),

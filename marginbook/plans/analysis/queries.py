@@ -34,7 +34,7 @@ def approx_busiest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaptive_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An upper limit for item amounts per warehouse and title, from repeated three-sigma clipping."""
+    """A limit for item amounts per warehouse and title, from repeated three-sigma clipping."""
     return limits.clipped_limits(open_ledger(spark, data_dir))
 
 
@@ -56,7 +56,9 @@ def missing_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_rhythm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of orgs whose sales of the last 13 weeks spread alike over the week."""
-    return segments.rhythm_segments(open_ledger(spark, data_dir), Period.last_days(TODAY, 13 * WEEK))
+    return segments.rhythm_segments(
+        open_ledger(spark, data_dir), Period.last_days(TODAY, 13 * WEEK)
+    )
 
 
 def item_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

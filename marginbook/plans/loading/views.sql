@@ -1,6 +1,7 @@
 uploads AS (
     SELECT DISTINCT *,
-        if(regexp_full_match(target_date, '\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d') AND target_date >= '0001',
+        if(regexp_full_match(target_date, '\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d')
+            AND target_date >= '0001',
             try_cast(replace(target_date, '/', '-') AS DATE), NULL) AS day
     FROM report_uploads
 ),
@@ -28,7 +29,8 @@ screened_uploads AS (
                 THEN 'malformed'
             WHEN o.company_id IS NULL OR title_id IS NULL THEN 'orphan' END AS fault
     FROM uploads u
-    LEFT JOIN org_names o ON o.company_id = u.company_id AND o.warehouse_base_id = u.warehouse_base_id
+    LEFT JOIN org_names o ON o.company_id = u.company_id
+        AND o.warehouse_base_id = u.warehouse_base_id
     LEFT JOIN titles t ON t.side = u.side AND t.title_key = lower(strip_accents(u.title_code))
     LEFT JOIN (
         SELECT upload_id, sum(amount) AS total_amount,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.frames import work_folder
-from marginbook.jobs import flat, ingest, maintenance
+from marginbook.jobs import change_log, daily, flat, maintenance
 from marginbook.operators import lookups, updates
 from marginbook.operators.entries import ITEM_VALUES
 from marginbook.plans.defaults import LAST_WEEK, SNAPSHOT_TIME, TODAY
@@ -28,7 +28,7 @@ def batch_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every uploading company: its pairs of sales and cost reports, and its first cost report."""
+    """Per uploading company: its pairs of sales and cost reports, and its first cost report."""
     ledger = open_ledger(spark, data_dir)
     keys = read_table(spark, data_dir, UPLOADS).select("company_id")
     costs = ledger.cost.reports.drop("created_at", "updated_at")
@@ -63,18 +63,18 @@ def ledger_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales items with the whole change log merged in."""
-    return maintenance.merge_item_changes(spark, data_dir, work_folder(spark, "merged-items"))
+    return change_log.merge_item_changes(spark, data_dir, work_folder(spark, "merged-items"))
 
 
 def point_in_time_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the sales items to a moment within the change log, and total each report."""
     target = work_folder(spark, "restored-items")
-    return maintenance.restore_items(spark, data_dir, target, RESTORE_MOMENT)
+    return change_log.restore_items(spark, data_dir, target, RESTORE_MOMENT)
 
 
 def incremental_profit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily profit table, refresh it from the change log, and list the days that moved."""
-    return maintenance.refresh_daily_profit(spark, data_dir, work_folder(spark, "refreshed-profit"))
+    """Build the daily profit table, refresh it from the change log, and list what moved."""
+    return daily.refresh_daily_profit(spark, data_dir, work_folder(spark, "refreshed-profit"))
 
 
 def amount_clamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +92,4 @@ def repair_profit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the ledger into active, archive and backup tiers, and count what is due for purging."""
-    return ingest.apply_retention(spark, data_dir, work_folder(spark, "tiers"), TODAY)
+    return maintenance.apply_retention(spark, data_dir, work_folder(spark, "tiers"), TODAY)

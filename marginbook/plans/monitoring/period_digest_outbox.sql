@@ -15,7 +15,8 @@ WITH exact AS (
 rounded AS (
     -- Each [numerator, denominator] is rounded half to even in whole numbers.
     SELECT *, [
-        sign(f[1]) * ((2 * abs(f[1]) + f[2]) // (2 * f[2]) - ((2 * abs(f[1])) % (4 * f[2]) = f[2])::INT)
+        sign(f[1]) * ((2 * abs(f[1]) + f[2]) // (2 * f[2])
+            - ((2 * abs(f[1])) % (4 * f[2]) = f[2])::INT)
         FOR f IN [[s, 1000], [c, 1000], [s - c, 1000], if(s > 0, [(s - c) * 10000, s], [0, 1])]
     ]::BIGINT[] AS whole, (whole[4] * 0.01)::VARCHAR AS margin
     FROM exact

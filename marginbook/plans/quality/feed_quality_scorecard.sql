@@ -20,5 +20,6 @@ SELECT received_date, metric, figures[place] AS metric_value,
     CASE WHEN metric_value IS NULL THEN 'unknown' WHEN metric_value >= error_at THEN 'error'
         WHEN metric_value >= warning_at THEN 'warning' ELSE 'ok' END AS status
 FROM days, (
-    VALUES (1, 'delay', 2, 6), (2, 'missing', 5, 10), (3, 'outliers', 1, 5), (4, 'duplicates', 0.1, 1)
+    VALUES (1, 'delay', 2, 6), (2, 'missing', 5, 10), (3, 'outliers', 1, 5),
+        (4, 'duplicates', 0.1, 1)
 ) AS metrics(place, metric, warning_at, error_at)

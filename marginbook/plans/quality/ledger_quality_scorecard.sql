@@ -9,7 +9,8 @@ WITH metrics AS (
     FROM (SELECT *, target_date BETWEEN '2024-08-22' AND '2024-09-20' AS recent FROM reports)
     GROUP BY side
     UNION ALL
-    SELECT side, 'outliers', 1, 5, 100 * count(*) FILTER (amount NOT BETWEEN 0 AND 1000000) / count(*)
+    SELECT side, 'outliers', 1, 5,
+        100 * count(*) FILTER (amount NOT BETWEEN 0 AND 1000000) / count(*)
     FROM items
     GROUP BY side
     UNION ALL

@@ -1,5 +1,6 @@
 WITH org_rows AS (
-    SELECT side || '_daily_reports' AS table_name, report_id AS row_id, company_id, warehouse_base_id
+    SELECT side || '_daily_reports' AS table_name, report_id AS row_id, company_id,
+        warehouse_base_id
     FROM reports
     UNION
     SELECT 'ledger_postings', posting_id, company_id, warehouse_base_id FROM ledger_postings

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from marginbook.operators import audits, constraints, quality, reconciliation
 from marginbook.operators.profit import daily_profit
-from marginbook.plans.defaults import FEED_HISTORY, LAST_30_DAYS, MONTH_TO_DATE, SNAPSHOT_TIME, TODAY
+from marginbook.plans.defaults import (
+    FEED_HISTORY,
+    LAST_30_DAYS,
+    MONTH_TO_DATE,
+    SNAPSHOT_TIME,
+    TODAY,
+)
 from marginbook.sources.lake import open_ledger
 from marginbook.sources.schemas import ITEM_CHANGES, LEDGER_TABLES, POSTINGS, UPLOADS
 from marginbook.sources.tables import read_table
@@ -37,8 +43,8 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each ledger table keep, and break, its columns' types and limits."""
-    return constraints.column_violations(_ledger_tables(spark, data_dir), SNAPSHOT_TIME)
+    """The ledger's rows, counted by the columns that hold a null, a negative id or too much."""
+    return constraints.column_violations(_ledger_tables(spark, data_dir))
 
 
 def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

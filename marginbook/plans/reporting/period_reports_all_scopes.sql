@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT coalesce(company_id, 0) AS company_id, coalesce(warehouse_base_id, 0) AS warehouse_base_id,
+    SELECT coalesce(company_id, 0) AS company_id,
+        coalesce(warehouse_base_id, 0) AS warehouse_base_id,
         target_date, sum(sales) AS sales, sum(cost) AS cost
     FROM entries
     WHERE target_date BETWEEN '2024-09-01' AND '2024-09-20'

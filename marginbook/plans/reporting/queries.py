@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.frames import work_folder
-from marginbook.jobs import exports, reports
+from marginbook.jobs import daily, exports, reports
 from marginbook.operators import entries, masters, presentation, profit, rollups, scopes, titles
 from marginbook.operators.scopes import ALL, Scope
 from marginbook.plans.defaults import LAST_30_DAYS, MONTH_TO_DATE, THIS_QUARTER, TODAY
@@ -42,7 +42,9 @@ def title_profit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole business's profit for each day of the quarter, with the quarter's totals."""
     target = work_folder(spark, "period-report")
-    days = reports.write_period_report(spark, data_dir, target, THIS_QUARTER.start, THIS_QUARTER.end)
+    days = reports.write_period_report(
+        spark, data_dir, target, THIS_QUARTER.start, THIS_QUARTER.end
+    )
     return days.drop("company_id", "warehouse_base_id")
 
 
@@ -52,9 +54,11 @@ def period_profit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoped_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarter's report for the first company, the first warehouse, and the two together."""
+    """Write the quarter's report for the first company, the first warehouse, and both."""
     ledger = open_ledger(spark, data_dir)
-    first_ids = [F.coalesce(F.min(name), F.lit(ALL)) for name in ("company_id", "warehouse_base_id")]
+    first_ids = [
+        F.coalesce(F.min(name), F.lit(ALL)) for name in ("company_id", "warehouse_base_id")
+    ]
     both_masters = ledger.companies.unionByName(ledger.warehouses, allowMissingColumns=True)
     company, warehouse = both_masters.agg(*first_ids).first()
     chosen = [Scope(company, ALL), Scope(ALL, warehouse), Scope(company, warehouse)]
@@ -72,7 +76,7 @@ def period_reports_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily profit table of all orgs and dates, by month."""
-    return reports.write_daily_profit(spark, data_dir, work_folder(spark, "daily-profit"))
+    return daily.write_daily_profit(spark, data_dir, work_folder(spark, "daily-profit"))
 
 
 def profit_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The ready-made queries in DuckDB's SQL: a second, deliberately naive statement of each result.
 
-The statements expect the input tables as views under their own names. They build on the common table
-expressions in ``views.sql`` here and, if there is one, in the query's own folder.
+The statements expect the input tables as views under their own names. They build on the common
+table expressions in ``views.sql`` here and, if there is one, in the query's own folder.
 """
 
 from __future__ import annotations

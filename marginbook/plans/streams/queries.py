@@ -12,7 +12,7 @@ from marginbook.plans.defaults import TODAY
 from marginbook.sources.ledger import MONTH
 from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store
-from marginbook.streaming import feed, items, profit
+from marginbook.streaming import alerts, feed, items, profit
 
 
 def _caught_up(
@@ -26,8 +26,8 @@ def _caught_up(
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the feed, and list every distinct posting with its verdict."""
     store = _caught_up(feed.start_posting_ingest, spark, data_dir)
-    judged = stack(map(store.read, (feed.ACCEPTED_POSTINGS, feed.QUARANTINED_POSTINGS)))
-    return judged.select("posting_id", "verdict", "side", *ORG_DAY, "title_id", "amount")
+    vetted = stack(map(store.read, (feed.ACCEPTED_POSTINGS, feed.QUARANTINED_POSTINGS)))
+    return vetted.select("posting_id", "verdict", "side", *ORG_DAY, "title_id", "amount")
 
 
 def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per warehouse and clock hour according to the feed."""
     hours = _caught_up(profit.start_hourly_summary, spark, data_dir).read(profit.HOURLY_PROFIT)
-    return hours.drop("hour_date", "profit_margin")
+    return hours.drop(profit.HOUR_DATE, "profit_margin")
 
 
 def stream_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every org's current seven-day alert level per day, according to the feed."""
-    store = _caught_up(profit.start_alert_monitor, spark, data_dir, today=TODAY)
-    return store.read(profit.CURRENT_GRADES)
+    store = _caught_up(alerts.start_alert_monitor, spark, data_dir, today=TODAY)
+    return store.read(alerts.CURRENT_GRADES)
 
 
 def stream_outlier_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH centred AS (
     QUALIFY count(*) OVER org >= 14
 )
 SELECT *,
-    median(abs(profit_amount - median_profit)) OVER (PARTITION BY company_id, warehouse_base_id) AS mad,
+    median(abs(profit_amount - median_profit)) OVER (PARTITION BY company_id, warehouse_base_id)
+        AS mad,
     0.6745 * (profit_amount - median_profit) / mad AS score
 FROM centred
 QUALIFY mad > 0 AND abs(score) > 3.5

@@ -1,7 +1,8 @@
 SELECT strftime(target_date, '%Y-%m') AS target_month,
     row_number() OVER (
         PARTITION BY target_month
-        ORDER BY sum(profit_amount) DESC, company_name, warehouse_name, company_id, warehouse_base_id
+        ORDER BY sum(profit_amount) DESC, company_name, warehouse_name, company_id,
+            warehouse_base_id
     )::INT AS profit_rank,
     company_id, warehouse_base_id, company_name || ' - ' || warehouse_name AS org_label,
     sum(profit_amount) AS total_profit

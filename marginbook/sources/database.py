@@ -78,8 +78,8 @@ class Database:
             upperBound=state.last_id or 0,
             numPartitions=self.connections,
         )
-        pinned = rows.where(F.col("id") <= state.last_id)
-        return pinned.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
+        declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]]
+        return rows.where(F.col("id") <= state.last_id).select(declared)
 
     def ledger(self, spark: SparkSession) -> Ledger:
         """The live ledger, for reports that need no snapshot. Filters run in the database."""
@@ -91,8 +91,8 @@ class Database:
 
         Only a unique key in the database protects against a task that is retried after its commit.
         """
-        writer = rows.write.format("jdbc").mode("append").options(batchsize=10_000)
-        writer.options(**self.options).save(url=self.url, dbtable=table, numPartitions=self.connections)
+        writer = rows.write.format("jdbc").options(batchsize=10_000, numPartitions=self.connections)
+        writer.options(**self.options).mode("append").save(url=self.url, dbtable=table)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)

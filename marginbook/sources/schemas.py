@@ -18,6 +18,7 @@ REPORTS = {side: f"{side}_daily_reports" for side in SIDES}
 ITEMS = {side: f"{side}_daily_report_items" for side in SIDES}
 MASTER_TABLES = (COMPANIES, WAREHOUSES, *TITLES.values())
 FACT_TABLES = (*REPORTS.values(), *ITEMS.values())
+# Every table comes after those that it refers to.
 LEDGER_TABLES = (*MASTER_TABLES, *FACT_TABLES)
 
 POSTINGS = "ledger_postings"

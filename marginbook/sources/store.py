@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
@@ -115,9 +115,7 @@ class Store:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, including what this object has staged."""
-        if table not in self:
-            raise LookupError(f"no table {table} in {self._folder.uri}")
-        return self.tables[table].read(self.spark, partitions)
+        return self._table(table).read(self.spark, partitions)
 
     def withdraw(self, *tables: str) -> Self:
         """Leave tables out of the next commit. Their files stay, for the earlier versions."""
@@ -162,6 +160,21 @@ class Store:
             rows = rows.unionByName(kept)
         return Write(table, rows, partition_by, partitions)
 
+    def compacting(self, table: str) -> Write:
+        """A write that merges a table, or each partition that lies in several folders, into one."""
+        stored = self._table(table)
+        if stored.partition_by is None:
+            rows = self.read(table).hint("rebalance")
+            return Write(table, rows, format=stored.format, options=stored.options)
+        folders = Counter(map(_partition_of, stored.folders))
+        scattered = [partition for partition, count in folders.items() if count > 1]
+        return Write(table, self.read(table, scattered), stored.partition_by, scattered)
+
+    def _table(self, table: str) -> Table:
+        if table not in self:
+            raise LookupError(f"no table {table} in {self._folder.uri}")
+        return self.tables[table]
+
     def _write(self, write: Write) -> Table:
         kept = self._kept_folders(write)
         folder = f"{write.table}/{WRITE_PREFIX}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -216,6 +229,6 @@ def _rebased(folder: str, old_root: str, new_root: str) -> str:
     return new_root + folder.removeprefix(old_root) if folder.startswith(old_root) else folder
 
 
-def publish(rows: DataFrame, target: str, table: str, partition_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, target: str, table: str) -> DataFrame:
     """Replace one table of the store at ``target``, and return it as stored."""
-    return Store(rows.sparkSession, target).commit(Write(table, rows, partition_by)).read(table)
+    return Store(rows.sparkSession, target).commit(Write(table, rows)).read(table)

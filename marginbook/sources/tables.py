@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.sources.schemas import SCHEMAS
+from marginbook.sources.schemas import OPTIONAL_COLUMN, SCHEMAS
 
 
 class SchemaError(ValueError):
@@ -33,17 +33,22 @@ def stream_table(
 
 
 def verify_schema(spark: SparkSession, folder: str, table: str) -> None:
-    """Raise ``SchemaError`` unless the table's files have every declared column and type.
+    """Raise ``SchemaError`` unless a ledger table's files have every declared column and type.
 
-    A read with a declared schema cannot notice a missing column: Spark fills it with nulls.
+    A read with a declared schema cannot notice a missing column: Spark fills it with nulls. So this
+    reads the files' own schemas, and then looks for nulls, in case only some files lack a column.
+    Parquet's null counts answer that without reading rows.
     """
-    files = spark.read.option("mergeSchema", True).parquet(table_path(folder, table))
-    found = dict(files.dtypes)
+    found = dict(spark.read.option("mergeSchema", True).parquet(table_path(folder, table)).dtypes)
+    declared = read_table(spark, folder, table)
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()}"
-        f" but is {found.get(field.name, 'missing')}"
-        for field in SCHEMAS[table]
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{name} should be {data_type} but is {found.get(name, 'missing')}"
+        for name, data_type in declared.dtypes
+        if found.get(name) != data_type
     ]
+    if not problems:
+        required = [name for name in declared.columns if name != OPTIONAL_COLUMN]
+        if row := declared.where(" OR ".join(f"{name} IS NULL" for name in required)).first():
+            problems = [f"some rows lack {name}" for name in required if row[name] is None]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")

@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep tables current as raw input arrives.
 
 No business day is ever closed and a copy may come weeks after its original, so a watermark would
-lose rows, and executor state without one would grow for ever. These streams keep their memory in the
-target store instead, in date partitions of which a batch reads only those it touches. That memory is
-committed together with the results, so a replayed batch finds nothing new to do.
+lose rows, and executor state without one would grow for ever. These streams keep their memory in
+the target store instead, in date partitions of which a batch reads only those it touches. That
+memory is committed together with the results, so a replayed batch finds nothing new to do.
 
 Each ``start_*`` function returns a ``StreamingQuery``. Its ``pace`` decides whether it catches up
 and ends, or keeps running.

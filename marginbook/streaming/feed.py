@@ -37,19 +37,25 @@ def start_posting_ingest(
         dated = batch.withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
         layout = {ACCEPTED_POSTINGS: "target_date", QUARANTINED_POSTINGS: ARRIVAL_MONTH}
         fresh = unseen_postings(dated, store, layout)
-        with cached(postings.judge_postings(fresh, open_ledger(store.spark, source))) as judged:
+        with cached(postings.vet_postings(fresh, open_ledger(store.spark, source))) as vetted:
             accepted = F.col("verdict") == postings.ACCEPTED
             parts = {
-                ACCEPTED_POSTINGS: judged.where(accepted).drop(ARRIVAL_MONTH),
-                QUARANTINED_POSTINGS: judged.where(~accepted),
+                ACCEPTED_POSTINGS: vetted.where(accepted).drop(ARRIVAL_MONTH),
+                QUARANTINED_POSTINGS: vetted.where(~accepted),
             }
-            store.commit(*[Write(name, rows, layout[name], append=True) for name, rows in parts.items()])
+            store.commit(
+                *[Write(name, rows, layout[name], append=True) for name, rows in parts.items()]
+            )
 
     return start_stream(spark, source, POSTINGS, target, step, pace)
 
 
 def start_outlier_notices(
-    spark: SparkSession, source: str, target: str, limit: int = ABNORMAL_AMOUNT, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    target: str,
+    limit: int = ABNORMAL_AMOUNT,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Record a notice and queue a message for each posting with a negative or too large amount."""
 
@@ -86,7 +92,9 @@ def _update_silences(batch: DataFrame, store: Store) -> None:
         revised = linked(arrived)
     with cached(revised) as hours:
         months = partition_values(hours, ARRIVAL_MONTH)
-        store.stage(store.upserting(ARRIVAL_HOURS, hours, postings.COMPANY_HOUR, ARRIVAL_MONTH, months))
+        store.stage(
+            store.upserting(ARRIVAL_HOURS, hours, postings.COMPANY_HOUR, ARRIVAL_MONTH, months)
+        )
     gaps = postings.silences(store.read(ARRIVAL_HOURS, months))
     gaps = gaps.withColumn(ARRIVAL_MONTH, month_label(date_of("silence_end")))
     store.commit(Write(SILENCES, gaps, ARRIVAL_MONTH, months))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.dates import month_label
 from marginbook.functions.money import total
-from marginbook.jobs.maintenance import APPLIED_CHANGES, stage_changes
+from marginbook.jobs.change_log import APPLIED_CHANGES, stage_changes
 from marginbook.operators.changes import apply_changes
 from marginbook.operators.profit import report_totals
 from marginbook.sources.lake import LedgerStore
@@ -32,7 +32,9 @@ def start_item_upsert(
     snapshot = store.ledger().sales
     if DAILY_SALES not in store:
         days = report_totals(snapshot).groupBy(*ORG_DAY)
-        days = days.agg(F.sum("item_count").alias("item_count"), total("amount").alias("sales_amount"))
+        days = days.agg(
+            F.sum("item_count").alias("item_count"), total("amount").alias("sales_amount")
+        )
         store.commit(Write(DAILY_SALES, days.withColumn(MONTH, month_label()), MONTH))
 
     def step(batch: DataFrame, store: Store) -> None:

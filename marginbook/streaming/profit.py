@@ -1,140 +1,72 @@
-"""Profit straight from the feed: per org and day, per warehouse and hour, and its alerts."""
+"""Profit straight from the feed: per org and day, and per warehouse and hour."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from datetime import date, timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import cached
-from marginbook.functions.dates import WEEK, date_of
-from marginbook.functions.grades import DEFAULT_THRESHOLDS, NORMAL, AlertThresholds
-from marginbook.operators.alerts import org_alerts
-from marginbook.operators.notifications import alert_messages
-from marginbook.operators.postings import WAREHOUSE_HOUR, countable, posted_totals
+from marginbook.functions.dates import date_of
+from marginbook.operators.postings import WAREHOUSE_HOUR, countable, posted_totals, posting_hour
 from marginbook.operators.profit import with_profit
-from marginbook.periods import DateLike, as_date, date_or_today
-from marginbook.sources.outbox import queuing
-from marginbook.sources.schemas import ORG, ORG_DAY, POSTINGS
+from marginbook.sources.schemas import ORG_DAY, POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
 from marginbook.streaming.runner import CATCH_UP, Pace, accumulated, start_stream, unseen_postings
 
 COUNTED_POSTINGS = "counted_postings"
 POSTED_PROFIT = "posted_profit"
 HOURLY_PROFIT = "hourly_profit"
-CURRENT_GRADES = "current_grades"
-
-ORG_CHECK = [*ORG, "check_date"]
+RECEIVED_DATE = "received_date"
+HOUR_DATE = "hour_date"
 
 
 def start_daily_profit(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep profit per org and business day current; a late posting revises its own day."""
-    return start_stream(spark, source, POSTINGS, target, _counting(_update_days), pace)
+    return start_stream(spark, source, POSTINGS, target, _update_days, pace)
 
 
 def start_hourly_summary(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep profit per warehouse and clock hour current; a late posting revises its own hour."""
-    return start_stream(spark, source, POSTINGS, target, _counting(_update_hours), pace)
-
-
-def start_alert_monitor(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    today: DateLike | None = None,
-    thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
-    pace: Pace = CATCH_UP,
-) -> StreamingQuery:
-    """Keep each org's seven-day grades current, and queue a message whenever a level changes.
-
-    Days are graded up to ``today``, which by default moves with the clock.
-    """
-    update = partial(_update_grades, today=today, thresholds=thresholds)
-    return start_stream(spark, source, POSTINGS, target, _counting(update), pace)
-
-
-Update = Callable[[DataFrame, Store, Write], None]
-
-
-def _counting(update: Update) -> Callable[[DataFrame, Store], None]:
-    """A step that calls ``update`` with the uncounted postings and the write that remembers them."""
-
-    def step(batch: DataFrame, store: Store) -> None:
-        received_date = date_of("received_at").alias("received_date")
-        wanted = countable(batch).select(
-            "posting_id", "side", *ORG_DAY, "amount", "posted_at", "received_at", received_date
-        )
-        with cached(unseen_postings(wanted, store, {COUNTED_POSTINGS: "received_date"})) as fresh:
-            ids = fresh.select("posting_id", "received_date")
-            update(fresh, store, Write(COUNTED_POSTINGS, ids, "received_date", append=True))
+    return start_stream(spark, source, POSTINGS, target, _update_hours, pace)
 
-    return step
 
+def uncounted(batch: DataFrame, store: Store, key: list[str]) -> DataFrame:
+    """The side, amount and ``key`` of each countable posting that the store has not seen."""
+    received = date_of("received_at").alias(RECEIVED_DATE)
+    postings = countable(batch).select("posting_id", received, "side", "amount", *key)
+    return unseen_postings(postings, store, {COUNTED_POSTINGS: RECEIVED_DATE})
 
-def _adding_days(fresh: DataFrame, store: Store, days: Collection[str]) -> Write:
-    totals = accumulated(store, POSTED_PROFIT, posted_totals(fresh, ORG_DAY), ORG_DAY, days)
-    return Write(POSTED_PROFIT, with_profit(totals), "target_date", days)
 
+def stage_postings(
+    store: Store, fresh: DataFrame, table: str, key: list[str], date_column: str
+) -> list[str]:
+    """Add ``uncounted`` postings to a table of profit and note them as counted.
 
-def _update_days(fresh: DataFrame, store: Store, remembering: Write) -> None:
-    store.commit(remembering, _adding_days(fresh, store, partition_values(fresh, "target_date")))
-
-
-def _update_hours(fresh: DataFrame, store: Store, remembering: Write) -> None:
-    key = [*WAREHOUSE_HOUR, "hour_date"]
-    hours = posted_totals(fresh, WAREHOUSE_HOUR).withColumn("hour_date", date_of("hour_start"))
-    days = partition_values(hours, "hour_date")
-    totals = with_profit(accumulated(store, HOURLY_PROFIT, hours, key, days))
-    store.commit(remembering, Write(HOURLY_PROFIT, totals, "hour_date", days))
-
-
-def _update_grades(
-    fresh: DataFrame,
-    store: Store,
-    remembering: Write,
-    today: DateLike | None,
-    thresholds: AlertThresholds,
-) -> None:
-    days = partition_values(fresh, "target_date")
-    store.stage(remembering, _adding_days(fresh, store, days))
-
-    graded_until = as_date(store.notes.get("graded_until", date_or_today(today)))
-    until = max(date_or_today(today), graded_until)
-    store.notes["graded_until"] = str(until)
-    # A posting counts in its own day's check and the six after it. Days that have begun since the
-    # last batch are due for all orgs, also for those that posted nothing.
-    begun = _shifted([str(graded_until)], range(1, (until - graded_until).days + 1))
-    revised = _shifted([day for day in days if day <= str(until)], range(WEEK))
-    checks = sorted(day for day in revised | begun if day <= str(until))
-
-    daily = store.read(POSTED_PROFIT, _shifted(checks, range(1 - WEEK, 1)))
-    if not begun:
-        daily = daily.join(fresh.select(*ORG).distinct(), ORG, "left_semi")
-    due = F.col("check_date").isin([as_date(day) for day in checks])
-    with cached(org_alerts(daily, until, thresholds).where(due)) as grades:
-        changed = _changed_levels(grades, store, checks).withColumn("revision", F.lit(store.version + 1))
-        store.commit(
-            store.upserting(CURRENT_GRADES, grades, ORG_CHECK, "check_date", checks),
-            queuing(store, alert_messages(changed, [*ORG_CHECK, "revision"])),
-        )
-
-
-def _changed_levels(grades: DataFrame, store: Store, checks: Collection[str]) -> DataFrame:
-    """The grades whose level is not the stored one. A check without a stored grade was NORMAL."""
-    if CURRENT_GRADES not in store:
-        return grades.where(F.col("alert_level") != NORMAL)
-    stored = store.read(CURRENT_GRADES, checks).select(*ORG_CHECK, F.col("alert_level").alias("before"))
-    compared = grades.join(stored, ORG_CHECK, "left")
-    return compared.where(F.col("alert_level") != F.coalesce("before", F.lit(NORMAL)))
-
-
-def _shifted(days: Collection[str], offsets: range) -> set[str]:
-    return {str(as_date(day) + timedelta(days=offset)) for day in days for offset in offsets}
+    Returns the table's days that they fall on; no other day is read or written.
+    """
+    days = partition_values(fresh, date_column)
+    totals = with_profit(accumulated(store, table, posted_totals(fresh, key), key, days))
+    counted = fresh.select("posting_id", RECEIVED_DATE)
+    store.stage(
+        Write(table, totals, partition_by=date_column, partitions=days),
+        Write(COUNTED_POSTINGS, counted, partition_by=RECEIVED_DATE, append=True),
+    )
+    return days
+
+
+def _update_days(batch: DataFrame, store: Store) -> None:
+    with cached(uncounted(batch, store, ORG_DAY)) as fresh:
+        stage_postings(store, fresh, POSTED_PROFIT, ORG_DAY, "target_date")
+    store.commit()
+
+
+def _update_hours(batch: DataFrame, store: Store) -> None:
+    key = [*WAREHOUSE_HOUR, HOUR_DATE]
+    timed = batch.withColumns({"hour_start": posting_hour(), HOUR_DATE: date_of(posting_hour())})
+    with cached(uncounted(timed, store, key)) as fresh:
+        stage_postings(store, fresh, HOURLY_PROFIT, key, HOUR_DATE)
+    store.commit()

@@ -17,8 +17,8 @@ from marginbook.sources.tables import stream_table
 class Pace(NamedTuple):
     """How a stream takes its input.
 
-    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works off
-    the files that are there, and ends. ``files_per_batch`` limits the size of a batch.
+    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
+    off the files that are there, and ends. ``files_per_batch`` limits the size of a batch.
     """
 
     interval: str | None = None
@@ -63,7 +63,7 @@ def unseen_postings(postings: DataFrame, store: Store, tables: Mapping[str, str]
     ]
     if not stored:
         return distinct
-    # Narrowing the stored ids to the batch's first keeps them from being shuffled for a small batch.
+    # With a small batch, this filters the stored ids where they lie instead of shuffling them.
     seen = stack(stored).join(distinct.select("posting_id"), "posting_id", "left_semi")
     return distinct.join(seen, "posting_id", "left_anti")
 

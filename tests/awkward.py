@@ -11,7 +11,7 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
-from tests.tables import write_ledger
+from tests.tables import posting, write_ledger
 
 TODAY = date(2024, 9, 20)
 COMPANY_NAMES = [
@@ -30,9 +30,9 @@ TITLES = {
     "sales": [(1, "shipment", "a", 0), (2, "returns", "b", 1), (3, "wrap", "c", 0)],
     "cost": [(1, "Returns", "a", 0), (2, "SHIPMENT", "b", 1), (3, "lease", "c", 0)],
 }
-RARE_DAYS = """2016-02-29 2017-09-19 2017-09-20 2019-09-19 2019-09-20 2023-07-31 2023-08-31 2023-09-19
-    2023-09-20 2023-09-22 2023-12-31 2024-01-01 2024-06-22 2024-06-23 2024-07-01 2024-09-21
-    2024-09-30 2024-10-01 2025-09-01""".split()
+RARE_DAYS = """2016-02-29 2017-09-19 2017-09-20 2019-09-19 2019-09-20 2023-07-31 2023-08-31
+    2023-09-19 2023-09-20 2023-09-22 2023-12-31 2024-01-01 2024-06-22 2024-06-23 2024-07-01
+    2024-09-21 2024-09-30 2024-10-01 2025-09-01""".split()
 # Values that land on the thresholds and on rounding ties, and that often repeat or cancel out.
 AMOUNTS = """0 0.4 -0.4 0.5 1.5 2.5 -2.5 123 -123 400 800 2500 -2500 10000 35000 70000 100000
     100000.001 105000 1000000 1000000.001 9999999999.999""".split()
@@ -54,7 +54,7 @@ class _Dice(Random):
         return self.choice(rare) if self.random() < 0.1 else usual
 
     def after(self, day: date) -> datetime:
-        """A time of entry: soon, exactly at or just after the month's close, or over a year later."""
+        """A time of entry: soon, at or just after the month's close, or a year later."""
         close = datetime.combine((day.replace(day=28) + timedelta(days=4)).replace(day=1), time(9))
         noon = datetime.combine(day, time(12))
         late = [noon + timedelta(days=days) for days in (365, 366, 367)]
@@ -109,14 +109,17 @@ def _postings(dice: _Dice) -> list:
             received,
         )
         rows.append(row)
-    skipped_hour = (1000, "sales", 1, 1, "2024-09-08", "shipment", None, 1, 1, 1, "2024-09-08 00:30:00")
-    untimed = (1001, *[None] * 10, "2024-10-05 00:00:00")
-    return dice.with_copies([*rows, (*skipped_hour, "2024-09-08 00:45:00"), untimed])
+    in_skipped_hour = posting(1000, "2024-09-08", 1, at="2024-09-08 00:30:00")
+    blank = (1001, *[None] * 10, "2024-10-05 00:00:00")
+    ancient, far_ahead = posting(1002, "0224-09-08", 1), posting(1003, "9999-12-31", 1)
+    return dice.with_copies([*rows, in_skipped_hour, blank, ancient, far_ahead])
 
 
 def _uploads(dice: _Dice) -> list:
     def entry():
-        numbers = {name: dice.mostly("12", *ODD_NUMBERS) for name in ("quantity", "price", "amount")}
+        numbers = {
+            name: dice.mostly("12", *ODD_NUMBERS) for name in ("quantity", "price", "amount")
+        }
         return dice.mostly({"size": dice.mostly("S", None, "📦" * 16, "x" * 17), **numbers}, None)
 
     def upload(upload_id: int, entries: list | None) -> tuple:

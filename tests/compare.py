@@ -47,7 +47,9 @@ def files_of(store: Store, table: str) -> list[Path]:
 
 def in_file_order(store: Store, table: str, *columns: str) -> list[tuple]:
     """Columns of a stored table, as a reader of its files would meet them."""
-    rows = [row for file in files_of(store, table) for row in pq.ParquetFile(file).read().to_pylist()]
+    rows = [
+        row for file in files_of(store, table) for row in pq.ParquetFile(file).read().to_pylist()
+    ]
     return [tuple(row[column] for column in columns) for row in rows]
 
 

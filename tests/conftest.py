@@ -23,13 +23,16 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "4",
-            # This zone skips the first hour of 2024-09-08, which exposes any dependence on the zone.
+            # This zone skips the first hour of 2024-09-08, to expose any dependence on zones.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             # Many short queries finish sooner with only the JVM's quick compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            f" -XX:+UseParallelGC -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
+            f" -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -65,12 +68,12 @@ def target(tmp_path) -> str:
 @pytest.fixture
 def source_of(tmp_path_factory):
     """Writes reports, and any other tables, to a new folder."""
-    return lambda reports=(), **tables: write_ledger(tmp_path_factory.mktemp("in"), reports, **tables)
+    return lambda *reports, **tables: write_ledger(tmp_path_factory.mktemp("s"), *reports, **tables)
 
 
 @pytest.fixture
 def ledger_of(spark, source_of):
-    return lambda reports=(), **tables: open_ledger(spark, source_of(reports, **tables))
+    return lambda *reports, **tables: open_ledger(spark, source_of(*reports, **tables))
 
 
 @pytest.fixture

@@ -58,7 +58,9 @@ def posting(posting_id: int, day, amount, company_id: int = 1, at: str = WRITTEN
     return (posting_id, "sales", company_id, 1, day, "shipment", "S", 1, 1, amount, at, at)
 
 
-def change(change_id: int, item_id: int, report_id=None, amount=None, kind="update", hour=12) -> tuple:
+def change(
+    change_id: int, item_id: int, report_id=None, amount=None, kind="update", hour=12
+) -> tuple:
     """A row of the item change log."""
     return (change_id, item_id, kind, report_id, "S", 1, 1, amount, datetime(2024, 6, 1, hour))
 

@@ -46,7 +46,8 @@ def test_grouped_settings_become_options(run, worked_dir, target):
 
 def test_tables_are_given_as_paths(run, worked_dir, target):
     command = "store-by-range --table reports --bounds 2024-01-02 2024-01-03"
-    assert "p20240101" in run(command, rows=f"{worked_dir}/cost_daily_reports.parquet", target=target)[1]
+    _, printed = run(command, rows=f"{worked_dir}/cost_daily_reports.parquet", target=target)
+    assert "p20240101" in printed
 
 
 def test_a_stream_runs_until_it_has_caught_up(run, source_of, target):

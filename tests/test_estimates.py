@@ -31,7 +31,9 @@ def folder(request):
 
 
 def test_quantiles_lie_within_a_thousandth_in_rank(spark, folder):
-    estimates = {row[:3]: row[3:] for row in rows_of(queries.approx_amount_quantiles(spark, folder))}
+    estimates = {
+        row[:3]: row[3:] for row in rows_of(queries.approx_amount_quantiles(spark, folder))
+    }
     groups = """SELECT side, title_id, strftime(target_date, '%Y-%m'), list(amount ORDER BY amount)
         FROM entries WHERE item_id IS NOT NULL GROUP BY ALL"""
     for *key, amounts in query(folder, groups):
@@ -102,7 +104,9 @@ def test_an_amount_exactly_three_deviations_away_is_kept(ledger_of):
         ("cost", 1): [-3333333333.333] * 9 + [7777777777.777],
         ("cost", 2): [0.1] * 10 + [0.7],
     }
-    booked = [Report(side, (1, place), january(1), items) for (side, place), items in groups.items()]
+    booked = [
+        Report(side, (1, place), january(1), items) for (side, place), items in groups.items()
+    ]
     assert rows_of(limits.clipped_limits(ledger_of(booked)), "kept_items") == [(10,)] * 4
 
 
@@ -128,7 +132,9 @@ def test_smoothing_equals_a_plain_loop(spark, folder):
     for *org, days in query(folder, orgs):
         amounts = dict(days)
         ages = range((TODAY - min(amounts)).days, -1, -1)
-        expected.append((*org, *smoothed([amounts.get(TODAY - timedelta(age), 0.0) for age in ages])))
+        expected.append(
+            (*org, *smoothed([amounts.get(TODAY - timedelta(age), 0.0) for age in ages]))
+        )
     assert_rows(queries.smoothed_sales_forecast(spark, folder), expected)
 
 
@@ -150,8 +156,8 @@ def test_the_stored_sales_model_beats_the_mean_on_unseen_weeks(spark, generated,
 
 def test_the_sales_forecast_covers_the_right_days_and_never_sees_them(spark, awkward_dir):
     tested = queries.sales_forecast_model(spark, awkward_dir)
-    known = """SELECT company_id, warehouse_base_id, target_date, coalesce(sales_amount, 0), baseline
-        FROM (SELECT company_id, warehouse_base_id, sum(sales) / 28 AS baseline FROM entries
+    known = """SELECT company_id, warehouse_base_id, target_date, coalesce(sales_amount, 0), mean
+        FROM (SELECT company_id, warehouse_base_id, sum(sales) / 28 AS mean FROM entries
             WHERE side = 'sales' AND target_date BETWEEN '2024-08-10' AND '2024-09-06' GROUP BY ALL)
         JOIN calendar ON calendar.target_date BETWEEN '2024-09-07' AND '2024-09-20'
         LEFT JOIN daily USING (company_id, warehouse_base_id, target_date)"""
@@ -170,8 +176,9 @@ def test_cost_estimates_beat_the_overall_rate(spark, generated):
 
 def test_cost_estimates_cover_every_day_with_sales(spark, awkward_dir):
     known = """SELECT company_id, warehouse_base_id, target_date, sum(sales),
-            sum(amount) FILTER (side = 'cost'), sum(sales) * (SELECT sum(cost_amount) / sum(sales_amount)
-                FROM daily WHERE target_date < '2024-09-01' AND sales_amount > 0 AND cost_amount > 0)
+            sum(amount) FILTER (side = 'cost'),
+            sum(sales) * (SELECT sum(cost_amount) / sum(sales_amount) FROM daily
+                WHERE target_date < '2024-09-01' AND sales_amount > 0 AND cost_amount > 0)
         FROM entries WHERE target_date BETWEEN '2024-09-01' AND '2024-09-20'
         GROUP BY 1, 2, 3 HAVING sum(sales) > 0"""
     estimates = queries.missing_cost_estimate(spark, awkward_dir).where("estimated_cost >= 0")
@@ -197,14 +204,17 @@ def test_segments_are_tight_and_all_used(spark, generated):
     centres = np.array([shares[labels == label].mean(axis=0) for label in range(4)])
     distances = ((shares[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((shares - centres[labels]) ** 2).sum() <= 0.8 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert (shares - centres[labels]).var(axis=0).sum() <= 0.8 * shares.var(axis=0).sum()
 
 
 def test_weekday_shares(spark, awkward_dir):
-    shares = [f"sum(sales_amount * (isodow(target_date) = {n})::INT) / sum(sales_amount)" for n in range(1, 8)]
+    share = "sum(if(isodow(target_date) = {}, sales_amount, 0)) / sum(sales_amount)"
+    shares = map(share.format, range(1, 8))
     exact = f"""SELECT company_id, warehouse_base_id, {", ".join(shares)} FROM daily
         WHERE sales_amount > 0 AND target_date BETWEEN '2024-06-22' AND '2024-09-20' GROUP BY ALL"""
-    assert_rows(queries.org_rhythm_segments(spark, awkward_dir).drop("segment"), query(awkward_dir, exact))
+    assert_rows(
+        queries.org_rhythm_segments(spark, awkward_dir).drop("segment"), query(awkward_dir, exact)
+    )
 
 
 def test_orgs_with_equal_shares_share_a_segment(ledger_of):
@@ -231,6 +241,8 @@ def test_slipped_digits_in_unseen_items_are_found_with_few_false_alarms(spark, g
 
 
 def test_every_item_gets_one_score(spark, awkward_dir):
-    scored = queries.item_anomaly_model(spark, awkward_dir).where("anomaly_score BETWEEN 0 AND 1000")
+    scored = queries.item_anomaly_model(spark, awkward_dir).where(
+        "anomaly_score BETWEEN 0 AND 1000"
+    )
     booked = query(awkward_dir, "SELECT side, item_id FROM entries WHERE item_id IS NOT NULL")
     assert_rows(scored.select("side", "item_id"), booked)

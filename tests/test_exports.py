@@ -39,15 +39,20 @@ def test_the_csv_is_ordered_and_keeps_every_name(spark, source_of, target):
 def test_exporting_a_period_again_replaces_only_that_export(spark, worked_dir, source_of, target):
     exports.export_profit_csv(spark, worked_dir, target, end="2024-01-01")
     exports.export_profit_csv(spark, worked_dir, target, "2024-01-02", "2024-01-03")
-    assert exports.export_profit_csv(spark, source_of(), target, "2024-01-02", "2024-01-03").isEmpty()
+    again = exports.export_profit_csv(spark, source_of(), target, "2024-01-02", "2024-01-03")
+    assert again.isEmpty()
     store = Store(spark, target)
     assert [store.read(name).count() for name in sorted(store.tables)] == [1, 0]
 
 
 def test_json_documents_are_scoped_and_lose_no_digit(spark, source_of, target):
     largest = Decimal("9999999999.999")
-    booked = [Report("sales", org, "2024-01-02", [largest] * 9001) for org in [(1, 1), (1, 2), (2, 1)]]
-    exports.export_trend_json(spark, source_of(booked), target, "2024-01-01", "2024-01-02", [1, 3], [2])
+    booked = [
+        Report("sales", org, "2024-01-02", [largest] * 9001) for org in [(1, 1), (1, 2), (2, 1)]
+    ]
+    exports.export_trend_json(
+        spark, source_of(booked), target, "2024-01-01", "2024-01-02", [1, 3], [2]
+    )
     files = files_of(Store(spark, target), "profit_trends_2024-01-01_to_2024-01-02")
     (line,) = [line for file in files for line in file.read_text("utf-8").splitlines()]
     document = json.loads(line, parse_float=Decimal)

@@ -4,7 +4,7 @@ import pytest
 
 from marginbook import Period, Store
 from marginbook.jobs import flat
-from marginbook.operators.lookups import lookup_keys, lookup_pairs
+from marginbook.operators.lookups import lookup_keys, lookup_pairs, lookup_row
 from marginbook.operators.updates import remap_values
 from tests.compare import rows_of
 from tests.tables import frame
@@ -34,9 +34,8 @@ def test_a_read_by_date_lists_only_the_matching_ranges(spark, target):
 def test_all_pairs_apply_at_once(spark):
     rows = frame(spark, "id int, value string", enumerate(["a", "b", "c", "d", None]))
     pairs = [("a", "b"), ("a", "b"), ("b", "a"), ("c", None), (None, "x")]
-    assert [value for _, value in rows_of(remap_values(rows, "value", pairs))] == [
-        *["b", "a", None, "d", None]
-    ]
+    updated = rows_of(remap_values(rows, "value", pairs))
+    assert [value for _, value in updated] == ["b", "a", None, "d", None]
 
 
 def test_contradicting_pairs_fail_instead_of_multiplying_rows(spark):
@@ -48,12 +47,21 @@ def test_contradicting_pairs_fail_instead_of_multiplying_rows(spark):
 def test_lookups_report_misses_or_fail_on_them(spark):
     table = frame(spark, "id int, code string", [(2, "a"), (1, "a"), (3, None)])
     keys = frame(spark, "wanted string", zip(["a", "a", "b", None]))
-    assert rows_of(lookup_keys(table, "code", keys)) == [("a", True, 2, (1, "a")), ("b", False, 0, None)]
+    assert rows_of(lookup_keys(table, "code", keys)) == [
+        ("a", True, 2, (1, "a")), ("b", False, 0, None)
+    ]
     assert lookup_keys(table, "code", keys.where("wanted = 'a'"), strict=True).count() == 1
     with pytest.raises(LookupError, match="1 keys have no match in code, for example 'b'"):
         lookup_keys(table, "code", keys, strict=True)
 
 
+def test_a_single_lookup_takes_the_lowest_id(spark):
+    table = frame(spark, "id int, code string", [(2, "a"), (1, "a")])
+    assert lookup_row(table, "code", "a").id == 1
+    with pytest.raises(LookupError, match="no row has code 'b'"):
+        lookup_row(table, "code", "b")
+
+
 def test_the_pairs_of_a_hot_key_are_counted_not_formed(spark):
     hot = spark.range(1_000_000).selectExpr("id", "id DIV 1000000 AS code")
     assert rows_of(lookup_pairs(hot, hot, "code", spark.range(2))) == [

@@ -56,7 +56,9 @@ def test_numbers_are_parsed_strictly(spark):
 
 
 def test_dates_are_parsed_strictly(spark):
-    texts = ["2024/02/29", "2023-02-29", "2024-02/29", "2024-2-9", "0000-01-01", "2024-02-29 ", None]
+    texts = [
+        "2024/02/29", "2023-02-29", "2024-02/29", "2024-2-9", "0000-01-01", "2024-02-29 ", None
+    ]
     found = evaluated(spark, "t string", zip(texts), checks.check_date("t").value)
     assert found == [(date(2024, 2, 29),)] + [(None,)] * 6
 

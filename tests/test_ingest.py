@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from marginbook import Period, Store, open_ledger
-from marginbook.jobs import ingest
+from marginbook.jobs import ingest, maintenance
 from marginbook.operators.layouts import RetentionPolicy
 from marginbook.operators.profit import daily_profit
 from marginbook.sources.database import Database
-from marginbook.sources.schemas import FACT_TABLES, ITEMS, LEDGER_TABLES
+from marginbook.sources.schemas import FACT_TABLES, FOREIGN_KEYS, ITEMS, LEDGER_TABLES
 from marginbook.sources.tables import SchemaError
 from tests.compare import assert_rows, files_of, rewritten, rows_of
 from tests.tables import WORKED_EXAMPLE, Report, stored_rows
@@ -22,7 +22,9 @@ from tests.tables import WORKED_EXAMPLE, Report, stored_rows
 def assert_same_ledger(spark, copy, source, tables=LEDGER_TABLES):
     copied, original = open_ledger(spark, copy), open_ledger(spark, source)
     for table in tables:
-        assert_rows(copied.table(table).select(original.table(table).columns), stored_rows(source, table))
+        assert_rows(
+            copied.table(table).select(original.table(table).columns), stored_rows(source, table)
+        )
 
 
 def test_an_ingest_that_is_stopped_and_repeated_copies_every_row_once(
@@ -58,6 +60,14 @@ def test_a_missing_or_mistyped_column_stops_the_ingest(spark, source_of, target,
     assert Store(spark, target).version == 0
 
 
+def test_a_column_that_only_one_file_lacks_stops_the_ingest(spark, source_of, target):
+    source = source_of([Report("sales", (1, 1), "2024-01-01", [1])])
+    folder = f"{source}/sales_daily_report_items.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns("amount"), f"{folder}/part-1.parquet")
+    with pytest.raises(SchemaError, match="some rows lack amount"):
+        ingest.ingest_ledger(spark, source, target)
+
+
 def test_increments_keep_a_copy_equal_to_its_source(spark, source_of, target, stopping):
     def source(*items):
         return source_of([Report("sales", (1, 1), "2023-01-01")], sales_daily_report_items=items)
@@ -86,7 +96,9 @@ def test_purged_rows_are_counted_but_written_nowhere(spark, source_of, target):
     days = {"2023-02-28": 1, "2023-02-27": 2, "2021-02-28": 3, "2021-02-27": 4}
     source = source_of([Report("cost", (1, 1), day, [amount]) for day, amount in days.items()])
     for _ in range(2):
-        tiers = ingest.apply_retention(spark, source, target, "2024-02-29", RetentionPolicy(1, 2, 3))
+        tiers = maintenance.apply_retention(
+            spark, source, target, "2024-02-29", RetentionPolicy(1, 2, 3)
+        )
     kept = [("active", 1), ("archive", 2), ("backup", 3)]
     assert rows_of(tiers, "tier", "total_amount") == [*kept, ("purge", 4)]
     store = Store(spark, target)
@@ -94,6 +106,11 @@ def test_purged_rows_are_counted_but_written_nowhere(spark, source_of, target):
     assert store.tables["cost_daily_reports"].partitions == ["active", "archive", "backup"]
 
 
+def execute(spark, database, statement):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        connection.createStatement().executeUpdate(statement)
+
+
 class TestDatabase:
     """Runs against Derby inside Spark's own JVM, which needs no server."""
 
@@ -105,9 +122,18 @@ class TestDatabase:
     @pytest.fixture
     def database(self, spark, source):
         database = Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", connections=3)
+        # Spark sends null text to Derby as a CLOB, which a VARCHAR column would refuse.
+        spelled = {"string": "CLOB", "tinyint": "SMALLINT", "timestamp_ntz": "TIMESTAMP"}
         for table in LEDGER_TABLES:
-            rows = open_ledger(spark, source).table(table)
-            database.append(rows.toDF(*map(str.upper, rows.columns)), table)
+            types = open_ledger(spark, source).table(table).dtypes
+            parts = [f"{name} {spelled.get(kind, kind)}" for name, kind in types]
+            parts += [
+                f"FOREIGN KEY ({column}) REFERENCES {parent}"
+                for (child, column), parent in FOREIGN_KEYS.items()
+                if child == table
+            ]
+            execute(spark, database, f"CREATE TABLE {table} ({', '.join(parts)}, PRIMARY KEY (id))")
+        ingest.load_database(spark, source, database)
         return database
 
     @pytest.fixture
@@ -121,8 +147,7 @@ class TestDatabase:
             def pin_then_write(*arguments):
                 state = pin(*arguments)
                 if waiting:
-                    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as db:
-                        db.createStatement().executeUpdate(waiting.pop(0))
+                    execute(spark, database, waiting.pop(0))
                 return state
 
             monkeypatch.setattr(Database, "state", pin_then_write)
@@ -134,7 +159,9 @@ class TestDatabase:
     ):
         live = database.ledger(spark).between(Period.of("2024-01-03", "2024-01-03"))
         assert rows_of(daily_profit(live), "profit_amount") == [(-30,)]
-        interfere("INSERT INTO sales_daily_report_items (id, sales_daily_report_id) VALUES (99, 99)")
+        with pytest.raises(ValueError, match="not empty"):
+            ingest.load_database(spark, source, database)
+        interfere("INSERT INTO sales_daily_report_items (id) VALUES (99)")
         ingest.extract_database(spark, database, target, attempts=1)
         assert_same_ledger(spark, target, source)
 

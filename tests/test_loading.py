@@ -81,7 +81,9 @@ class TestSampleWeek:
         for name, rows in MASTERS.items():
             add_file(reordered, name, rows[:1])
         first, second, third = (
-            rows_of(loading.populate_sample_week(spark, source, f"{tmp_path}/{n}", "2024-01-07", seed))
+            rows_of(
+                loading.populate_sample_week(spark, source, f"{tmp_path}/{n}", "2024-01-07", seed)
+            )
             for n, (source, seed) in enumerate([(source_of(), 5), (reordered, 5), (reordered, 6)])
         )
         assert first == second != third
@@ -103,7 +105,8 @@ class TestUploads:
         conforming = rows_of(store.read(loading.CONFORMING_LINES), "amount", "loaded_at")
         assert conforming == [(Decimal("1.001"), LOAD_TIME)]
         quarantined = store.read(loading.QUARANTINED_LINES)
-        assert rows_of(quarantined, "original.target_date", "original.amount") == [("2024/02/01", "1,5")]
+        texts = rows_of(quarantined, "original.target_date", "original.amount")
+        assert texts == [("2024/02/01", "1,5")]
 
     def test_one_fault_rejects_its_side_of_the_batch(self, spark, source_of, target, stopping):
         uploads = [
@@ -118,7 +121,9 @@ class TestUploads:
         with stopping():
             loading.load_uploads(spark, source, target, LOAD_TIME)
         assert Store(spark, target).version == 0
-        first, again = (rows_of(loading.load_uploads(spark, source, target, LOAD_TIME)) for _ in "12")
+        first, again = (
+            rows_of(loading.load_uploads(spark, source, target, LOAD_TIME)) for _ in range(2)
+        )
         assert first == again and first[1] == (1, "sales", 2, 0, 0, 0, True, 2, 3)
 
         ledger = open_ledger(spark, target)
@@ -128,8 +133,12 @@ class TestUploads:
         found = rows_of(new.selectExpr("day(target_date)", "amount", "quantity"))
         assert found == [(1, 0, 0), (1, 5, 0), (2, 7, 0)]
         assert set(rows_of(ledger.sales.items.where("item_id > 5"), "created_at")) == {(LOAD_TIME,)}
-        rejected = rows_of(Store(spark, target).read(loading.REJECTED_UPLOADS), "upload_id", "reasons")
-        assert rejected == [(3, "fault_in_batch"), (4, "duplicate"), (5, "bad_date,unknown_company")]
+        rejected = rows_of(
+            Store(spark, target).read(loading.REJECTED_UPLOADS), "upload_id", "reasons"
+        )
+        assert rejected == [
+            (3, "fault_in_batch"), (4, "duplicate"), (5, "bad_date,unknown_company")
+        ]
 
     def test_the_merge_equals_a_plain_statement_of_it(self, spark, awkward_dir, target):
         merged = loading.merge_uploads(spark, awkward_dir, target)
@@ -175,7 +184,9 @@ class TestClosingDays:
         source = source_of(ledger_postings=[*feed, posting(3, "2024-01-02", 4, company_id=4)])
         loading.close_postings(spark, source, target)
         before = Store(spark, target)
-        add_file(source, POSTINGS, [*feed, posting(4, "2024-01-02", 8), posting(5, "2024-01-01", 16)])
+        add_file(
+            source, POSTINGS, [*feed, posting(4, "2024-01-02", 8), posting(5, "2024-01-01", 16)]
+        )
         add_file(source, "companies", [(4, "C4", "Known by now")])
         loading.close_postings(spark, source, target, "2024-01-02")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from marginbook import Store, open_ledger
-from marginbook.jobs import ingest, maintenance, reports
+from marginbook.jobs import change_log, daily, ingest, maintenance
 from marginbook.operators.profit import daily_profit, named_daily_profit
 from marginbook.sources.schemas import FACT_TABLES, ITEM_CHANGES, ITEMS, SCHEMAS
 from tests.compare import assert_rows, query, rewritten, rows_of
@@ -66,52 +66,59 @@ def test_the_repaired_table_has_the_ledger_schema(spark, source, target):
 
 def test_merging_changes_moves_an_item_between_months(spark, source, lake, target, stopping):
     with stopping():
-        maintenance.merge_item_changes(spark, source, target)
+        change_log.merge_item_changes(spark, source, target)
     assert Store(spark, target).tables == lake.tables
     for _ in range(2):
-        merged = maintenance.merge_item_changes(spark, source, target)
+        merged = change_log.merge_item_changes(spark, source, target)
         assert_rows(merged, query(source, "SELECT * FROM merged_items"))
     store = Store(spark, target)
     assert rewritten(lake, store, SALES_ITEMS) == {"2024-01", "2024-02"}
     assert rows_of(store.read(SALES_ITEMS, ["2024-02"]), "id") == [(1,), (2,)]
-    assert rows_of(store.read(maintenance.IGNORED_CHANGES), "reason") == [("unknown_report",)]
+    assert rows_of(store.read(change_log.IGNORED_CHANGES), "reason") == [("unknown_report",)]
 
 
 def test_a_restore_always_starts_from_the_snapshot(spark, source, target):
-    maintenance.restore_items(spark, source, target, "2030-01-01 00:00:00")
-    totals = maintenance.restore_items(spark, source, target, "2020-01-01 00:00:00")
+    change_log.restore_items(spark, source, target, "2030-01-01 00:00:00")
+    totals = change_log.restore_items(spark, source, target, "2020-01-01 00:00:00")
     assert set(rows_of(totals, "item_count", "amount_change")) == {(1, 0)}
 
 
 @pytest.mark.parametrize(
-    ("item", "violation"), [((2, 1, "S", 1, 1, 1), "repeated ids"), ((9, 99, "S", 1, 1, 1), "unknown")]
+    ("item", "violation"),
+    [((2, 1, "S", 1, 1, 1), "repeated ids"), ((9, 99, "S", 1, 1, 1), "unknown")],
 )
 def test_a_broken_restore_is_not_published(spark, source_of, target, item, violation):
     source = source_of(FOUR_MONTHS, sales_daily_report_items=[item])
-    with pytest.raises(maintenance.IntegrityError, match=violation):
-        maintenance.restore_items(spark, source, target, "2030-01-01 00:00:00")
+    with pytest.raises(change_log.IntegrityError, match=violation):
+        change_log.restore_items(spark, source, target, "2030-01-01 00:00:00")
     assert Store(spark, target).version == 0
 
 
 def test_refreshes_touch_few_months_and_equal_a_rebuild(spark, source, target, tmp_path, stopping):
-    reports.write_daily_profit(spark, source, target)
+    daily.write_daily_profit(spark, source, target)
     before = Store(spark, target)
     with stopping():
-        maintenance.refresh_daily_profit(spark, source, target)
-    moved = maintenance.refresh_daily_profit(spark, source, target)
+        daily.refresh_daily_profit(spark, source, target)
+    moved = daily.refresh_daily_profit(spark, source, target)
     assert rows_of(moved, "old_sales", "new_sales") == [(10, 0), (20, 31)]
-    assert maintenance.refresh_daily_profit(spark, source, target).isEmpty()
+    assert daily.refresh_daily_profit(spark, source, target).isEmpty()
 
     outdated, deleting = change(3, 1, 3, 500, hour=1), change(4, 2, kind="delete")
     add_file(source, ITEM_CHANGES, [outdated, deleting])
-    moved = maintenance.refresh_daily_profit(spark, source, target)
+    moved = daily.refresh_daily_profit(spark, source, target)
     assert rows_of(moved, "old_sales", "new_sales") == [(31, 11)]
 
     store, rebuilt = Store(spark, target), str(tmp_path / "rebuilt")
-    assert rewritten(before, store, reports.DAILY_PROFIT) == {"2024-01", "2024-02"}
-    maintenance.merge_item_changes(spark, source, rebuilt)
+    assert rewritten(before, store, daily.DAILY_PROFIT) == {"2024-01", "2024-02"}
+    change_log.merge_item_changes(spark, source, rebuilt)
     expected = named_daily_profit(open_ledger(spark, rebuilt))
-    assert_rows(store.read(reports.DAILY_PROFIT).select(expected.columns), expected)
+    assert_rows(store.read(daily.DAILY_PROFIT).select(expected.columns), expected)
+
+
+def test_a_rebuilt_table_takes_the_changes_again(spark, source, target):
+    daily.refresh_daily_profit(spark, source, target)
+    daily.write_daily_profit(spark, source, target)
+    assert daily.refresh_daily_profit(spark, source, target).count() == 2
 
 
 def test_a_changed_copy_of_the_lake_leaves_the_lake_alone(spark, lake, target, tmp_path):

@@ -26,7 +26,9 @@ def outbox(spark, target):
 
 
 def fields(message: dict, attachment: int = 0) -> dict[str, str]:
-    return {field["title"]: field["value"] for field in message["attachments"][attachment]["fields"]}
+    return {
+        field["title"]: field["value"] for field in message["attachments"][attachment]["fields"]
+    }
 
 
 def test_the_trend_digest(spark, worked_dir, target, outbox):
@@ -68,7 +70,9 @@ def test_period_digests_name_period_and_org(spark, worked_dir, target, outbox):
 def test_alert_checks_follow_the_given_thresholds(spark, source_of, target, outbox):
     source = source_of([Report("sales", (1, 1), january(day), [70]) for day in range(1, 8)])
     for _ in range(2):
-        log = jobs.check_profit_alerts(spark, source, target, "2024-01-07", AlertThresholds(20, 60, 70))
+        log = jobs.check_profit_alerts(
+            spark, source, target, "2024-01-07", AlertThresholds(20, 60, 70)
+        )
     levels = [level for _, level in rows_of(log, "check_date", "alert_level")]
     assert levels == ["CRITICAL", *["WARNING"] * 4, "INFO", "NORMAL"]
     messages = outbox()
@@ -84,7 +88,9 @@ def test_each_week_is_announced_once(spark, source_of, target, outbox):
     assert changes == ["N/A (データ不足)", "N/A (データ不足)", "1.0% (改善)"]
 
 
-def test_a_failed_run_keeps_earlier_ones_and_is_resumed(spark, worked_dir, target, outbox, monkeypatch):
+def test_a_failed_run_keeps_earlier_ones_and_is_resumed(
+    spark, worked_dir, target, outbox, monkeypatch
+):
     summarise, asked = alerts.run_summaries, []
 
     def failing_on_the_third(daily, runs, thresholds):

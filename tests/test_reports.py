@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marginbook import Period, Store
-from marginbook.jobs import reports
+from marginbook.jobs import daily, reports
 from marginbook.operators import profit, reconciliation, rollups, scopes, titles
 from tests.compare import assert_rows, in_file_order, plan_of, rows_of
 from tests.tables import Report, january
@@ -104,9 +104,9 @@ def test_reports_are_written_in_reading_order(spark, awkward_dir, target):
 
 
 def test_rebuilding_daily_profit_replaces_it(spark, worked_dir, source_of, target):
-    reports.write_daily_profit(spark, source_of([Report("sales", (1, 1), "2023-05-05")]), target)
-    assert reports.write_daily_profit(spark, worked_dir, target).count() == 7
-    assert Store(spark, target).tables[reports.DAILY_PROFIT].partitions == ["2024-01"]
+    daily.write_daily_profit(spark, source_of([Report("sales", (1, 1), "2023-05-05")]), target)
+    assert daily.write_daily_profit(spark, worked_dir, target).count() == 7
+    assert Store(spark, target).tables[daily.DAILY_PROFIT].partitions == ["2024-01"]
 
 
 def test_filters_and_column_choices_reach_the_scans(worked):

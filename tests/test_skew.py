@@ -56,15 +56,19 @@ def test_a_value_that_most_rows_have(spark, lopsided):
 
 
 def test_a_company_that_sends_most_postings(lopsided, worked):
-    complete = {"side": "sales", "target_date": "2024-01-01", "title_code": "shipment", "amount": "1"}
-    assert_split(postings.judge_postings(lopsided(SCHEMAS[POSTINGS], "company_id", **complete), worked))
+    complete = {
+        "side": "sales", "target_date": "2024-01-01", "title_code": "shipment", "amount": "1"
+    }
+    assert_split(
+        postings.vet_postings(lopsided(SCHEMAS[POSTINGS], "company_id", **complete), worked)
+    )
 
 
 def test_a_batch_that_holds_most_uploads(lopsided, worked):
     screened = lopsided(REPORT, "title_id").selectExpr(
         "*", "title_id AS batch_id", "'sales' AS side", "string(NULL) AS fault", "'' AS reasons"
     )
-    assert_split(uploads.judge_batches(screened, worked))
+    assert_split(uploads.vet_batches(screened, worked))
 
 
 def test_an_item_that_most_changes_name(lopsided):

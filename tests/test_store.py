@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.frames import SHARED_FOLDER_SETTING, materialize, work_folder
+from marginbook.jobs.maintenance import compact_table
 from marginbook.sources.store import ConcurrentCommitError, Store, Write, partition_values
 from tests.compare import assert_rows, rewritten, rows_of
 from tests.tables import frame
@@ -52,6 +53,15 @@ def test_appending_new_rows_is_safe_to_repeat(spark, rows, target):
     assert rows_of(store.read("t"), "note") == [("a",), ("b",)]
 
 
+@pytest.mark.parametrize(("partition_by", "files"), [(None, 1), ("part", 2)])
+def test_compacting_keeps_the_rows_in_fewer_files(spark, rows, target, partition_by, files):
+    store, appended = Store(spark, target), [(1, "x", "a"), (2, "x", "b"), (3, "y", "c")]
+    for row in appended:
+        store.commit(Write("t", rows(row), partition_by, append=True))
+    compacted = compact_table(spark, target, "t")
+    assert rows_of(compacted) == appended and len(compacted.inputFiles()) == files
+
+
 def test_writes_that_do_not_fit_are_refused(spark, rows, target):
     store = Store(spark, target).commit(Write("t", rows((1, "x", "a")), "part"))
     with pytest.raises(ValueError, match="is stored as"):

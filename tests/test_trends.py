@@ -1,7 +1,5 @@
 """Series, their statistics, charts and ranks."""
 
-import pytest
-
 from marginbook import Period, Store
 from marginbook.jobs import reports
 from marginbook.operators import alerts, ranking, trends
