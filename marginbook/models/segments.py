@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import materialize
+from marginbook.frames import concurrently, materialize
 from marginbook.functions.dates import WEEKDAYS
 from marginbook.functions.money import ratio, total
 from marginbook.models.sales import daily_sales
@@ -28,12 +30,19 @@ def weekday_shares(ledger: Ledger, period: Period) -> DataFrame:
     return daily_sales(ledger, period).where("sales_amount > 0").groupBy(*ORG).agg(*shares)
 
 
-def rhythm_segments(ledger: Ledger, period: Period, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each org's weekday shares and its ``segment``, found by distributed k-means."""
+def rhythm_segments(
+    ledger: Ledger, period: Period, segments: int = 4, seeds: Sequence[int] = range(4)
+) -> DataFrame:
+    """Each org's weekday shares and its ``segment``, found by distributed k-means.
+
+    K-means can settle on a poor grouping, so it starts once per seed and the tightest result wins.
+    """
     shares = materialize(weekday_shares(ledger, period), "weekday-shares")
     # K-means needs two different points to start from.
     if shares.select(SHARES).distinct().limit(2).count() < 2:
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in seeds]
+    models = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
