@@ -38,9 +38,9 @@ def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def margin(profit: ColumnLike, sales: ColumnLike) -> Column:
-    """Profit as a percentage of sales; 0 unless sales are positive."""
-    return F.when(as_column(sales) > 0, ratio(as_column(profit) * 100, sales)).otherwise(0.0)
+def margin(profit: str, sales: str) -> Column:
+    """Profit as a percentage of sales, both given as SQL; 0 unless sales are positive."""
+    return F.expr(f"if({sales} > 0, double(100 * {profit}) / double({sales}), 0)")
 
 
 def rounded_margin(profit: ColumnLike, sales: ColumnLike, places: int) -> Column:

@@ -30,7 +30,7 @@ from marginbook.functions.grades import (
 from marginbook.functions.money import or_zero, ratio, sum_or_zero, total
 from marginbook.operators.masters import has_bad_side, unknown_references, with_references
 from marginbook.operators.numbering import number_rows
-from marginbook.operators.profit import NAMES, on_side, side_amounts
+from marginbook.operators.profit import NAMES, in_parts, on_side, side_amounts
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import BUSINESS_KEY, ITEM, ORG_DAY, PRICE, REPORT, SIDES
 
@@ -102,7 +102,8 @@ def posting_hour() -> Column:
 
 def posted_totals(postings: DataFrame, keys: list[str]) -> DataFrame:
     """``posting_count``, ``sales_amount`` and ``cost_amount`` of countable postings per key."""
-    return postings.groupBy(*keys).agg(F.count("*").alias("posting_count"), *side_amounts())
+    posting_count = F.count("*").alias("posting_count")
+    return in_parts(postings).groupBy(*keys).agg(posting_count, *side_amounts())
 
 
 def outlier_notices(postings: DataFrame, ledger: Ledger, limit: int = ABNORMAL_AMOUNT) -> DataFrame:

@@ -3,6 +3,9 @@
 Items are summed per report before anything is joined, so a huge report crosses the network as one
 row per input split. The sides are then stacked and grouped, never joined, so neither can multiply
 the other.
+
+On the way, an amount travels as two whole numbers: ``yen`` and its thousandths, ``mills``. Spark
+adds those much faster than wide decimals, just as exactly, and with room for 9e18 yen.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions import ColumnLike
-from marginbook.functions.money import margin, money, or_zero, sum_or_zero, total
+from marginbook.functions.money import MONEY, margin, sum_or_zero, total
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import ORG, ORG_DAY, SIDES
 
+PARTS = ["yen", "mills"]
 AMOUNTS = ["sales_amount", "cost_amount", "profit_amount"]
 PROFIT = [*AMOUNTS, "profit_margin"]
 QUANTITIES = ["sales_quantity", "cost_quantity"]
@@ -30,9 +34,27 @@ def on_side(side: str) -> Column:
     return F.col("side") == side
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Add the ``yen`` and ``mills`` of each row's ``amount``."""
+    # A double holds up to 15 digits exactly, and avoids the slow decimal remainder.
+    narrow = rows.schema["amount"].dataType.precision <= 15
+    mills = "rint((double(amount) - bigint(amount)) * 1000)" if narrow else "amount % 1 * 1000"
+    return rows.selectExpr("*", "bigint(amount) AS yen", f"bigint({mills}) AS mills")
+
+
+def _from_parts(yen: str, mills: str) -> str:
+    return f"CAST(coalesce({yen} + {mills} * 0.001, 0) AS {MONEY})"
+
+
+def total_of_parts(condition: str, name: str) -> Column:
+    """Aggregate: the amount of the rows ``in_parts`` that meet an SQL condition; 0 if none."""
+    sums = [f"sum({part}) FILTER (WHERE {condition})" for part in PARTS]
+    return F.expr(f"{_from_parts(*sums)} AS {name}")
+
+
 def side_amounts() -> list[Column]:
-    """Aggregates: ``sales_amount`` and ``cost_amount`` of rows with a side and an amount."""
-    return [total("amount", on_side(side)).alias(f"{side}_amount") for side in SIDES]
+    """Aggregates: ``sales_amount`` and ``cost_amount`` of rows with a side, ``in_parts``."""
+    return [total_of_parts(f"side = '{side}'", f"{side}_amount") for side in SIDES]
 
 
 def side_sums(column: ColumnLike, name: str) -> list[Column]:
@@ -47,9 +69,9 @@ def summed_amounts() -> list[Column]:
 
 def with_profit(rows: DataFrame) -> DataFrame:
     """Add ``profit_amount`` and ``profit_margin`` to rows with sales and cost."""
-    profit = money(F.col("sales_amount") - F.col("cost_amount"))
+    profit = f"CAST(sales_amount - cost_amount AS {MONEY})"
     return rows.withColumns(
-        {"profit_amount": profit, "profit_margin": margin(profit, "sales_amount")}
+        {"profit_amount": F.expr(profit), "profit_margin": margin(profit, "sales_amount")}
     )
 
 
@@ -63,21 +85,20 @@ def report_totals(book: Book, **measures: Column) -> DataFrame:
 
     A report without items has 0 in all of them.
     """
-    measures = {
-        "item_count": F.count("*"),
-        "quantity": F.sum("quantity"),
-        "amount": money(F.sum("amount")),
-        **measures,
-    }
-    per_report = book.items.groupBy("report_id").agg(
-        *[measure.alias(name) for name, measure in measures.items()]
+    sums = {name: F.sum(name) for name in ("quantity", *PARTS)}
+    measures = {"item_count": F.count("*"), **sums, **measures}
+    per_report = in_parts(book.items).groupBy("report_id").agg(*measures.values())
+    # These totals are as many as the reports and already shuffled, so a broadcast never pays.
+    per_report = per_report.toDF("report_id", *measures).hint("merge")
+    return book.reports.join(per_report, "report_id", "left").selectExpr(
+        *book.reports.columns,
+        *[f"coalesce({name}, 0) AS {name}" for name in measures],
+        f"{_from_parts(*PARTS)} AS amount",
     )
-    joined = book.reports.join(per_report, "report_id", "left")
-    return joined.withColumns({name: or_zero(name) for name in measures})
 
 
 def profit_by(rows: DataFrame, keys: Sequence[ColumnLike], *aggregates: Column) -> DataFrame:
-    """Sales, cost, profit and margin per key, from rows with a ``side`` and an ``amount``."""
+    """Sales, cost, profit and margin per key, from report totals or other rows ``in_parts``."""
     return with_profit(rows.groupBy(*keys).agg(*side_amounts(), *aggregates))
 
 

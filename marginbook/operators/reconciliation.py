@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from marginbook.frames import stack
 from marginbook.functions.dates import date_of, month_label, month_start
-from marginbook.functions.money import money, or_zero, sum_or_zero, total
+from marginbook.functions.money import money, or_zero, sum_or_zero
 from marginbook.operators.postings import countable
-from marginbook.operators.profit import daily_profit, on_side, profit_by, report_totals, side_sums
+from marginbook.operators.profit import (
+    PARTS,
+    daily_profit,
+    in_parts,
+    profit_by,
+    report_totals,
+    side_sums,
+    total_of_parts,
+)
 from marginbook.periods import Period
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import ORG, ORG_DAY, SIDES
@@ -85,17 +93,16 @@ def late_bookings(ledger: Ledger, closing_delay: timedelta = CLOSING_DELAY) -> D
     first_counted = month_start(date_of(F.col("created_at") - closing_delay - timedelta.resolution))
 
     def entered(book: Book) -> DataFrame:
-        sums = book.items.groupBy("report_id", first_counted.alias("first_counted")).agg(
-            F.count("*").alias("items"), F.sum("amount").alias("amount")
-        )
-        return book.reports.join(sums, "report_id", "left")
+        items = in_parts(book.items).groupBy("report_id", first_counted.alias("first_counted"))
+        sums = items.agg(F.count("*").alias("items"), *[F.sum(part).alias(part) for part in PARTS])
+        return book.reports.join(sums.hint("merge"), "report_id", "left")
 
-    late = F.col("first_counted") > F.col("target_date")
+    late = "first_counted > target_date"
     months = profit_by(
         ledger.both_sides(entered),
         ["company_id", month_start().alias("month")],
-        sum_or_zero("items", late).alias("late_items"),
-        *[total("amount", late & on_side(side)).alias(f"late_{side}") for side in SIDES],
+        sum_or_zero("items", F.expr(late)).alias("late_items"),
+        *[total_of_parts(f"{late} AND side = '{side}'", f"late_{side}") for side in SIDES],
     )
     at_close = F.col("profit_amount") - F.col("late_sales") + F.col("late_cost")
     return months.select(

@@ -15,6 +15,7 @@ from marginbook.functions.money import margin, money
 from marginbook.operators.profit import (
     AMOUNTS,
     NAMES,
+    PARTS,
     PROFIT,
     profit_by,
     report_totals,
@@ -61,7 +62,7 @@ def period_report(
     calendar = reports.sparkSession.range(1, numPartitions=1).select(each_scope)
     calendar = calendar.withColumn("target_date", F.explode(period.dates()))
 
-    rows = stack([booked, calendar]).select("scope.*", "target_date", "side", "amount")
+    rows = stack([booked, calendar]).select("scope.*", "target_date", "side", *PARTS)
     whole_period = Window.partitionBy(*ORG)
     sums = {name: money(F.sum(amount).over(whole_period)) for name, amount in zip(TOTALS, AMOUNTS)}
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import month_label, month_start
@@ -13,6 +13,7 @@ from marginbook.operators.profit import (
     PROFIT,
     QUANTITIES,
     daily_profit,
+    in_parts,
     profit_by,
     report_totals,
     side_sums,
@@ -87,7 +88,8 @@ def monthly_title_profit(ledger: Ledger) -> DataFrame:
 
 def unit_margins(ledger: Ledger) -> DataFrame:
     """What one unit is billed and costs per company and parcel size, and whether that is a loss."""
-    totals = profit_by(ledger.both_sides(booked_items), ["company_id", "size"], *_quantities())
+    items = in_parts(ledger.both_sides(booked_items))
+    totals = profit_by(items, ["company_id", "size"], *_quantities())
     sold, handled = (F.when(F.col(name) > 0, F.col(name)) for name in QUANTITIES)
     return totals.select(
         "company_id",

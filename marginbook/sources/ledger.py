@@ -96,7 +96,7 @@ class Ledger:
     def both_sides(self, transform: Callable[[Book], DataFrame]) -> DataFrame:
         """Apply a transformation to each book, and stack the results behind a ``side`` column."""
         return stack(
-            transform(self.book(side)).select(F.lit(side).alias("side"), "*") for side in SIDES
+            transform(self.book(side)).selectExpr(f"'{side}' AS side", "*") for side in SIDES
         )
 
     def where(self, condition: Column) -> Ledger:

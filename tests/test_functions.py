@@ -4,12 +4,14 @@ from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marginbook.functions import checks, dates, grades, text
 from marginbook.functions.money import MONEY, rounded_margin
+from marginbook.operators.profit import in_parts
 from tests.tables import frame
 
 AMOUNTS = st.decimals(-(10**19), 10**19, places=3) | st.decimals(-50, 50, places=1)
@@ -29,6 +31,18 @@ def test_the_margin_is_rounded_exactly_and_half_to_even(spark, pairs):
     assert [Fraction(margin) for (margin,) in found] == exact
 
 
+@pytest.mark.parametrize("digits", [13, 15, 21])
+@settings(max_examples=3, deadline=None, database=None)
+@given(data=st.data())
+def test_amounts_split_exactly_into_yen_and_mills(spark, digits, data):
+    largest = 10**digits - 1
+    mills = [
+        largest, -largest, -1, *data.draw(st.lists(st.integers(-largest, largest), min_size=99))
+    ]
+    rows = frame(spark, f"amount decimal({digits},3)", [(Decimal(m).scaleb(-3),) for m in mills])
+    assert [row.yen * 1000 + row.mills for row in in_parts(rows).collect()] == mills
+
+
 def test_the_three_yen_styles(spark):
     styles = {
         1234.5: ("¥1,234", "¥1,234", "1,234円"),
