@@ -46,16 +46,18 @@ def margin(profit: str, sales: str) -> Column:
 def rounded_margin(profit: ColumnLike, sales: ColumnLike, places: int) -> Column:
     """The exact margin, rounded half to even; 0 unless sales are positive.
 
-    Decimal division rounds its own result, which can turn a near tie into a tie. The remainder
-    of a whole-number division decides the rounding without that error.
+    Any division rounds its own result, which can turn a near tie into a tie. So a double decides
+    only the clear cases, and the remainder of a whole-number division decides the rest.
     """
     profit, sales = money(profit), money(sales)
     scaled = F.abs(profit) * 10 ** (places + 2)
-    remainder = scaled % sales
-    steps = ((scaled - remainder) / sales).cast("decimal(30,0)")
-    upward = (remainder * 2 > sales) | ((remainder * 2 == sales) & (steps % 2 == 1))
+    estimate, remainder = ratio(scaled, sales), scaled % sales
+    is_clear = (estimate < 1e9) & (F.abs(estimate - F.rint(estimate)) < 0.499)
+    below = ((scaled - remainder) / sales).cast("decimal(30,0)")
+    upward = (remainder * 2 > sales) | ((remainder * 2 == sales) & (below % 2 == 1))
+    steps = F.when(is_clear, F.rint(estimate).cast("int")).otherwise(below + upward.cast("int"))
     step = Decimal(1).scaleb(-places)
-    rounded = (steps + upward.cast("int")) * F.when(profit < 0, -step).otherwise(step)
+    rounded = steps * F.when(profit < 0, -step).otherwise(step)
     return F.when(sales > 0, rounded).otherwise(0).cast(f"decimal(28,{places})")
 
 

@@ -25,7 +25,8 @@ def whole_rounded(amount: ColumnLike) -> Column:
 def whole_truncated(amount: ColumnLike, divisor: ColumnLike | None = None) -> Column:
     """Whole yen of an amount, or of its exact quotient by ``divisor``, cut toward zero."""
     amount = money(amount)
-    divisor = F.lit(1) if divisor is None else as_column(divisor)
+    if divisor is None:
+        return F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
     return F.try_divide(amount - F.try_mod(amount, divisor), divisor).cast("decimal(21,0)")
 
 

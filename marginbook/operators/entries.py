@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.frames import stack
-from marginbook.functions.money import money, or_zero
+from marginbook.functions.money import total
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import BUSINESS_KEY, ORG_DAY
 
+REPORT_HEAD = ["report_id", *BUSINESS_KEY]
 ITEM_VALUES = ["size", "quantity", "price", "amount"]
 
 
@@ -19,19 +20,24 @@ def booked_items(book: Book) -> DataFrame:
     This is an inner join because adaptive execution can split a huge report across tasks on either
     side of one, but not on the optional side of an outer join.
     """
-    return book.items.join(book.reports.select("report_id", *BUSINESS_KEY), "report_id")
+    return book.items.join(book.reports.select(REPORT_HEAD), "report_id")
+
+
+def _entries(book: Book) -> DataFrame:
+    """The booked items, plus one row with null item columns per empty report."""
+    used = book.items.select("report_id").distinct()
+    empty = book.reports.select(REPORT_HEAD).join(used, "report_id", "left_anti")
+    return stack([booked_items(book), empty])
 
 
 def flat_entries(ledger: Ledger) -> DataFrame:
     """One row per item of either side, plus one with null item columns per empty report."""
 
-    def entries(book: Book) -> DataFrame:
-        used = book.items.select("report_id").distinct()
-        empty = book.reports.select("report_id", *BUSINESS_KEY).join(used, "report_id", "left_anti")
-        rows = stack([booked_items(book), empty]).join(ledger.titles(book.side), "title_id", "left")
+    def coded(book: Book) -> DataFrame:
+        rows = _entries(book).join(ledger.titles(book.side), "title_id", "left")
         return rows.select("report_id", "item_id", *ORG_DAY, "title_code", *ITEM_VALUES)
 
-    return ledger.both_sides(entries).withColumnRenamed("price", "unit_price")
+    return ledger.both_sides(coded).withColumnRenamed("price", "unit_price")
 
 
 def nest_items(book: Book) -> DataFrame:
@@ -39,7 +45,8 @@ def nest_items(book: Book) -> DataFrame:
 
     A record has to fit in one task's memory. ``nest_item_pages`` has no such limit.
     """
-    return _nested(book, F.lit(0)).drop("first_item_id")
+    entries = book.reports.select(REPORT_HEAD).join(book.items, "report_id", "left")
+    return entries.groupBy(REPORT_HEAD).agg(*_listed_items())
 
 
 def nest_item_pages(book: Book, page_size: int = 100_000) -> DataFrame:
@@ -50,24 +57,16 @@ def nest_item_pages(book: Book, page_size: int = 100_000) -> DataFrame:
     """
     if page_size < 1:
         raise ValueError(f"a page needs room for at least one item, got {page_size}")
-    return _nested(book, F.col("item_id") - F.pmod("item_id", F.lit(page_size)))
+    page = (F.col("item_id") - F.pmod("item_id", F.lit(page_size))).alias("page")
+    pages = _entries(book).groupBy(*REPORT_HEAD, page)
+    return pages.agg(F.min("item_id").alias("first_item_id"), *_listed_items()).drop("page")
 
 
-def _nested(book: Book, page: Column) -> DataFrame:
-    item = F.struct(F.col("item_id").alias("id"), *ITEM_VALUES)
-    pages = book.items.groupBy("report_id", page.alias("page")).agg(
+def _listed_items() -> list[Column]:
+    item_id = F.col("item_id")
+    item = F.when(item_id.isNotNull(), F.struct(item_id.alias("id"), *ITEM_VALUES))
+    return [
         F.sort_array(F.collect_list(item)).alias("report_items"),
-        F.count("*").alias("item_count"),
-        F.sum("amount").alias("total_amount"),
-        F.min("item_id").alias("first_item_id"),
-    )
-    # Spark moves this filter below the grouping whenever the wanted reports are few.
-    pages = pages.join(book.reports, "report_id", "left_semi")
-    return book.reports.join(pages, "report_id", "left").select(
-        "report_id",
-        *BUSINESS_KEY,
-        "first_item_id",
-        F.coalesce("report_items", F.array()).alias("report_items"),
-        or_zero("item_count").alias("item_count"),
-        money(or_zero("total_amount")).alias("total_amount"),
-    )
+        F.count(item_id).alias("item_count"),
+        total("amount").alias("total_amount"),
+    ]

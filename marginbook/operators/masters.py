@@ -49,21 +49,27 @@ def with_references(rows: DataFrame, ledger: Ledger) -> DataFrame:
     distinct id is looked up once and only the unknown ones come back to the rows.
     """
     named = rows.select("company_id").distinct()
-    strangers = named.join(ledger.companies, "company_id", "left_anti")
-    strangers = measured(strangers).withColumn("company_unknown", F.lit(True))
+    strangers = measured(named.join(ledger.companies, "company_id", "left_anti"))
     warehouses = ledger.warehouses.select("warehouse_base_id", F.lit(True).alias("warehouse_known"))
-    titles = stack(
-        ledger.titles(side).select(
-            F.lit(side).alias("side"), code_key("title_code").alias("title_key"), "title_id"
-        )
-        for side in SIDES
-    )
     return (
-        rows.withColumn("title_key", code_key("title_code"))
-        .join(titles, ["side", "title_key"], "left")
+        _with_title_id(rows, ledger)
         .join(warehouses, "warehouse_base_id", "left")
-        .join(strangers, "company_id", "left")
-        .drop("title_key")
+        .join(strangers.withColumn("company_unknown", F.lit(True)), "company_id", "left")
+    )
+
+
+def _with_title_id(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Ignoring case and accents is slow, so only codes without an exact match are compared so."""
+    titles = stack(ledger.titles(side).withColumn("side", F.lit(side)) for side in SIDES)
+    alike = titles.select(
+        "side", code_key("title_code"), "title_id"
+    ).toDF("side", "key", "alike_id")
+    return (
+        rows.join(titles, ["side", "title_code"], "left")
+        .withColumn("key", code_key(F.when(F.col("title_id").isNull(), F.col("title_code"))))
+        .join(alike, ["side", "key"], "left")
+        .withColumn("title_id", F.coalesce("title_id", "alike_id"))
+        .drop("key", "alike_id")
     )
 
 

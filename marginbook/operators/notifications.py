@@ -156,10 +156,9 @@ def period_digests(series: DataFrame, ledger: Ledger, period: Period) -> DataFra
         rounded_margin("profit_amount", "sales_amount", places=2).cast("string"),
     )
     shown = Period.last_days(period.end, DAYS_SHOWN).contains()
-    lines = F.sort_array(F.collect_list(F.when(shown, F.struct("target_date", line.alias("line")))))
-    orgs = series.groupBy(*ORG).agg(
-        *summed_amounts(), F.array_join(lines["line"], "\n").alias("daily_lines")
-    )
+    days = series.withColumn("day", F.when(shown, F.struct("target_date", line.alias("line"))))
+    lines = F.array_join(F.sort_array(F.collect_list("day"))["line"], "\n")
+    orgs = days.groupBy(*ORG).agg(*summed_amounts(), lines.alias("daily_lines"))
     return with_names(with_profit(orgs), ledger).select(
         *ORG,
         *NAMES,

@@ -86,8 +86,10 @@ class LedgerStore(Store):
         """The highest id of each report and item table; 0 for one that is empty or absent."""
         highest = dict.fromkeys(FACT_TABLES, 0)
         if present := [name for name in FACT_TABLES if name in self]:
-            ids = stack(self.read(name).select(F.lit(name).alias("name"), "id") for name in present)
-            highest.update(ids.groupBy("name").agg(F.max("id")).collect())
+            maxima = [
+                self.read(name).selectExpr(f"'{name}' AS name", "max(id)") for name in present
+            ]
+            highest.update(stack(maxima).dropna().collect())
         return highest
 
     def writing(
