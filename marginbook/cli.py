@@ -50,6 +50,11 @@ def list_folders(spark: SparkSession, target: str) -> str:
     return "\n".join(f"{name}\t{folder}" for name in tables for folder in tables[name].folders)
 
 
+def list_superseded(spark: SparkSession, target: str) -> str:
+    """Print the folders of a store that only its earlier versions use. Nothing is removed."""
+    return "\n".join(Store(spark, target).superseded_folders())
+
+
 COMMANDS: dict[str, Callable[..., Any]] = {
     "title-report": reports.write_title_report,
     "period-report": reports.write_period_report,
@@ -99,6 +104,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "query": run_query,
     "show": show_table,
     "folders": list_folders,
+    "superseded": list_superseded,
 }
 
 PARQUET_TYPES = ("DataFrame", "Pairs")
@@ -110,6 +116,7 @@ OPTION_FORMS: dict[str, dict[str, Any]] = {
     "DateLike": {"metavar": "YYYY-MM-DD"},
     "MomentLike": {"metavar": "YYYY-MM-DDThh:mm:ss"},
     "Sequence[int]": {"type": int, "nargs": "+", "metavar": "ID"},
+    "tuple[int, int]": {"type": int, "nargs": 2, "metavar": ("WIDTH", "HEIGHT")},
     "Sequence[DateLike]": {"nargs": "+", "metavar": "YYYY-MM-DD"},
     **dict.fromkeys(PARQUET_TYPES, {"metavar": "PARQUET_PATH"}),
 }
@@ -172,11 +179,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
-        for parameter in inspect.signature(job).parameters.values():
+        signature = inspect.signature(job)
+        for parameter in signature.parameters.values():
             _add_parameter(command, parameter)
-        command.add_argument(
-            "--show", type=int, default=20, help="result rows to print (default: 20)"
-        )
+        if signature.return_annotation == "DataFrame":
+            command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+            command.add_argument("--save", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -192,8 +200,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, str):
+    elif isinstance(result, DataFrame):
+        _hand_over(result, given.save, given.show)
+    else:
         print(result)
-    elif given.show:
-        result.show(given.show, truncate=False)
     return 0
+
+
+def _hand_over(result: DataFrame, folder: str | None, shown_rows: int) -> None:
+    if folder:
+        result.write.parquet(folder)
+        result = result.sparkSession.read.parquet(folder)
+    if shown_rows:
+        result.show(shown_rows, truncate=False)

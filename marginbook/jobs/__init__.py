@@ -1,5 +1,6 @@
 """Whole jobs: read a ``source``, apply operators, and publish tables to the store at ``target``.
 
-A source is a plain folder of Parquet tables or a store that holds a ledger. A job's writes appear
-together or not at all, so a job that was stopped can simply be started again.
+A source is a plain folder of Parquet tables or a store that holds a ledger; reports, exports and
+notifications also take a JDBC URL. A job's writes appear together or not at all, so a job that was
+stopped can simply be started again.
 """

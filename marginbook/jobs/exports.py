@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.functions.money import rounded_margin
 from marginbook.operators.presentation import masked_profit
 from marginbook.operators.profit import NAMES, daily_profit, named_daily_profit
+from marginbook.operators.rollups import company_rollup
 from marginbook.operators.trends import org_series, trend_documents
 from marginbook.periods import DateLike, Period
-from marginbook.sources.exports import export_csv, export_json
+from marginbook.sources.exports import stage_csv, stage_json
 from marginbook.sources.lake import open_ledger
 from marginbook.sources.schemas import ORG
-from marginbook.sources.store import publish
+from marginbook.sources.store import Store, Write, publish
 
 # The CSV report's columns and their titles, in file order.
 CSV_HEADINGS = {
@@ -38,17 +39,26 @@ def export_profit_csv(
     start: DateLike | None = None,
     end: DateLike | None = None,
     today: DateLike | None = None,
+    with_totals: bool = False,
 ) -> DataFrame:
     """Export profit per org and day as CSV, by names and date; month to date by default.
 
-    The folder is called ``sale_cost_profit_report_<start>_to_<end>.csv``.
+    The folder is called ``sale_cost_profit_report_<start>_to_<end>.csv``, and replaces an earlier
+    export of that period. ``with_totals`` adds a table of totals per company and overall.
     """
     default = Period.month_to_date(today if end is None else end)
     period = Period.of(default.start if start is None else start, default.end)
-    daily = named_daily_profit(open_ledger(spark, source).between(period))
-    daily = daily.withColumn("profit_margin", rounded_margin("profit_amount", "sales_amount", 2))
-    name = f"sale_cost_profit_report_{period.start}_to_{period.end}"
-    return export_csv(daily.orderBy(*NAMES, "target_date", *ORG), target, name, CSV_HEADINGS)
+    ledger, span = open_ledger(spark, source).between(period), f"{period.start}_to_{period.end}"
+    margin = rounded_margin("profit_amount", "sales_amount", places=2)
+    daily = named_daily_profit(ledger).orderBy(*NAMES, "target_date", *ORG)
+
+    name, totals = f"sale_cost_profit_report_{span}", f"company_totals_{span}"
+    store = Store(spark, target).withdraw(totals)
+    exported = stage_csv(store, name, daily.withColumn("profit_margin", margin), CSV_HEADINGS)
+    if with_totals:
+        store.stage(Write(totals, company_rollup(exported, ledger)))
+    store.commit()
+    return exported
 
 
 def export_trend_json(
@@ -64,7 +74,10 @@ def export_trend_json(
     period = Period.of(start, end)
     ledger = open_ledger(spark, source).scoped(company_ids, warehouse_ids)
     documents = trend_documents(org_series(ledger, period), ledger)
-    return export_json(documents, target, f"profit_trends_{period.start}_to_{period.end}")
+    store = Store(spark, target)
+    exported = stage_json(store, f"profit_trends_{period.start}_to_{period.end}", documents)
+    store.commit()
+    return exported
 
 
 def export_masked_profit(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.frames import cached, materialize, stack
 from marginbook.functions.dates import WEEK, local_time
-from marginbook.functions.money import money
-from marginbook.operators import postings, samples, uploads
+from marginbook.operators import postings, samples, updates, uploads
 from marginbook.operators.profit import report_totals
 from marginbook.periods import DateLike, MomentLike, Period, as_date, moment_or_now
 from marginbook.sources.lake import DAY, LedgerStore
@@ -50,7 +49,10 @@ def populate_sample_week(
     seed: int = 0,
     load_time: MomentLike | None = None,
 ) -> DataFrame:
-    """Fill the last seven days with sample reports for every company, warehouse and title."""
+    """Fill the last seven days with sample reports for every company, warehouse and title.
+
+    A new target takes only the masters from the source. Returns an overview of each new report.
+    """
     week, load_time = Period.last_days(today, WEEK), moment_or_now(load_time)
     store = LedgerStore(spark, target).start_from(source, MASTER_TABLES)
     booked = store.ledger().between(week)
@@ -153,7 +155,7 @@ def merge_uploads(
     numbered = _with_new_ids(store, latest)
     numbered = numbered.withColumn("report_id", F.coalesce("booked_id", "report_id"))
     books = [
-        uploads.overlay(before.book(side), uploads.upload_book(numbered, side, load_time))
+        updates.overlay(before.book(side), uploads.upload_book(numbered, side, load_time))
         for side in SIDES
     ]
     store.commit(
@@ -168,7 +170,7 @@ def merge_uploads(
         *uploads.REPORT_KEY,
         F.coalesce("outcome", F.lit("kept")).alias("outcome"),
         "item_count",
-        money("amount").alias("total_amount"),
+        F.col("amount").alias("total_amount"),
         "report_id",
     )
 
@@ -182,16 +184,16 @@ def close_postings(
 ) -> DataFrame:
     """Condense the feed's postings, of one business day or of all, into reports and items.
 
-    The closed days replace whatever the target holds for them; other days stay. Invalid postings
-    are quarantined with their reason. Returns one row per new item.
+    The closed days replace whatever the target holds for them; other days stay. A new target takes
+    only the masters from the source, and is stored by day. Invalid postings are quarantined with
+    their reason. Returns one row per new item.
     """
     store = LedgerStore(spark, target, layout=DAY).start_from(source, MASTER_TABLES)
-    if store.layout != DAY:
-        raise ValueError("days can only be closed into a ledger that is stored by day")
     feed, load_time = read_table(spark, source, POSTINGS), moment_or_now(load_time)
     if day is not None:
         feed = feed.where(F.col(DAY).isNull() | (F.col(DAY) == as_date(day)))
     days = partition_values(feed, DAY)
+    closing = F.coalesce(F.col(DAY).cast("string").isin(days), F.lit(False))
 
     vetting = postings.vet_postings(feed.distinct(), store.ledger(), business_rules=False)
     with cached(vetting) as vetted:
@@ -200,8 +202,15 @@ def close_postings(
         items = materialize(postings.condense_postings(vetted.where(accepted), last_id), "closing")
         invalid = vetted.where(~accepted).drop("title_id")
         if INVALID_POSTINGS in store:
-            not_closed = F.col(DAY).isNull() | ~F.col(DAY).cast("string").isin(days)
-            invalid = invalid.unionByName(store.read(INVALID_POSTINGS).where(not_closed)).distinct()
-        books = [postings.condensed_book(items, side, load_time) for side in SIDES]
-        store.commit(*store.writing(*books, partitions=days), Write(INVALID_POSTINGS, invalid))
+            invalid = invalid.unionByName(store.read(INVALID_POSTINGS).where(~closing)).distinct()
+        store.stage(Write(INVALID_POSTINGS, invalid))
+
+    books, touched = [postings.condensed_book(items, side, load_time) for side in SIDES], days
+    if store.layout != DAY:
+        # A rewritten partition has to keep its other days.
+        touched = store.touched_by(feed)
+        before = store.ledger(touched)
+        others = [updates.split_book(before.book(side), closing)[1] for side in SIDES]
+        books = list(map(updates.overlay, others, books))
+    store.commit(*store.writing(*books, partitions=touched))
     return items

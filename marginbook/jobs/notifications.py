@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,26 @@ PERIOD_DIGESTS = "period_digests"
 ALERT_LOG = "alert_log"
 WEEKLY_COMPARISONS = "weekly_comparisons"
 RUN_SUMMARIES = "run_summaries"
+FINISHED_RUNS = "finished_runs"
 
 WORKDAYS = 5
 MONTHLY_DAYS = 30
 
+logger = logging.getLogger(__name__)
+
+
+@contextmanager
+def announcing_failure(spark: SparkSession, target: str, subject: str) -> Iterator[Store]:
+    """Open the target for a ``with`` block. If that fails, queue an error notice and re-raise."""
+    try:
+        yield Store(spark, target)
+    except Exception as error:
+        # Opened anew, so that nothing which the failed work staged is published with the notice.
+        store = Store(spark, target)
+        notice = notifications.error_notice(spark, subject, error, datetime.now())
+        store.commit(queuing(store, notice))
+        raise
+
 
 def queue_trend_digest(
     spark: SparkSession,
@@ -39,12 +57,13 @@ def queue_trend_digest(
     run_time: MomentLike | None = None,
 ) -> DataFrame:
     """Queue one message with the last days' overall profit statistics and top three orgs."""
-    period, ledger = Period.last_days(today, days), open_ledger(spark, source)
-    store = Store(spark, target)
-    with cached(trend_stats(org_series(ledger, period), ledger)) as stats:
-        digest = notifications.trend_digest(stats, period, moment_or_now(run_time))
-        store.commit(queuing(store, digest))
-    return store.read(OUTBOX).where(F.col("message_key") == notifications.trend_digest_key(period))
+    period, run_time = Period.last_days(today, days), moment_or_now(run_time)
+    key = notifications.trend_digest_key(period)
+    with announcing_failure(spark, target, key) as store:
+        ledger = open_ledger(spark, source)
+        with cached(trend_stats(org_series(ledger, period), ledger)) as stats:
+            store.commit(queuing(store, notifications.trend_digest(stats, period, run_time)))
+    return store.read(OUTBOX).where(F.col("message_key") == key)
 
 
 def queue_period_digests(
@@ -67,13 +86,13 @@ def check_profit_alerts(
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Log the business's seven-day profit grade for every day, and queue the alerts among them."""
-    daily = daily_profit(open_ledger(spark, source))
-    checks = alerts.business_alerts(daily, date_or_today(today), thresholds)
-    store = Store(spark, target).stage(Write(ALERT_LOG, checks))
-    log = store.read(ALERT_LOG)
-    raised = log.where(F.col("alert_level") != NORMAL)
-    messages = notifications.alert_messages(raised, ["check_date", "alert_level"])
-    store.commit(queuing(store, messages))
+    today = date_or_today(today)
+    with announcing_failure(spark, target, f"alert/{today}") as store:
+        checks = alerts.business_alerts(daily_profit(open_ledger(spark, source)), today, thresholds)
+        log = store.stage(Write(ALERT_LOG, checks)).read(ALERT_LOG)
+        raised = log.where(F.col("alert_level") != NORMAL)
+        messages = notifications.alert_messages(raised, ["check_date", "alert_level"])
+        store.commit(queuing(store, messages))
     return log
 
 
@@ -129,12 +148,25 @@ def run_due_summaries(
     its error is raised.
     """
     period, ledger = Period.of(start, end), open_ledger(spark, source)
-    store = Store(spark, target)
-    finished = set(store.notes.get("finished_runs", ()))
-    pending = [run for run in due_runs(period) if run.name not in finished]
-    if pending:
-        _catch_up(spark, ledger, target, pending, thresholds)
-    elif RUN_SUMMARIES not in store:
+
+    def catch_up(runs: Sequence[Run]) -> None:
+        """Complete the runs together; on failure, halve them until the failing one stands alone."""
+        if len(runs) == 1:
+            with announcing_failure(spark, target, runs[0].name) as store:
+                _complete(store, ledger, runs, thresholds)
+            return
+        try:
+            _complete(Store(spark, target), ledger, runs, thresholds)
+        except Exception as error:
+            logger.warning("retrying %d runs in halves after: %s", len(runs), error)
+            catch_up(runs[: len(runs) // 2])
+            catch_up(runs[len(runs) // 2 :])
+
+    finished = set(Store(spark, target).notes.get(FINISHED_RUNS, ()))
+    if pending := [run for run in due_runs(period) if run.name not in finished]:
+        catch_up(pending)
+    elif not finished:
+        # Nothing was ever due, so there is no table to read the columns from.
         return _summaries(ledger, [Run(period.end, WEEK)], thresholds).limit(0)
     return Store(spark, target).read(RUN_SUMMARIES).where(period.contains("run_date"))
 
@@ -144,29 +176,12 @@ def _summaries(ledger: Ledger, runs: Sequence[Run], thresholds: AlertThresholds)
     return alerts.run_summaries(daily_profit(ledger.between(needed)), runs, thresholds)
 
 
-def _catch_up(
-    spark: SparkSession,
-    ledger: Ledger,
-    target: str,
-    runs: Sequence[Run],
-    thresholds: AlertThresholds,
+def _complete(
+    store: Store, ledger: Ledger, runs: Sequence[Run], thresholds: AlertThresholds
 ) -> None:
-    """Commit the runs together; on failure, halve them until the failing run stands alone."""
-    try:
-        store = Store(spark, target)
-        finished = [*store.notes.get("finished_runs", ()), *(run.name for run in runs)]
-        store.notes["finished_runs"] = finished
-        with cached(_summaries(ledger, runs, thresholds)) as summaries:
-            messages = queuing(store, notifications.run_messages(summaries))
-            results = store.appending_new(RUN_SUMMARIES, summaries, ["run_date", "period_days"])
-            store.commit(results, messages)
-        return
-    except Exception as error:
-        if len(runs) == 1:
-            store = Store(spark, target)
-            notice = notifications.error_notice(spark, runs[0].name, error, moment_or_now(None))
-            store.commit(queuing(store, notice))
-            raise
-    middle = len(runs) // 2
-    for half in (runs[:middle], runs[middle:]):
-        _catch_up(spark, ledger, target, half, thresholds)
+    store.notes.setdefault(FINISHED_RUNS, []).extend(run.name for run in runs)
+    with cached(_summaries(ledger, runs, thresholds)) as summaries:
+        store.commit(
+            store.appending_new(RUN_SUMMARIES, summaries, ["run_date", "period_days"]),
+            queuing(store, notifications.run_messages(summaries)),
+        )

@@ -10,27 +10,43 @@ from pyspark.sql import functions as F
 from marginbook.operators.masters import org_usage
 from marginbook.operators.profit import NAME_ORDER
 from marginbook.operators.scopes import ALL, Scope, period_report, period_totals
-from marginbook.operators.titles import SHIPMENT, title_report
-from marginbook.operators.trends import org_series, trend_stats
+from marginbook.operators.titles import SHIPMENT, title_report, title_summary
+from marginbook.operators.trends import chart_points, org_series, overall_stats, trend_stats
 from marginbook.periods import DateLike, Period
 from marginbook.sources.lake import open_ledger
 from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store, Write, publish
 
 TITLE_REPORT = "title_report"
+TITLE_TOTALS = "title_totals"
 PERIOD_DAYS = "period_days"
 PERIOD_TOTALS = "period_totals"
 TREND_STATS = "trend_stats"
 TREND_SERIES = "trend_series"
+TREND_POINTS = "trend_points"
+TREND_TOTALS = "trend_totals"
 ORG_USAGE = "org_usage"
 
 
 def write_title_report(
-    spark: SparkSession, source: str, target: str, title_code: str = SHIPMENT
+    spark: SparkSession,
+    source: str,
+    target: str,
+    title_code: str = SHIPMENT,
+    with_totals: bool = False,
 ) -> DataFrame:
-    """Publish what one kind of work earned per day and org, newest day first, then by names."""
+    """Publish what one kind of work earned per day and org, newest day first, then by names.
+
+    ``with_totals`` adds a table with the report's totals and daily means.
+    """
     report = title_report(open_ledger(spark, source).titled(title_code))
-    return publish(report.orderBy(F.desc("target_date"), *NAME_ORDER), target, TITLE_REPORT)
+    store = Store(spark, target).withdraw(TITLE_TOTALS)
+    store.stage(Write(TITLE_REPORT, report.orderBy(F.desc("target_date"), *NAME_ORDER)))
+    written = store.read(TITLE_REPORT)
+    if with_totals:
+        store.stage(Write(TITLE_TOTALS, title_summary(written)))
+    store.commit()
+    return written
 
 
 def write_period_report(
@@ -73,16 +89,27 @@ def write_trend_report(
     today: DateLike | None = None,
     days: int = 30,
     summary_only: bool = False,
+    with_totals: bool = False,
+    chart_size: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Publish each org's profit statistics for the last days, and its zero-filled series."""
-    ledger, store = open_ledger(spark, source), Store(spark, target)
-    series = org_series(ledger, Period.last_days(today, days))
-    if summary_only:
-        store.withdraw(TREND_SERIES)
-    else:
+    """Publish each org's profit statistics for the last days, by names.
+
+    Unless ``summary_only`` is set, its zero-filled series is published too, and with a width and
+    height in ``chart_size`` also its chart points. ``with_totals`` adds the statistics of all orgs.
+    """
+    period, ledger = Period.last_days(today, days), open_ledger(spark, source)
+    store = Store(spark, target).withdraw(TREND_SERIES, TREND_POINTS, TREND_TOTALS)
+    series = org_series(ledger, period)
+    if not summary_only:
         series = store.stage(Write(TREND_SERIES, series)).read(TREND_SERIES)
-    stats = trend_stats(series, ledger).orderBy(*NAME_ORDER)
-    return store.commit(Write(TREND_STATS, stats)).read(TREND_STATS)
+        if chart_size:
+            store.stage(Write(TREND_POINTS, chart_points(series, period, *chart_size)))
+    store.stage(Write(TREND_STATS, trend_stats(series, ledger).orderBy(*NAME_ORDER)))
+    stats = store.read(TREND_STATS)
+    if with_totals:
+        store.stage(Write(TREND_TOTALS, overall_stats(stats)))
+    store.commit()
+    return stats
 
 
 def write_org_usage(spark: SparkSession, source: str, target: str) -> DataFrame:

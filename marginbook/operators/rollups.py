@@ -41,13 +41,15 @@ def _or_all(id_column: str) -> Column:
     return F.coalesce(id_column, F.lit(ALL)).alias(id_column)
 
 
-def company_rollup(ledger: Ledger) -> DataFrame:
-    """Totals and the number of org-days per known company, and overall under company id 0."""
-    measures = [_summed("record_count"), *summed_amounts()]
+def company_rollup(daily: DataFrame, ledger: Ledger) -> DataFrame:
+    """Daily profit summed and counted per known company, and overall under company id 0."""
     company = ["company_id", "company_name"]
-    totals = _org_months(ledger).groupBy("company_id").agg(*measures)
-    named = totals.join(ledger.companies, "company_id")
-    rolled_up = named.groupingSets([company, []], *company).agg(*measures)
+    totals = daily.groupBy("company_id").agg(F.count("*").alias("record_count"), *summed_amounts())
+    rolled_up = (
+        totals.join(ledger.companies, "company_id")
+        .groupingSets([company, []], *company)
+        .agg(_summed("record_count"), *summed_amounts())
+    )
     return with_profit(rolled_up).select(
         _or_all("company_id"), "company_name", "record_count", *PROFIT
     )

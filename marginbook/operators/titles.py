@@ -49,13 +49,18 @@ def title_report(ledger: Ledger) -> DataFrame:
     return daily.select("target_date", *ORG, *NAMES, *PROFIT, *QUANTITIES)
 
 
-def title_summary(ledger: Ledger) -> DataFrame:
-    """One row of totals, the margin of those totals, and means per day that has a report.
+def title_days(ledger: Ledger) -> DataFrame:
+    """Amounts and quantities per day, over all orgs."""
+    return profit_by(ledger.both_sides(report_totals), ["target_date"], *_quantities())
 
-    A ledger without reports gives no row.
+
+def title_summary(report: DataFrame) -> DataFrame:
+    """Sum up a ``title_report`` or ``title_days``: totals, their margin, and means per listed day.
+
+    An empty report gives no row.
     """
-    per_day = profit_by(ledger.both_sides(report_totals), ["target_date"], *_quantities())
-    totals = per_day.agg(F.count("*").alias("day_count"), *summed_amounts(), *_summed_quantities())
+    sums = [*summed_amounts(), *_summed_quantities()]
+    totals = report.groupBy("target_date").agg(*sums).agg(F.count("*").alias("day_count"), *sums)
     means = [ratio(summed, "day_count").alias(name) for name, summed in DAILY_MEANS.items()]
     summary = with_profit(totals).where("day_count > 0")
     return summary.select("day_count", *PROFIT, *QUANTITIES, *means)

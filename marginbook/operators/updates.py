@@ -108,3 +108,13 @@ def split_book(book: Book, condition: Column | None = None) -> tuple[Book, Book]
         Book(book.side, chosen, book.items.join(chosen, "report_id", "left_semi")),
         Book(book.side, others, book.items.join(chosen, "report_id", "left_anti")),
     )
+
+
+def overlay(book: Book, newer: Book) -> Book:
+    """The book with the reports of ``newer`` added, or put in place of those with the same id."""
+    ids = newer.reports.select("report_id")
+
+    def overlaid(rows: DataFrame, newer_rows: DataFrame) -> DataFrame:
+        return rows.join(ids, "report_id", "left_anti").unionByName(newer_rows.select(rows.columns))
+
+    return Book(book.side, overlaid(book.reports, newer.reports), overlaid(book.items, newer.items))

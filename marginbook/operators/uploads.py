@@ -174,13 +174,3 @@ def upload_book(numbered: DataFrame, side: str, load_time: datetime) -> Book:
         "updated_at",
     )
     return Book(side, uploads.withColumn("created_at", created).select(REPORT.names), items)
-
-
-def overlay(book: Book, newer: Book) -> Book:
-    """The book with the reports of ``newer`` added, or put in place of those with the same id."""
-    ids = newer.reports.select("report_id")
-    return Book(
-        book.side,
-        book.reports.join(ids, "report_id", "left_anti").unionByName(newer.reports),
-        book.items.join(ids, "report_id", "left_anti").unionByName(newer.items),
-    )

@@ -20,7 +20,8 @@ def shipment_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping's totals, their margin, and the means per day with a shipment report."""
-    return titles.title_summary(open_ledger(spark, data_dir).titled(titles.SHIPMENT))
+    shipments = open_ledger(spark, data_dir).titled(titles.SHIPMENT)
+    return titles.title_summary(titles.title_days(shipments))
 
 
 def formatted_shipment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def masked_profit_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """This month's totals per company, and overall under company id 0."""
-    return rollups.company_rollup(open_ledger(spark, data_dir).between(MONTH_TO_DATE))
+    ledger = open_ledger(spark, data_dir).between(MONTH_TO_DATE)
+    return rollups.company_rollup(profit.daily_profit(ledger), ledger)
 
 
 def quarterly_profit_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,25 +66,31 @@ class Database:
         )
         return _collected(self._reader(spark).load(query=statement))
 
-    def read(self, spark: SparkSession, table: str, state: TableState) -> DataFrame:
-        """A table's rows up to the state's last id, read in parallel id ranges, in declared types.
+    def read(
+        self, spark: SparkSession, table: str, first_id: int | None, last_id: int | None
+    ) -> DataFrame:
+        """A table's rows up to ``last_id``, read in parallel id ranges and in the declared types.
 
         A value that does not fit its declared type fails the read under Spark's default ANSI mode.
         """
         rows = self._reader(spark).load(
             dbtable=table,
             partitionColumn="id",
-            lowerBound=state.first_id or 0,
-            upperBound=state.last_id or 0,
+            lowerBound=first_id or 0,
+            upperBound=last_id or 0,
             numPartitions=self.connections,
         )
         declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]]
-        return rows.where(F.col("id") <= state.last_id).select(declared)
+        return rows.where(F.col("id") <= last_id).select(declared)
 
     def ledger(self, spark: SparkSession) -> Ledger:
         """The live ledger, for reports that need no snapshot. Filters run in the database."""
-        states = self.state(spark)
-        return Ledger(lambda table: self.read(spark, table, states[table]))
+
+        def read(table: str) -> DataFrame:
+            bounds = f"SELECT MIN(id) AS first_id, MAX(id) AS last_id FROM {table}"
+            return self.read(spark, table, *self._reader(spark).load(query=bounds).first())
+
+        return Ledger(read)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, in one transaction per connection.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marginbook.frames import stack
 from marginbook.functions.dates import month_label
+from marginbook.sources.database import Database
 from marginbook.sources.ledger import MONTH, Book, Ledger, stored_columns
 from marginbook.sources.schemas import FACT_TABLES, ITEMS, LEDGER_TABLES, REPORTS, SALES, SCHEMAS
 from marginbook.sources.store import Store, Table, Write, partition_values
@@ -43,7 +44,9 @@ def _ledger_of(
 
 
 def open_ledger(spark: SparkSession, source: str) -> Ledger:
-    """The ledger in a plain folder or a store, read with declared schemas."""
+    """The ledger in a plain folder, in a store or behind a JDBC URL, read with declared schemas."""
+    if str(source).startswith("jdbc:"):
+        return Database(source).ledger(spark)
     return _ledger_of(spark, ledger_tables(spark, source))
 
 

@@ -170,6 +170,17 @@ class Store:
         scattered = [partition for partition, count in folders.items() if count > 1]
         return Write(table, self.read(table, scattered), stored.partition_by, scattered)
 
+    def superseded_folders(self) -> list[str]:
+        """The store's own folders that only its earlier versions use."""
+
+        def folders(store: Store) -> set[str]:
+            return {folder for table in store.tables.values() for folder in table.folders}
+
+        root = self._folder.uri
+        earlier = [folders(Store(self.spark, root, version)) for version in range(1, self.version)]
+        unused = set().union(*earlier) - folders(self)
+        return sorted(folder for folder in unused if folder.startswith(f"{root}/"))
+
     def _table(self, table: str) -> Table:
         if table not in self:
             raise LookupError(f"no table {table} in {self._folder.uri}")

@@ -1,8 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
+from marginbook import Store
 from marginbook.cli import COMMANDS, main
+from marginbook.plans.catalog import all_queries
 from tests.tables import posting
 
 
@@ -31,6 +35,21 @@ def test_a_report_can_be_written_found_and_shown(run, worked_dir, target):
     assert "308.625" in run("show", target=target, table="trend_stats")[1]
 
 
+def test_a_result_can_be_saved_and_charted(run, spark, worked_dir, target, tmp_path):
+    command = "trend-report --today 2024-01-04 --chart-size 10 5"
+    run(command, source=worked_dir, target=target, save=tmp_path / "saved")
+    assert spark.read.parquet(str(tmp_path / "saved")).count() == 3
+    points = Store(spark, target).read("trend_points")
+    assert tuple(points.selectExpr("max(x_pos)", "max(y_pos)").first()) == (9, 3)
+
+
+def test_the_documents_list_every_command_and_query():
+    root = Path(__file__).parents[1]
+    for document, names in {"README.md": COMMANDS, "QUERIES.md": all_queries()}.items():
+        text = (root / document).read_text("utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_bad_input_ends_with_a_message(run, worked_dir, target):
     period = "period-report --start 2024-01-01 --end 2024-01-04"
     status, printed = run(period, source=worked_dir, target=target, company_id=9)

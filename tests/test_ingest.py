@@ -157,7 +157,7 @@ class TestDatabase:
     def test_the_extract_is_exact_and_ignores_later_inserts(
         self, spark, source, database, target, interfere
     ):
-        live = database.ledger(spark).between(Period.of("2024-01-03", "2024-01-03"))
+        live = open_ledger(spark, database.url).between(Period.of("2024-01-03", "2024-01-03"))
         assert rows_of(daily_profit(live), "profit_amount") == [(-30,)]
         with pytest.raises(ValueError, match="not empty"):
             ingest.load_database(spark, source, database)

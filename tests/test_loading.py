@@ -195,3 +195,13 @@ class TestClosingDays:
         assert rows_of(ledger.sales.items, "amount") == [(1,), (4,), (10,)]
         assert rewritten(before, after, ITEMS["sales"]) == {"2024-01-02"}
         assert after.read(loading.INVALID_POSTINGS).isEmpty()
+
+    def test_closing_a_day_into_the_lake_keeps_its_other_days(self, spark, source_of, target):
+        feed = [posting(1, "2024-01-01", 7), posting(2, None, 1)]
+        source = source_of(WORKED_EXAMPLE, ledger_postings=feed)
+        ingest.ingest_ledger(spark, source, target)
+        loading.close_postings(spark, source, target)
+        ledger = open_ledger(spark, target)
+        assert_sound(ledger)
+        assert rows_of(ledger.sales.items, "amount") == [(7,), (10,), (90,), (1234.5,)]
+        assert rows_of(ledger.cost.items, "amount") == [(30,), (123,)]

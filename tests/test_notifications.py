@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from marginbook import Store
 from marginbook.functions.grades import AlertThresholds
@@ -116,5 +117,13 @@ def test_a_failed_run_keeps_earlier_ones_and_is_resumed(
     assert len(outbox()) == 7
 
 
+@pytest.mark.parametrize("job", [jobs.queue_trend_digest, jobs.check_profit_alerts])
+def test_an_unreadable_ledger_is_announced(spark, tmp_path, target, outbox, job):
+    with pytest.raises(AnalysisException):
+        job(spark, str(tmp_path / "nowhere"), target, "2024-01-04")
+    ((key, notice),) = outbox().items()
+    assert key.startswith("error/") and "PATH_NOT_FOUND" in fields(notice)["エラー内容"]
+
+
 def test_nothing_is_due_on_a_weekend(spark, worked_dir, target):
     assert jobs.run_due_summaries(spark, worked_dir, target, "2024-01-06", "2024-01-07").isEmpty()

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marginbook import Period, Store
-from marginbook.jobs import daily, reports
-from marginbook.operators import profit, reconciliation, rollups, scopes, titles
+from marginbook.jobs import daily, exports, reports
+from marginbook.operators import profit, reconciliation, rollups, scopes
 from tests.compare import assert_rows, in_file_order, plan_of, rows_of
 from tests.tables import Report, january
 
@@ -48,8 +48,9 @@ def test_the_figures_of_a_join_without_dates(worked):
     assert found == [(300, 180), (0, 90), (None, None), (180, 90), (0, 123), (1234.5, 0)]
 
 
-def test_the_title_summary_divides_by_days_with_reports(worked):
-    summary = titles.title_summary(worked.titled("SHÍPMENT")).first()
+def test_the_title_summary_divides_by_days_with_reports(spark, worked_dir, target):
+    reports.write_title_report(spark, worked_dir, target, "SHÍPMENT", with_totals=True)
+    summary = Store(spark, target).read(reports.TITLE_TOTALS).first()
     assert (summary.day_count, summary.sales_amount, summary.cost_amount) == (5, 1394.5, 213)
     assert (summary.sales_quantity, summary.cost_quantity, summary.avg_sales) == (17, 19, 278.9)
 
@@ -58,8 +59,9 @@ def test_an_unknown_title_gives_no_rows(spark, worked_dir, target):
     assert reports.write_title_report(spark, worked_dir, target, "shipment ").isEmpty()
 
 
-def test_the_company_rollup(worked):
-    rollup = rollups.company_rollup(worked.between(WINDOW))
+def test_the_company_rollup(spark, worked_dir, target):
+    exports.export_profit_csv(spark, worked_dir, target, today=WINDOW.end, with_totals=True)
+    rollup = Store(spark, target).read("company_totals_2024-01-01_to_2024-01-04")
     found = rows_of(rollup, "company_id", "record_count", "sales_amount", "cost_amount")
     assert found == [(0, 6, 1474.5, 213), (1, 4, 240, 90), (2, 2, 1234.5, 123)]
 
@@ -129,6 +131,6 @@ def test_all_reports_agree_on_total_profit(ledger_of, booked):
     for report in (
         profit.daily_profit(ledger),
         scopes.period_report(ledger, WINDOW),
-        rollups.company_rollup(ledger).where("company_id = 0"),
+        rollups.company_rollup(profit.daily_profit(ledger), ledger).where("company_id = 0"),
     ):
         assert report.agg(F.sum("profit_amount")).first()[0] == expected

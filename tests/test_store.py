@@ -44,6 +44,8 @@ def test_an_upsert_rewrites_only_its_partitions(spark, rows, target):
     assert [note for _, note in rows_of(store.read("t"), "id", "note")] == list("aBcdE")
     assert "y" not in rewritten(before, store, "t")
     assert_rows(Store(spark, target, version=1).read("t"), first)
+    replaced = [folder for folder in before.tables["t"].folders if not folder.endswith("=y")]
+    assert store.superseded_folders() == replaced
 
 
 def test_appending_new_rows_is_safe_to_repeat(spark, rows, target):

@@ -16,7 +16,7 @@ def selling(org, amounts):
 
 
 def test_filled_days_count_and_the_earliest_extreme_wins(spark, worked_dir, target):
-    stats = reports.write_trend_report(spark, worked_dir, target, "2024-01-04", days=4)
+    stats = reports.write_trend_report(spark, worked_dir, target, WINDOW.end, 4, with_totals=True)
     store = Store(spark, target)
     assert in_file_order(store, reports.TREND_STATS, *trends.STATS) == [
         (4, 150, 37.5, 90, january(1), -30, january(3)),
@@ -25,7 +25,7 @@ def test_filled_days_count_and_the_earliest_extreme_wins(spark, worked_dir, targ
     ]
     assert store.read(reports.TREND_SERIES).count() == 12
     overall = (3, 1261.5, 105.125, 1234.5, january(4), -123, january(2))
-    assert_rows(trends.overall_stats(stats), [overall])
+    assert_rows(store.read(reports.TREND_TOTALS), [overall])
     assert [row.org_label for row in ranking.top_orgs(stats, 2).collect()] == [
         "Birch - South",
         "Alder - North",
