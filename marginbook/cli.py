@@ -11,7 +11,9 @@ from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.grades import AlertThresholds
@@ -195,21 +197,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parameters = inspect.signature(job).parameters.values()
     try:
         result = job(*[_value(parameter, given, spark) for parameter in parameters])
-    except (ValueError, LookupError) as error:
+    except (ValueError, LookupError, AnalysisException) as error:
         print(f"marginbook {given.command}: {error}", file=sys.stderr)
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        _hand_over(result, given.save, given.show)
+        _hand_over(result, given)
     else:
         print(result)
     return 0
 
 
-def _hand_over(result: DataFrame, folder: str | None, shown_rows: int) -> None:
-    if folder:
-        result.write.parquet(folder)
-        result = result.sparkSession.read.parquet(folder)
-    if shown_rows:
-        result.show(shown_rows, truncate=False)
+def _hand_over(result: DataFrame, given: argparse.Namespace) -> None:
+    if given.save:
+        result.write.parquet(given.save)
+    if not given.show:
+        return
+    # Spark reads a stored report's files by size, but their names hold the report's order.
+    if "target" in given and len({file.rpartition("/")[0] for file in result.inputFiles()}) == 1:
+        place = F.struct(
+            F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+        )
+        result = result.withColumn("_place", place).orderBy("_place").drop("_place")
+    result.show(given.show, truncate=False)

@@ -7,6 +7,7 @@ import pytest
 from marginbook import Store
 from marginbook.cli import COMMANDS, main
 from marginbook.plans.catalog import all_queries
+from marginbook.sources.store import publish
 from tests.tables import posting
 
 
@@ -55,6 +56,13 @@ def test_bad_input_ends_with_a_message(run, worked_dir, target):
     status, printed = run(period, source=worked_dir, target=target, company_id=9)
     assert (status, printed) == (1, "marginbook period-report: unknown company_id: 9\n")
     assert run("query", name="nothing", source=worked_dir)[0] == 1
+    assert run(period, source=f"{worked_dir}/nowhere", target=target)[0] == 1
+
+
+def test_a_table_is_shown_in_the_order_of_its_files(run, spark, target):
+    small_file_first = spark.range(5000, numPartitions=2).where("id > 2497")
+    publish(small_file_first, target, "numbers")
+    assert "|2498|\n|2499|\n|2500|" in run("show", target=target, table="numbers")[1]
 
 
 def test_grouped_settings_become_options(run, worked_dir, target):
