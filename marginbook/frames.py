@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -27,6 +27,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def not_among(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in the much larger ``known``.
+
+    An anti join alone would shuffle all of ``known``. With few rows, Spark can first filter it
+    where it lies.
+    """
+    matched = known.select(*key).join(rows.select(*key), list(key), "left_semi")
+    return rows.join(matched, list(key), "left_anti").select(rows.columns)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 

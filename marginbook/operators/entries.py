@@ -57,9 +57,16 @@ def nest_item_pages(book: Book, page_size: int = 100_000) -> DataFrame:
     """
     if page_size < 1:
         raise ValueError(f"a page needs room for at least one item, got {page_size}")
-    page = (F.col("item_id") - F.pmod("item_id", F.lit(page_size))).alias("page")
-    pages = _entries(book).groupBy(*REPORT_HEAD, page)
-    return pages.agg(F.min("item_id").alias("first_item_id"), *_listed_items()).drop("page")
+    page = F.col("item_id") - F.pmod("item_id", F.lit(page_size))
+    return (
+        _entries(book)
+        .withColumn("page", page)
+        # Left alone, Spark would keep the join's partitions, and a report's pages in one task.
+        .repartition("report_id", "page")
+        .groupBy(*REPORT_HEAD, "page")
+        .agg(F.min("item_id").alias("first_item_id"), *_listed_items())
+        .drop("page")
+    )
 
 
 def _listed_items() -> list[Column]:

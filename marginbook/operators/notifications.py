@@ -6,13 +6,11 @@ A key names what the message is about, so the same news always has the same key.
 from __future__ import annotations
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions import ColumnLike
-from marginbook.functions.money import rounded_margin
+from marginbook.functions import ColumnLike, wording
 from marginbook.functions.text import (
     NOT_AVAILABLE,
     margin_percent,
@@ -28,41 +26,7 @@ from marginbook.periods import Period
 from marginbook.sources.ledger import Ledger
 from marginbook.sources.schemas import ORG
 
-
-class Tone(NamedTuple):
-    """How a grade looks in a message."""
-
-    color: str
-    icon: str
-    wording: str
-
-
-# The colour, icon and wording that recipients know for each alert level, run status and verdict.
-ALERT_TONES = {
-    "CRITICAL": Tone("danger", "🚨", "緊急: 粗利が危険レベルまで低下"),
-    "WARNING": Tone("warning", "⚠️", "警告: 粗利が閾値を下回りました"),
-    "INFO": Tone("warning", "ℹ️", "情報: 最低日次粗利が閾値を下回りました"),
-    "NORMAL": Tone("good", "✅", "粗利正常"),
-}
-RUN_TONES = {
-    "success": Tone("good", "📊", "粗利分析結果"),
-    "warning": Tone("warning", "⚠️", "粗利低下警告"),
-    "no_data": Tone("warning", "📊", "データなし"),
-}
-VERDICT_TONES = {
-    "improved": Tone("good", "📈", "改善"),
-    "flat": Tone("warning", "📊", "横ばい"),
-    "worse": Tone("danger", "📉", "悪化"),
-    "not_enough_data": Tone("good", "📊", "データ不足"),
-}
-
-# The table of a period digest: its length, a day's line, and the headings above those lines.
 DAYS_SHOWN = 10
-DAILY_LINE = "%-10s %12s %12s %12s %7s%%"
-DAILY_HEADINGS = "%-10s %12s %12s %12s %8s" % ("日付", "売上", "コスト", "粗利", "粗利率")
-
-RUN_TIME_TITLE = "実行日時"
-
 ATTACHMENT_FIELDS = "attachments array<struct<fields: array<struct<title: string, value: string>>>>"
 
 
@@ -89,10 +53,10 @@ def _message(key: list[Column | str], text: Column | str, **parts: Column) -> li
     return [message_key.alias("message_key"), F.to_json(body).alias("payload")]
 
 
-def _toned(rows: DataFrame, grade: str, tones: dict[str, Tone]) -> DataFrame:
-    """Add the ``color``, ``icon`` and ``wording`` of each row's grade."""
+def _toned(rows: DataFrame, grade: str, tones: dict[str, wording.Tone]) -> DataFrame:
+    """Add the ``color``, ``icon`` and ``phrase`` of each row's grade."""
     position = F.array_position(F.lit(list(tones)), F.col(grade)).cast("int")
-    looks = zip(Tone._fields, zip(*tones.values()))
+    looks = zip(wording.Tone._fields, zip(*tones.values()))
     return rows.withColumns(
         {name: F.element_at(F.lit(list(each)), position) for name, each in looks}
     )
@@ -125,23 +89,25 @@ def trend_digest(stats: DataFrame, period: Period, run_time: datetime, top: int
         return F.format_string("%s (%s)", yen_suffixed(f"{extreme}_profit"), day)
 
     figures = F.array(
-        _field("合計粗利", yen_suffixed("total_profit")),
-        _field("平均粗利", yen_suffixed("total_profit", F.col("org_count") * period.days)),
-        _field("最大粗利", dated("max")),
-        _field("最小粗利", dated("min")),
-        _field("対象組織数", F.col("org_count")),
-        _field(RUN_TIME_TITLE, _clock(run_time)),
+        _field(wording.TOTAL_PROFIT, yen_suffixed("total_profit")),
+        _field(wording.MEAN_PROFIT, yen_suffixed("total_profit", F.col("org_count") * period.days)),
+        _field(wording.MAX_PROFIT, dated("max")),
+        _field(wording.MIN_PROFIT, dated("min")),
+        _field(wording.ORG_COUNT, F.col("org_count")),
+        _field(wording.RUN_TIME, _clock(run_time)),
     )
     place = _field(
-        F.format_string("%d位", "profit_rank"),
+        F.format_string(wording.PLACE, "profit_rank"),
         F.concat_ws(": ", "org_label", yen_suffixed("total_profit")),
         short=False,
     )
     places = F.sort_array(F.collect_list(F.struct("profit_rank", place.alias("place"))))["place"]
-    overall = _attachment("good", "全体統計", figures)
-    podium = _attachment("warning", f"組織別トップ{top}", top_orgs(stats, top).agg(places).scalar())
+    overall = _attachment("good", wording.STATISTICS, figures)
+    podium = _attachment(
+        "warning", wording.RANKING % top, top_orgs(stats, top).agg(places).scalar()
+    )
     attachments = F.array_compact(F.array(overall, F.when(F.col("org_count") > 1, podium)))
-    text = f"📊 粗利推移分析結果 (過去{period.days}日間)"
+    text = wording.TREND_HEADLINE % period.days
     return overall_stats(stats).select(
         *_message([trend_digest_key(period)], text, attachments=attachments)
     )
@@ -150,10 +116,10 @@ def trend_digest(stats: DataFrame, period: Period, run_time: datetime, top: int
 def period_digests(series: DataFrame, ledger: Ledger, period: Period) -> DataFrame:
     """Per named org of a filled series: its totals and its last days as text."""
     line = F.format_string(
-        DAILY_LINE,
+        wording.DAY_LINE,
         F.date_format("target_date", "MM-dd"),
         *[whole_rounded(amount).cast("string") for amount in AMOUNTS],
-        rounded_margin("profit_amount", "sales_amount", places=2).cast("string"),
+        margin_percent("profit_amount", "sales_amount", places=2),
     )
     shown = Period.last_days(period.end, DAYS_SHOWN).contains()
     days = series.withColumn("day", F.when(shown, F.struct("target_date", line.alias("line"))))
@@ -172,33 +138,30 @@ def period_digests(series: DataFrame, ledger: Ledger, period: Period) -> DataFra
 
 def period_messages(digests: DataFrame, period: Period) -> DataFrame:
     """One message per row of ``period_digests``."""
-    title, span = "売上・コスト・粗利レポート", f"{period.start} ~ {period.end}"
+    span, headings = (period.start, period.end), wording.DAY_LINE % wording.DAY_HEADINGS
     blocks = F.array(
-        _section(f"*{title}*\n期間: {span}"),
-        _section("*会社:* %s\n*倉庫:* %s", *NAMES),
+        _section(wording.PERIOD_SECTION % span),
+        _section(wording.ORG_SECTION, *NAMES),
         F.struct(F.lit("divider").alias("type"), F.lit(None).alias("text")),
-        _section(
-            "*【期間合計】*\n売上高: %s\nコスト: %s\n粗利益: %s\n粗利率: %s",
-            *["sales_text", "cost_text", "profit_text", "margin_text"],
-        ),
-        _section(f"*【日別詳細（最新{DAYS_SHOWN}日分）】*\n```\n{DAILY_HEADINGS}\n%s\n```", "daily_lines"),
+        _section(wording.TOTALS_SECTION, "sales_text", "cost_text", "profit_text", "margin_text"),
+        _section(wording.DAYS_SECTION, F.lit(DAYS_SHOWN), F.lit(headings), "daily_lines"),
     )
     key = [f"period/{period.start}/{period.end}", *map(F.col, ORG)]
-    return digests.select(*_message(key, f"{title} ({span})", blocks=blocks))
+    return digests.select(*_message(key, wording.PERIOD_HEADLINE % span, blocks=blocks))
 
 
 def alert_messages(grades: DataFrame, key: list[str]) -> DataFrame:
     """One message per graded row. The ``key`` columns identify it and are listed in it."""
     figures = F.array(
         *[_field(name, F.col(name)) for name in key],
-        _field("平均粗利", yen_suffixed("avg_profit")),
-        _field("最小粗利", yen_suffixed("min_profit")),
+        _field(wording.MEAN_PROFIT, yen_suffixed("avg_profit")),
+        _field(wording.MIN_PROFIT, yen_suffixed("min_profit")),
     )
-    return _toned(grades, "alert_level", ALERT_TONES).select(
+    return _toned(grades, "alert_level", wording.ALERT_TONES).select(
         *_message(
             ["alert", *map(F.col, key)],
-            F.concat_ws(" ", "icon", "wording"),
-            attachments=F.array(_attachment(F.col("color"), "粗利アラート詳細", figures)),
+            F.concat_ws(" ", "icon", "phrase"),
+            attachments=F.array(_attachment(F.col("color"), wording.ALERT_DETAILS, figures)),
         )
     )
 
@@ -208,15 +171,15 @@ def weekly_messages(comparison: DataFrame) -> DataFrame:
     percent = F.concat(F.format_number("change_pct", 1), F.lit("%"))
     change = F.coalesce(percent, F.lit(NOT_AVAILABLE))
     figures = F.array(
-        _field("今週平均粗利", yen_suffixed("current_avg")),
-        _field("変化率", F.format_string("%s (%s)", change, "wording")),
-        _field("今週合計", yen_suffixed("current_total")),
+        _field(wording.WEEK_MEAN, yen_suffixed("current_avg")),
+        _field(wording.WEEK_CHANGE, F.format_string("%s (%s)", change, "phrase")),
+        _field(wording.WEEK_TOTAL, yen_suffixed("current_total")),
     )
-    return _toned(comparison, "verdict", VERDICT_TONES).select(
+    return _toned(comparison, "verdict", wording.VERDICT_TONES).select(
         *_message(
             ["weekly", F.col("run_date")],
-            F.format_string("%s 週次粗利比較レポート (第%d週)", "icon", "iso_week"),
-            attachments=F.array(_attachment(F.col("color"), "先週比較", figures)),
+            F.format_string(wording.WEEK_HEADLINE, "icon", "iso_week"),
+            attachments=F.array(_attachment(F.col("color"), wording.WEEK_COMPARISON, figures)),
         )
     )
 
@@ -224,35 +187,34 @@ def weekly_messages(comparison: DataFrame) -> DataFrame:
 def run_messages(summaries: DataFrame) -> DataFrame:
     """One message per scheduled run of ``run_summaries``."""
     figures = F.array(
-        _field("合計粗利", yen_suffixed("total_profit")),
-        _field("平均粗利", yen_suffixed("total_profit", F.col("org_count") * F.col("period_days"))),
-        _field("最大粗利", yen_suffixed("max_profit")),
-        _field("最小粗利", yen_suffixed("min_profit")),
-        _field("対象組織数", F.col("org_count")),
-        _field("実行日", F.col("run_date")),
+        _field(wording.TOTAL_PROFIT, yen_suffixed("total_profit")),
+        _field(
+            wording.MEAN_PROFIT,
+            yen_suffixed("total_profit", F.col("org_count") * F.col("period_days")),
+        ),
+        _field(wording.MAX_PROFIT, yen_suffixed("max_profit")),
+        _field(wording.MIN_PROFIT, yen_suffixed("min_profit")),
+        _field(wording.ORG_COUNT, F.col("org_count")),
+        _field(wording.RUN_DATE, F.col("run_date")),
     )
-    return _toned(summaries, "status", RUN_TONES).select(
+    return _toned(summaries, "status", wording.RUN_TONES).select(
         *_message(
             ["summary", F.col("run_date"), F.col("period_days")],
-            F.format_string("%s %s (過去%d日間)", "icon", "wording", "period_days"),
-            attachments=F.array(_attachment(F.col("color"), "全体統計", figures)),
+            F.format_string(wording.RUN_HEADLINE, "icon", "phrase", "period_days"),
+            attachments=F.array(_attachment(F.col("color"), wording.STATISTICS, figures)),
         )
     )
 
 
 def outlier_messages(notices: DataFrame) -> DataFrame:
     """One message per posting with an abnormal amount."""
-    figures = F.array(
-        _field("組織", org_label()),
-        _field("日付", F.col("target_date")),
-        _field("金額", yen_suffixed("amount")),
-        _field("理由", F.col("reason")),
-    )
+    values = [org_label(), F.col("target_date"), yen_suffixed("amount"), F.col("reason")]
+    figures = F.array(*map(_field, wording.OUTLIER_FIELDS, values))
     return notices.select(
         *_message(
             ["outlier", F.col("posting_id")],
-            F.format_string("⚠️ 異常値を検出しました (%d)", "posting_id"),
-            attachments=F.array(_attachment("warning", "異常値", figures)),
+            F.format_string(wording.OUTLIER_HEADLINE, "posting_id"),
+            attachments=F.array(_attachment("warning", wording.OUTLIER_DETAILS, figures)),
         )
     )
 
@@ -260,12 +222,8 @@ def outlier_messages(notices: DataFrame) -> DataFrame:
 def error_notice(spark: SparkSession, subject: str, error: Exception, time: datetime) -> DataFrame:
     """One message which says that the work on ``subject`` failed."""
     cause = f"{type(error).__name__}: {error}".splitlines()[0]
-    figures = F.array(
-        _field("対象", subject),
-        _field("エラー内容", cause, short=False),
-        _field("発生時刻", _clock(time)),
-    )
-    attachments = F.array(_attachment("danger", "エラー詳細", figures))
+    figures = F.array(*map(_field, wording.ERROR_FIELDS, [subject, cause, _clock(time)]))
+    attachments = F.array(_attachment("danger", wording.ERROR_DETAILS, figures))
     return spark.range(1, numPartitions=1).select(
-        *_message(["error", subject], "❌ 粗利分析エラー", attachments=attachments)
+        *_message(["error", subject], wording.ERROR_HEADLINE, attachments=attachments)
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.frames import work_folder
+from marginbook.functions.wording import RUN_TIME
 from marginbook.jobs import notifications
 from marginbook.operators import alerts
-from marginbook.operators.notifications import RUN_TIME_TITLE, message_fields
+from marginbook.operators.notifications import message_fields
 from marginbook.operators.profit import daily_profit
 from marginbook.plans.defaults import DAILY_HISTORY, MONTH_TO_DATE, THIS_QUARTER, TODAY
 from marginbook.sources.lake import open_ledger
@@ -18,7 +19,7 @@ def trend_digest_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the digest of the last 30 days, and list the figures of the queued message."""
     target = work_folder(spark, "trend-digest")
     message = notifications.queue_trend_digest(spark, data_dir, target, TODAY)
-    return message_fields(message).where(F.col("title") != RUN_TIME_TITLE)
+    return message_fields(message).where(F.col("title") != RUN_TIME)
 
 
 def period_digest_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marginbook.frames import concurrently, stack
+from marginbook.frames import concurrently, not_among, stack
 from marginbook.functions import ColumnLike, as_column
 from marginbook.sources.files import Folder
 
@@ -143,7 +143,7 @@ class Store:
     def appending_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> Write:
         """A write that adds only rows whose key the table lacks, so it is safe to repeat."""
         if table in self:
-            rows = rows.join(self.read(table), list(key), "left_anti").select(rows.columns)
+            rows = not_among(rows, self.read(table), key)
         return Write(table, rows, append=True)
 
     def upserting(

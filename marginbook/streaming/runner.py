@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.frames import stack
+from marginbook.frames import not_among, stack
 from marginbook.sources.store import Store, partition_values
 from marginbook.sources.tables import stream_table
 
@@ -61,11 +61,7 @@ def unseen_postings(postings: DataFrame, store: Store, tables: Mapping[str, str]
         for table, date_column in tables.items()
         if table in store
     ]
-    if not stored:
-        return distinct
-    # With a small batch, this filters the stored ids where they lie instead of shuffling them.
-    seen = stack(stored).join(distinct.select("posting_id"), "posting_id", "left_semi")
-    return distinct.join(seen, "posting_id", "left_anti")
+    return not_among(distinct, stack(stored), ["posting_id"]) if stored else distinct
 
 
 def accumulated(

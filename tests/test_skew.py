@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook import Book
 from marginbook.operators import changes, postings, updates, uploads
-from marginbook.operators.entries import booked_items
+from marginbook.operators.entries import booked_items, nest_item_pages
 from marginbook.sources.schemas import ITEM, ITEM_CHANGES, POSTINGS, REPORT, SCHEMAS
 from tests.compare import plan_of
 
@@ -50,6 +50,11 @@ def test_a_huge_report(lopsided):
     assert_split(booked_items(Book("sales", lopsided(REPORT), lopsided(ITEM, "report_id"))))
 
 
+def test_the_pages_of_a_huge_report(lopsided):
+    book = Book("sales", lopsided(REPORT), lopsided(ITEM, "report_id"))
+    assert_split(nest_item_pages(book, page_size=1000), rows=ROWS - 1 + ROWS // 1000)
+
+
 def test_a_value_that_most_rows_have(spark, lopsided):
     pairs = spark.range(ROWS).selectExpr("id AS old", "-id AS new")
     assert_split(updates.remap_values(lopsided(ITEM, "quantity"), "quantity", pairs))
