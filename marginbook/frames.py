@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 from pathlib import Path
 from typing import TypeVar
 
@@ -40,16 +40,18 @@ def not_among(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFram
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 
-    Only a session that runs on one machine may leave that setting unset; it then gets a
-    temporary folder.
+    Only a session that runs in one process may leave that setting unset; it then gets a temporary
+    folder. The session's own settings are never changed.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(Path(tempfile.mkdtemp(prefix="marginbook-")).as_uri())
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"{(shared or _single_process_folder()).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_process_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="marginbook-")).as_uri()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -33,9 +33,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, relative: str, text: str) -> None:
+        """Make a small UTF-8 file appear whole, as ``create_bytes`` does."""
+        self.create_bytes(relative, text.encode())
+
+    def create_bytes(self, relative: str, content: bytes) -> None:
         """Make a small file appear whole; raise ``FileExistsError`` if the name is taken."""
         draft, final = self._at(f"{relative}.{uuid.uuid4().hex}.draft"), self._at(relative)
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
