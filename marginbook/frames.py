@@ -37,6 +37,24 @@ def not_among(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(matched, list(key), "left_anti").select(rows.columns)
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, where they lie, most rows whose key is not in ``wanted``. No wanted row is dropped.
+
+    Use it before a shuffle that a later join would mostly throw away. The wanted keys are broadcast
+    as they are if Spark's own estimate allows it. Otherwise they travel as a Bloom filter of fixed
+    size, which lets ever more rows pass once there are millions of keys.
+    """
+    keys = wanted.select(key)
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    word = F.expr(f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 
