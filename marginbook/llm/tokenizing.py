@@ -6,7 +6,6 @@ import json
 import string
 from array import array
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from tokenizers import Tokenizer
 from marginbook.llm.arrays import binary_column, bounds_of, ranges
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 16 * 2**20
 WORDS_PER_CALL = 4096
 
 # The steps of a tokenizer that drops white space, ignores case and never merges letters with
@@ -58,27 +57,26 @@ class Encoder:
             and splits[0] == WORDWISE_SPLIT
             and not any(token["normalized"] for token in steps["added_tokens"])
         )
-        self.known: dict[bytes, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers. Null counts as empty."""
         texts = texts.cast(pa.string()).fill_null("")
         if not self.wordwise:
-            return pa.array(self._ids(texts.cast(pa.binary()).to_pylist()), pa.binary())
+            return self._ids(texts)
         unusual = pc.match_substring_regex(texts, COMBINING_ACCENT)
         for token in self.added_tokens:
             unusual = pc.or_(unusual, pc.match_substring_regex(texts, rf"\Q{token}\E"))
-        whole = self._ids(texts.filter(unusual).cast(pa.binary()).to_pylist())
         by_words = self._encode_by_words(pc.if_else(unusual, "", texts))
-        return pc.replace_with_mask(by_words, unusual, pa.array(whole, pa.binary()))
+        return pc.replace_with_mask(by_words, unusual, self._ids(texts.filter(unusual)))
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = []
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        found, texts = [], texts.cast(pa.binary()).to_pylist()
         for start in range(0, len(texts), WORDS_PER_CALL):
             part = [text.decode(errors="replace") for text in texts[start : start + WORDS_PER_CALL]]
             encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             found += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return found
+        return pa.array(found, pa.binary())
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         encoded = texts.cast(pa.binary()).to_pylist()
@@ -92,23 +90,28 @@ class Encoder:
         words = binary_column(content, word_bounds).dictionary_encode()
         text_bounds = np.flatnonzero(begins).searchsorted(bounds_of([len(t) + 1 for t in encoded]))
 
-        entries = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        entry_sizes = np.fromiter(map(len, entries), np.int64) // ID_TYPE.itemsize
-        entry = words.indices.to_numpy()
-        sizes = entry_sizes.take(entry)
-        places = ranges(bounds_of(entry_sizes).take(entry), sizes)
-        ids = np.frombuffer(b"".join(entries), ID_TYPE).take(places)
+        entries = self._look_up(words.dictionary)
+        entry_bounds = np.frombuffer(entries.buffers()[1], np.int32, len(entries) + 1)
+        entry_bounds, entry = entry_bounds // ID_TYPE.itemsize, words.indices.to_numpy()
+        sizes = np.diff(entry_bounds).take(entry)
+        ids = np.frombuffer(entries.buffers()[2], ID_TYPE, entry_bounds[-1])
+        ids = ids.take(ranges(entry_bounds.take(entry), sizes))
         return binary_column(ids, bounds_of(sizes)[text_bounds])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            # Frequent words tend to be met first, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
-        entries = list(map(self.known.get, words))
-        new = [place for place, entry in enumerate(entries) if entry is None]
-        for place, ids in zip(new, self._ids([words[place] for place in new])):
-            entries[place] = self.known[words[place]] = ids
-        return entries
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Only those that were not met before are tokenized."""
+        if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+            # Frequent words tend to be met first, so the older ones are worth keeping.
+            kept = slice(len(self.known_words) * 3 // 4)
+            self.known_words, self.known_ids = self.known_words[kept], self.known_ids[kept]
+        wanted_as = pc.index_in(self.known_words, value_set=words)
+        places = np.full(len(words), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known_words) + np.arange(len(new))
+        self.known_words = pa.concat_arrays([self.known_words, words.take(new)])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._ids(words.take(new))])
+        return self.known_ids.take(places)
 
 
 @lru_cache(maxsize=1)
