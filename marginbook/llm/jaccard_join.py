@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import measured
+from marginbook.frames import likely_among, measured
 from marginbook.llm.arrays import binary_column, bounds_of, mix, ranges, runs_of
 from marginbook.llm.linking import BLOCK_ITEMS, similarity_classes
 from marginbook.llm.rows import document_key, unpacked, whole_row
@@ -141,7 +141,9 @@ def _contested_sets(
         .where("own / copies >= own_need OR lower / copies >= lower_need")
         .select("document", *DIGEST, F.monotonically_increasing_id().alias("id"))
     )
-    chosen = texts.join(stored(contested, "contested"), "document").dropDuplicates(["document"])
+    contested = stored(contested, "contested")
+    likely = likely_among(texts, contested, "document")
+    chosen = likely.join(contested, "document").dropDuplicates(["document"])
     content = per_text(texts.sparkSession, partial(_set_bytes, width), chosen.text, "binary")
     sets = chosen.select("id", *DIGEST, content.alias("content"))
     return sets.withColumn("n_shingles", F.expr("length(content) DIV 8"))
