@@ -16,18 +16,22 @@ from marginbook.frames import materialize, work_folder
 from marginbook.llm.words import Texts, text_runs
 from marginbook.sources.files import Folder
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches lie outside the heap, once in the JVM and once in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipping = threading.Lock()
+_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even if it is not installed there."""
     package = Path(__file__).resolve().parents[1]
-    with _shipping:
+    with _lock:
         # A library that runs from an archive was given to Spark by whoever submitted the job.
         if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
             return
@@ -64,12 +68,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder, free the shuffles that made them, and read them back.
 
     Later steps then survive lost executors, and a job holds one step's shuffle files at a time.
+    ``STEP_SETTINGS`` apply meanwhile, except those that the session has set itself.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with _lock:
+        unset = [name for name in STEP_SETTINGS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, STEP_SETTINGS[name])
     try:
         return materialize(rows, label)
     finally:
-        if before != "true":
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name in unset:
+            settings.unset(name)
