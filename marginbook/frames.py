@@ -48,6 +48,9 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
         return rows.join(F.broadcast(keys), key, "left_semi")
+    if keys.dtypes != rows.select(key).dtypes:
+        # Equal values of different types have different hashes.
+        return rows
     word = F.expr(f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

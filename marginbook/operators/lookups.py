@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marginbook.frames import likely_among
 from marginbook.functions.money import or_zero
 
 KEY = "lookup_key"
@@ -23,13 +24,13 @@ def _distinct_keys(keys: DataFrame) -> DataFrame:
 
 
 def _matches(table: DataFrame, column: str, keys: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per wanted key that the table holds.
+    """One row per wanted key that the table holds, and for a few other keys.
 
-    When the keys are few enough to broadcast, Spark filters before it groups. Otherwise it groups
-    first, so a key with many rows never crosses the network whole.
+    Unwanted rows are dropped where they lie and the others are grouped there, so neither they nor
+    all rows of a frequent key cross the network.
     """
-    grouped = table.groupBy(F.col(column).alias(KEY)).agg(*aggregates)
-    return grouped.join(keys, KEY, "left_semi")
+    likely = likely_among(table, keys.toDF(column), column)
+    return likely.groupBy(F.col(column).alias(KEY)).agg(*aggregates)
 
 
 def lookup_keys(

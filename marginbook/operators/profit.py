@@ -87,7 +87,7 @@ def report_totals(book: Book, **measures: Column) -> DataFrame:
     """
     sums = {name: F.sum(name) for name in ("quantity", *PARTS)}
     measures = {"item_count": F.count("*"), **sums, **measures}
-    per_report = in_parts(book.items).groupBy("report_id").agg(*measures.values())
+    per_report = in_parts(book.likely_items).groupBy("report_id").agg(*measures.values())
     # These totals are as many as the reports and already shuffled, so a broadcast never pays.
     per_report = per_report.toDF("report_id", *measures).hint("merge")
     return book.reports.join(per_report, "report_id", "left").selectExpr(

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
+from marginbook.frames import likely_among, stack
 from marginbook.functions.text import code_key
 from marginbook.periods import Period
 from marginbook.sources.schemas import (
@@ -30,6 +30,9 @@ from marginbook.sources.schemas import (
 # The partition column of reports and items that are stored by month.
 MONTH = "target_month"
 
+# A list of ids, or a table whose only column holds them.
+Ids = Collection[int] | DataFrame
+
 
 def stored_columns(table: str) -> list[Column]:
     """A book's report or item columns, under the names of the table that stores them."""
@@ -39,11 +42,20 @@ def stored_columns(table: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class Book:
-    """One side's reports and items, with the shared columns of ``schemas.REPORT`` and ``ITEM``."""
+    """One side's reports and items, with the shared columns of ``schemas.REPORT`` and ``ITEM``.
+
+    In a ``narrowed`` book, the reports are filtered but the items are not.
+    """
 
     side: str
     reports: DataFrame
     items: DataFrame
+    narrowed: bool = False
+
+    @property
+    def likely_items(self) -> DataFrame:
+        """The reports' items and few others, picked out before anything is shuffled."""
+        return likely_among(self.items, self.reports, "report_id") if self.narrowed else self.items
 
 
 class Ledger:
@@ -52,8 +64,8 @@ class Ledger:
     The filters narrow the reports. Items count only through their report, so they follow.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
-        self._read = cache(read)
+    def __init__(self, read: Callable[[str], DataFrame], narrowed: bool = False) -> None:
+        self._read, self._narrowed = cache(read), narrowed
 
     def table(self, name: str) -> DataFrame:
         """A table with its stored column names."""
@@ -81,7 +93,8 @@ class Ledger:
             renamed = [f"{stored_name(table, name)} AS {name}" for name in names]
             return self.table(table).selectExpr(*renamed)
 
-        return Book(side, shared(REPORTS[side], REPORT.names), shared(ITEMS[side], ITEM.names))
+        reports, items = shared(REPORTS[side], REPORT.names), shared(ITEMS[side], ITEM.names)
+        return Book(side, reports, items, self._narrowed)
 
     @property
     def sales(self) -> Book:
@@ -115,19 +128,22 @@ class Ledger:
                 rows = rows.where(period.contains())
             return rows
 
-        return Ledger(read)
+        return Ledger(read, narrowed=True)
 
-    def scoped(
-        self,
-        company_ids: Collection[int] | None = None,
-        warehouse_ids: Collection[int] | None = None,
-    ) -> Ledger:
+    def scoped(self, company_ids: Ids | None = None, warehouse_ids: Ids | None = None) -> Ledger:
         """Keep the reports of the listed companies and warehouses. ``None`` means all."""
-        ledger = self
-        for column, ids in (("company_id", company_ids), ("warehouse_base_id", warehouse_ids)):
-            if ids is not None:
-                ledger = ledger.where(F.col(column).isin(list(ids)))
-        return ledger
+        lists = {"company_id": company_ids, "warehouse_base_id": warehouse_ids}
+        lists = {column: ids for column, ids in lists.items() if ids is not None}
+
+        def keep(_side: str, reports: DataFrame) -> DataFrame:
+            for column, ids in lists.items():
+                if isinstance(ids, DataFrame):
+                    reports = reports.join(ids.toDF(column), column, "left_semi")
+                else:
+                    reports = reports.where(F.col(column).isin(list(ids)))
+            return reports
+
+        return self._with_reports(keep) if lists else self
 
     def titled(self, code: str) -> Ledger:
         """Keep the reports of one kind of work. Each side looks the code up in its own titles."""
@@ -146,4 +162,4 @@ class Ledger:
             rows = self.table(name)
             return transform(sides[name], rows) if name in sides else rows
 
-        return Ledger(read)
+        return Ledger(read, narrowed=True)
