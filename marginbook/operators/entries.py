@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.frames import stack
-from marginbook.functions.money import total
+from marginbook.functions.money import money, or_zero, total
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import BUSINESS_KEY, ORG_DAY
 
@@ -20,12 +20,12 @@ def booked_items(book: Book) -> DataFrame:
     This is an inner join because adaptive execution can split a huge report across tasks on either
     side of one, but not on the optional side of an outer join.
     """
-    return book.items.join(book.reports.select(REPORT_HEAD), "report_id")
+    return book.likely_items.join(book.reports.select(REPORT_HEAD), "report_id")
 
 
 def _entries(book: Book) -> DataFrame:
     """The booked items, plus one row with null item columns per empty report."""
-    used = book.items.select("report_id").distinct()
+    used = book.likely_items.select("report_id").distinct()
     empty = book.reports.select(REPORT_HEAD).join(used, "report_id", "left_anti")
     return stack([booked_items(book), empty])
 
@@ -45,35 +45,52 @@ def nest_items(book: Book) -> DataFrame:
 
     A record has to fit in one task's memory. ``nest_item_pages`` has no such limit.
     """
-    entries = book.reports.select(REPORT_HEAD).join(book.items, "report_id", "left")
-    return entries.groupBy(REPORT_HEAD).agg(*_listed_items())
+    totals = F.count("item_id").alias("item_count"), total("amount").alias("total_amount")
+    return _entries(book).groupBy(REPORT_HEAD).agg(_listed_items(), *totals)
 
 
 def nest_item_pages(book: Book, page_size: int = 100_000) -> DataFrame:
-    """Like ``nest_items``, but a report continues over records of at most ``page_size`` items.
+    """Like ``nest_items``, but a report of over ``page_size`` items continues on further records.
 
-    Pages are cut at multiples of ``page_size`` in the item ids, which needs no ranking of a
-    report's items. ``first_item_id`` orders a report's pages; counts and totals are per page.
+    Every record has its ``page_no`` from 1 and the report's ``page_count``. ``item_count`` and
+    ``total_amount`` are always those of the whole report.
+
+    Items are ranked within bounded blocks of ids and then shifted by the blocks before them, so
+    not even a huge report passes through one task.
     """
     if page_size < 1:
         raise ValueError(f"a page needs room for at least one item, got {page_size}")
-    page = F.col("item_id") - F.pmod("item_id", F.lit(page_size))
+    block = F.expr(f"item_id DIV {page_size}").alias("block")
+    report = Window.partitionBy("report_id")
+    blocks = (
+        book.likely_items.groupBy("report_id", block)
+        .agg(F.count("*").alias("held"), F.sum("amount").alias("amount"))
+        .select(
+            "report_id",
+            "block",
+            (F.sum("held").over(report.orderBy("block")) - F.col("held")).alias("before"),
+            F.sum("held").over(report).alias("item_count"),
+            F.sum("amount").over(report).alias("total_amount"),
+        )
+    )
+    in_block = F.row_number().over(Window.partitionBy("report_id", "block").orderBy("item_id"))
     return (
         _entries(book)
-        .withColumn("page", page)
-        # Left alone, Spark would keep the join's partitions, and a report's pages in one task.
-        .repartition("report_id", "page")
-        .groupBy(*REPORT_HEAD, "page")
-        .agg(F.min("item_id").alias("first_item_id"), *_listed_items())
-        .drop("page")
+        .select("*", block)
+        .join(blocks, ["report_id", "block"], "left")
+        .withColumn("position", or_zero("before") + in_block - 1)
+        .groupBy(
+            *REPORT_HEAD,
+            F.expr(f"position DIV {page_size} + 1").alias("page_no"),
+            F.expr(f"coalesce(item_count - 1, 0) DIV {page_size} + 1").alias("page_count"),
+            or_zero("item_count").alias("item_count"),
+            money(or_zero("total_amount")).alias("total_amount"),
+        )
+        .agg(_listed_items())
     )
 
 
-def _listed_items() -> list[Column]:
+def _listed_items() -> Column:
     item_id = F.col("item_id")
     item = F.when(item_id.isNotNull(), F.struct(item_id.alias("id"), *ITEM_VALUES))
-    return [
-        F.sort_array(F.collect_list(item)).alias("report_items"),
-        F.count(item_id).alias("item_count"),
-        total("amount").alias("total_amount"),
-    ]
+    return F.sort_array(F.collect_list(item)).alias("report_items")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginbook import Period, Store
 from marginbook.jobs import daily, exports, reports
-from marginbook.operators import profit, reconciliation, rollups, scopes
+from marginbook.operators import entries, profit, reconciliation, rollups, scopes
 from tests.compare import assert_rows, in_file_order, plan_of, rows_of
 from tests.tables import Report, january
 
@@ -113,8 +113,9 @@ def test_rebuilding_daily_profit_replaces_it(spark, worked_dir, source_of, targe
 
 def test_filters_and_column_choices_reach_the_scans(worked):
     plan = plan_of(profit.daily_profit(worked.between(WINDOW)))
-    assert plan.count("FileScan") == 4
-    assert plan.count("GreaterThanOrEqual(target_date,2024-01-01)") == 2
+    # Per side: the items, the period's reports, and their ids again to filter the items.
+    assert plan.count("FileScan") == 6 and plan.count("LeftSemi") == 2
+    assert plan.count("GreaterThanOrEqual(target_date,2024-01-01)") == 4
     assert "struct<sales_daily_report_id:bigint,amount:decimal(13,3)>" in plan
 
 
@@ -134,3 +135,18 @@ def test_all_reports_agree_on_total_profit(ledger_of, booked):
         rollups.company_rollup(profit.daily_profit(ledger), ledger).where("company_id = 0"),
     ):
         assert report.agg(F.sum("profit_amount")).first()[0] == expected
+
+
+def test_pages_go_by_position_and_carry_the_whole_reports_totals(ledger_of):
+    far_apart = [(item_id, 1, "S", 1, 1, 1) for item_id in (5, 900_005)]
+    long = [(item_id, 2, "S", 1, 1, 10) for item_id in (6, 7, 8, 40, 77)]
+    booked = [Report("sales", (1, 1), january(day)) for day in (1, 2, 3)]
+    book = ledger_of(booked, sales_daily_report_items=far_apart + long).sales
+    columns = "report_id", "page_no", "page_count", "report_items.id", "item_count", "total_amount"
+    assert rows_of(entries.nest_item_pages(book, page_size=2), *columns) == [
+        (1, 1, 1, (5, 900_005), 2, 2),
+        (2, 1, 3, (6, 7), 5, 50),
+        (2, 2, 3, (8, 40), 5, 50),
+        (2, 3, 3, (77,), 5, 50),
+        (3, 1, 1, (), 0, 0),
+    ]
