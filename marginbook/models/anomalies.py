@@ -7,21 +7,27 @@ them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.checks import names_of
+from marginbook.functions.checks import first_of, names_of
+from marginbook.functions.money import or_zero
 from marginbook.operators.entries import ITEM_VALUES
 from marginbook.sources.schemas import BUSINESS_KEY
 
 TITLE = ["side", "title_id"]
 PEERS = [*TITLE, "company_id", "size"]
+# The groups that have a profile, from the widest to the narrowest.
+LEVELS = {"title": TITLE, "size": [*TITLE, "size"], "company": PEERS}
 # The least spread assumed for each measure, in natural logarithms. A tariff that never varied must
 # not make every small change an anomaly.
 MIN_SPREADS = {"price": 0.25, "quantity": 0.6, "amount": 0.6}
 # A normal distribution's first and ninth decile lie this many standard deviations apart.
 DECILE_RANGE = 2.563
-MIN_PEERS = 12
+# A wider group's profile counts as much as this many items of the group within it.
+PRIOR_ITEMS = 4
 UNUSUAL_SCORE = 4.0
 
 
@@ -31,17 +37,24 @@ def _magnitude(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def fit_item_profiles(items: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
-    """The ``usual`` value and log ``spread`` of each measure, per side, title, company and size.
+def _value_of(magnitude: Column) -> Column:
+    return F.signum(magnitude) * F.expm1(F.abs(magnitude))
+
+
+def fit_item_profiles(items: DataFrame) -> DataFrame:
+    """The ``usual`` value and log ``spread`` of each measure, for every group of every ``level``.
 
-    Each side and title also gets a general profile, with a null company. It serves the items whose
-    own group has fewer than ``min_peers`` members, or is new.
+    The levels are a side's title, a size within that, and a company within that.
     """
     deciles = [
         F.percentile_approx(F.col(name).cast("double"), [0.1, 0.5, 0.9], 200).alias(name)
         for name in MIN_SPREADS
     ]
-    groups = items.groupingSets([PEERS, TITLE], *PEERS).agg(F.count("*").alias("peers"), *deciles)
+    is_open = {"title": F.grouping("size") == 1, "size": F.grouping("company_id") == 1}
+    level = first_of({**is_open, "company": F.lit(True)}).alias("level")
+    groups = items.groupingSets(list(LEVELS.values()), *PEERS).agg(
+        level, F.count("*").alias("peers"), *deciles
+    )
 
     def described(name: str) -> Column:
         low, usual, high = (F.col(name)[index] for index in range(3))
@@ -49,45 +62,53 @@ def fit_item_profiles(items: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame
         spread = F.greatest(spread, F.lit(MIN_SPREADS[name]))
         return F.struct(usual.alias("usual"), spread.alias("spread")).alias(name)
 
-    reliable = F.col("company_id").isNull() | (F.col("peers") >= min_peers)
     profile = F.struct("peers", *map(described, MIN_SPREADS)).alias("profile")
-    return groups.where(reliable).select(*PEERS, profile)
+    return groups.select("level", *PEERS, profile)
 
 
 def score_items(items: DataFrame, profiles: DataFrame, cutoff: float = UNUSUAL_SCORE) -> DataFrame:
     """Every item with a signed score per measure, in spreads from the usual value.
 
     ``anomaly_score`` is the largest of them in size, and ``reasons`` names those beyond the cutoff.
-    Items of a title that the profiles have never seen get null scores.
+    The profile of the item's company and size is blended into the wider ones, and weighs more with
+    every item that it was learnt from; ``peers`` is their number. Items of a title that the
+    profiles have never seen get null scores.
     """
     # Inside an array, a null size joins like any other value.
     size_key = F.array("size").alias("size_key")
-    own = profiles.where("company_id IS NOT NULL").select(*TITLE, "company_id", size_key, "profile")
-    general = profiles.where("company_id IS NULL").select(*TITLE, F.col("profile").alias("general"))
-
-    def score(name: str) -> Column:
-        distance = _magnitude(F.col(name)) - _magnitude(F.col(f"profile.{name}.usual"))
-        return distance / F.col(f"profile.{name}.spread")
-
-    scores = {f"{name}_score": score(name) for name in MIN_SPREADS}
+    rows = items.select("*", size_key)
+    for level, columns in LEVELS.items():
+        key = ["size_key" if name == "size" else name for name in columns]
+        fitted = profiles.where(F.col("level") == level).select("*", size_key)
+        fitted = fitted.select(*key, F.col("profile").alias(f"{level}_profile"))
+        rows = rows.join(fitted, key, "left")
+
+    def blended(estimate: Callable[[Column], Column]) -> Column:
+        widest, *narrower = (F.col(f"{level}_profile") for level in LEVELS)
+        value = estimate(widest)
+        for profile in narrower:
+            peers = or_zero(profile["peers"])
+            weighted = or_zero(estimate(profile)) * peers + value * PRIOR_ITEMS
+            value = weighted / (peers + PRIOR_ITEMS)
+        return value
+
+    usual = {name: blended(lambda one: _magnitude(one[name]["usual"])) for name in MIN_SPREADS}
+    spread = {name: blended(lambda one: one[name]["spread"]) for name in MIN_SPREADS}
+    scores = {
+        f"{name}_score": (_magnitude(F.col(name)) - usual[name]) / spread[name] for name in usual
+    }
     sizes = {name: F.abs(f"{name}_score") for name in MIN_SPREADS}
     reasons = names_of({name: size > cutoff for name, size in sizes.items()})
-    return (
-        items.select("*", size_key)
-        .join(own, [*TITLE, "company_id", "size_key"], "left")
-        .join(general, TITLE, "left")
-        .withColumn("profile", F.coalesce("profile", "general"))
-        .withColumns(scores)
-        .select(
-            "side",
-            "item_id",
-            "report_id",
-            *BUSINESS_KEY,
-            *ITEM_VALUES,
-            *[F.col(f"profile.{name}.usual").alias(f"usual_{name}") for name in MIN_SPREADS],
-            *scores,
-            F.greatest(*sizes.values()).alias("anomaly_score"),
-            (reasons != "").alias("is_unusual"),
-            reasons.alias("reasons"),
-        )
+    return rows.withColumns(scores).select(
+        "side",
+        "item_id",
+        "report_id",
+        *BUSINESS_KEY,
+        *ITEM_VALUES,
+        or_zero("company_profile.peers").alias("peers"),
+        *[_value_of(usual[name]).alias(f"usual_{name}") for name in MIN_SPREADS],
+        *scores,
+        F.greatest(*sizes.values()).alias("anomaly_score"),
+        (reasons != "").alias("is_unusual"),
+        reasons.alias("reasons"),
     )

@@ -42,7 +42,7 @@ def clipped_limits(ledger: Ledger, deviations: float = 3.0, max_passes: int = 10
     state = materialize(start, "clipping")
     for number in range(1, max_passes + 1):
         progress, dropping = Observation(), F.count_if(F.col("passes") == number).alias("dropping")
-        clipped = _clip(state, counts, deviations).observe(progress, dropping)
+        clipped = _clip(state, counts, deviations, number).observe(progress, dropping)
         state = materialize(clipped, "clipping")
         if not progress.get.get("dropping"):
             break
@@ -91,8 +91,8 @@ def _described(state: DataFrame) -> DataFrame:
     )
 
 
-def _clip(state: DataFrame, counts: DataFrame, deviations: float) -> DataFrame:
-    """The state after one more pass."""
+def _clip(state: DataFrame, counts: DataFrame, deviations: float, number: int) -> DataFrame:
+    """The state after pass ``number``. A group that dropped nothing last time has settled."""
     reach, places = F.col("stddev") * (deviations * ROUNDING_SLACK), F.lit(AMOUNT.scale)
     below = F.ceil((F.col("drift") - reach).cast("decimal(30,12)"), places)
     above = F.floor((F.col("drift") + reach).cast("decimal(30,12)"), places)
@@ -101,7 +101,7 @@ def _clip(state: DataFrame, counts: DataFrame, deviations: float) -> DataFrame:
         F.greatest("low", F.col("centre") + below).cast(AMOUNT).alias("new_low"),
         F.least("high", F.col("centre") + above).cast(AMOUNT).alias("new_high"),
     )
-    dropped = counts.join(narrowed, GROUP).where(
+    dropped = counts.join(narrowed.where(F.col("passes") == number - 1), GROUP).where(
         "amount BETWEEN low AND high AND amount NOT BETWEEN new_low AND new_high"
     )
     return (

@@ -246,3 +246,16 @@ def test_every_item_gets_one_score(spark, awkward_dir):
     )
     booked = query(awkward_dir, "SELECT side, item_id FROM entries WHERE item_id IS NOT NULL")
     assert_rows(scored.select("side", "item_id"), booked)
+
+
+def test_a_companys_own_tariff_weighs_more_with_every_item(ledger_of):
+    sizes = [1, 10, 11, 12, 13, 60]
+    booked = [Report("sales", (n, 1), january(1), [("S", 1, 1000, 1000)] * n) for n in sizes]
+    usual = Report("sales", (99, 1), january(1), [("S", 1, 10, 10)] * 2000)
+    items = ledger_of([*booked, usual]).both_sides(booked_items)
+    scored = anomalies.score_items(items, anomalies.fit_item_profiles(items))
+    scores = dict(
+        rows_of(scored.where("company_id != 99").select("peers", "price_score").distinct())
+    )
+    assert list(scores) == sizes and sorted(scores, key=scores.get, reverse=True) == sizes
+    assert scores[10] - scores[11] > scores[11] - scores[12] > scores[12] - scores[13]
