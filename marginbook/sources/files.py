@@ -27,6 +27,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
 
+    def has(self, relative: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._at(relative))
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or subfolder a new name; raise ``FileExistsError`` if that is taken."""
+        if self.has(new) or not self._system.rename(self._at(old), self._at(new)):
+            raise FileExistsError(f"{self.uri}/{new}")
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._at(relative))) as stream:
@@ -38,8 +47,7 @@ class Folder:
 
     def create_bytes(self, relative: str, content: bytes) -> None:
         """Make a small file appear whole; raise ``FileExistsError`` if the name is taken."""
-        draft, final = self._at(f"{relative}.{uuid.uuid4().hex}.draft"), self._at(relative)
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f"{relative}.{uuid.uuid4().hex}.draft"
+        with closing(self._system.create(self._at(draft), False)) as stream:
             stream.write(content)
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(final.toString())
+        self.rename(draft, relative)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,12 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _version_of(folder: str) -> int:
+    """The version that wrote a folder; 0 if no store did."""
+    _, marked, rest = folder.rpartition(f"/{WRITE_PREFIX}v")
+    return int(rest.partition("-")[0]) if marked else 0
+
+
 @dataclass(frozen=True)
 class Table:
     """Where one version of a table lies. A partitioned table lists each partition's folders."""
@@ -79,7 +86,8 @@ class Write:
     """New rows for one table.
 
     They replace the whole table, unless ``append`` is set or ``partitions`` names the only
-    partitions to replace. ``subfolder`` gives an export's folder the name its recipients expect.
+    partitions to replace. Appended rows may stand in for the folders that ``replacing`` lists.
+    ``shelf`` names a subfolder of the table that keeps these files apart from its others.
     """
 
     table: str
@@ -89,7 +97,8 @@ class Write:
     append: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    subfolder: str = ""
+    replacing: Collection[str] = ()
+    shelf: str = ""
 
 
 class Store:
@@ -160,15 +169,26 @@ class Store:
             rows = rows.unionByName(kept)
         return Write(table, rows, partition_by, partitions)
 
-    def compacting(self, table: str) -> Write:
-        """A write that merges a table, or each partition that lies in several folders, into one."""
-        stored = self._table(table)
-        if stored.partition_by is None:
-            rows = self.read(table).hint("rebalance")
-            return Write(table, rows, format=stored.format, options=stored.options)
-        folders = Counter(map(_partition_of, stored.folders))
-        scattered = [partition for partition, count in folders.items() if count > 1]
-        return Write(table, self.read(table, scattered), stored.partition_by, scattered)
+    def compacting(self, table: str, since: int = 0) -> Write:
+        """A write that merges a table's folders, or each partition's, from version ``since`` on.
+
+        Its ``replacing`` is empty if there is nothing to merge.
+        """
+        stored, groups = self._table(table), defaultdict(list)
+        for folder in stored.folders:
+            if _version_of(folder) >= since:
+                groups[stored.partition_by and _partition_of(folder)].append(folder)
+        scattered = [folder for group in groups.values() if len(group) > 1 for folder in group]
+        rows = replace(stored, folders=scattered).read(self.spark)
+        return Write(
+            table,
+            rows if stored.partition_by else rows.hint("rebalance"),
+            stored.partition_by,
+            append=True,
+            format=stored.format,
+            options=stored.options,
+            replacing=scattered,
+        )
 
     def superseded_folders(self) -> list[str]:
         """The store's own folders that only its earlier versions use."""
@@ -188,8 +208,8 @@ class Store:
 
     def _write(self, write: Write) -> Table:
         kept = self._kept_folders(write)
-        folder = f"{write.table}/{WRITE_PREFIX}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        folder = f"{folder}/{write.subfolder}".rstrip("/")
+        home = f"{write.table}/{write.shelf}".rstrip("/")
+        folder = f"{home}/{WRITE_PREFIX}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         location = f"{self._folder.uri}/{folder}"
         if write.partition_by is None:
             write.rows.write.options(**write.options).save(location, write.format)
@@ -214,12 +234,19 @@ class Store:
         offered = (write.rows.schema.simpleString(), write.partition_by)
         if stored != offered:
             raise ValueError(f"{write.table} is stored as {stored}, not {offered}")
-        replaced = set(write.partitions or ())
-        return [folder for folder in old.folders if _partition_of(folder) not in replaced]
+        replaced = {*(write.partitions or ()), *write.replacing}
+        return [folder for folder in old.folders if not replaced & {folder, _partition_of(folder)}]
 
     def _newest_version(self) -> int:
-        commits = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+        """Versions have no gaps, so a few probes find the newest without listing them all."""
+
+        def missing(version: int) -> bool:
+            return not self._folder.has(self._commit_file(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
     @staticmethod
     def _commit_file(version: int) -> str:
