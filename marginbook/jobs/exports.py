@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginbook.functions.money import rounded_margin
+from marginbook.functions.money import rounded_margin, total
 from marginbook.operators.presentation import masked_profit
 from marginbook.operators.profit import NAMES, daily_profit, named_daily_profit
 from marginbook.operators.rollups import company_rollup
-from marginbook.operators.trends import org_series, trend_documents
+from marginbook.operators.trends import org_series, trend_documents, trend_stats
 from marginbook.periods import DateLike, Period
-from marginbook.sources.exports import stage_csv, stage_json
+from marginbook.sources.exports import deliver, deliver_csv
 from marginbook.sources.lake import open_ledger
-from marginbook.sources.schemas import ORG
+from marginbook.sources.ledger import Ids
+from marginbook.sources.schemas import ORG, SIDES
 from marginbook.sources.store import Store, Write, publish
 
 # The CSV report's columns and their titles, in file order.
@@ -40,44 +40,70 @@ def export_profit_csv(
     end: DateLike | None = None,
     today: DateLike | None = None,
     with_totals: bool = False,
+    company_ids: Ids | None = None,
+    warehouse_ids: Ids | None = None,
 ) -> DataFrame:
     """Export profit per org and day as CSV, by names and date; month to date by default.
 
-    The folder is called ``sale_cost_profit_report_<start>_to_<end>.csv``, and replaces an earlier
-    export of that period. ``with_totals`` adds a table of totals per company and overall.
+    The folder is ``<target>/sale_cost_profit_report_<start>_to_<end>.csv``, and replaces an earlier
+    export of that period. ``with_totals`` also publishes totals per company and overall.
     """
     default = Period.month_to_date(today if end is None else end)
     period = Period.of(default.start if start is None else start, default.end)
-    ledger, span = open_ledger(spark, source).between(period), f"{period.start}_to_{period.end}"
+    ledger = open_ledger(spark, source).between(period).scoped(company_ids, warehouse_ids)
     margin = rounded_margin("profit_amount", "sales_amount", places=2)
     daily = named_daily_profit(ledger).orderBy(*NAMES, "target_date", *ORG)
 
+    span = f"{period.start}_to_{period.end}"
     name, totals = f"sale_cost_profit_report_{span}", f"company_totals_{span}"
-    store = Store(spark, target).withdraw(totals)
-    exported = stage_csv(store, name, daily.withColumn("profit_margin", margin), CSV_HEADINGS)
+    exported = deliver_csv(daily.withColumn("profit_margin", margin), target, name, CSV_HEADINGS)
+    store = Store(spark, target)
     if with_totals:
-        store.stage(Write(totals, company_rollup(exported, ledger)))
-    store.commit()
+        store.commit(Write(totals, company_rollup(exported, ledger)))
+    elif totals in store:
+        store.withdraw(totals).commit()
     return exported
 
 
+def export_selected_orgs(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start: DateLike,
+    end: DateLike,
+    company_ids: Ids | None = None,
+    warehouse_ids: Ids | None = None,
+) -> DataFrame:
+    """Deliver the trend report and the profit CSV of chosen companies and warehouses.
+
+    No list means all. The trend lies in ``trend_series.parquet`` and ``trend_stats.parquet``.
+    Returns each org's figures from both outputs, side by side.
+    """
+    ledger = open_ledger(spark, source).scoped(company_ids, warehouse_ids)
+    series = deliver(org_series(ledger, Period.of(start, end)), target, "trend_series", "parquet")
+    stats = deliver(trend_stats(series, ledger), target, "trend_stats", "parquet")
+    records = export_profit_csv(
+        spark, source, target, start, end, company_ids=company_ids, warehouse_ids=warehouse_ids
+    )
+    sums = [total(f"{side}_amount").alias(f"csv_{side}") for side in SIDES]
+    figures = stats.select(*ORG, *NAMES, "total_profit", "avg_profit", "max_profit", "min_profit")
+    return figures.join(records.groupBy(*ORG).agg(F.count("*").alias("csv_rows"), *sums), ORG)
+
+
 def export_trend_json(
     spark: SparkSession,
     source: str,
     target: str,
     start: DateLike,
     end: DateLike,
-    company_ids: Sequence[int] | None = None,
-    warehouse_ids: Sequence[int] | None = None,
+    company_ids: Ids | None = None,
+    warehouse_ids: Ids | None = None,
 ) -> DataFrame:
     """Export one JSON document per org with its zero-filled days and statistics."""
     period = Period.of(start, end)
     ledger = open_ledger(spark, source).scoped(company_ids, warehouse_ids)
     documents = trend_documents(org_series(ledger, period), ledger)
-    store = Store(spark, target)
-    exported = stage_json(store, f"profit_trends_{period.start}_to_{period.end}", documents)
-    store.commit()
-    return exported
+    return deliver(documents, target, f"profit_trends_{period.start}_to_{period.end}", "json")
 
 
 def export_masked_profit(spark: SparkSession, source: str, target: str) -> DataFrame:

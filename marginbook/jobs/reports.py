@@ -14,6 +14,7 @@ from marginbook.operators.titles import SHIPMENT, title_report, title_summary
 from marginbook.operators.trends import chart_points, org_series, overall_stats, trend_stats
 from marginbook.periods import DateLike, Period
 from marginbook.sources.lake import open_ledger
+from marginbook.sources.ledger import Ids
 from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store, Write, publish
 
@@ -91,13 +92,16 @@ def write_trend_report(
     summary_only: bool = False,
     with_totals: bool = False,
     chart_size: tuple[int, int] | None = None,
+    company_ids: Ids | None = None,
+    warehouse_ids: Ids | None = None,
 ) -> DataFrame:
     """Publish each org's profit statistics for the last days, by names.
 
     Unless ``summary_only`` is set, its zero-filled series is published too, and with a width and
     height in ``chart_size`` also its chart points. ``with_totals`` adds the statistics of all orgs.
     """
-    period, ledger = Period.last_days(today, days), open_ledger(spark, source)
+    period = Period.last_days(today, days)
+    ledger = open_ledger(spark, source).scoped(company_ids, warehouse_ids)
     store = Store(spark, target).withdraw(TREND_SERIES, TREND_POINTS, TREND_TOTALS)
     series = org_series(ledger, period)
     if not summary_only:

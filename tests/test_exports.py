@@ -3,11 +3,11 @@
 import csv
 import json
 from decimal import Decimal
+from pathlib import Path
 
-from marginbook import Store
 from marginbook.jobs import exports
 from tests.awkward import COMPANY_NAMES
-from tests.compare import files_of, rows_of
+from tests.compare import rows_of
 from tests.tables import Report
 
 HEADER = (
@@ -27,8 +27,7 @@ def test_the_csv_is_ordered_and_keeps_every_name(spark, source_of, target):
     assert [name for _, name in rows_of(read_back, "company_id", "company_name")] == names
 
     name = "sale_cost_profit_report_2024-01-01_to_2024-01-04"
-    (file,) = files_of(Store(spark, target), name)
-    assert file.parent.name == f"{name}.csv"
+    (file,) = Path(target, f"{name}.csv").glob("part-*")
     with file.open(encoding="utf-8", newline="") as text:
         assert text.readline() == HEADER + "\n"
         lines = list(csv.reader(text, strict=True))
@@ -41,8 +40,17 @@ def test_exporting_a_period_again_replaces_only_that_export(spark, worked_dir, s
     exports.export_profit_csv(spark, worked_dir, target, "2024-01-02", "2024-01-03")
     again = exports.export_profit_csv(spark, source_of(), target, "2024-01-02", "2024-01-03")
     assert again.isEmpty()
-    store = Store(spark, target)
-    assert [store.read(name).count() for name in sorted(store.tables)] == [1, 0]
+    folders = sorted(map(str, Path(target).glob("*.csv")))
+    assert [spark.read.csv(folder, header=True).count() for folder in folders] == [1, 0]
+
+
+def test_a_second_selection_replaces_both_outputs(spark, worked_dir, target):
+    for companies in (None, [2, 99, 2]):
+        exports.export_selected_orgs(
+            spark, worked_dir, target, "2024-01-01", "2024-01-04", companies
+        )
+    assert rows_of(spark.read.csv(f"{target}/*.csv", header=True), "Company ID") == [("2",)] * 2
+    assert rows_of(spark.read.parquet(f"{target}/trend_series.parquet"), "company_id") == [(2,)] * 8
 
 
 def test_json_documents_are_scoped_and_lose_no_digit(spark, source_of, target):
@@ -53,7 +61,7 @@ def test_json_documents_are_scoped_and_lose_no_digit(spark, source_of, target):
     exports.export_trend_json(
         spark, source_of(booked), target, "2024-01-01", "2024-01-02", [1, 3], [2]
     )
-    files = files_of(Store(spark, target), "profit_trends_2024-01-01_to_2024-01-02")
+    files = Path(target, "profit_trends_2024-01-01_to_2024-01-02.json").glob("part-*")
     (line,) = [line for file in files for line in file.read_text("utf-8").splitlines()]
     document = json.loads(line, parse_float=Decimal)
     assert (document["company_name"], document["warehouse_name"]) == ("Alder", "South")
