@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.functions.dates import local_time
 from marginbook.operators.layouts import DateRanges
@@ -15,16 +16,23 @@ from marginbook.sources.store import Store, Write, publish
 RANGE = "range_name"
 
 
-def append_rows(rows: DataFrame, target: str, table: str, load_time: MomentLike) -> DataFrame:
+def append_rows(
+    rows: DataFrame, target: str, table: str, load_time: MomentLike, load_id: str | None = None
+) -> DataFrame:
     """Append rows stamped with ``loaded_at``, and return the whole table.
 
-    The load time identifies the load: repeating one that was committed adds nothing.
+    ``load_id``, by default the load time, identifies the load. Repeating a committed load adds
+    nothing, and raises ``ValueError`` if it brings other rows than before.
     """
-    store, load = Store(rows.sparkSession, target), str(as_moment(load_time))
-    loads = store.notes.setdefault("loads", {}).setdefault(table, [])
+    store, load = Store(rows.sparkSession, target), load_id or str(as_moment(load_time))
+    loads = store.notes.setdefault("load_checksums", {}).setdefault(table, {})
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(28,0)")
+    checksum = "/".join(map(str, rows.agg(F.count("*"), F.sum(row_hash)).first()))
     if load not in loads:
-        loads.append(load)
-        store.commit(Write(table, rows.withColumn("loaded_at", local_time(load)), append=True))
+        loads[load] = checksum
+        store.commit(Write(table, rows.withColumn("loaded_at", local_time(load_time)), append=True))
+    elif loads[load] != checksum:
+        raise ValueError(f"load {load} was committed with other rows; give this one its own id")
     return store.read(table)
 
 

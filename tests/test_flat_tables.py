@@ -68,3 +68,11 @@ def test_the_pairs_of_a_hot_key_are_counted_not_formed(spark):
         (0, True, 10**12, (0, 0)),
         (1, False, 0, None),
     ]
+
+
+def test_other_rows_under_a_known_load_are_refused_not_dropped(spark, target):
+    flat.append_rows(spark.range(3), target, "rows", "2024-01-01T00:00")
+    with pytest.raises(ValueError, match="committed with other rows"):
+        flat.append_rows(spark.range(3, 6), target, "rows", "2024-01-01T00:00")
+    stored = flat.append_rows(spark.range(3, 6), target, "rows", "2024-01-01T00:00", "second")
+    assert stored.count() == 6
