@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marginbook.frames import cached, materialize, stack
 from marginbook.functions.dates import WEEK, local_time
 from marginbook.operators import postings, samples, updates, uploads
-from marginbook.operators.profit import report_totals
+from marginbook.operators.profit import all_reports, report_totals
 from marginbook.periods import DateLike, MomentLike, Period, as_date, moment_or_now
 from marginbook.sources.lake import DAY, LedgerStore
 from marginbook.sources.ledger import Book, Ledger
@@ -23,6 +23,7 @@ from marginbook.sources.schemas import (
     POSTINGS,
     PRICE,
     REPORTS,
+    SALES,
     SIDES,
     UPLOADS,
 )
@@ -35,6 +36,8 @@ UPLOAD_LOG = "upload_log"
 REJECTED_UPLOADS = "rejected_uploads"
 INVALID_UPLOADS = "invalid_uploads"
 INVALID_POSTINGS = "invalid_postings"
+OVERFLOWING_ITEMS = "overflowing_items"
+CLOSED_DAYS = "closed_days"
 
 
 class AlreadyLoadedError(ValueError):
@@ -184,33 +187,59 @@ def close_postings(
 ) -> DataFrame:
     """Condense the feed's postings, of one business day or of all, into reports and items.
 
-    The closed days replace whatever the target holds for them; other days stay. A new target takes
-    only the masters from the source, and is stored by day. Invalid postings are quarantined with
-    their reason. Returns one row per new item.
+    A day with accepted postings replaces what the target holds for it; all other days stay. A day
+    that was booked in another way than by a close is replaced only if ``day`` names it. Otherwise
+    its postings are quarantined as ``booked_day``, like invalid ones with their reasons.
+
+    A new target takes only the masters from the source, and is stored by day. Returns one row per
+    new item. One whose sums do not fit the ledger has no ``item_id`` and is quarantined too.
     """
     store = LedgerStore(spark, target, layout=DAY).start_from(source, MASTER_TABLES)
     feed, load_time = read_table(spark, source, POSTINGS), moment_or_now(load_time)
     if day is not None:
         feed = feed.where(F.col(DAY).isNull() | (F.col(DAY) == as_date(day)))
-    days = partition_values(feed, DAY)
-    closing = F.coalesce(F.col(DAY).cast("string").isin(days), F.lit(False))
-
     vetting = postings.vet_postings(feed.distinct(), store.ledger(), business_rules=False)
+    if day is None and REPORTS[SALES] in store:
+        vetting = _sparing_booked_days(vetting, store)
+
     with cached(vetting) as vetted:
         accepted = F.col("verdict") == postings.ACCEPTED
         last_id = max(store.highest_ids().values())
         items = materialize(postings.condense_postings(vetted.where(accepted), last_id), "closing")
+        days = items.select(DAY).distinct()
         invalid = vetted.where(~accepted).drop("title_id")
-        if INVALID_POSTINGS in store:
-            invalid = invalid.unionByName(store.read(INVALID_POSTINGS).where(~closing)).distinct()
-        store.stage(Write(INVALID_POSTINGS, invalid))
+        overflowing = items.where("overflow != ''").drop("item_id")
+        store.stage(
+            _revising(store, INVALID_POSTINGS, invalid, vetted.select("posting_id")),
+            _revising(store, OVERFLOWING_ITEMS, overflowing, days),
+            _revising(store, CLOSED_DAYS, days, days),
+        )
 
-    books, touched = [postings.condensed_book(items, side, load_time) for side in SIDES], days
+    books = [postings.condensed_book(items, side, load_time) for side in SIDES]
+    touched = store.touched_by(days)
     if store.layout != DAY:
         # A rewritten partition has to keep its other days.
-        touched = store.touched_by(feed)
+        closing = F.col(DAY).cast("string").isin(partition_values(days, DAY))
         before = store.ledger(touched)
         others = [updates.split_book(before.book(side), closing)[1] for side in SIDES]
         books = list(map(updates.overlay, others, books))
     store.commit(*store.writing(*books, partitions=touched))
-    return items
+    return items.withColumn("item_id", F.expr("if(overflow = '', item_id, NULL)")).drop("overflow")
+
+
+def _sparing_booked_days(vetted: DataFrame, store: LedgerStore) -> DataFrame:
+    """Refuse the postings of days that have reports which no close wrote."""
+    booked = all_reports(store.ledger()).select(DAY).distinct()
+    if CLOSED_DAYS in store:
+        booked = booked.join(store.read(CLOSED_DAYS), DAY, "left_anti")
+    marked = materialize(booked.withColumn("booked", F.lit(True)), "booked-days")
+    stray = F.col("booked") & (F.col("verdict") == postings.ACCEPTED)
+    verdict = F.when(stray, "booked_day").otherwise(F.col("verdict"))
+    return vetted.join(marked, DAY, "left").withColumn("verdict", verdict).select(vetted.columns)
+
+
+def _revising(store: Store, table: str, rows: DataFrame, covered: DataFrame) -> Write:
+    """A write that puts rows in place of the table's rows whose keys are ``covered``."""
+    if table in store:
+        rows = rows.unionByName(store.read(table).join(covered, covered.columns, "left_anti"))
+    return Write(table, rows)

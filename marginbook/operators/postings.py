@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.frames import measured
-from marginbook.functions.checks import first_of
+from marginbook.functions.checks import first_of, names_of
 from marginbook.functions.dates import (
     SECONDS_PER_HOUR,
     date_of,
@@ -37,6 +37,7 @@ from marginbook.sources.schemas import BUSINESS_KEY, ITEM, ORG_DAY, PRICE, REPOR
 ACCEPTED = "accepted"
 WAREHOUSE_HOUR = ["warehouse_base_id", "hour_start"]
 COMPANY_HOUR = ["company_id", "hour_start"]
+SUMMED = ["quantity", "amount"]
 
 
 def countable(postings: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def condense_postings(accepted: DataFrame, last_id: int = 0) -> DataFrame:
     """One item per report, size and unit price, with new ``report_id`` and ``item_id``.
 
     Items are numbered from ``last_id + 1``. A report takes the number of its first item, which
-    saves numbering twice.
+    saves numbering twice. ``overflow`` names the sums that the ledger's columns cannot hold, and is
+    empty for an item that can be booked.
     """
     report = ["side", *BUSINESS_KEY]
     price = or_zero("unit_price").cast(PRICE).alias("unit_price")
@@ -82,7 +84,10 @@ def condense_postings(accepted: DataFrame, last_id: int = 0) -> DataFrame:
     )
     numbered = number_rows(items, "item_id").withColumn("item_id", F.col("item_id") + last_id)
     reports = numbered.groupBy(*report).agg(F.min("item_id").alias("report_id"))
-    return numbered.join(measured(reports), report).select(*items.columns, "report_id", "item_id")
+    too_large = {name: F.col(name).try_cast(ITEM[name].dataType).isNull() for name in SUMMED}
+    return numbered.join(measured(reports), report).select(
+        *items.columns, "report_id", "item_id", names_of(too_large).alias("overflow")
+    )
 
 
 def condensed_book(items: DataFrame, side: str, load_time: datetime) -> Book:
@@ -92,7 +97,8 @@ def condensed_book(items: DataFrame, side: str, load_time: datetime) -> Book:
         {"price": F.col("unit_price"), "created_at": now, "updated_at": now}
     )
     reports = rows.where("item_id = report_id").select(REPORT.names)
-    return Book(side, reports, rows.select(*ITEM.names, "target_date"))
+    typed = [F.col(field.name).cast(field.dataType) for field in ITEM]
+    return Book(side, reports, rows.where("overflow = ''").select(*typed, "target_date"))
 
 
 def posting_hour() -> Column:

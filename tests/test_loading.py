@@ -173,7 +173,12 @@ class TestClosingDays:
         ledger = open_ledger(spark, target)
         assert_sound(ledger)
         stored = flat_entries(ledger).drop("title_code")
-        assert_rows(stored, items.select(stored.columns))
+        fitting = items.where("item_id IS NOT NULL")
+        assert_rows(stored.where("item_id IS NOT NULL"), fitting.select(stored.columns))
+        assert_rows(*[rows.select("side", "report_id").distinct() for rows in (stored, items)])
+        overflowing = Store(spark, target).read(loading.OVERFLOWING_ITEMS).drop("overflow")
+        assert_rows(overflowing, items.where("item_id IS NULL").drop("item_id"))
+        assert ledger.sales.items.dtypes == open_ledger(spark, awkward_dir).sales.items.dtypes
         booked = sum(count for (count,) in rows_of(items, "posting_count"))
         invalid = Store(spark, target).read(loading.INVALID_POSTINGS).count()
         distinct = query(awkward_dir, "SELECT count(DISTINCT posting_id) FROM ledger_postings")
@@ -200,8 +205,25 @@ class TestClosingDays:
         feed = [posting(1, "2024-01-01", 7), posting(2, None, 1)]
         source = source_of(WORKED_EXAMPLE, ledger_postings=feed)
         ingest.ingest_ledger(spark, source, target)
-        loading.close_postings(spark, source, target)
+        loading.close_postings(spark, source, target, "2024-01-01")
         ledger = open_ledger(spark, target)
         assert_sound(ledger)
         assert rows_of(ledger.sales.items, "amount") == [(7,), (10,), (90,), (1234.5,)]
         assert rows_of(ledger.cost.items, "amount") == [(30,), (123,)]
+
+    def test_invalid_and_stray_postings_leave_booked_days_alone(self, spark, source_of, target):
+        feed = [posting(1, "2024-01-01", 7, 999), posting(2, "2024-01-04", 8)]
+        huge = [posting(number, "2024-01-20", 9_000_000_000) for number in (3, 4)]
+        source = source_of(WORKED_EXAMPLE, ledger_postings=feed + huge)
+        ingest.ingest_ledger(spark, source, target)
+        items = loading.close_postings(spark, source, target)
+        assert rows_of(items, "amount", "item_id") == [(18_000_000_000, None)]
+
+        store = Store(spark, target)
+        lake, booked = open_ledger(spark, target), open_ledger(spark, source)
+        assert_rows(lake.sales.items, booked.sales.items)
+        assert lake.sales.reports.count() == booked.sales.reports.count() + 1
+        verdicts = rows_of(store.read(loading.INVALID_POSTINGS), "posting_id", "verdict")
+        assert verdicts == [(1, "unknown_company"), (2, "booked_day")]
+        overflowing = rows_of(store.read(loading.OVERFLOWING_ITEMS), "amount", "overflow")
+        assert overflowing == [(18_000_000_000, "amount")]
