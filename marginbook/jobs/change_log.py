@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import cached, materialize, stack
+from marginbook.frames import materialize, stack
 from marginbook.functions.dates import local_time
 from marginbook.functions.money import money
 from marginbook.operators import changes
 from marginbook.operators.constraints import duplicate_keys, orphan_rows
 from marginbook.operators.profit import report_totals
 from marginbook.periods import MomentLike
-from marginbook.sources.lake import LedgerStore
+from marginbook.sources.lake import LedgerStore, open_ledger
 from marginbook.sources.ledger import Book
 from marginbook.sources.schemas import ITEM_CHANGES, ITEMS, LEDGER_TABLES, REPORTS, SALES, SCHEMAS
-from marginbook.sources.store import Store, Write
+from marginbook.sources.store import Write, publish
 from marginbook.sources.tables import read_table
 
-APPLIED_CHANGES = "applied_changes"
 IGNORED_CHANGES = "ignored_changes"
-LAST_MOVEMENTS = "last_movements"
+ITEM_HISTORY = "item_history"
 
 
 class IntegrityError(ValueError):
@@ -51,8 +50,7 @@ def restore_items(spark: SparkSession, source: str, target: str, moment: MomentL
     """
     store = LedgerStore(spark, target).withdraw(*LEDGER_TABLES).start_from(source)
     snapshot = store.ledger().sales
-    log = read_table(spark, source, ITEM_CHANGES).where(F.col("changed_at") <= local_time(moment))
-    usable = materialize(changes.usable(changes.screen_changes(log, snapshot.reports)), "changes")
+    usable = usable_changes(source, snapshot).where(F.col("changed_at") <= local_time(moment))
     items = changes.apply_changes(snapshot.items, usable)
     store.stage(store.writing_items(Book(SALES, snapshot.reports, items)))
 
@@ -78,17 +76,14 @@ def restore_items(spark: SparkSession, source: str, target: str, moment: MomentL
     )
 
 
-def stage_changes(store: Store, snapshot: Book, incoming: DataFrame) -> DataFrame:
-    """Stage changes in the store's logs, and return how they move each org-day's sales.
+def write_item_history(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Publish every version of every sales item, so that corrections can be traced."""
+    book = open_ledger(spark, source).sales
+    history = changes.item_history(book.items, usable_changes(source, book))
+    return publish(history, target, ITEM_HISTORY)
 
-    The store remembers every change that it has applied, so offering one again moves nothing.
-    """
-    with cached(changes.screen_changes(incoming.distinct(), snapshot.reports)) as screened:
-        usable = changes.usable(screened)
-        applied = store.read(APPLIED_CHANGES) if APPLIED_CHANGES in store else usable.limit(0)
-        store.stage(
-            Write(LAST_MOVEMENTS, changes.daily_movements(snapshot, applied, usable)),
-            store.appending_new(APPLIED_CHANGES, usable, ["change_id"]),
-            store.appending_new(IGNORED_CHANGES, changes.ignored(screened), ["change_id"]),
-        )
-    return store.read(LAST_MOVEMENTS)
+
+def usable_changes(source: str, book: Book) -> DataFrame:
+    """The changes in the source's log that can apply to a book."""
+    log = read_table(book.items.sparkSession, source, ITEM_CHANGES)
+    return materialize(changes.usable(changes.screen_changes(log, book.reports)), "changes")

@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.frames import materialize
 from marginbook.functions.dates import month_label
-from marginbook.functions.money import money
-from marginbook.jobs.change_log import APPLIED_CHANGES, stage_changes
-from marginbook.operators.profit import daily_profit, named_daily_profit, with_profit
+from marginbook.functions.money import total
+from marginbook.jobs.change_log import usable_changes
+from marginbook.operators.changes import apply_changes, touched_reports
+from marginbook.operators.profit import daily_profit, named_daily_profit, report_totals, with_profit
 from marginbook.sources.lake import open_ledger
-from marginbook.sources.ledger import MONTH
-from marginbook.sources.schemas import ITEM_CHANGES, ORG_DAY
+from marginbook.sources.ledger import MONTH, Book
+from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store, Write, partition_values
-from marginbook.sources.tables import read_table
 
 DAILY_PROFIT = "daily_profit"
 
 
 def _rebuild(store: Store, daily: DataFrame) -> None:
-    """A table that is built anew holds none of the changes that earlier refreshes applied."""
-    by_month = daily.withColumn(MONTH, month_label())
-    store.withdraw(APPLIED_CHANGES).commit(Write(DAILY_PROFIT, by_month, partition_by=MONTH))
+    store.commit(Write(DAILY_PROFIT, daily.withColumn(MONTH, month_label()), partition_by=MONTH))
 
 
 def write_daily_profit(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -34,28 +33,35 @@ def write_daily_profit(spark: SparkSession, source: str, target: str) -> DataFra
 def refresh_daily_profit(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Apply the item change log to the stored daily profit, rewriting only the months it moves.
 
-    The table is first built from the source's snapshot if the target lacks it. Returns the org-days
-    whose sales changed in this refresh.
+    Sales are summed anew from the items for every org-day that the log touches. So nothing is
+    applied twice, whether or not the stored table or the source already reflects a change. The
+    table is first built from the source if the target lacks it. Returns the org-days whose sales
+    changed.
     """
     ledger, store = open_ledger(spark, source), Store(spark, target)
     if DAILY_PROFIT not in store:
         _rebuild(store, daily_profit(ledger))
-    moved = stage_changes(store, ledger.sales, read_table(spark, source, ITEM_CHANGES))
-    moved = moved.select(*ORG_DAY, F.col("sales_amount").alias("change")).where("change != 0")
-
-    months = partition_values(moved, month_label())
-    stored = store.read(DAILY_PROFIT, months)
-    sales = F.col("sales_amount")
-    revised = with_profit(
-        stored.join(moved, ORG_DAY, "left").withColumns(
-            {"old_sales": sales, "sales_amount": F.coalesce(money(sales + F.col("change")), sales)}
-        )
-    )
-    store.commit(Write(DAILY_PROFIT, revised.select(stored.columns), MONTH, months))
-    return revised.where("change IS NOT NULL").select(
-        *ORG_DAY,
-        "old_sales",
-        sales.alias("new_sales"),
-        "cost_amount",
-        F.col("profit_amount").alias("new_profit"),
+    current = materialize(_touched_sales(ledger.sales, source), "touched-sales")
+    stored = store.read(DAILY_PROFIT, partition_values(current, month_label()))
+    moved = stored.join(current, ORG_DAY).where("new_sales != sales_amount")
+
+    def revised(rows: DataFrame) -> DataFrame:
+        sales = {"old_sales": "sales_amount", "sales_amount": "coalesce(new_sales, sales_amount)"}
+        return with_profit(rows.withColumns({name: F.expr(sql) for name, sql in sales.items()}))
+
+    months = partition_values(moved, MONTH)
+    rewritten = revised(store.read(DAILY_PROFIT, months).join(current, ORG_DAY, "left"))
+    store.commit(Write(DAILY_PROFIT, rewritten.select(stored.columns), MONTH, months))
+    new_profit = F.col("profit_amount").alias("new_profit")
+    return revised(moved).select(*ORG_DAY, "old_sales", "new_sales", "cost_amount", new_profit)
+
+
+def _touched_sales(book: Book, source: str) -> DataFrame:
+    """``new_sales`` after the change log, for each org-day that an item leaves or enters."""
+    changes = usable_changes(source, book)
+    reports = book.reports.join(
+        touched_reports(book, changes).select(ORG_DAY), ORG_DAY, "left_semi"
     )
+    reports = materialize(reports, "touched-reports")
+    changed = Book(book.side, reports, apply_changes(book.items, changes), narrowed=True)
+    return report_totals(changed).groupBy(*ORG_DAY).agg(total("amount").alias("new_sales"))

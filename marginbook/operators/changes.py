@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.frames import measured, stack
-from marginbook.functions.money import or_zero, total
+from marginbook.functions.money import or_zero
+from marginbook.operators.numbering import number_rows
 from marginbook.sources.ledger import Book
-from marginbook.sources.schemas import ITEM, ORG_DAY
+from marginbook.sources.schemas import ITEM
 
 DELETE = "delete"
 NUMBERS = ["quantity", "price", "amount"]
@@ -82,29 +83,34 @@ def apply_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
     return items.join(changed, "item_id", "left_anti").unionByName(written.select(items.columns))
 
 
-def daily_movements(book: Book, applied: DataFrame, incoming: DataFrame) -> DataFrame:
-    """By how much ``incoming`` changes move each org-day's ``item_count`` and ``sales_amount``.
+def item_history(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every item with the time it was valid, given the usable changes.
 
-    The starting point is the book with the ``applied`` changes. Every item that the new changes
-    name is taken back as it was and booked as it is now, so repeated and outdated changes cancel
-    out. Days that do not move give no row.
+    An item's original row is its first version, and has no ``change_id`` or ``valid_from``. A
+    delete ends a version without starting one. Events are numbered across tasks rather than in a
+    window per item, so an item with very many changes is no bottleneck.
     """
-    # The book's own rows have no change time, and a null sorts before every change.
-    earlier = stack([book.items, applied]).withColumn("is_earlier", F.lit(True))
-    touched = measured(incoming.select("item_id").distinct())
-    held_by = F.when(~F.col("change_kind").eqNullSafe(DELETE), F.col("report_id"))
-    version = F.struct("changed_at", "change_id", held_by.alias("report_id"), "amount")
-    taken_back = F.max(F.when(F.col("is_earlier"), version)).withField("sign", F.lit(-1))
-    booked = F.max(version).withField("sign", F.lit(1))
-    return (
-        stack([earlier.join(touched, "item_id", "left_semi"), incoming])
-        .groupBy("item_id")
-        .agg(F.array(taken_back, booked).alias("moves"))
-        .select(F.inline("moves"))
-        .groupBy("report_id")
-        .agg(F.sum("sign").alias("items"), F.sum(F.col("sign") * F.col("amount")).alias("amount"))
-        .join(book.reports, "report_id")
-        .groupBy(*ORG_DAY)
-        .agg(F.sum("items").alias("item_count"), total("amount").alias("sales_amount"))
-        .where("item_count != 0 OR sales_amount != 0")
+    values = ["report_id", "size", *NUMBERS]
+    originals, changed = items.select("item_id", *values), changes.select("item_id").distinct()
+    events = stack([originals.join(changed, "item_id", "left_semi"), changes.distinct()])
+    events = events.withColumn("opens", (~F.col("change_kind").eqNullSafe(DELETE)).cast("int"))
+    in_order = events.orderBy("item_id", F.asc_nulls_first("changed_at"), "change_id")
+    numbered = number_rows(in_order, "event_no", running={"opened": "opens"})
+
+    before = numbered.groupBy("item_id").agg(F.expr("min(opened - opens) AS opened_before"))
+    following = numbered.selectExpr("item_id", "event_no - 1 AS event_no", "changed_at AS valid_to")
+    versions = (
+        numbered.where("opens = 1")
+        .join(following, ["item_id", "event_no"], "left")
+        .join(measured(before), "item_id")
+    )
+    return stack([versions, originals.join(changed, "item_id", "left_anti")]).select(
+        "item_id",
+        F.expr("int(coalesce(opened - opened_before, 1)) AS version_no"),
+        "change_id",
+        F.col("report_id").alias("sales_daily_report_id"),
+        "size",
+        *[or_zero(name).cast(ITEM[name].dataType).alias(name) for name in NUMBERS],
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
     )

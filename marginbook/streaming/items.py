@@ -6,48 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marginbook.frames import cached, likely_among, stack
 from marginbook.functions.dates import month_label
 from marginbook.functions.money import total
-from marginbook.jobs.change_log import APPLIED_CHANGES, stage_changes
-from marginbook.operators.changes import apply_changes
+from marginbook.jobs.change_log import IGNORED_CHANGES
+from marginbook.operators import changes
 from marginbook.operators.profit import report_totals
-from marginbook.sources.lake import LedgerStore
-from marginbook.sources.ledger import MONTH
-from marginbook.sources.schemas import ITEM_CHANGES, ITEMS, ORG_DAY, REPORTS, SALES
-from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.runner import CATCH_UP, Pace, accumulated, start_stream
+from marginbook.sources.lake import LedgerStore, open_ledger
+from marginbook.sources.ledger import MONTH, Book
+from marginbook.sources.schemas import ITEM_CHANGES, MASTER_TABLES, ORG_DAY, REPORTS, SALES
+from marginbook.sources.store import Store, Write
+from marginbook.streaming.runner import CATCH_UP, Pace, commit_batch, start_stream
 
 DAILY_SALES = "daily_sales"
+APPLIED_CHANGES = "applied_changes"
+ORIGINAL_ITEMS = "original_items"
 
 
 def start_item_upsert(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the sales items, and their count and sum per org-day, current with the change log.
+    """Keep the target's sales items, and their count and sum per org-day, current with the log.
 
-    The target holds the items as the snapshot plus the changes applied since, which
-    ``current_items`` merges on reading. A batch therefore never rewrites the items.
+    A new target starts as a copy of the source's sales by month; a lake is changed in place. A
+    batch rewrites only the months that its items leave or enter. Each of these items is worked out
+    anew from its original row and all its changes, so copies and arrival order do not matter.
     """
-    store = LedgerStore(spark, target).start_from(source, [REPORTS[SALES], ITEMS[SALES]])
-    snapshot = store.ledger().sales
+    store = LedgerStore(spark, target, layout=MONTH).start_from(source, MASTER_TABLES)
+    if store.layout != MONTH:
+        raise ValueError("the target holds a ledger that is not stored by month; ingest it first")
+    if REPORTS[SALES] not in store:
+        store.stage(*store.writing(open_ledger(spark, source).sales))
     if DAILY_SALES not in store:
-        days = report_totals(snapshot).groupBy(*ORG_DAY)
-        days = days.agg(
-            F.sum("item_count").alias("item_count"), total("amount").alias("sales_amount")
-        )
-        store.commit(Write(DAILY_SALES, days.withColumn(MONTH, month_label()), MONTH))
+        store.commit(Write(DAILY_SALES, _daily_sales(store.ledger().sales), MONTH))
 
     def step(batch: DataFrame, store: Store) -> None:
-        moved = stage_changes(store, snapshot, batch).withColumn(MONTH, month_label())
-        months = partition_values(moved, MONTH)
-        revised = accumulated(store, DAILY_SALES, moved, [*ORG_DAY, MONTH], months)
-        store.commit(Write(DAILY_SALES, revised, MONTH, months))
+        _upsert(batch, LedgerStore(store.spark, target))
 
     return start_stream(spark, source, ITEM_CHANGES, target, step, pace)
 
 
-def current_items(spark: SparkSession, target: str) -> DataFrame:
-    """The sales items as of the last batch that ``start_item_upsert`` committed to the target."""
-    store = LedgerStore(spark, target)
-    items = store.ledger().sales.items
-    return apply_changes(items, store.read(APPLIED_CHANGES)) if APPLIED_CHANGES in store else items
+def _daily_sales(book: Book) -> DataFrame:
+    totals = F.sum("item_count").alias("item_count"), total("amount").alias("sales_amount")
+    return report_totals(book).groupBy(*ORG_DAY).agg(*totals).withColumn(MONTH, month_label())
+
+
+def _upsert(batch: DataFrame, store: LedgerStore) -> None:
+    whole = store.ledger().sales
+    with cached(changes.screen_changes(batch.distinct(), whole.reports)) as screened:
+        usable = changes.usable(screened)
+        ids = usable.select("item_id").distinct()
+        # Parquet's statistics answer the range, so files of other ids are not even read.
+        in_range = F.col("item_id").between(*ids.agg(F.min("item_id"), F.max("item_id")).first())
+
+        def named(rows: DataFrame) -> DataFrame:
+            likely = likely_among(rows.where(in_range), ids, "item_id")
+            return likely.join(ids, "item_id", "left_semi").select(rows.columns)
+
+        earlier = named(
+            store.read(APPLIED_CHANGES) if APPLIED_CHANGES in store else usable.limit(0)
+        )
+        with cached(named(whole.items)) as present, cached(stack([earlier, usable])) as history:
+            first_changed = present.join(earlier.select("item_id"), "item_id", "left_anti")
+            store.stage(
+                Write(ORIGINAL_ITEMS, first_changed, append=True),
+                Write(APPLIED_CHANGES, usable.subtract(earlier), append=True),
+                store.appending_new(IGNORED_CHANGES, changes.ignored(screened), ["change_id"]),
+            )
+            holders = changes.touched_reports(Book(SALES, whole.reports, present), history)
+            months = store.touched_by(holders)
+            book = store.ledger(months).sales
+            renewed = changes.apply_changes(named(store.read(ORIGINAL_ITEMS)), history)
+            items = book.items.join(ids, "item_id", "left_anti").unionByName(renewed)
+            store.stage(store.writing_items(Book(SALES, book.reports, items), months))
+    commit_batch(store, Write(DAILY_SALES, _daily_sales(store.ledger(months).sales), MONTH, months))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import not_among, stack
-from marginbook.sources.store import Store, partition_values
+from marginbook.sources.store import Store, Write, partition_values
 from marginbook.sources.tables import stream_table
 
 
@@ -26,6 +26,7 @@ class Pace(NamedTuple):
 
 
 CATCH_UP = Pace()
+MERGE_EVERY = 4
 
 
 def start_stream(
@@ -50,6 +51,20 @@ def start_stream(
     return writer.start(checkpointLocation=f"{target}/_checkpoint")
 
 
+def commit_batch(store: Store, *writes: Write) -> None:
+    """Commit a batch's writes, and keep the folders that batches append from piling up.
+
+    Every 4th commit merges what the last 4 appended, every 16th what the last 16 did, and so on. A
+    partition then has logarithmically many folders, and a row is rewritten as rarely.
+    """
+    store.stage(*writes)
+    version, span = store.version + 1, 1
+    while version % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    merges = [store.compacting(table, version - span + 1) for table in store.tables if span > 1]
+    store.commit(*[merge for merge in merges if merge.replacing])
+
+
 def unseen_postings(postings: DataFrame, store: Store, tables: Mapping[str, str]) -> DataFrame:
     """The distinct postings that none of the tables, given with their date partition, holds yet.
 

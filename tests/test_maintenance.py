@@ -126,3 +126,13 @@ def test_a_changed_copy_of_the_lake_leaves_the_lake_alone(spark, lake, target, t
     maintenance.repair_amounts(spark, target, trial)
     assert rows_of(daily_profit(open_ledger(spark, trial)), "sales_amount")[-1] == (100_000,)
     assert rows_of(daily_profit(open_ledger(spark, target)), "sales_amount")[-1] == (200_000,)
+
+
+def test_a_refresh_does_not_repeat_changes_that_the_table_reflects(spark, source_of, tmp_path):
+    booked = [Report("sales", (1, 1), "2024-01-01", [10])]
+    source = source_of(booked, sales_item_changes=[change(1, item_id=1, report_id=1, amount=99)])
+    merged, profit = str(tmp_path / "merged"), str(tmp_path / "profit")
+    change_log.merge_item_changes(spark, source, merged)
+    daily.write_daily_profit(spark, merged, profit)
+    assert daily.refresh_daily_profit(spark, source, profit).isEmpty()
+    assert rows_of(Store(spark, profit).read(daily.DAILY_PROFIT), "sales_amount") == [(99,)]

@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook import Book
+from marginbook.frames import materialize
+from marginbook.models import anomalies
 from marginbook.operators import changes, postings, updates, uploads
-from marginbook.operators.entries import booked_items, nest_item_pages
+from marginbook.operators.entries import booked_items, nest_item_pages, nest_items
+from marginbook.operators.lookups import lookup_keys
+from marginbook.operators.profit import report_totals
 from marginbook.sources.schemas import ITEM, ITEM_CHANGES, POSTINGS, REPORT, SCHEMAS
-from tests.compare import plan_of
+from tests.compare import plan_of, shuffled_rows
 
 ROWS = 60_000
 # Spark's default limits, scaled down to a few thousand rows.
@@ -52,7 +56,7 @@ def test_a_huge_report(lopsided):
 
 def test_the_pages_of_a_huge_report(lopsided):
     book = Book("sales", lopsided(REPORT), lopsided(ITEM, "report_id"))
-    assert_split(nest_item_pages(book, page_size=1000), rows=ROWS - 1 + ROWS // 1000)
+    assert_split(nest_item_pages(book, page_size=1000), rows=ROWS - 1 + ROWS * 4 // 5 // 1000)
 
 
 def test_a_value_that_most_rows_have(spark, lopsided):
@@ -79,6 +83,28 @@ def test_a_batch_that_holds_most_uploads(lopsided, worked):
 def test_an_item_that_most_changes_name(lopsided):
     log = lopsided(SCHEMAS[ITEM_CHANGES], "item_id", change_kind="update")
     log = log.withColumnRenamed("sales_daily_report_id", "report_id")
-    book = Book("sales", lopsided(REPORT), lopsided(ITEM).limit(0))
-    applied = log.where(F.col("change_id") != 5)
-    assert_split(changes.daily_movements(book, applied, log), rows=1)
+    log = log.withColumn("changed_at", F.timestamp_seconds("change_id").cast("timestamp_ntz"))
+    assert_split(changes.item_history(lopsided(ITEM).limit(0), log))
+
+
+def test_the_items_of_a_huge_report_are_joined_in_parts(lopsided):
+    assert_split(nest_items(Book("sales", lopsided(REPORT), lopsided(ITEM, "report_id"))))
+
+
+def test_a_company_that_has_most_items_is_scored_in_parts(lopsided):
+    items = lopsided(ITEM, "report_id", price="1", quantity="1", amount="1").selectExpr(
+        "*", "'sales' AS side", "1 AS title_id", "report_id AS company_id"
+    )
+    items = items.withColumns({"warehouse_base_id": F.lit(1), "target_date": F.current_date()})
+    profiles = materialize(anomalies.fit_item_profiles(items), "profiles")
+    assert_split(anomalies.score_items(items, profiles))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_few_reports_or_keys_shuffle_only_about_their_own_rows(spark, lopsided, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    few, items = lopsided(REPORT).where("company_id % 1000 = 0"), lopsided(ITEM, amount="1")
+    totals = report_totals(Book("sales", few, items, narrowed=True))
+    found = lookup_keys(items, "report_id", few.select("report_id"), "item_id")
+    assert shuffled_rows(totals) < ROWS / 100 and shuffled_rows(found) < ROWS / 100
+    assert totals.where("amount = 1").count() == found.where("found").count() == ROWS / 1000
