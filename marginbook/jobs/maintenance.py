@@ -6,22 +6,21 @@ that has them, such as the lake, is changed in place, and only its touched parti
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
 from marginbook.functions.money import sum_or_zero, total
 from marginbook.operators import updates
 from marginbook.operators.entries import booked_items
-from marginbook.operators.layouts import DEFAULT_RETENTION, PURGE, RetentionPolicy
+from marginbook.operators.layouts import DEFAULT_RETENTION, RetentionPolicy
 from marginbook.operators.profit import report_totals
 from marginbook.periods import DateLike, MomentLike, date_or_today, moment_or_now
 from marginbook.sources.lake import LedgerStore, open_ledger
-from marginbook.sources.ledger import Book, stored_columns
-from marginbook.sources.schemas import ITEMS, MASTER_TABLES, REPORTS, SALES, SIDES
-from marginbook.sources.store import Store, Write
-
-TIER = "tier"
+from marginbook.sources.ledger import MONTH, Book
+from marginbook.sources.schemas import FACT_TABLES, MASTER_TABLES, SALES, SIDES
+from marginbook.sources.store import Store
 
 
 def delete_reports(
@@ -34,18 +33,16 @@ def delete_reports(
     """
     condition = F.expr(condition) if isinstance(condition, str) else condition
     store = LedgerStore(spark, target).start_from(source)
+    reports = store.ledger().both_sides(report_totals)
     touched = None
     if condition is not None:
         touched = store.touched_by(store.ledger().both_sides(lambda b: b.reports.where(condition)))
     before = store.ledger(touched)
-    deleted, kept = zip(*[updates.split_book(before.book(side), condition) for side in SIDES])
+    kept = [updates.split_book(before.book(side), condition)[1] for side in SIDES]
     store.commit(*store.writing(*kept, partitions=touched))
 
-    went = stack(report_totals(book).withColumn("side", F.lit(book.side)) for book in deleted)
-    reports = stack(
-        [went.withColumn("gone", F.lit(True)), store.ledger().both_sides(report_totals)]
-    )
-    gone, left = F.col("gone").isNotNull(), F.col("gone").isNull()
+    gone = F.lit(True) if condition is None else F.coalesce(condition, F.lit(False))
+    left = ~gone
     return reports.groupBy("side", "company_id").agg(
         F.count_if(gone).alias("reports_deleted"),
         sum_or_zero("item_count", gone).alias("items_deleted"),
@@ -81,23 +78,22 @@ def apply_retention(
 ) -> DataFrame:
     """Sort reports and their items into one folder per tier by age, and count every tier.
 
-    Rows older than the last tier are counted but not written. The source is left as it is.
+    Rows older than the last tier are counted but not written. Within a tier, rows lie by month, so
+    the result is a lake like any other. A month that is changed later leaves its tier's folder
+    until this job runs again.
     """
     ledger = open_ledger(spark, source)
-    tier = policy.tier_of(date_or_today(today)).alias(TIER)
-
-    def tiered(table: str, rows: DataFrame) -> Write:
-        kept = rows.select(*stored_columns(table), tier).where(F.col(TIER) != PURGE)
-        return Write(table, kept, partition_by=TIER)
-
-    books = [ledger.book(side) for side in SIDES]
-    LedgerStore(spark, target).start_from(source, MASTER_TABLES).commit(
-        *[tiered(REPORTS[book.side], book.reports) for book in books],
-        *[tiered(ITEMS[book.side], booked_items(book)) for book in books],
-    )
+    tier = policy.tier_of(date_or_today(today))
+    store = LedgerStore(spark, target, layout=MONTH).start_from(source, MASTER_TABLES)
+    store.withdraw(*FACT_TABLES)
+    for name in policy._fields:
+        chosen = map(ledger.where(tier == name).book, SIDES)
+        books = [Book(book.side, book.reports, booked_items(book)) for book in chosen]
+        store.stage(*[replace(write, shelf=name) for write in store.writing(*books, append=True)])
+    store.commit()
     return (
         ledger.both_sides(report_totals)
-        .groupBy("side", tier)
+        .groupBy("side", tier.alias("tier"))
         .agg(
             F.count("*").alias("report_count"),
             F.sum("item_count").alias("item_count"),

@@ -86,7 +86,7 @@ def test_increments_keep_a_copy_equal_to_its_source(spark, source_of, target, st
     assert rows_of(taken, "id", "change_kind") == [(2, "changed"), (3, "new")]
     assert_same_ledger(spark, target, later, FACT_TABLES)
     after = Store(spark, target)
-    assert rewritten(before, after, ITEMS["sales"]) == {"2023-02", "2024-03"}
+    assert rewritten(before, after, ITEMS["sales"]) == {"2023-01"}
 
     assert ingest.extract_increment(spark, later, target).isEmpty()
     assert Store(spark, target).version == after.version
@@ -102,8 +102,30 @@ def test_purged_rows_are_counted_but_written_nowhere(spark, source_of, target):
     kept = [("active", 1), ("archive", 2), ("backup", 3)]
     assert rows_of(tiers, "tier", "total_amount") == [*kept, ("purge", 4)]
     store = Store(spark, target)
-    assert rows_of(store.read(ITEMS["cost"]), "tier", "cost_amount") == kept
-    assert store.tables["cost_daily_reports"].partitions == ["active", "archive", "backup"]
+    stored = [
+        (file.parts[-4], pq.ParquetFile(file).read()) for file in files_of(store, ITEMS["cost"])
+    ]
+    assert [(tier, *rows["cost_amount"].to_pylist()) for tier, rows in stored] == kept
+    assert [file.parts[-4] for file in files_of(store, "cost_daily_reports")] == list(dict(kept))
+
+    maintenance.delete_reports(spark, target, target, "target_date = '2023-02-27'")
+    assert rewritten(store, Store(spark, target), ITEMS["cost"]) == {"2023-02"}
+    assert rows_of(open_ledger(spark, target).cost.items, "amount") == [(1,), (3,)]
+
+
+def test_a_redated_report_takes_its_items_to_another_month_of_the_copy(spark, source_of, target):
+    def source(day, written):
+        reports = [(1, 1, 1, day, 1, "2023-01-01", written), (2, 1, 1, "2023-06-01", 1)]
+        return source_of(
+            sales_daily_reports=reports, sales_daily_report_items=[(1, 1, "S", 1, 1, 5)]
+        )
+
+    ingest.extract_increment(spark, source("2023-01-01", "2023-01-01"), target)
+    before = Store(spark, target)
+    ingest.extract_increment(spark, source("2023-02-01", "2024-05-01"), target)
+    assert rewritten(before, Store(spark, target), "sales_daily_reports") == {"2023-01", "2023-02"}
+    february = open_ledger(spark, target).between(Period.of("2023-02-01", "2023-02-28"))
+    assert rows_of(daily_profit(february), "sales_amount") == [(5,)]
 
 
 def execute(spark, database, statement):
