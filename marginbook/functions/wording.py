@@ -36,8 +36,11 @@ DAYS_SECTION = "*【日別詳細（最新%d日分）】*\n```\n%s\n%s\n```"
 DAY_LINE = "%-10s %12s %12s %12s %8s"
 DAY_HEADINGS = ("日付", "売上", "コスト", "粗利", "粗利率")
 
-# Alerts: the title of the details, and the tone of each level.
+# Alerts: the title of the details, the level, the two limits, and the tone of each level.
 ALERT_DETAILS = "粗利アラート詳細"
+ALERT_LEVEL = "レベル"
+WARNING_LIMIT = "警告閾値"
+CRITICAL_LIMIT = "危険閾値"
 ALERT_TONES = {
     "CRITICAL": Tone("danger", "🚨", "緊急: 粗利が危険レベルまで低下"),
     "WARNING": Tone("warning", "⚠️", "警告: 粗利が閾値を下回りました"),

@@ -15,7 +15,8 @@ from marginbook.frames import cached
 from marginbook.functions.dates import WEEK
 from marginbook.functions.grades import DEFAULT_THRESHOLDS, NORMAL, AlertThresholds
 from marginbook.operators import alerts, notifications
-from marginbook.operators.profit import daily_profit
+from marginbook.operators.profit import daily_profit, with_names
+from marginbook.operators.scopes import ALL, Scope, period_report
 from marginbook.operators.trends import org_series, trend_stats
 from marginbook.periods import DateLike, MomentLike, Period, date_or_today, moment_or_now
 from marginbook.sources.lake import open_ledger
@@ -71,8 +72,43 @@ def queue_period_digests(
 ) -> DataFrame:
     """Queue one message per org with its period totals and its last ten days."""
     period, ledger = Period.of(start, end), open_ledger(spark, source)
-    texts = notifications.period_digests(org_series(ledger, period), ledger, period)
-    store = Store(spark, target).stage(Write(PERIOD_DIGESTS, texts))
+    return _queue_digests(with_names(org_series(ledger, period), ledger), target, period)
+
+
+def queue_scoped_digest(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start: DateLike,
+    end: DateLike,
+    company_id: int = ALL,
+    warehouse_id: int = ALL,
+) -> DataFrame:
+    """Queue the period's message for the whole business, a company, a warehouse or both.
+
+    Id 0 means all. An unknown id raises ``LookupError`` before anything is queued.
+    """
+    return queue_scoped_digests(
+        spark, source, target, start, end, [Scope(company_id, warehouse_id)]
+    )
+
+
+def queue_scoped_digests(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start: DateLike,
+    end: DateLike,
+    scopes: Sequence[Scope],
+) -> DataFrame:
+    """Queue one message per scope with its period totals and its last ten days."""
+    period = Period.of(start, end)
+    return _queue_digests(period_report(open_ledger(spark, source), period, scopes), target, period)
+
+
+def _queue_digests(series: DataFrame, target: str, period: Period) -> DataFrame:
+    texts = notifications.period_digests(series, period)
+    store = Store(series.sparkSession, target).stage(Write(PERIOD_DIGESTS, texts))
     digests = store.read(PERIOD_DIGESTS)
     store.commit(queuing(store, notifications.period_messages(digests, period)))
     return digests
@@ -91,7 +127,7 @@ def check_profit_alerts(
         checks = alerts.business_alerts(daily_profit(open_ledger(spark, source)), today, thresholds)
         log = store.stage(Write(ALERT_LOG, checks)).read(ALERT_LOG)
         raised = log.where(F.col("alert_level") != NORMAL)
-        messages = notifications.alert_messages(raised, ["check_date", "alert_level"])
+        messages = notifications.alert_messages(raised, ["check_date", "alert_level"], thresholds)
         store.commit(queuing(store, messages))
     return log
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions import ColumnLike, wording
+from marginbook.functions.grades import AlertThresholds
 from marginbook.functions.text import (
     NOT_AVAILABLE,
     margin_percent,
@@ -19,11 +20,10 @@ from marginbook.functions.text import (
     yen_rounded,
     yen_suffixed,
 )
-from marginbook.operators.profit import AMOUNTS, NAMES, summed_amounts, with_names, with_profit
+from marginbook.operators.profit import AMOUNTS, NAMES, summed_amounts, with_profit
 from marginbook.operators.ranking import top_orgs
 from marginbook.operators.trends import overall_stats
 from marginbook.periods import Period
-from marginbook.sources.ledger import Ledger
 from marginbook.sources.schemas import ORG
 
 DAYS_SHOWN = 10
@@ -113,8 +113,8 @@ def trend_digest(stats: DataFrame, period: Period, run_time: datetime, top: int
     )
 
 
-def period_digests(series: DataFrame, ledger: Ledger, period: Period) -> DataFrame:
-    """Per named org of a filled series: its totals and its last days as text."""
+def period_digests(series: DataFrame, period: Period) -> DataFrame:
+    """Per org or scope of a filled series with names: its totals and its last days as text."""
     line = F.format_string(
         wording.DAY_LINE,
         F.date_format("target_date", "MM-dd"),
@@ -124,8 +124,8 @@ def period_digests(series: DataFrame, ledger: Ledger, period: Period) -> DataFra
     shown = Period.last_days(period.end, DAYS_SHOWN).contains()
     days = series.withColumn("day", F.when(shown, F.struct("target_date", line.alias("line"))))
     lines = F.array_join(F.sort_array(F.collect_list("day"))["line"], "\n")
-    orgs = days.groupBy(*ORG).agg(*summed_amounts(), lines.alias("daily_lines"))
-    return with_names(with_profit(orgs), ledger).select(
+    orgs = days.groupBy(*ORG, *NAMES).agg(*summed_amounts(), lines.alias("daily_lines"))
+    return with_profit(orgs).select(
         *ORG,
         *NAMES,
         yen_rounded("sales_amount").alias("sales_text"),
@@ -150,12 +150,15 @@ def period_messages(digests: DataFrame, period: Period) -> DataFrame:
     return digests.select(*_message(key, wording.PERIOD_HEADLINE % span, blocks=blocks))
 
 
-def alert_messages(grades: DataFrame, key: list[str]) -> DataFrame:
+def alert_messages(grades: DataFrame, key: list[str], limits: AlertThresholds) -> DataFrame:
     """One message per graded row. The ``key`` columns identify it and are listed in it."""
     figures = F.array(
         *[_field(name, F.col(name)) for name in key],
+        _field(wording.ALERT_LEVEL, F.col("alert_level")),
         _field(wording.MEAN_PROFIT, yen_suffixed("avg_profit")),
         _field(wording.MIN_PROFIT, yen_suffixed("min_profit")),
+        _field(wording.WARNING_LIMIT, yen_suffixed(F.lit(limits.warning_mean))),
+        _field(wording.CRITICAL_LIMIT, yen_suffixed(F.lit(limits.critical_mean))),
     )
     return _toned(grades, "alert_level", wording.ALERT_TONES).select(
         *_message(

@@ -45,6 +45,13 @@ class Scope(NamedTuple):
 WHOLE_BUSINESS = Scope()
 
 
+def first_scopes(ledger: Ledger) -> list[Scope]:
+    """The company with the lowest id, the warehouse with the lowest id, and the pair of both."""
+    masters = stack([ledger.companies, ledger.warehouses])
+    company, warehouse = masters.agg(*[F.coalesce(F.min(id_), F.lit(ALL)) for id_ in ORG]).first()
+    return [Scope(company, ALL), Scope(ALL, warehouse), Scope(company, warehouse)]
+
+
 def period_report(
     ledger: Ledger, period: Period, scopes: Sequence[Scope] = (WHOLE_BUSINESS,)
 ) -> DataFrame:

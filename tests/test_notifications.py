@@ -127,3 +127,19 @@ def test_an_unreadable_ledger_is_announced(spark, tmp_path, target, outbox, job)
 
 def test_nothing_is_due_on_a_weekend(spark, worked_dir, target):
     assert jobs.run_due_summaries(spark, worked_dir, target, "2024-01-06", "2024-01-07").isEmpty()
+
+
+def test_a_scopes_digest_is_queued_once_and_an_unknown_scope_never(spark, worked_dir, target):
+    def queue(**scope):
+        jobs.queue_scoped_digest(
+            spark, worked_dir, target, "2024-01-01", "2024-01-04", **scope
+        )
+
+    with pytest.raises(LookupError, match="unknown company_id: 9"):
+        queue(company_id=9)
+    assert Store(spark, target).version == 0
+    for scope in ({}, {"warehouse_id": 2}, {}):
+        queue(**scope)
+    messages = rows_of(Store(spark, target).read(OUTBOX))
+    assert [key[-3:] for key, _ in messages] == ["0/0", "0/2"]
+    assert "全社" in messages[0][1] and "全倉庫" in messages[0][1] and "South" in messages[1][1]
