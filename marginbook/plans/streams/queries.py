@@ -49,7 +49,8 @@ def stream_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_outlier_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice for every posting with a negative amount or one above a million yen."""
-    return _caught_up(feed.start_outlier_notices, spark, data_dir).read(feed.OUTLIER_NOTICES)
+    notices = _caught_up(feed.start_outlier_notices, spark, data_dir).read(feed.OUTLIER_NOTICES)
+    return notices.drop(feed.ARRIVAL_MONTH)
 
 
 def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.frames import cached
-from marginbook.functions.dates import WEEK
+from marginbook.frames import cached, stack
+from marginbook.functions.dates import WEEK, date_of
 from marginbook.functions.grades import DEFAULT_THRESHOLDS, NORMAL, AlertThresholds
 from marginbook.operators.alerts import org_alerts
 from marginbook.operators.notifications import alert_messages
 from marginbook.periods import DateLike, as_date, date_or_today
-from marginbook.sources.outbox import queuing
+from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import ORG, ORG_DAY, POSTINGS
-from marginbook.sources.store import Store
+from marginbook.sources.store import Store, Write, partition_values
 from marginbook.streaming.profit import POSTED_PROFIT, stage_postings, uncounted
-from marginbook.streaming.runner import CATCH_UP, Pace, start_stream
+from marginbook.streaming.runner import CATCH_UP, Pace, commit_batch, start_stream
 
 CURRENT_GRADES = "current_grades"
+RAISED_ALERTS = "raised_alerts"
 ORG_CHECK = [*ORG, "check_date"]
 
 
@@ -37,54 +38,102 @@ def start_alert_monitor(
 
     Days are graded up to ``today``, which by default moves with the clock. A posting revises the
     checks of its day and the six after it. The first batch of a new day also grades that day for
-    all orgs, including those that have posted nothing.
+    all orgs, including those that have posted nothing. An ungraded check counts as NORMAL.
     """
 
     def step(batch: DataFrame, store: Store) -> None:
-        graded_until = as_date(store.notes.get("graded_until", date_or_today(today)))
-        until = max(date_or_today(today), graded_until)
-        store.notes["graded_until"] = str(until)
-        new_days = _shifted([graded_until], range(1, (until - graded_until).days + 1))
-
-        with cached(uncounted(batch, store, ORG_DAY)) as fresh:
-            posted = stage_postings(store, fresh, POSTED_PROFIT, ORG_DAY, "target_date")
-            revised = _shifted([as_date(day) for day in posted if day <= str(until)], range(WEEK))
-            checks = {day for day in revised | new_days if day <= until}
-            daily = store.read(POSTED_PROFIT, _names(_shifted(checks, range(1 - WEEK, 1))))
-            if not new_days:
-                daily = daily.join(fresh.select(*ORG).distinct(), ORG, "left_semi")
-            due = F.col("check_date").cast("string").isin(_names(checks))
-            with cached(org_alerts(daily, until, thresholds).where(due)) as grades:
-                _commit_grades(store, grades, _names(checks))
+        def announcing(changed: DataFrame) -> list[Write]:
+            news = changed.where(
+                F.col("alert_level") != F.coalesce("previous_level", F.lit(NORMAL))
+            )
+            # A level can come back, and then deserves a new message.
+            news = news.withColumn("revision", F.lit(store.version + 1))
+            messages = alert_messages(news, [*ORG_CHECK, "revision"], thresholds)
+            return [Write(OUTBOX, messages, append=True)]
+
+        _regrade(batch, store, date_or_today(today), thresholds, announcing)
 
     return start_stream(spark, source, POSTINGS, target, step, pace)
 
 
-def _commit_grades(store: Store, grades: DataFrame, days: set[str]) -> None:
-    """Store the grades, and announce each level that is new. An ungraded check counts as NORMAL."""
-    stored = store.read(CURRENT_GRADES, days) if CURRENT_GRADES in store else grades.limit(0)
-    before = stored.select(*ORG_CHECK, F.col("alert_level").alias("before"))
-    changed = (
-        grades.join(before, ORG_CHECK, "left")
-        .where(F.col("alert_level") != F.coalesce("before", F.lit(NORMAL)))
-        # A level can come back, and then deserves a new message.
-        .withColumn("revision", F.lit(store.version + 1))
-    )
-    store.commit(
-        store.upserting(CURRENT_GRADES, grades, ORG_CHECK, "check_date", days),
-        queuing(store, alert_messages(changed, [*ORG_CHECK, "revision"])),
-    )
-
-
-def _shifted(days: Iterable[date], offsets: range) -> set[date]:
-    """Each day moved by each offset, as far as the calendar reaches."""
-    return {
-        day + timedelta(days=offset)
-        for day in days
-        for offset in offsets
-        if day.toordinal() + offset > 0
-    }
-
-
-def _names(days: Iterable[date]) -> set[str]:
-    return set(map(str, days))
+def start_weekly_alerts(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    last_check: DateLike | None = None,
+    thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Monitor a feed that is delivered week by week, and log and queue each newly raised alert.
+
+    The feed is the clock here. A batch ends on the Sunday of its last arrival, and days are graded
+    up to then, or up to ``last_check`` (default: today) if that is earlier.
+    """
+
+    def step(batch: DataFrame, store: Store) -> None:
+        sunday = F.next_day(F.date_sub(date_of(F.max("received_at")), 1), "Sunday")
+        if not (batch_end := batch.agg(sunday).first()[0]):
+            return
+
+        def announcing(changed: DataFrame) -> list[Write]:
+            raised = changed.where(F.col("alert_level") != NORMAL).select(
+                F.lit(batch_end).alias("batch_end"),
+                *ORG_CHECK,
+                "alert_level",
+                "previous_level",
+                "avg_profit",
+                "min_profit",
+            )
+            messages = alert_messages(raised, [*ORG_CHECK, "batch_end"], thresholds)
+            return [Write(RAISED_ALERTS, raised, append=True), Write(OUTBOX, messages, append=True)]
+
+        _regrade(batch, store, min(batch_end, date_or_today(last_check)), thresholds, announcing)
+
+    return start_stream(spark, source, POSTINGS, target, step, pace)
+
+
+def _regrade(
+    batch: DataFrame,
+    store: Store,
+    today: date,
+    thresholds: AlertThresholds,
+    announcing: Callable[[DataFrame], list[Write]],
+) -> None:
+    """Count a batch, grade the checks that it touches or that are newly due, and commit them.
+
+    ``announcing`` gets the grades that differ from their ``previous_level``.
+    """
+    graded_until = as_date(store.notes.get("graded_until", today))
+    until = max(today, graded_until)
+    store.notes["graded_until"] = str(until)
+
+    def spread(days: DataFrame, first: int, last: int) -> DataFrame:
+        reach = F.sequence(F.date_add("target_date", first), F.date_add("target_date", last))
+        return days.select(F.explode(reach).alias("target_date")).where(
+            F.col("target_date") <= until
+        )
+
+    with cached(uncounted(batch, store, ORG_DAY)) as fresh:
+        stage_postings(store, fresh, POSTED_PROFIT, ORG_DAY, "target_date")
+        posted = fresh.select("target_date").where(F.col("target_date") <= until).distinct()
+        new_day = F.date_add(F.lit(graded_until + timedelta(days=1)), F.col("id").cast("int"))
+        new_days = store.spark.range((until - graded_until).days).select(
+            new_day.alias("target_date")
+        )
+        checks = stack([spread(posted, 0, WEEK - 1), new_days])
+        days = partition_values(checks, "target_date")
+
+        daily = store.read(
+            POSTED_PROFIT, partition_values(spread(checks, 1 - WEEK, 0), "target_date")
+        )
+        if until == graded_until:
+            daily = daily.join(fresh.select(*ORG).distinct(), ORG, "left_semi")
+        due = F.col("check_date").cast("string").isin(days)
+        with cached(org_alerts(daily, until, thresholds).where(due)) as grades:
+            known = store.read(CURRENT_GRADES, days) if CURRENT_GRADES in store else grades.limit(0)
+            before = known.select(*ORG_CHECK, F.col("alert_level").alias("previous_level"))
+            changed = grades.join(before, ORG_CHECK, "left").where(
+                "alert_level IS DISTINCT FROM previous_level"
+            )
+            current = store.upserting(CURRENT_GRADES, grades, ORG_CHECK, "check_date", days)
+            commit_batch(store, current, *announcing(changed))

@@ -12,15 +12,16 @@ from marginbook.functions.grades import ABNORMAL_AMOUNT
 from marginbook.operators import postings
 from marginbook.operators.notifications import outlier_messages
 from marginbook.sources.lake import open_ledger
-from marginbook.sources.outbox import queuing
+from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.runner import CATCH_UP, Pace, start_stream, unseen_postings
+from marginbook.streaming.runner import CATCH_UP, Pace, commit_batch, start_stream, unseen_postings
 
 ACCEPTED_POSTINGS = "accepted_postings"
 QUARANTINED_POSTINGS = "quarantined_postings"
 OUTLIER_NOTICES = "outlier_notices"
 ARRIVAL_HOURS = "arrival_hours"
+ACTIVE_MONTHS = "active_months"
 SILENCES = "silences"
 ARRIVAL_MONTH = "arrival_month"
 
@@ -43,9 +44,8 @@ def start_posting_ingest(
                 ACCEPTED_POSTINGS: vetted.where(accepted).drop(ARRIVAL_MONTH),
                 QUARANTINED_POSTINGS: vetted.where(~accepted),
             }
-            store.commit(
-                *[Write(name, rows, layout[name], append=True) for name, rows in parts.items()]
-            )
+            writes = [Write(name, rows, layout[name], append=True) for name, rows in parts.items()]
+            commit_batch(store, *writes)
 
     return start_stream(spark, source, POSTINGS, target, step, pace)
 
@@ -61,9 +61,14 @@ def start_outlier_notices(
 
     def step(batch: DataFrame, store: Store) -> None:
         ledger = open_ledger(store.spark, source)
-        with cached(postings.outlier_notices(batch, ledger, limit)) as notices:
-            recording = store.appending_new(OUTLIER_NOTICES, notices, ["posting_id"])
-            store.commit(recording, queuing(store, outlier_messages(notices)))
+        raised = postings.outlier_notices(batch, ledger, limit)
+        dated = raised.withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
+        with cached(unseen_postings(dated, store, {OUTLIER_NOTICES: ARRIVAL_MONTH})) as notices:
+            commit_batch(
+                store,
+                Write(OUTLIER_NOTICES, notices, ARRIVAL_MONTH, append=True),
+                Write(OUTBOX, outlier_messages(notices), append=True),
+            )
 
     return start_stream(spark, source, POSTINGS, target, step, pace)
 
@@ -79,22 +84,46 @@ def start_silence_watch(
 
 
 def _update_silences(batch: DataFrame, store: Store) -> None:
+    month = month_label(date_of("hour_start")).alias(ARRIVAL_MONTH)
+
     def linked(hours: DataFrame) -> DataFrame:
-        month = month_label(date_of("hour_start"))
-        return postings.with_previous_arrival(hours).withColumn(ARRIVAL_MONTH, month)
+        return postings.with_previous_arrival(hours).select("*", month)
 
     arrived = postings.arrival_hours(batch)
+    active = arrived.select("company_id", month).distinct()
     if ARRIVAL_HOURS in store:
-        companies = arrived.select("company_id").distinct()
-        known = store.read(ARRIVAL_HOURS).join(companies, "company_id", "left_semi")
-        revised = linked(postings.merge_arrival_hours(stack([arrived, known]))).subtract(known)
+        spans = active.groupBy("company_id").agg(
+            F.min(ARRIVAL_MONTH).alias("first"), F.max(ARRIVAL_MONTH).alias("last")
+        )
+        nearby = store.read(ARRIVAL_HOURS, _months_around(spans, store.read(ACTIVE_MONTHS)))
+        known = nearby.join(spans, "company_id", "left_semi")
+        merged = linked(postings.merge_arrival_hours(stack([arrived, known])))
+        # Earlier months only supply a previous arrival; their own hours cannot change.
+        affected = merged.join(spans, "company_id").where(
+            (F.col(ARRIVAL_MONTH) >= F.col("first"))
+            & F.coalesce(month_label(date_of("previous_arrival")) <= F.col("last"), F.lit(True))
+        )
+        revised = affected.select(known.columns).subtract(known)
     else:
         revised = linked(arrived)
     with cached(revised) as hours:
         months = partition_values(hours, ARRIVAL_MONTH)
         store.stage(
-            store.upserting(ARRIVAL_HOURS, hours, postings.COMPANY_HOUR, ARRIVAL_MONTH, months)
+            store.upserting(ARRIVAL_HOURS, hours, postings.COMPANY_HOUR, ARRIVAL_MONTH, months),
+            store.appending_new(ACTIVE_MONTHS, active, active.columns),
         )
     gaps = postings.silences(store.read(ARRIVAL_HOURS, months))
     gaps = gaps.withColumn(ARRIVAL_MONTH, month_label(date_of("silence_end")))
-    store.commit(Write(SILENCES, gaps, ARRIVAL_MONTH, months))
+    commit_batch(store, Write(SILENCES, gaps, ARRIVAL_MONTH, months))
+
+
+def _months_around(spans: DataFrame, active: DataFrame) -> list[str]:
+    """Each company's active months from ``first`` to ``last``, and the nearest on either side."""
+    month = F.col(ARRIVAL_MONTH)
+    needed = active.join(spans, "company_id").groupBy("company_id").agg(
+        F.collect_set(F.when(month.between(F.col("first"), F.col("last")), month)).alias("within"),
+        F.max(F.when(month < F.col("first"), month)).alias("before"),
+        F.min(F.when(month > F.col("last"), month)).alias("after"),
+    )
+    months = F.explode(F.concat("within", F.array("before", "after"))).alias(ARRIVAL_MONTH)
+    return partition_values(needed.select(months), ARRIVAL_MONTH)

@@ -11,7 +11,14 @@ from marginbook.operators.postings import WAREHOUSE_HOUR, countable, posted_tota
 from marginbook.operators.profit import with_profit
 from marginbook.sources.schemas import ORG_DAY, POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.runner import CATCH_UP, Pace, accumulated, start_stream, unseen_postings
+from marginbook.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    accumulated,
+    commit_batch,
+    start_stream,
+    unseen_postings,
+)
 
 COUNTED_POSTINGS = "counted_postings"
 POSTED_PROFIT = "posted_profit"
@@ -43,10 +50,10 @@ def uncounted(batch: DataFrame, store: Store, key: list[str]) -> DataFrame:
 
 def stage_postings(
     store: Store, fresh: DataFrame, table: str, key: list[str], date_column: str
-) -> list[str]:
+) -> None:
     """Add ``uncounted`` postings to a table of profit and note them as counted.
 
-    Returns the table's days that they fall on; no other day is read or written.
+    Only the days that they fall on are read and written.
     """
     days = partition_values(fresh, date_column)
     totals = with_profit(accumulated(store, table, posted_totals(fresh, key), key, days))
@@ -55,13 +62,12 @@ def stage_postings(
         Write(table, totals, partition_by=date_column, partitions=days),
         Write(COUNTED_POSTINGS, counted, partition_by=RECEIVED_DATE, append=True),
     )
-    return days
 
 
 def _update_days(batch: DataFrame, store: Store) -> None:
     with cached(uncounted(batch, store, ORG_DAY)) as fresh:
         stage_postings(store, fresh, POSTED_PROFIT, ORG_DAY, "target_date")
-    store.commit()
+    commit_batch(store)
 
 
 def _update_hours(batch: DataFrame, store: Store) -> None:
@@ -69,4 +75,4 @@ def _update_hours(batch: DataFrame, store: Store) -> None:
     timed = batch.withColumns({"hour_start": posting_hour(), HOUR_DATE: date_of(posting_hour())})
     with cached(uncounted(timed, store, key)) as fresh:
         stage_postings(store, fresh, HOURLY_PROFIT, key, HOUR_DATE)
-    store.commit()
+    commit_batch(store)
