@@ -107,14 +107,20 @@ def feed_scorecard(postings: DataFrame) -> DataFrame:
 def ledger_scorecard(ledger: Ledger, period: Period, now: datetime) -> DataFrame:
     """Grade each side of the booked ledger on the same four metrics as the feed.
 
-    Delay is the hours since its last write. Missing is the share of the period's days on which an
-    active org and title has no report. Outliers and duplicates are shares of all its items.
+    Delay is the hours since its last write. Missing is the share of expected reports that the
+    period lacks: an org and title is expected from its first to its last report there, on the
+    weekdays on which it has any. Outliers and duplicates are shares of all its items.
     """
+    reported_days = F.collect_set(F.when(period.contains(), F.col("target_date")))
+    span = F.sequence(F.array_min("days"), F.array_max("days"))
+    due = F.filter(
+        span, lambda day: F.exists("days", lambda seen: F.weekday(seen) == F.weekday(day))
+    )
     series = (
         all_reports(ledger)
         .groupBy(*SERIES)
-        .agg(F.count_if(period.contains()).alias("reported"), F.max("updated_at").alias("written"))
-        .withColumn("expected", F.when(F.col("reported") > 0, period.days))
+        .agg(reported_days.alias("days"), F.max("updated_at").alias("written"))
+        .withColumns({"reported": F.array_size("days"), "expected": F.array_size(due)})
     )
     alike = (
         ledger.both_sides(lambda book: book.items)
