@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.grades import AlertThresholds
 from marginbook.jobs import (
+    audits,
     change_log,
     daily,
     exports,
@@ -29,7 +30,7 @@ from marginbook.jobs import (
     notifications,
     reports,
 )
-from marginbook.operators import lookups
+from marginbook.operators import constraints, lookups
 from marginbook.operators.layouts import RetentionPolicy
 from marginbook.plans.catalog import run_query
 from marginbook.session import build_session
@@ -65,12 +66,15 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "org-usage": reports.write_org_usage,
     "export-csv": exports.export_profit_csv,
     "export-json": exports.export_trend_json,
+    "export-selected": exports.export_selected_orgs,
     "export-masked": exports.export_masked_profit,
     "trend-digest": notifications.queue_trend_digest,
+    "period-digest": notifications.queue_scoped_digest,
     "period-digests": notifications.queue_period_digests,
     "check-alerts": notifications.check_profit_alerts,
     "compare-weeks": notifications.compare_weeks,
     "due-summaries": notifications.run_due_summaries,
+    "daily-audits": audits.run_daily_audits,
     "ingest": ingest.ingest_ledger,
     "extract-database": ingest.extract_database,
     "load-database": ingest.load_database,
@@ -86,10 +90,13 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "compact": maintenance.compact_table,
     "merge-changes": change_log.merge_item_changes,
     "restore-items": change_log.restore_items,
+    "item-history": change_log.write_item_history,
     "refresh-profit": daily.refresh_daily_profit,
     "append-rows": flat.append_rows,
     "store-by-range": flat.store_by_range,
     "update-values": flat.update_values,
+    "conform-table": constraints.conform_table,
+    "lookup-row": lookups.lookup_row,
     "lookup-keys": lookups.lookup_keys,
     "lookup-pairs": lookups.lookup_pairs,
     "train-sales-model": forecasts.train_sales_model,
@@ -102,6 +109,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-profit": profit.start_daily_profit,
     "stream-hourly": profit.start_hourly_summary,
     "stream-alerts": alerts.start_alert_monitor,
+    "stream-weekly-alerts": alerts.start_weekly_alerts,
     "stream-items": items.start_item_upsert,
     "query": run_query,
     "show": show_table,
@@ -117,7 +125,7 @@ OPTION_FORMS: dict[str, dict[str, Any]] = {
     "bool": {"action": "store_true"},
     "DateLike": {"metavar": "YYYY-MM-DD"},
     "MomentLike": {"metavar": "YYYY-MM-DDThh:mm:ss"},
-    "Sequence[int]": {"type": int, "nargs": "+", "metavar": "ID"},
+    "Ids": {"type": int, "nargs": "+", "metavar": "ID"},
     "tuple[int, int]": {"type": int, "nargs": 2, "metavar": ("WIDTH", "HEIGHT")},
     "Sequence[DateLike]": {"nargs": "+", "metavar": "YYYY-MM-DD"},
     **dict.fromkeys(PARQUET_TYPES, {"metavar": "PARQUET_PATH"}),

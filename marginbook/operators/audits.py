@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.frames import stack
@@ -12,16 +13,29 @@ from marginbook.functions.dates import date_of
 from marginbook.functions.grades import ABNORMAL_AMOUNT, abnormal_reason, is_abnormal
 from marginbook.functions.money import money
 from marginbook.operators.entries import ITEM_VALUES, booked_items
-from marginbook.operators.profit import all_reports
+from marginbook.operators.profit import all_reports, on_side
 from marginbook.operators.titles import coded_report_totals
 from marginbook.periods import Period
 from marginbook.sources.ledger import Book, Ledger
-from marginbook.sources.schemas import ORG, ORG_DAY
+from marginbook.sources.schemas import ORG, ORG_DAY, SIDES
 
 # A business day becomes read-only after this many months.
 OPEN_MONTHS = 12
 SERIES = ["side", *ORG, "title_id"]
 
+# The daily checks, and the condition under which each fails. A side without items sums to null.
+REPORT_CHECKS = {"future_date": "target_date > run_date"}
+ITEM_CHECKS = {
+    "negative_amount": "amount < 0",
+    "too_large": f"amount > {ABNORMAL_AMOUNT}",
+    "amount_mismatch": "amount != quantity * price",
+}
+ORG_DAY_CHECKS = {
+    "null_sales": "sales IS NULL",
+    "null_costs": "cost IS NULL",
+    "loss_day": "coalesce(sales, 0) < coalesce(cost, 0)",
+}
+
 
 def broken_rules(book: Book, today: date) -> DataFrame:
     """Future-dated reports, negative amounts, and amounts that are not quantity times price."""
@@ -121,3 +135,49 @@ def missing_days(ledger: Ledger, period: Period) -> DataFrame:
     return holes.select(
         *SERIES, F.explode(F.sequence(first, last)).alias("missing_date"), "previous_date"
     )
+
+
+def daily_checks(ledger: Ledger, runs: Period, look_back: int) -> DataFrame:
+    """Every check of a report, item or org-day by the run of each day, and whether it ``failed``.
+
+    A run sees the reports dated ``look_back`` days ago or later, and their items, as far as they
+    were created by the end of its own day. An org-day has no ``side`` or ``record_id``.
+    """
+    recent = ledger.where(F.col("target_date") >= runs.start - timedelta(days=look_back))
+
+    def seen(rows: DataFrame, created: Column) -> DataFrame:
+        first = F.greatest(date_of(created), F.lit(runs.start))
+        last = F.least(F.date_add("target_date", look_back), F.lit(runs.end))
+        return rows.where(first <= last).withColumn("run_date", F.explode(F.sequence(first, last)))
+
+    def seen_items(book: Book) -> DataFrame:
+        heads = book.reports.select("report_id", *ORG_DAY, F.col("created_at").alias("opened_at"))
+        return seen(
+            book.likely_items.join(heads, "report_id"), F.greatest("created_at", "opened_at")
+        )
+
+    def judged(rows: DataFrame, checks: Mapping[str, str], *identity: str) -> DataFrame:
+        results = ", ".join(f"'{name}', {fails}" for name, fails in checks.items())
+        outcome = f"stack({len(checks)}, {results}) AS (check_name, failed)"
+        return rows.selectExpr("run_date", *ORG_DAY, *identity, outcome)
+
+    reports, items = seen(all_reports(recent), F.col("created_at")), recent.both_sides(seen_items)
+    sums = [F.sum(F.when(on_side(side), F.col("amount"))).alias(side) for side in SIDES]
+    org_days = stack([reports, items]).groupBy("run_date", *ORG_DAY).agg(*sums)
+    return stack(
+        [
+            judged(reports, REPORT_CHECKS, "side", "report_id AS record_id"),
+            judged(items, ITEM_CHECKS, "side", "item_id AS record_id"),
+            judged(org_days, ORG_DAY_CHECKS),
+        ]
+    )
+
+
+def check_counts(checks: DataFrame, runs: Period) -> DataFrame:
+    """Per run and kind of check, even one that saw nothing: how many were made and failed."""
+    names = F.lit([*REPORT_CHECKS, *ITEM_CHECKS, *ORG_DAY_CHECKS])
+    days = checks.sparkSession.range(1).select(F.explode(runs.dates()).alias("run_date"))
+    rows = stack([checks, days.withColumn("check_name", F.explode(names))])
+    return rows.groupBy("run_date", "check_name").agg(
+        F.count("failed").alias("checked"), F.count_if("failed").alias("findings")
+    )

@@ -93,3 +93,8 @@ def repair_profit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the ledger into active, archive and backup tiers, and count what is due for purging."""
     return maintenance.apply_retention(spark, data_dir, work_folder(spark, "tiers"), TODAY)
+
+
+def sales_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every sales item with the time during which it was valid."""
+    return change_log.write_item_history(spark, data_dir, work_folder(spark, "item-history"))

@@ -11,6 +11,7 @@ from marginbook.jobs import notifications
 from marginbook.operators import alerts
 from marginbook.operators.notifications import message_fields
 from marginbook.operators.profit import daily_profit
+from marginbook.operators.scopes import WHOLE_BUSINESS, first_scopes
 from marginbook.plans.defaults import DAILY_HISTORY, MONTH_TO_DATE, THIS_QUARTER, TODAY
 from marginbook.sources.lake import open_ledger
 
@@ -58,3 +59,10 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every org's seven-day mean profit against the seven days before, day by day."""
     return alerts.week_over_week(daily_profit(open_ledger(spark, data_dir)), TODAY)
+
+
+def scoped_period_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue this month's digest for the business, the first company and warehouse, and both."""
+    scopes = [WHOLE_BUSINESS, *first_scopes(open_ledger(spark, data_dir))]
+    target, start = work_folder(spark, "scoped-digests"), MONTH_TO_DATE.start
+    return notifications.queue_scoped_digests(spark, data_dir, target, start, TODAY, scopes)

@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.frames import work_folder
+from marginbook.jobs.audits import run_daily_audits
 from marginbook.operators import audits, constraints, quality, reconciliation
 from marginbook.operators.profit import daily_profit
 from marginbook.plans.defaults import (
@@ -118,3 +120,9 @@ def late_booking_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How items entered after a month's report have changed each company's finished months."""
     finished = open_ledger(spark, data_dir).where(F.col("target_date") < MONTH_TO_DATE.start)
     return reconciliation.late_bookings(finished)
+
+
+def daily_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily checks as of every day of this month, and count what each saw and found."""
+    target = work_folder(spark, "daily-audits")
+    return run_daily_audits(spark, data_dir, target, MONTH_TO_DATE.start, TODAY)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marginbook.frames import work_folder
 from marginbook.jobs import daily, exports, reports
 from marginbook.operators import entries, masters, presentation, profit, rollups, scopes, titles
-from marginbook.operators.scopes import ALL, Scope
+from marginbook.operators.numbering import number_rows
+from marginbook.operators.variance import profit_change_effects
 from marginbook.plans.defaults import LAST_30_DAYS, MONTH_TO_DATE, THIS_QUARTER, TODAY
 from marginbook.sources.lake import open_ledger
 
@@ -56,13 +57,7 @@ def period_profit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoped_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarter's report for the first company, the first warehouse, and both."""
-    ledger = open_ledger(spark, data_dir)
-    first_ids = [
-        F.coalesce(F.min(name), F.lit(ALL)) for name in ("company_id", "warehouse_base_id")
-    ]
-    both_masters = ledger.companies.unionByName(ledger.warehouses, allowMissingColumns=True)
-    company, warehouse = both_masters.agg(*first_ids).first()
-    chosen = [Scope(company, ALL), Scope(ALL, warehouse), Scope(company, warehouse)]
+    chosen = scopes.first_scopes(open_ledger(spark, data_dir))
     target = work_folder(spark, "scoped-reports")
     days = reports.write_period_reports(
         spark, data_dir, target, THIS_QUARTER.start, THIS_QUARTER.end, chosen
@@ -135,3 +130,20 @@ def org_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_grid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every combination of company and warehouse, and how much it is used."""
     return reports.write_org_usage(spark, data_dir, work_folder(spark, "org-usage"))
+
+
+def selected_orgs_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the last 30 days' trend and CSV for every second company and warehouse."""
+
+    def every_second(master: DataFrame) -> DataFrame:
+        ids = master.select(master.columns[0]).orderBy(master.columns[0])
+        return number_rows(ids, "place").where("place % 2 = 1").drop("place")
+
+    ledger, target = open_ledger(spark, data_dir), work_folder(spark, "selected-orgs")
+    chosen = every_second(ledger.companies), every_second(ledger.warehouses)
+    return exports.export_selected_orgs(spark, data_dir, target, LAST_30_DAYS.start, TODAY, *chosen)
+
+
+def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each company's profit moved in each finished month: volume, prices, costs or other."""
+    return profit_change_effects(open_ledger(spark, data_dir), before=MONTH_TO_DATE.start)
