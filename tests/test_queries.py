@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from marginbook.plans.catalog import all_queries
 from marginbook.plans.sql import equivalent_sql
@@ -22,10 +23,20 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def checked_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write``, since a job's real work lies in the plans it writes."""
+    assert_scalable(rows)
+    return DataFrameWriter(rows)
+
+
 def check(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark, folder)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     if name in WITH_SQL:
         assert_matches_sql(result, equivalent_sql(QUERIES[name]), folder)
     else:
@@ -41,12 +52,14 @@ def checks(request, spark, data_root, awkward_dir, tmp_path_factory):
         "empty": write_ledger(tmp_path_factory.mktemp("empty")),
     }
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(6)
+    pool, patch = ThreadPoolExecutor(6), pytest.MonkeyPatch()
+    patch.setattr(type(spark.range(0)), "write", property(checked_writer))
     yield {
         (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize(("name", "data"), CASES)
