@@ -66,6 +66,7 @@ MAX_RECORDS_PER_FILE = 100_000
 MAX_READ_BYTES = 2**21
 # The records that start within so many bytes of a file are read by the same task.
 STRETCH_BYTES = 2**22
+TASK_BYTES = 2**26
 
 
 class DamagedArchive(ValueError):
@@ -119,7 +120,11 @@ def read_records(selection: DataFrame, max_gap: int = 2**16) -> DataFrame:
     ``max_gap`` bytes apart are read together. A wrong length or digest raises ``DamagedArchive``.
     """
     positions = selection.select(*POSITION)
-    dealt = positions.repartition("file", F.expr(f"offset DIV {STRETCH_BYTES}"))
+    # Spark would size the tasks by the small index rows, not by the bytes that these stand for.
+    size = positions.agg(F.sum("length")).first()[0] or 0
+    cores = selection.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // TASK_BYTES, min(size // STRETCH_BYTES, 2 * cores)) + 1
+    dealt = positions.repartition(tasks, "file", F.expr(f"offset DIV {STRETCH_BYTES}"))
     ordered = dealt.sortWithinPartitions(*POSITION)
     return map_batches(ordered, partial(_read_ranges, max_gap), from_arrow_schema(RECORDS).toDDL())
 
