@@ -81,7 +81,7 @@ def identify_languages(
 
     ``address`` names a column of URLs, hosts or source names, and ``declared`` one of language
     tags. A row is accepted if its language is among ``wanted`` (default: all that the model knows)
-    with at least ``min_confidence``. Without ``keep_text``, texts are neither stored nor returned.
+    with at least ``min_confidence``. Without ``keep_text``, texts are not returned.
 
     A text that is null or has no letters is ``und`` with confidence 0. A text that no known
     language explains is ``und`` too, and ``und`` is never accepted. Null or unknown declarations
@@ -113,7 +113,9 @@ def identify_languages(
         .withColumn("odds", once(odds))
         .select("row", "host", _normalized(F.col("odds")).alias("votes"))
     )
-    voted = stored(voted, "language-votes")
+    if not keep_text:
+        # With their texts, rows are cheaper to score a second time than to store.
+        voted = stored(voted, "language-votes")
 
     prior = _refined(F.col("prior"), F.col("host_votes"), F.col("votes"))
     fused = voted.join(_host_priors(voted, len(names)), "host", "left").withColumn(
