@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     row has a label, no language is known and nothing stays.
     """
     rows = docs.select(whole_row(), "text", "source")
-    judged = identify_languages(rows, train_language_model(docs), address="source", keep_text=False)
+    judged = identify_languages(rows, train_language_model(docs), address="source")
     return unpacked(judged.where("accepted"))
 
 
