@@ -34,6 +34,7 @@ def test_a_grid_is_whole_when_its_options_need_several_lists(spark):
 
 def test_pages_bound_a_long_report_and_lose_no_item(ledger_of):
     ledger = ledger_of([Report("sales", (1, 1), "2024-01-01", [1] * 25)])
-    pages = nest_item_pages(ledger.sales, page_size=10).orderBy("first_item_id").collect()
-    assert max(page.item_count for page in pages) == 10
+    pages = nest_item_pages(ledger.sales, page_size=10).orderBy("page_no").collect()
+    assert [len(page.report_items) for page in pages] == [10, 10, 5]
+    assert {(page.page_count, page.item_count) for page in pages} == {(3, 25)}
     assert [item.id for page in pages for item in page.report_items] == list(range(1, 26))
