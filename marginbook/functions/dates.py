@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ SECONDS_PER_HOUR = 3600
 WEEK = 7
 # In the order of Spark's ``weekday``, which counts from Monday as 0.
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+# The first and the last day that get a partition of their own.
+FILING_SPAN = (date(2010, 1, 1), date(2059, 12, 31))
 
 
 def local_time(value: MomentLike) -> Column:
@@ -24,6 +28,15 @@ def date_of(moment: ColumnLike) -> Column:
     return as_column(moment).cast("date")
 
 
+def filing_day(day: ColumnLike) -> Column:
+    """The partition for an unchecked date: the date itself, or the nearer end of ``FILING_SPAN``.
+
+    However many years are mistyped, their rows then share two partitions.
+    """
+    first, last = map(F.lit, FILING_SPAN)
+    return F.least(F.greatest(as_column(day), first), last)
+
+
 def hour_start(moment: ColumnLike) -> Column:
     """The start of a local time's clock hour, also in an hour that the session's zone skips."""
     midnight = date_of(moment).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from marginbook.sources.ledger import MONTH
 from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store
 from marginbook.streaming import alerts, feed, items, profit
+from marginbook.streaming.runner import FILED_UNDER
 
 
 def _caught_up(
@@ -32,7 +33,8 @@ def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per org and day according to the feed."""
-    return _caught_up(profit.start_daily_profit, spark, data_dir).read(profit.POSTED_PROFIT)
+    days = _caught_up(profit.start_daily_profit, spark, data_dir).read(profit.POSTED_PROFIT)
+    return days.drop(FILED_UNDER)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every org's current seven-day alert level per day, according to the feed."""
     store = _caught_up(alerts.start_alert_monitor, spark, data_dir, today=TODAY)
-    return store.read(alerts.CURRENT_GRADES)
+    return store.read(alerts.CURRENT_GRADES).drop(FILED_UNDER)
 
 
 def stream_outlier_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,15 @@ from marginbook.periods import DateLike, as_date, date_or_today
 from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import ORG, ORG_DAY, POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.profit import POSTED_PROFIT, stage_postings, uncounted
-from marginbook.streaming.runner import CATCH_UP, Pace, commit_batch, start_stream
+from marginbook.streaming.profit import POSTED_PROFIT, stage_daily_profit, uncounted
+from marginbook.streaming.runner import (
+    CATCH_UP,
+    FILED_UNDER,
+    Pace,
+    commit_batch,
+    filed,
+    start_stream,
+)
 
 CURRENT_GRADES = "current_grades"
 RAISED_ALERTS = "raised_alerts"
@@ -114,26 +121,27 @@ def _regrade(
         )
 
     with cached(uncounted(batch, store, ORG_DAY)) as fresh:
-        stage_postings(store, fresh, POSTED_PROFIT, ORG_DAY, "target_date")
+        stage_daily_profit(store, fresh)
         posted = fresh.select("target_date").where(F.col("target_date") <= until).distinct()
         new_day = F.date_add(F.lit(graded_until + timedelta(days=1)), F.col("id").cast("int"))
         new_days = store.spark.range((until - graded_until).days).select(
             new_day.alias("target_date")
         )
         checks = stack([spread(posted, 0, WEEK - 1), new_days])
-        days = partition_values(checks, "target_date")
+        days = partition_values(filed(checks), FILED_UNDER)
 
         daily = store.read(
-            POSTED_PROFIT, partition_values(spread(checks, 1 - WEEK, 0), "target_date")
+            POSTED_PROFIT, partition_values(filed(spread(checks, 1 - WEEK, 0)), FILED_UNDER)
         )
         if until == graded_until:
             daily = daily.join(fresh.select(*ORG).distinct(), ORG, "left_semi")
-        due = F.col("check_date").cast("string").isin(days)
-        with cached(org_alerts(daily, until, thresholds).where(due)) as grades:
+        is_due = F.col("check_date") == F.col("due_date")
+        due = org_alerts(daily, until, thresholds).join(checks.toDF("due_date"), is_due, "semi")
+        with cached(filed(due, "check_date")) as grades:
             known = store.read(CURRENT_GRADES, days) if CURRENT_GRADES in store else grades.limit(0)
             before = known.select(*ORG_CHECK, F.col("alert_level").alias("previous_level"))
             changed = grades.join(before, ORG_CHECK, "left").where(
                 "alert_level IS DISTINCT FROM previous_level"
             )
-            current = store.upserting(CURRENT_GRADES, grades, ORG_CHECK, "check_date", days)
+            current = store.upserting(CURRENT_GRADES, grades, ORG_CHECK, FILED_UNDER, days)
             commit_batch(store, current, *announcing(changed))

@@ -15,7 +15,15 @@ from marginbook.sources.lake import open_ledger
 from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.runner import CATCH_UP, Pace, commit_batch, start_stream, unseen_postings
+from marginbook.streaming.runner import (
+    CATCH_UP,
+    FILED_UNDER,
+    Pace,
+    commit_batch,
+    filed,
+    start_stream,
+    unseen_postings,
+)
 
 ACCEPTED_POSTINGS = "accepted_postings"
 QUARANTINED_POSTINGS = "quarantined_postings"
@@ -35,14 +43,14 @@ def start_posting_ingest(
     """
 
     def step(batch: DataFrame, store: Store) -> None:
-        dated = batch.withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
-        layout = {ACCEPTED_POSTINGS: "target_date", QUARANTINED_POSTINGS: ARRIVAL_MONTH}
+        dated = filed(batch).withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
+        layout = {ACCEPTED_POSTINGS: FILED_UNDER, QUARANTINED_POSTINGS: ARRIVAL_MONTH}
         fresh = unseen_postings(dated, store, layout)
         with cached(postings.vet_postings(fresh, open_ledger(store.spark, source))) as vetted:
             accepted = F.col("verdict") == postings.ACCEPTED
             parts = {
                 ACCEPTED_POSTINGS: vetted.where(accepted).drop(ARRIVAL_MONTH),
-                QUARANTINED_POSTINGS: vetted.where(~accepted),
+                QUARANTINED_POSTINGS: vetted.where(~accepted).drop(FILED_UNDER),
             }
             writes = [Write(name, rows, layout[name], append=True) for name, rows in parts.items()]
             commit_batch(store, *writes)

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import cached
-from marginbook.functions.dates import date_of
+from marginbook.functions.dates import date_of, filing_day
 from marginbook.operators.postings import WAREHOUSE_HOUR, countable, posted_totals, posting_hour
 from marginbook.operators.profit import with_profit
 from marginbook.sources.schemas import ORG_DAY, POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
 from marginbook.streaming.runner import (
     CATCH_UP,
+    FILED_UNDER,
     Pace,
     accumulated,
     commit_batch,
+    filed,
     start_stream,
     unseen_postings,
 )
@@ -64,15 +66,21 @@ def stage_postings(
     )
 
 
+def stage_daily_profit(store: Store, fresh: DataFrame) -> None:
+    """Add ``uncounted`` postings to the profit per org and business day."""
+    stage_postings(store, filed(fresh), POSTED_PROFIT, [*ORG_DAY, FILED_UNDER], FILED_UNDER)
+
+
 def _update_days(batch: DataFrame, store: Store) -> None:
     with cached(uncounted(batch, store, ORG_DAY)) as fresh:
-        stage_postings(store, fresh, POSTED_PROFIT, ORG_DAY, "target_date")
+        stage_daily_profit(store, fresh)
     commit_batch(store)
 
 
 def _update_hours(batch: DataFrame, store: Store) -> None:
     key = [*WAREHOUSE_HOUR, HOUR_DATE]
-    timed = batch.withColumns({"hour_start": posting_hour(), HOUR_DATE: date_of(posting_hour())})
+    hour = posting_hour()
+    timed = batch.withColumns({"hour_start": hour, HOUR_DATE: filing_day(date_of(hour))})
     with cached(uncounted(timed, store, key)) as fresh:
         stage_postings(store, fresh, HOURLY_PROFIT, key, HOUR_DATE)
     commit_batch(store)

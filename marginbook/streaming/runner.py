@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import not_among, stack
+from marginbook.functions.dates import filing_day
 from marginbook.sources.store import Store, Write, partition_values
 from marginbook.sources.tables import stream_table
 
@@ -27,6 +28,8 @@ class Pace(NamedTuple):
 
 CATCH_UP = Pace()
 MERGE_EVERY = 4
+# The partition column of tables that are stored by a date from the feed.
+FILED_UNDER = "filed_under"
 
 
 def start_stream(
@@ -65,6 +68,11 @@ def commit_batch(store: Store, *writes: Write) -> None:
     store.commit(*[merge for merge in merges if merge.replacing])
 
 
+def filed(rows: DataFrame, date_column: str = "target_date") -> DataFrame:
+    """Add the partition that a row's date belongs in. The date itself stays as it was sent."""
+    return rows.withColumn(FILED_UNDER, filing_day(date_column))
+
+
 def unseen_postings(postings: DataFrame, store: Store, tables: Mapping[str, str]) -> DataFrame:
     """The distinct postings that none of the tables, given with their date partition, holds yet.
 
