@@ -6,9 +6,12 @@ tables. Every stage but the last returns the columns that it was given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook import build_session
 from marginbook.llm.decontamination import find_contamination
 from marginbook.llm.jaccard_join import drop_near_duplicates
 from marginbook.llm.language_id import identify_languages
@@ -17,7 +20,8 @@ from marginbook.llm.line_dedup import dedup_lines
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.queries import SEPARATOR_ID, corpus_table, default_tokenizer_file
 from marginbook.llm.rows import unpacked, whole_row
-from marginbook.llm.tasks import stored
+from marginbook.llm.tasks import step_settings, stored
+from marginbook.sources.store import Store, Write
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +83,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Publish each stage as a table of the store at ``target``, and return their numbers of rows.
+
+    A run that was stopped goes on after its last finished stage. A target belongs to one input:
+    ``ValueError`` is raised if files of the source were added, removed or rewritten in between.
+    """
+    store, docs = Store(spark, target), corpus_table(spark, source, "documents")
+    inputs = [_file_marks(docs), _file_marks(corpus_table(spark, source, "benchmark"))]
+    if store.notes.setdefault("corpus_inputs", inputs) != inputs:
+        raise ValueError(f"{target} was started from other input files; choose a new target")
+    for name, stage in STAGES:
+        if name not in store:
+            with step_settings(spark):
+                store.commit(Write(name, stage(spark, docs, source)))
+        docs = store.read(name)
+    return {name: store.read(name).count() for name, _ in STAGES}
+
+
+def _file_marks(table: DataFrame) -> int | None:
+    """One hash of the paths, sizes and times of a table's files. No column is read for it."""
+    marks = [f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time")]
+    files = table.select(F.xxhash64(*marks).alias("mark")).distinct()
+    return files.agg(F.bit_xor("mark")).first()[0]
+
+
+def main() -> None:
+    """Run the stages from the command line, and print how many rows each one returned."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--target", required=True, help="store that gets one table per stage")
+    options = parser.parse_args()
+    for name, rows in run_into(build_session(), options.source, options.target).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,15 +69,21 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder, free the shuffles that made them, and read them back.
 
     Later steps then survive lost executors, and a job holds one step's shuffle files at a time.
-    ``STEP_SETTINGS`` apply meanwhile, except those that the session has set itself.
     """
-    settings = rows.sparkSession.conf
+    with step_settings(rows.sparkSession):
+        return materialize(rows, label)
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_SETTINGS`` inside a ``with`` block, except those the session has set itself."""
+    settings = spark.conf
     with _lock:
         unset = [name for name in STEP_SETTINGS if settings.get(name, None) is None]
         for name in unset:
             settings.set(name, STEP_SETTINGS[name])
     try:
-        return materialize(rows, label)
+        yield
     finally:
         for name in unset:
             settings.unset(name)
