@@ -5,7 +5,8 @@ the whole corpus, the earliest occurrence of each stays, and the others are cut
 
 A passage that was pasted into the middle of a line is no unit, so runs of words are digested in the
 same way. They are picked by their content (winnowing, Schleimer et al. 2003), so every copy of a
-long enough passage yields the same runs wherever it stands.
+long enough passage yields the same runs wherever it stands. Picked runs stop a few words short of a
+passage's ends, so around the runs at the edge of a cut, passages are digested at every word.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.frames import measured
+from marginbook.frames import likely_among, measured
 from marginbook.llm.arrays import mix, ranges, span_hashes
 from marginbook.llm.rows import unpacked, whole_row
 from marginbook.llm.sieve import Entries, shared_entries
@@ -26,6 +27,8 @@ from marginbook.llm.tasks import stored
 from marginbook.llm.words import Texts, Words, folded_alphabet, split_words, text_runs
 
 OCCURRENCE = "key long, key_rest long, rank long, variant long, start int, end int"
+# The number of a run's first word in its text. Lines and paragraphs have ``NO_RUN`` instead.
+UNIT, NO_RUN = f"{OCCURRENCE}, word int", -1
 DIGEST, DOCUMENT = ["key", "key_rest"], ["rank", "variant"]
 LAST_RANK = 2**63 - 1
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -46,8 +49,9 @@ def dedup_substrings(
 
     A ``unit`` is a ``line``, or a ``paragraph`` between blank lines; it goes with the line breaks
     after it. Units with fewer than ``min_words`` words stay. Case, punctuation and spacing are
-    ignored. A repeated passage of at least ``passage_words`` words is cut wherever it stands,
-    except for up to a fifth of that many words at either end; ``None`` compares whole units only.
+    ignored. A repeated passage of at least ``passage_words`` words is cut from its first word to
+    its last, wherever it stands. One that is up to a fifth shorter may be cut too, and a still
+    shorter one never is. ``None`` compares whole units only.
 
     The occurrence with the smallest value in the integer column ``rank`` stays, then the earliest
     in its text. Null ranks come last, and ties go by a hash of id and text. Rows that agree in all
@@ -62,14 +66,14 @@ def dedup_substrings(
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = rows.select(*DOCUMENT, "row.text")
-    repeated = shared_entries(texts, units.entries, OCCURRENCE, expected=size // BYTES_PER_UNIT)
+    repeated = shared_entries(texts, units.entries, UNIT, expected=size // BYTES_PER_UNIT)
     repeated = stored(repeated, "repeated-units")
 
-    firsts = repeated.groupBy(*DIGEST).agg(F.min(F.struct(*DOCUMENT, "end")).alias("first"))
-    # In a text that repeats itself, what overlaps the first occurrence stays with it.
-    later = repeated.join(measured(firsts), DIGEST).where(
-        F.struct(*DOCUMENT, F.col("start").alias("end")) >= F.col("first")
-    )
+    later = _later(repeated)
+    if units.slack:
+        later = stored(later, "later-units")
+        ends = _later(_passages_at_edges(texts, repeated, later, units))
+        later = later.drop("word").unionByName(ends)
     cuts = later.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
     cut_out = F.arrow_udf(_cut_out, "text string, removed array<struct<start: int, end: int>>")
@@ -83,6 +87,40 @@ def dedup_substrings(
     )
 
 
+def _later(occurrences: DataFrame) -> DataFrame:
+    """All occurrences but the first of each digest."""
+    firsts = occurrences.groupBy(*DIGEST).agg(F.min(F.struct(*DOCUMENT, "end")).alias("first"))
+    # In a text that repeats itself, what overlaps the first occurrence stays with it.
+    after_first = F.struct(*DOCUMENT, F.col("start").alias("end")) >= F.col("first")
+    return occurrences.join(measured(firsts), DIGEST).where(after_first).drop("first")
+
+
+def _passages_at_edges(
+    texts: DataFrame, repeated: DataFrame, later: DataFrame, units: _Units
+) -> DataFrame:
+    """All occurrences of the repeated passages that may reach beyond the runs in ``later``.
+
+    Every copy of a passage holds the same picked run. If other cut runs cover both sides of that
+    run, nothing of the passage is left. Otherwise it is looked for wherever the run occurs.
+    """
+    in_text = Window.partitionBy(*DOCUMENT).orderBy("word")
+    before = F.count("*").over(in_text.rangeBetween(-units.run_words, -units.slack))
+    after = F.count("*").over(in_text.rangeBetween(units.slack, units.run_words))
+    is_run = F.col("word") != NO_RUN
+    sides = later.where(is_run).select("key", F.least(before, after).alias("neighbours"))
+    edges = sides.where("neighbours = 0").select("key").distinct()
+    anchors = stored(
+        repeated.where(is_run)
+        .join(measured(edges), "key", "left_semi")
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set("word").alias("anchors")),
+        "edge-runs",
+    )
+    expected = (anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0) * (units.slack + 1)
+    anchored = likely_among(texts, anchors, "variant").join(anchors, DOCUMENT)
+    return stored(shared_entries(anchored, units.passages, OCCURRENCE, expected), "edge-passages")
+
+
 @dataclass(frozen=True)
 class _Units:
     """Finds and digests the units of texts."""
@@ -97,22 +135,38 @@ class _Units:
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 1):
             raise ValueError("units and passages need at least one word")
 
+    @property
+    def slack(self) -> int:
+        """How many words a passage has beyond the run that stands for it."""
+        return (self.passage_words or 0) // 5
+
+    @property
+    def run_words(self) -> int:
+        return self.passage_words - self.slack
+
     def entries(self, batch: pa.RecordBatch) -> Iterator[Entries]:
+        """Every text's lines or paragraphs, and its picked runs."""
         for rows, texts in text_runs(batch["text"]):
             words = split_words(texts, folded_alphabet())
-            spans = [self._whole_units(texts, words)]
+            whole = _occurrences(batch[rows], texts, words, *self._whole_units(texts, words))
+            yield {**whole, "word": NO_RUN}
             if self.passage_words:
-                spans.append(self._runs(words))
-            starts, ends = np.concatenate(spans, axis=1)
-            word_spans = words.starts.searchsorted([starts, ends])
-            text = texts.bounds.searchsorted(starts, "right") - 1
-            yield {
-                "key": span_hashes(words.hashes, *word_spans),
-                "key_rest": span_hashes(mix(words.hashes), *word_spans),
-                **{name: batch[name][rows].to_numpy()[text] for name in DOCUMENT},
-                "start": starts - texts.bounds[text],
-                "end": np.minimum(ends, texts.bounds[text + 1] - 1) - texts.bounds[text],
-            }
+                firsts = self._runs(words)
+                spans = words.starts[firsts], words.ends[firsts + self.run_words - 1]
+                origins = words.bounds[words.bounds.searchsorted(firsts, "right") - 1]
+                yield {**_occurrences(batch[rows], texts, words, *spans), "word": firsts - origins}
+
+    def passages(self, batch: pa.RecordBatch) -> Iterator[Entries]:
+        """Every passage that holds one of the runs that begin at a text's ``anchors``."""
+        for rows, texts in text_runs(batch["text"]):
+            words, anchors = split_words(texts, folded_alphabet()), batch["anchors"][rows]
+            text = np.repeat(np.arange(len(texts)), anchors.value_lengths().to_numpy())
+            runs = words.bounds[text] + anchors.flatten().to_numpy()
+            lowest = np.maximum(runs - self.slack, words.bounds[text])
+            highest = np.minimum(runs, words.bounds[text + 1] - self.passage_words)
+            firsts = np.unique(ranges(lowest, highest - lowest + 1))
+            spans = words.starts[firsts], words.ends[firsts + self.passage_words - 1]
+            yield _occurrences(batch[rows], texts, words, *spans)
 
     def _whole_units(self, texts: Texts, words: Words) -> np.ndarray:
         """The starts and ends of the lines or paragraphs that have enough words."""
@@ -124,9 +178,8 @@ class _Units:
         return np.stack([bounds[:-1], bounds[1:]])[:, long_enough]
 
     def _runs(self, words: Words) -> np.ndarray:
-        """The starts and ends of the runs that have the smallest hash within some passage."""
-        choices = self.passage_words // 5 + 1
-        width = self.passage_words - choices + 1
+        """The first words of the runs that have the smallest hash within some passage."""
+        choices, width = self.slack + 1, self.run_words
         counts = np.diff(words.bounds)
         counts = np.where(counts >= self.passage_words, counts - width + 1, 0)
         firsts = ranges(words.bounds[:-1], counts)
@@ -137,7 +190,22 @@ class _Units:
         smallest, picked = np.minimum.reduce(options), np.zeros(len(firsts), bool)
         for step, option in enumerate(options):
             picked[step : step + passages] |= within_text & (option == smallest)
-        return np.stack([words.starts[firsts[picked]], words.ends[firsts[picked] + width - 1]])
+        return firsts[picked]
+
+
+def _occurrences(
+    rows: pa.RecordBatch, texts: Texts, words: Words, starts: np.ndarray, ends: np.ndarray
+) -> Entries:
+    """The digests of some spans of characters, each with its document and its offsets there."""
+    word_spans = words.starts.searchsorted([starts, ends])
+    text = texts.bounds.searchsorted(starts, "right") - 1
+    return {
+        "key": span_hashes(words.hashes, *word_spans),
+        "key_rest": span_hashes(mix(words.hashes), *word_spans),
+        **{name: rows[name].to_numpy()[text] for name in DOCUMENT},
+        "start": starts - texts.bounds[text],
+        "end": np.minimum(ends, texts.bounds[text + 1] - 1) - texts.bounds[text],
+    }
 
 
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:

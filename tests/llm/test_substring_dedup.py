@@ -3,9 +3,11 @@
 import random
 import re
 
+import pytest
+
 from marginbook.llm.substring_dedup import dedup_substrings
 from tests.compare import assert_rows
-from tests.llm.corpus import collect, prose, table
+from tests.llm.corpus import collect, prose, table, words
 
 
 def test_lines_against_a_plain_scan_in_the_order_of_rank(spark):
@@ -49,8 +51,39 @@ def test_a_passage_inside_a_line_is_always_found_and_clean_texts_are_left_alone(
     texts = [f"{prose(rng, rng.randint(1, 90))} {each} {prose(rng, 9)}" for each in passages * 2]
     for row in collect(dedup_substrings(table(spark, list(enumerate(texts))))):
         cuts = [texts[row.doc_id][start:end] for start, end in row.removed]
-        assert len(cuts) == (row.doc_id >= 40)
-        assert all(cut in passages[row.doc_id - 40] and len(cut.split()) >= 40 for cut in cuts)
+        assert cuts == ([passages[row.doc_id - 40]] if row.doc_id >= 40 else [])
+
+
+def repeated_words(texts: list[list[str]], width: int) -> list[set[int]]:
+    """Per text, the words inside any ``width`` words that occurred in full before them."""
+    first_ends, found = {}, [set() for _ in texts]
+    for number, text in enumerate(texts):
+        for start in range(len(text) - width + 1):
+            end = start + width
+            if first_ends.setdefault(tuple(text[start:end]), (number, end)) <= (number, start):
+                found[number].update(range(start, end))
+    return found
+
+
+@pytest.mark.parametrize("width", [4, 20, 50])
+def test_overlapping_excerpts_against_a_scan_of_all_passages(spark, width):
+    rng = random.Random(width)
+    sources = [words(rng, 6 * width) for _ in range(12)]
+
+    def excerpt() -> list[str]:
+        start = rng.randrange(5 * width)
+        own = words(rng, rng.choice([0, 1, width]))
+        return own + rng.choice(sources)[start : start + rng.randint(width // 2, 3 * width)]
+
+    texts = [excerpt() + excerpt() for _ in range(150)]
+    docs = table(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    result = collect(dedup_substrings(docs, min_words=10 * width, passage_words=width))
+    required, allowed = repeated_words(texts, width), repeated_words(texts, width - width // 5)
+    assert len(result) == len(texts) and sum(map(bool, required)) > 50
+    for row in result:
+        starts = [word.start() for word in re.finditer(r"\w+", " ".join(texts[row.doc_id]))]
+        cut = {n for n, at in enumerate(starts) if any(a <= at < b for a, b in row.removed)}
+        assert required[row.doc_id] <= cut <= allowed[row.doc_id]
 
 
 def test_odd_rows(spark):
