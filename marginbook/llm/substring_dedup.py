@@ -75,12 +75,14 @@ def dedup_substrings(
         ends = _later(_passages_at_edges(texts, repeated, later, units))
         later = later.drop("word").unionByName(ends)
     cuts = later.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    # Storing the cuts frees the digests' shuffles before the texts are moved.
+    cuts = stored(cuts, "cuts")
 
     cut_out = F.arrow_udf(_cut_out, "text string, removed array<struct<start: int, end: int>>")
     affected_text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     result = cut_out.asNondeterministic()(affected_text, "cuts")
     return unpacked(
-        rows.join(measured(cuts), DOCUMENT, "left").withColumn("result", result),
+        rows.join(cuts, DOCUMENT, "left").withColumn("result", result),
         text=F.coalesce("result.text", "row.text"),
         removed=F.col("result.removed"),
         removed_chars=F.coalesce(F.length(affected_text) - F.length("result.text"), F.lit(0)),
