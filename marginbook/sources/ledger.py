@@ -44,7 +44,7 @@ def stored_columns(table: str) -> list[Column]:
 class Book:
     """One side's reports and items, with the shared columns of ``schemas.REPORT`` and ``ITEM``.
 
-    In a ``narrowed`` book, the reports are filtered but the items are not.
+    Filters apply to the reports only. In a ``narrowed`` book, they may have left few of them.
     """
 
     side: str
@@ -146,20 +146,26 @@ class Ledger:
         return self._with_reports(keep) if lists else self
 
     def titled(self, code: str) -> Ledger:
-        """Keep the reports of one kind of work. Each side looks the code up in its own titles."""
+        """Keep the reports of one kind of work. Each side looks the code up in its own titles.
+
+        There are only a few titles, so one of them alone keeps too many reports for it to pay to
+        send their ids to the items. Together with a period or a scope, they are still sent.
+        """
 
         def keep(side: str, reports: DataFrame) -> DataFrame:
             titles = self.titles(side).where(code_key("title_code") == code)
             title_id = reports[stored_name(REPORTS[side], "title_id")]
             return reports.join(titles, title_id == titles["title_id"], "left_semi")
 
-        return self._with_reports(keep)
+        return self._with_reports(keep, self._narrowed)
 
-    def _with_reports(self, transform: Callable[[str, DataFrame], DataFrame]) -> Ledger:
+    def _with_reports(
+        self, transform: Callable[[str, DataFrame], DataFrame], narrowed: bool = True
+    ) -> Ledger:
         sides = {table: side for side, table in REPORTS.items()}
 
         def read(name: str) -> DataFrame:
             rows = self.table(name)
             return transform(sides[name], rows) if name in sides else rows
 
-        return Ledger(read, narrowed=True)
+        return Ledger(read, narrowed)

@@ -150,3 +150,13 @@ def test_pages_go_by_position_and_carry_the_whole_reports_totals(ledger_of):
         (2, 3, 3, (77,), 5, 50),
         (3, 1, 1, (), 0, 0),
     ]
+
+
+def test_report_ids_are_sent_to_the_items_for_a_period_or_scope_but_not_for_a_title(worked):
+    def sends_ids(ledger) -> bool:
+        return "LeftSemi" in plan_of(ledger.sales.likely_items)
+
+    shipments = worked.titled("shipment")
+    assert not sends_ids(shipments)
+    assert sends_ids(shipments.between(WINDOW)) and sends_ids(shipments.scoped([1]))
+    assert sends_ids(worked.between(WINDOW).titled("shipment"))
