@@ -23,6 +23,9 @@ from marginbook.llm.rows import unpacked, whole_row
 from marginbook.llm.tasks import step_settings, stored
 from marginbook.sources.store import Store, Write
 
+# So many words in a row give a benchmark item away, even without the rest of it.
+FRAGMENT_WORDS = 13
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are confidently in one of the languages that ``lang`` names anywhere.
@@ -38,11 +41,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that nearly repeat earlier ones, with ``n_chars`` up to date.
 
-    A document goes if it consisted of such lines. Null and empty texts pass unchanged.
+    A document goes if it consisted of such lines. Null and empty texts pass unchanged. So does a
+    text with benchmark material: without some of its lines, decontamination might not know it.
     """
     cleaned = dedup_lines(docs.select(whole_row(), "doc_id", "text"))
     left = cleaned.where("kept_lines > 0 OR removed_lines = 0")
-    return unpacked(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    uncut = F.when(F.col("removed_lines") > 0, F.col("row.text"))
+    texts = left.select("row", F.col("text").alias("rest"), uncut.alias("text"))
+    searched = _search_benchmark(spark, texts, sf_dir)
+    text = F.when(F.col("contaminated"), F.col("row.text")).otherwise(F.col("rest"))
+    return unpacked(searched, text=text, n_chars=F.length(text).cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +62,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's ``benchmark``; null texts hold none."""
-    benchmark = corpus_table(spark, sf_dir, "benchmark")
-    searched = find_contamination(docs.select(whole_row(), "text"), benchmark)
+    """The documents that hold neither an item of the folder's ``benchmark`` nor a fragment of one.
+
+    A fragment is any ``FRAGMENT_WORDS`` words in a row, even lightly edited. Null texts hold none.
+    """
+    searched = _search_benchmark(spark, docs.select(whole_row(), "text"), sf_dir)
     return unpacked(searched.where("NOT contaminated"))
 
 
+def _search_benchmark(spark: SparkSession, texts: DataFrame, sf_dir: str) -> DataFrame:
+    benchmark = corpus_table(spark, sf_dir, "benchmark")
+    return find_contamination(texts, benchmark, fragment_words=FRAGMENT_WORDS)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids as pieces of sequences of 2,048; a null text is the separator alone."""
     return pack_documents(docs, default_tokenizer_file(), SEPARATOR_ID)

@@ -2,7 +2,7 @@
 
 Item-sized windows of each document are embedded by CGK walks and looked up by sampled signatures
 (see ``cgk``), with as many repetitions as the target recall takes. Every collision is then verified
-by the exact edit distance between the whole item and the text around the window.
+by the exact edit distance between the item, or a fragment of it, and the text around the window.
 
 Windows with too few of the benchmark's word pairs to be near any item are not embedded; that loses
 no match. The benchmark travels to the documents, so no document is shuffled.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import HASH_BASE, bounds_of
+from marginbook.llm.arrays import HASH_BASE, bounds_of, ranges
 from marginbook.llm.cgk import MAX_WINDOW_WORDS, HashFilter, WindowIndex
 from marginbook.llm.edit_distance import best_match
 from marginbook.llm.rows import unpacked, whole_row
@@ -40,6 +40,7 @@ def find_contamination(
     max_edit_rate: float = 0.2,
     target_recall: float = 0.95,
     chars_per_pass: int = 4_000_000,
+    fragment_words: int | None = None,
 ) -> DataFrame:
     """Every row with ``contaminated`` and its ``matches`` among the benchmark's items.
 
@@ -49,6 +50,9 @@ def find_contamination(
     offsets ``start`` and ``end`` of the closest passage found; matches are in the order of the
     text.
 
+    With ``fragment_words``, every run of so many words of an item is searched for in the same way.
+    A text that does not hold the whole item then matches it by the closest such fragment.
+
     Nothing false is reported and unedited items are always found. Items at the very limit are found
     with about ``target_recall`` or better, closer ones more surely. The benchmark is sent out in
     parts of about ``chars_per_pass``, each of which takes one pass over the documents.
@@ -59,11 +63,14 @@ def find_contamination(
     """
     if not 0 <= max_edit_rate <= 0.25 or not 0 < target_recall < 1:
         raise ValueError("need a max_edit_rate from 0 to 0.25 and a target_recall between 0 and 1")
+    if fragment_words is not None and fragment_words < 1:
+        raise ValueError("a fragment needs at least one word")
+    settings = max_edit_rate, target_recall, fragment_words
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("id"))
     passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / chars_per_pass)
 
     def matches_of(part: DataFrame) -> Column:
-        index = _ItemIndex(sorted(map(tuple, part.collect())), max_edit_rate, target_recall)
+        index = _ItemIndex(sorted(map(tuple, part.collect())), *settings)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         return per_text(
             docs.sparkSession, lambda texts: shared.value.search(texts), F.col("row.text"), MATCHES
@@ -88,12 +95,26 @@ class _ItemIndex:
 
     The embedding blurs with the number of edits, so an item longer than the widest window is
     indexed as several equal pieces. One of them has at most its even share of the edits.
+
+    Fragments are further items, numbered after the whole ones. ``owners`` says whose they are.
     """
 
-    def __init__(self, items: Sequence[tuple[str, int]], edit_rate: float, recall: float) -> None:
+    def __init__(
+        self,
+        items: Sequence[tuple[str, int]],
+        edit_rate: float,
+        recall: float,
+        fragment_words: int | None = None,
+    ) -> None:
         self.ids = [item_id for _, item_id in items]
         words = split_words(Texts([text for text, _ in items]), folded_alphabet())
-        self.words, self.bounds, self.sizes = words.hashes, words.bounds, np.diff(words.bounds)
+        self.words, self.firsts, self.sizes = words.hashes, words.bounds[:-1], np.diff(words.bounds)
+        self.owners = np.arange(len(items))
+        if fragment_words:
+            counts = np.where(self.sizes > fragment_words, self.sizes - fragment_words + 1, 0)
+            self.owners = np.append(self.owners, np.repeat(self.owners, counts))
+            self.firsts = np.append(self.firsts, ranges(self.firsts, counts))
+            self.sizes = np.append(self.sizes, np.full(counts.sum(), fragment_words))
         self.allowed = np.floor(np.round(self.sizes * edit_rate, 6)).astype(int)
         self.pairs = HashFilter(_word_pairs(self.words))
 
@@ -106,29 +127,35 @@ class _ItemIndex:
         self.indexes = []
         for width, listed in pieces.items():
             item, offset, edits = np.array(listed).T
-            passages = self.words[(self.bounds[item] + offset)[:, None] + np.arange(width)]
+            passages = self.words[(self.firsts[item] + offset)[:, None] + np.arange(width)]
             self.indexes.append((WindowIndex(passages, int(edits.max()), recall), item, offset))
 
     def search(self, texts: Texts) -> pa.Array:
         """Per text, the closest verified passage for each item."""
         words = split_words(texts, folded_alphabet())
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        found_whole: set[tuple[int, int]] = set()
         for item, low, high in self._suspect_regions(words.hashes):
-            pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
+            owner = int(self.owners[item])
+            pattern = self.words[self.firsts[item] :][: self.sizes[item]].tolist()
             first_text = words.bounds.searchsorted(low, "right") - 1
             for text in range(first_text, words.bounds.searchsorted(high)):
+                if item != owner and (text, owner) in found_whole:
+                    continue
                 region = slice(max(low, words.bounds[text]), min(high, words.bounds[text + 1]))
                 passage = words.hashes[region].tolist()
                 if sum(map(set(passage).__contains__, pattern)) < len(pattern) - self.allowed[item]:
                     continue
                 edits, start, end = best_match(pattern, passage)
-                if edits <= self.allowed[item] and edits < best[text].get(item, [math.inf])[-1]:
+                if edits <= self.allowed[item] and edits < best[text].get(owner, [math.inf])[-1]:
                     span = words.starts[region][start], words.ends[region][end - 1]
-                    best[text][item] = self.ids[item], *(span - texts.bounds[text]), edits
+                    best[text][owner] = self.ids[owner], *(span - texts.bounds[text]), edits
+                    if item == owner:
+                        found_whole.add((text, owner))
         return pa.array([list(found.values()) for found in best], pa.list_(MATCH_TYPE))
 
     def _suspect_regions(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items, each with ranges of words around the windows that collide with it."""
+        """Items in order, each with ranges of words around the windows that collide with it."""
         known = self.pairs.may_hold(_word_pairs(words))
         known_before = bounds_of(np.pad(known, (0, MAX_WINDOW_WORDS)))
         regions = []
@@ -141,7 +168,11 @@ class _ItemIndex:
             margin = 2 * self.allowed[item] + index.width // 2
             low = np.maximum(origin - margin, 0)
             high = np.minimum(origin + self.sizes[item] + margin, len(words))
-            regions += zip(item.tolist(), low.tolist(), high.tolist())
+            likely = item < len(self.ids)
+            if not likely.all():
+                rest = ~likely
+                likely[rest] = self._has_enough_words(words, item[rest], low[rest], high[rest])
+            regions += zip(item[likely].tolist(), low[likely].tolist(), high[likely].tolist())
 
         merged: list[list[int]] = []
         for item, low, high in sorted(regions):
@@ -150,3 +181,11 @@ class _ItemIndex:
             else:
                 merged.append([item, low, high])
         return map(tuple, merged)
+
+    def _has_enough_words(
+        self, words: np.ndarray, fragments: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """Rules out at once the many ranges that lack more of a fragment's words than allowed."""
+        nearby = words.take(low + np.arange((high - low).max())[:, None], mode="clip")
+        patterns = self.words[self.firsts[fragments] + np.arange(self.sizes[fragments[0]])[:, None]]
+        return sum((nearby != word).all(axis=0) for word in patterns) <= self.allowed[fragments]

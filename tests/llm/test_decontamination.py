@@ -61,6 +61,22 @@ def test_odd_rows_with_a_benchmark_in_several_parts(spark):
     )
 
 
+def test_every_fragment_is_found_and_the_whole_item_comes_first(spark):
+    rng = random.Random(13)
+    item = words(rng, 50)
+    # The edits to the quotes are made up for the test.
+    quotes = [(item[start : start + 13], 0) for start in range(38)]
+    quotes += [([*item[5:11], "x", *item[12:18]], 1), ([*item[:20], "x", *item[21:]], 1)]
+    texts = [f"{prose(rng, 9)} {' '.join(quote)} {prose(rng, 9)}" for quote, _ in quotes]
+    docs = table(spark, [*enumerate(texts), (None, " ".join(item[:10]))])
+    benchmark = table(spark, [(7, " ".join(item)), (8, "a short one"), (9, "")], ITEMS)
+    found = {
+        row.doc_id: [(m.item_id, row.text[m.start : m.end].split(), m.edits) for m in row.matches]
+        for row in collect(find_contamination(docs, benchmark, fragment_words=13))
+    }
+    assert found == {None: [], **{n: [(7, *quote)] for n, quote in enumerate(quotes)}}
+
+
 def test_empty_tables(spark):
     docs, items = table(spark, [(1, "some text")]), table(spark, [(1, "some text")], ITEMS)
     assert find_contamination(table(spark, []), items).collect() == []

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -48,6 +49,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+@pytest.mark.parametrize("line_words", [(15, 20, 15), (6, 20, 5)])
+def test_an_item_of_three_lines_goes_with_every_document_that_quotes_it(
+    spark, tmp_path, line_words
+):
+    # The benchmark item and the documents are made up for the test.
+    rng = random.Random(22)
+    item, footer = "\n".join(prose(rng, count) for count in line_words), prose(rng, 9)
+    quotes = {1: item, 2: item, 3: " ".join(item.split()[3:16]), 4: prose(rng, 30)}
+    bodies = {n: f"{prose(rng, 60)} {quote} {prose(rng, 60)}" for n, quote in quotes.items()}
+    table(spark, [(1, item)], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(n, f"{body}\n{footer}", None, None, None) for n, body in bodies.items()]
+    docs = table(spark, rows, DOCUMENTS)
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+    assert [(row.doc_id, row.text) for row in collect(docs)] == [(4, bodies[4])]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
