@@ -124,5 +124,5 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the long lines and passages that occur earlier, and their offsets."""
+    """Every document without the lines and long passages that occur earlier, and their offsets."""
     return dedup_substrings(corpus_table(spark, folder, "documents").select("doc_id", "text"))

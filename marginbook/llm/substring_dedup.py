@@ -38,7 +38,7 @@ BYTES_PER_UNIT = 40
 def dedup_substrings(
     docs: DataFrame,
     unit: str = "line",
-    min_words: int = 20,
+    min_words: int = 1,
     passage_words: int | None = 50,
     rank: str = "doc_id",
 ) -> DataFrame:
@@ -48,10 +48,10 @@ def dedup_substrings(
     text, and ``removed_chars`` is their total length.
 
     A ``unit`` is a ``line``, or a ``paragraph`` between blank lines; it goes with the line breaks
-    after it. Units with fewer than ``min_words`` words stay. Case, punctuation and spacing are
-    ignored. A repeated passage of at least ``passage_words`` words is cut from its first word to
-    its last, wherever it stands. One that is up to a fifth shorter may be cut too, and a still
-    shorter one never is. ``None`` compares whole units only.
+    after it. Every unit with a word is compared, unless ``min_words`` asks for more. Case,
+    punctuation and spacing are ignored. A repeated passage of at least ``passage_words`` words is
+    cut from its first word to its last, wherever it stands. One that is up to a fifth shorter may
+    be cut too, and a still shorter one only as a unit. ``None`` compares whole units only.
 
     The occurrence with the smallest value in the integer column ``rank`` stays, then the earliest
     in its text. Null ranks come last, and ties go by a hash of id and text. Rows that agree in all

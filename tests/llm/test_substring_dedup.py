@@ -37,6 +37,13 @@ def test_lines_against_a_plain_scan_in_the_order_of_rank(spark):
         assert restored == texts[row.n] and row.removed_chars == len(restored) - len(row.text)
 
 
+def test_repeated_lines_are_cut_however_short_or_rare(spark):
+    texts = ["All rights reserved.\nHome\n\none", "all rights reserved\n\ntwo\nHOME", "one", "two 2"]
+    result = dedup_substrings(table(spark, list(enumerate(texts))))
+    expected = [texts[0], "\ntwo\n", "", "two 2"]
+    assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_paragraphs_are_equal_however_their_lines_break(spark):
     rows = [
         (1, "one two\nthree four\n\nfive six seven"), (2, "one two\n \nOne\ntwo three four\n\nend")
