@@ -1,9 +1,9 @@
 """Removing repeated and nearly repeated lines with a segment-partition edit join.
 
-A line is cut into ``max_edits + 1`` segments. That many edits cannot touch them all, so a similar
-line contains one segment unchanged and only slightly shifted (Pass-Join, Li et al. 2011). Segments
-are indexed by length band and position; each line probes the few substrings that could be such a
-segment of a line no longer than itself. Candidates are verified by banded bit-parallel edit
+A line is cut into one segment more than it is allowed edits. These cannot touch them all, so a
+similar line contains one segment unchanged and only slightly shifted (Pass-Join, Li et al. 2011).
+Segments are indexed by length band and position; each line probes the few substrings that could be
+such a segment of a line no longer than itself. Candidates are verified by banded bit-parallel edit
 distance.
 """
 
@@ -23,7 +23,7 @@ from marginbook.llm.linking import BLOCK_ITEMS, similarity_classes
 from marginbook.llm.rows import document_key, once, unpacked, whole_row
 from marginbook.llm.sieve import Entries, shared_entries
 from marginbook.llm.tasks import stored
-from marginbook.llm.words import text_runs
+from marginbook.llm.words import Texts, text_runs
 
 PADDING = " \t\r"
 # Lengths that agree in this many leading bits form a band, and are cut at the same places.
@@ -34,8 +34,8 @@ HISTOGRAM_BINS = 64
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 3,
-    min_chars: int = 10,
-    min_near_chars: int = 30,
+    min_chars: int = 1,
+    full_edits_chars: int = 30,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Every row with only the lines that come first in their class (see ``line_classes``).
@@ -45,7 +45,7 @@ def dedup_lines(
     ids come last. Null and empty texts stay as they are. Rows with the same id and text are one
     document, and all get its result. An empty table gives an empty table.
     """
-    classes = line_classes(docs, max_edits, min_chars, min_near_chars, block_items)
+    classes = line_classes(docs, max_edits, min_chars, full_edits_chars, block_items)
     firsts = classes.groupBy("class_id").agg(F.min("first").alias("first")).select("first.*")
     kept = firsts.groupBy("document").agg(F.collect_list("line_no").alias("kept"))
     rows = (
@@ -69,18 +69,20 @@ def dedup_lines(
 def line_classes(
     docs: DataFrame,
     max_edits: int = 3,
-    min_chars: int = 10,
-    min_near_chars: int = 30,
+    min_chars: int = 1,
+    full_edits_chars: int = 30,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Each distinct ``line`` with its ``copies``, its ``first`` occurrence and its ``class_id``.
 
     Lines end at line feeds, lose outer spaces, tabs and carriage returns, and need ``min_chars``
-    characters. Two lines of at least ``min_near_chars`` are linked if at most ``max_edits``
-    characters must be inserted, deleted or replaced. A class is all that links reach.
+    characters. Two lines of at least ``full_edits_chars`` are linked if at most ``max_edits``
+    characters must be inserted, deleted or replaced. Below that, the edits shrink in proportion to
+    the shorter line, rounded down: by default one per ten characters. A class is all that links
+    reach.
     """
-    if not 0 <= 2 * max_edits < min_near_chars or min_chars < 1:
-        raise ValueError("need max_edits >= 0, min_near_chars > 2 * max_edits and min_chars >= 1")
+    if not 0 <= 2 * max_edits < full_edits_chars or min_chars < 1:
+        raise ValueError("need 0 <= 2 * max_edits < full_edits_chars and min_chars >= 1")
     lines = (
         docs.select(document_key(), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -95,7 +97,7 @@ def line_classes(
 
     entries = shared_entries(
         distinct.select("id", "line"),
-        partial(_segment_entries, max_edits, min_near_chars),
+        partial(_segment_entries, max_edits, full_edits_chars),
         "key long, id long, primary boolean",
         expected=distinct.count() * len(_probes(max_edits)),
     )
@@ -105,7 +107,8 @@ def line_classes(
     )
     contents = distinct.selectExpr("id", "line AS content", "copies AS weight")
     items = stored(stored(keys, "line-keys").join(contents, "id"), "line-candidates")
-    roots = similarity_classes(items, partial(_LineVerifier, max_edits), block_items)
+    verifier_of = partial(_LineVerifier, max_edits, full_edits_chars)
+    roots = similarity_classes(items, verifier_of, block_items)
     return distinct.join(roots, "id", "left").select(
         "line", "copies", "first", F.coalesce("root", "id").alias("class_id")
     )
@@ -130,32 +133,54 @@ def _band_of(lengths: np.ndarray) -> np.ndarray:
     return lengths >> dropped_bits << dropped_bits
 
 
-def _segment_entries(max_edits: int, min_chars: int, batch: pa.RecordBatch) -> Iterator[Entries]:
+def _allowed_edits(max_edits: int, full_edits_chars: int, lengths: np.ndarray | int) -> np.ndarray:
+    """How many edits a line of each length may be from a line that is no shorter."""
+    return np.minimum(lengths, full_edits_chars) * max_edits // full_edits_chars
+
+
+def _segment_entries(
+    max_edits: int, full_edits_chars: int, batch: pa.RecordBatch
+) -> Iterator[Entries]:
     """Every line's probes. Those that are its own segments, and so its index keys, are primary."""
-    segment, shift = _probes(max_edits).T
     for rows, texts in text_runs(batch["line"]):
-        lengths = np.diff(texts.bounds) - 1
-        partner_lengths = lengths[:, None] - np.arange(max_edits + 1)
-        bands = _band_of(partner_lengths)
-        line, gap = np.nonzero((partner_lengths >= min_chars) & (np.diff(bands, prepend=0) != 0))
-        band = bands[line, gap, None]
-        starts = band * segment // (max_edits + 1) + shift
-        ends = band * (segment + 1) // (max_edits + 1) + shift
-        fits = (starts >= 0) & (ends <= lengths[line, None])
-        origin = texts.bounds[line, None]
-        content = span_hashes(texts.codes, (origin + starts)[fits], (origin + ends)[fits])
-        yield {
-            "key": content + mix((band * (max_edits + 1) + segment)[fits]),
-            "id": np.repeat(batch["id"][rows].to_numpy()[line], fits.sum(axis=1)),
-            "primary": ((gap[:, None] == 0) & (shift == 0))[fits],
-        }
+        partner_lengths = np.diff(texts.bounds)[:, None] - 1 - np.arange(max_edits + 1)
+        allowed = _allowed_edits(max_edits, full_edits_chars, partner_lengths)
+        bands = np.where(allowed >= np.arange(max_edits + 1), _band_of(partner_lengths), 0)
+        ids = batch["id"][rows].to_numpy()
+        # Lines are distinct here, so one that is allowed no edit has no partner.
+        parts = [
+            _band_entries(edits, texts, ids, np.where(allowed == edits, bands, 0))
+            for edits in range(min(1, max_edits), max_edits + 1)
+        ]
+        yield {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _band_entries(edits: int, texts: Texts, ids: np.ndarray, bands: np.ndarray) -> Entries:
+    """The probes for partners that are allowed so many edits.
+
+    ``bands[line, gap]`` is the band of such partners that are ``gap`` shorter, or 0 for none.
+    """
+    segment, shift = _probes(edits).T
+    lengths = np.diff(texts.bounds) - 1
+    line, gap = np.nonzero((bands > 0) & (np.diff(bands, prepend=0) != 0))
+    band = bands[line, gap, None]
+    starts = band * segment // (edits + 1) + shift
+    ends = band * (segment + 1) // (edits + 1) + shift
+    fits = (starts >= 0) & (ends <= lengths[line, None])
+    origin = texts.bounds[line, None]
+    content = span_hashes(texts.codes, (origin + starts)[fits], (origin + ends)[fits])
+    return {
+        "key": content + mix((band * (edits + 1) + segment)[fits]),
+        "id": np.repeat(ids[line], fits.sum(axis=1)),
+        "primary": ((gap[:, None] == 0) & (shift == 0))[fits],
+    }
 
 
 class _LineVerifier:
     """Rules lines out by their character counts, and checks the rest by edit distance."""
 
-    def __init__(self, max_edits: int, lines: list[str]) -> None:
-        self.max_edits, self.lines = max_edits, lines
+    def __init__(self, max_edits: int, full_edits_chars: int, lines: list[str]) -> None:
+        self.allowed, self.lines = partial(_allowed_edits, max_edits, full_edits_chars), lines
         self.histograms = np.array([self._histogram(line) for line in lines], np.int32)
 
     @staticmethod
@@ -168,7 +193,8 @@ class _LineVerifier:
 
     def shortlist(self, content: str, places: np.ndarray) -> np.ndarray:
         apart = np.abs(self.histograms[places] - self._histogram(content)).sum(axis=1)
-        return places[apart <= 2 * self.max_edits]
+        return places[apart <= 2 * self.allowed(len(content))]
 
     def confirm(self, content: str, place: int) -> bool:
-        return banded_distance(content, self.lines[place], self.max_edits) <= self.max_edits
+        limit = int(self.allowed(min(len(content), len(self.lines[place]))))
+        return banded_distance(content, self.lines[place], limit) <= limit

@@ -21,16 +21,17 @@ def test_a_line_probes_a_segment_of_every_shorter_line_within_reach(max_edits):
         assert set(indexed) & set(entries["key"][entries["id"] == 1])
 
 
-def test_only_the_first_line_of_each_class_stays(spark):
+@pytest.mark.parametrize("lengths", [(28, 40), (8, 28)])
+def test_only_the_first_line_of_each_class_stays(spark, lengths):
     rng = random.Random(3)
-    originals = [rng.choices("abcé", k=rng.randint(28, 40)) for _ in range(10)]
+    originals = [rng.choices("abcé", k=rng.randint(*lengths)) for _ in range(10)]
     # One family holds over a third of the lines, and many times what fits a block.
     families = rng.choices(originals, [6] + [1] * 9, k=180)
     lines = ["".join(edited(rng, line, rng.randint(0, 5), "abcé")) for line in families]
 
     def linked(left, right):
-        near = min(len(left), len(right)) >= 30 and abs(len(left) - len(right)) <= 3
-        return left == right or (near and levenshtein(left, right) <= 3)
+        limit = min(3, len(left) // 10, len(right) // 10)
+        return abs(len(left) - len(right)) <= limit and levenshtein(left, right) <= limit
 
     firsts = first_reachable(lines, linked)
     documents = [range(start, start + 4) for start in range(0, len(lines), 4)]
@@ -42,6 +43,14 @@ def test_only_the_first_line_of_each_class_stays(spark):
     assert 20 < len(set(firsts)) < len(set(lines)) - 20
 
 
+def test_short_lines_are_allowed_one_edit_per_ten_characters(spark):
+    # The misspellings are made up for the test.
+    first = "Top\nNext pages\nSee the terms of use"
+    rows = [(1, first), (2, "Top\nTip\n\nNext pagess\nText wages\nSea the terms of us3")]
+    found = {row.doc_id: row.text for row in collect(dedup_lines(table(spark, rows)))}
+    assert found == {1: first, 2: "Tip\n\nText wages"}
+
+
 def test_odd_rows(spark):
     line, other, huge = "the same line of forty characters or so.", "another line", "z" * 300_000
     many = "\n".join(prose(random.Random(n), 8) for n in range(5000))
@@ -59,7 +68,7 @@ def test_odd_rows(spark):
         (1, None, 0, 0),
         (2, "", 0, 0),
         (3, other, 1, 0),
-        *[(3, f"{line}\n\nok\nok", 1, 1)] * 2,
+        *[(3, f"{line}\n\nok", 2, 2)] * 2,
         (4, f"{huge}\n", 1, 1),
         (5, many, 5000, 0),
         (9, "only in a row without id", 1, 1),
