@@ -5,26 +5,30 @@ Item-sized windows of each document are embedded by CGK walks and looked up by s
 by the exact edit distance between the item, or a fragment of it, and the text around the window.
 
 Windows with too few of the benchmark's word pairs to be near any item are not embedded; that loses
-no match. The benchmark travels to the documents, so no document is shuffled.
+no match. The benchmark travels to the documents, which are read once and never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.frames import work_folder
 from marginbook.llm.arrays import HASH_BASE, bounds_of, ranges
 from marginbook.llm.cgk import MAX_WINDOW_WORDS, HashFilter, WindowIndex
 from marginbook.llm.edit_distance import best_match
 from marginbook.llm.rows import unpacked, whole_row
-from marginbook.llm.tasks import per_text, stored
-from marginbook.llm.words import Texts, folded_alphabet, split_words
+from marginbook.llm.tasks import ship_library
+from marginbook.llm.words import Texts, folded_alphabet, split_words, text_runs
 
 # Items of nearly the same length share a window width, so that one embedding serves them all.
 WINDOW_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 24, 28, MAX_WINDOW_WORDS)
@@ -33,6 +37,9 @@ MATCH_TYPE = pa.struct(
     [("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]
 )
 
+IndexOf = Callable[[Iterable[tuple[str, int]]], "_ItemIndex"]
+Indexes = Callable[[], Iterable["_ItemIndex"]]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -54,8 +61,9 @@ def find_contamination(
     A text that does not hold the whole item then matches it by the closest such fragment.
 
     Nothing false is reported and unedited items are always found. Items at the very limit are found
-    with about ``target_recall`` or better, closer ones more surely. The benchmark is sent out in
-    parts of about ``chars_per_pass``, each of which takes one pass over the documents.
+    with about ``target_recall`` or better, closer ones more surely. A benchmark of up to
+    ``chars_per_pass`` is broadcast. A larger one is indexed by tasks in parts of about that size,
+    which executors keep on disk and apply to each batch of documents one after the other.
 
     Null and wordless texts match nothing, on either side. Items with equal texts count as the one
     with the smallest id. Each row is judged alone, so null and repeated ids do not matter. An empty
@@ -65,27 +73,62 @@ def find_contamination(
         raise ValueError("need a max_edit_rate from 0 to 0.25 and a target_recall between 0 and 1")
     if fragment_words is not None and fragment_words < 1:
         raise ValueError("a fragment needs at least one word")
-    settings = max_edit_rate, target_recall, fragment_words
+
+    def build(part: Iterable[tuple[str, int]]) -> _ItemIndex:
+        return _ItemIndex(sorted(part), max_edit_rate, target_recall, fragment_words)
+
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("id"))
     passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / chars_per_pass)
 
-    def matches_of(part: DataFrame) -> Column:
-        index = _ItemIndex(sorted(map(tuple, part.collect())), *settings)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        return per_text(
-            docs.sparkSession, lambda texts: shared.value.search(texts), F.col("row.text"), MATCHES
-        )
+    ship_library(docs.sparkSession)
+    indexes = _filed_indexes(items, passes, build) if passes > 1 else _broadcast_index(items, build)
 
-    rows = docs.select(whole_row(), F.array().cast(MATCHES).alias("matches"))
-    for number in range(passes):
-        found = matches_of(items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number))
-        rows = stored(rows, "matches") if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", found))
+    def search(column: pa.Array) -> pa.Array:
+        found: list[list[tuple]] = [[] for _ in range(len(column))]
+        for index in indexes():
+            for run, texts in text_runs(column):
+                for matches, more in zip(found[run], index.search(texts)):
+                    matches += more
+        return pa.array(found, pa.list_(MATCH_TYPE))
 
+    # The mark keeps the optimizer from searching again for a filter on the result.
+    matches_in = F.arrow_udf(search, MATCHES).asNondeterministic()
+    rows = docs.select(whole_row()).withColumn("matches", matches_in("row.text"))
     keyed = F.transform("matches", lambda match: F.struct(match["start"], match.alias("match")))
     return unpacked(rows, contaminated=F.size("matches") > 0, matches=F.sort_array(keyed)["match"])
 
 
+def _broadcast_index(items: DataFrame, build: IndexOf) -> Indexes:
+    """Index items whose counted size is small. Tasks call the result to get the index."""
+    shared = items.sparkSession.sparkContext.broadcast(build(map(tuple, items.collect())))
+    return lambda: [shared.value]
+
+
+def _filed_indexes(items: DataFrame, parts: int, build: IndexOf) -> Indexes:
+    """Index items in tasks, as one file per part. Tasks call the result to load each in turn."""
+    spark = items.sparkSession
+
+    def index_part(part: pa.Table) -> pa.Table:
+        index = build(zip(part["text"].to_pylist(), part["id"].to_pylist()))
+        return pa.table({"index": [pickle.dumps(index)]})
+
+    number = F.pmod(F.xxhash64("text"), F.lit(parts))
+    dealt = items.withColumn("part", number).repartition(parts, "part")
+    built = dealt.groupBy("part").applyInArrow(index_part, "index binary")
+    folder = work_folder(spark, "benchmark-index")
+    built.write.option("maxRecordsPerFile", 1).parquet(folder)
+    files = spark.read.schema(built.schema).parquet(folder).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+
+    def load() -> Iterator[_ItemIndex]:
+        for file in files:
+            with pq.ParquetFile(SparkFiles.get(file.rpartition("/")[2])) as local:
+                yield from map(pickle.loads, local.read()["index"].to_pylist())
+
+    return load
+
+
 def _word_pairs(words: np.ndarray) -> np.ndarray:
     return words[:-1] * np.uint64(HASH_BASE) + words[1:]
 
@@ -130,7 +173,7 @@ class _ItemIndex:
             passages = self.words[(self.firsts[item] + offset)[:, None] + np.arange(width)]
             self.indexes.append((WindowIndex(passages, int(edits.max()), recall), item, offset))
 
-    def search(self, texts: Texts) -> pa.Array:
+    def search(self, texts: Texts) -> list[list[tuple]]:
         """Per text, the closest verified passage for each item."""
         words = split_words(texts, folded_alphabet())
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
@@ -152,7 +195,7 @@ class _ItemIndex:
                     best[text][owner] = self.ids[owner], *(span - texts.bounds[text]), edits
                     if item == owner:
                         found_whole.add((text, owner))
-        return pa.array([list(found.values()) for found in best], pa.list_(MATCH_TYPE))
+        return [list(found.values()) for found in best]
 
     def _suspect_regions(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Items in order, each with ranges of words around the windows that collide with it."""

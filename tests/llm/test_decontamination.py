@@ -3,8 +3,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from marginbook.llm.cgk import walks_for_recall
-from marginbook.llm.decontamination import find_contamination
+from marginbook.llm.decontamination import _ItemIndex, find_contamination
 from marginbook.llm.queries import benchmark_contamination, corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import collect, edited, levenshtein, prose, table, words
@@ -61,6 +63,20 @@ def test_odd_rows_with_a_benchmark_in_several_parts(spark):
     )
 
 
+def test_a_large_benchmark_is_indexed_by_tasks_and_no_document_is_rewritten(
+    spark, tmp_path, monkeypatch
+):
+    rng = random.Random(14)
+    benchmark = table(spark, [(n, prose(rng, 20)) for n in range(40)], ITEMS)
+    benchmark.select(F.col("item_id").alias("doc_id"), "text").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    # Tasks import the class for themselves, so only this process cannot build an index.
+    monkeypatch.setattr(_ItemIndex, "__init__", None)
+    result = find_contamination(docs, benchmark, chars_per_pass=1000)
+    assert sorted(result.inputFiles()) == sorted(docs.inputFiles())
+    assert_rows(result.select("doc_id", "matches.item_id"), [(n, [n]) for n in range(40)])
+
+
 def test_every_fragment_is_found_and_the_whole_item_comes_first(spark):
     rng = random.Random(13)
     item = words(rng, 50)
