@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+import json
 import os
 import string
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.frames import stack, work_folder
 from marginbook.llm import warc
+from marginbook.llm.best_fit_packing import pack_best_fit
 from marginbook.llm.decontamination import find_contamination
 from marginbook.llm.jaccard_join import jaccard_components
 from marginbook.llm.language_id import identify_languages, page_evidence
 from marginbook.llm.language_model import train_language_model
 from marginbook.llm.line_dedup import dedup_lines
+from marginbook.llm.merkle import build_manifest
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.pii import replace_pii
+from marginbook.llm.rows import once
 from marginbook.llm.substring_dedup import dedup_substrings
 from marginbook.llm.top_k import top_inner_products
+from marginbook.llm.whitening import fit_whitening, identity_error, is_finite, whiten
 from marginbook.sources.tables import table_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKENIZER_NAME = "word_bpe_49k.json"
 SEPARATOR_ID = 1
+BYTE_TOKENIZER_NAME = "byte_bpe_50k.json"
+BYTE_SEPARATOR_ID = 2
 SURROGATE_KEY_SETTING = "spark.marginbook.surrogates.secret"
 # Anyone can read this key. It makes trial runs repeatable and protects nothing.
 TRIAL_KEY = "trial"
 VECTOR_SCALE = 1024
+VECTOR_OFFSET = 100_000
 QUERY_EVERY = 100
+WHITENED_COMPONENTS = 8
 
 
 def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,9 +46,9 @@ def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def default_tokenizer_file() -> str:
-    """The word-level BPE definition in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], TOKENIZER_NAME)
+def default_tokenizer_file(name: str = TOKENIZER_NAME) -> str:
+    """A definition in the folder that ``TOKENIZER_DIR`` names; by default the word-level BPE."""
+    return os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +136,64 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines and long passages that occur earlier, and their offsets."""
     return dedup_substrings(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _integer_vectors(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
+    """The finite embeddings in steps of 1/1024, rounded down. One that fits no long is an error."""
+
+    def scaled(entry: Column) -> Column:
+        value = entry.cast("double") * VECTOR_SCALE
+        too_large = F.raise_error(F.format_string("the entry %s is too large for a long", entry))
+        return F.when(F.abs(value + offset) < 2.0**63, F.floor(value) + offset).otherwise(too_large)
+
+    finite = corpus_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    return finite.select("vec_id", F.transform("embedding", scaled).alias("embedding"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinate on each of the eight leading principal components.
+
+    ``n`` counts the vectors. ``deviation`` is the exact squared distance between n times the vector
+    and the sum of all, or null if no long can hold it. ``explained`` is the component's share of
+    the variance, and ``identity_error`` how far the result's covariance is from the identity.
+    """
+    vectors = _integer_vectors(spark, folder, VECTOR_OFFSET)
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    whitened, count = whiten(vectors, model), F.lit(model.count).cast("long")
+
+    def listed(values: np.ndarray, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{kind}>")
+
+    def add_square(total: Column, gap: Column) -> Column:
+        return F.try_add(total, F.try_multiply(gap, gap))
+
+    def stretched(entry: Column, origin: Column) -> Column:
+        return F.try_multiply(count, F.try_subtract(F.coalesce(entry, F.lit(0)), origin))
+
+    around_origin = F.zip_with("embedding", listed(model.origin, "long"), stretched)
+    gaps = F.zip_with(around_origin, listed(model.excess, "long"), F.try_subtract)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), add_square)
+    coordinates = whitened.select("vec_id", "whitened", once(deviation).alias("deviation")).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(listed(model.explained, "double"), "place").alias("explained"),
+        F.lit(identity_error(whitened, model)).alias("identity_error"),
+    )
+
+
+def manifest_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """All nodes of the Merkle manifest of the documents, from which any copy can be verified."""
+    return build_manifest(corpus_table(spark, folder, "documents")).nodes
+
+
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, uncut if it fits, lies in sequences of 1,024 tokens, with a checksum."""
+    docs = corpus_table(spark, folder, "documents")
+    pieces = pack_best_fit(docs, default_tokenizer_file(BYTE_TOKENIZER_NAME), BYTE_SEPARATOR_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

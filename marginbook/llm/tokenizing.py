@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import string
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +32,8 @@ WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# The one step of a tokenizer that keeps all bytes, and lets no token go on into white space.
+BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # Some small letters compose with these accents although their capitals do not.
 COMBINING_ACCENT = r"[\x{0300}-\x{036F}]"
 
@@ -39,6 +42,54 @@ BYTE_KINDS = np.full(256, OTHER, np.uint8)
 BYTE_KINDS[list(string.whitespace.encode())] = SPACE
 BYTE_KINDS[list(string.ascii_letters.encode())] = LETTER
 BYTE_KINDS[list(string.punctuation.replace("'", "").encode())] = PUNCTUATION
+# The ideographic space is the last white space in Unicode.
+MAY_END_SPACE = np.zeros(256, bool)
+MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
+
+# The bytes of some texts' words, where each word begins in them, and each text's first word.
+CutWords = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _lowered_words(texts: list[bytes]) -> CutWords:
+    """Words in lower case, without the white space between them."""
+    joined = b" ".join([b"", *texts]).lower()
+    kinds = np.frombuffer(joined.translate(BYTE_KINDS.tobytes()), np.uint8)
+    before, kinds = kinds[:-1], kinds[1:]
+    visible = kinds != SPACE
+    begins = (visible & (before == SPACE)) | ((before | kinds) == (LETTER | PUNCTUATION))
+    content = np.frombuffer(joined, np.uint8)[1:][visible]
+    word_bounds = np.append(np.flatnonzero(begins[visible]), len(content))
+    text_bounds = np.flatnonzero(begins).searchsorted(bounds_of([len(t) + 1 for t in texts]))
+    return content, word_bounds, text_bounds
+
+
+def _spaced_words(texts: list[bytes]) -> CutWords:
+    """Words as they are written, each with the white space before it."""
+    joined, text_starts = b"".join(texts), bounds_of([len(text) for text in texts])
+    kinds = np.frombuffer(joined.translate(BYTE_KINDS.tobytes()), np.uint8)
+    spacing = np.frombuffer(joined.translate(MAY_END_SPACE.tobytes()), bool)
+    begins = np.zeros(len(joined) + 1, bool)
+    begins[1:-1] = (kinds[1:] == SPACE) & ~spacing[:-1]
+    begins[1:-1] |= (kinds[:-1] | kinds[1:]) == (LETTER | PUNCTUATION)
+    begins[text_starts] = True
+    word_bounds = np.flatnonzero(begins)
+    return np.frombuffer(joined, np.uint8), word_bounds, word_bounds.searchsorted(text_starts)
+
+
+def _word_cutter(steps: dict) -> Callable[[list[bytes]], CutWords] | None:
+    """How to cut texts so that their words, one by one, get the same ids; ``None`` if unknown."""
+    normalizer, splitter = steps["normalizer"] or {}, steps["pre_tokenizer"] or {}
+    splits = splitter.get("pretokenizers", [])
+    if any(token["normalized"] for token in steps["added_tokens"]):
+        return None
+    if not normalizer and BYTE_LEVEL_SPLIT.items() <= splitter.items():
+        return _spaced_words
+    lowering = (
+        normalizer.get("normalizers") == WORDWISE_NORMALIZERS
+        and [split["type"] for split in splits] == ["Split", "ByteLevel"]
+        and splits[0] == WORDWISE_SPLIT
+    )
+    return _lowered_words if lowering else None
 
 
 class Encoder:
@@ -50,19 +101,13 @@ class Encoder:
         self.tokenizer.no_padding()
         steps = json.loads(definition)
         self.added_tokens = [token["content"] for token in steps["added_tokens"]]
-        splits = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
-        self.wordwise = (
-            (steps["normalizer"] or {}).get("normalizers") == WORDWISE_NORMALIZERS
-            and [split["type"] for split in splits] == ["Split", "ByteLevel"]
-            and splits[0] == WORDWISE_SPLIT
-            and not any(token["normalized"] for token in steps["added_tokens"])
-        )
+        self.cut_words = _word_cutter(steps)
         self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers. Null counts as empty."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self.wordwise:
+        if not self.cut_words:
             return self._ids(texts)
         unusual = pc.match_substring_regex(texts, COMBINING_ACCENT)
         for token in self.added_tokens:
@@ -79,16 +124,8 @@ class Encoder:
         return pa.array(found, pa.binary())
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.binary()).to_pylist()
-        joined = b" ".join([b"", *encoded]).lower()
-        kinds = np.frombuffer(joined.translate(BYTE_KINDS.tobytes()), np.uint8)
-        before, kinds = kinds[:-1], kinds[1:]
-        visible = kinds != SPACE
-        begins = (visible & (before == SPACE)) | ((before | kinds) == (LETTER | PUNCTUATION))
-        content = np.frombuffer(joined, np.uint8)[1:][visible]
-        word_bounds = np.append(np.flatnonzero(begins[visible]), len(content))
+        content, word_bounds, text_bounds = self.cut_words(texts.cast(pa.binary()).to_pylist())
         words = binary_column(content, word_bounds).dictionary_encode()
-        text_bounds = np.flatnonzero(begins).searchsorted(bounds_of([len(t) + 1 for t in encoded]))
 
         entries = self._look_up(words.dictionary)
         entry_bounds = np.frombuffer(entries.buffers()[1], np.int32, len(entries) + 1)

@@ -30,7 +30,7 @@ def plain_ids():
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def encoder(request):
     made = Encoder(Path(default_tokenizer_file()).with_name(request.param).read_text("utf-8"))
-    assert made.wordwise == request.param.startswith("word")
+    assert made.cut_words
     return made
 
 
