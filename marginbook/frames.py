@@ -12,11 +12,14 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
+MAX_LISTED_VALUES = 500
+# Values of these types are the same after a trip through Python.
+LISTABLE_TYPES = ("tinyint", "smallint", "int", "bigint", "string")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,6 +40,21 @@ def not_among(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(matched, list(key), "left_anti").select(rows.columns)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def as_scan_filter(wanted: DataFrame, column: str) -> Column | None:
+    """A condition with which a scan skips what lacks the values of a one-column table.
+
+    It is ``None`` unless these are few. A table that Spark takes for large is not even read.
+    """
+    if wanted.dtypes[0][1] not in LISTABLE_TYPES or _estimated_bytes(wanted) > MAX_LISTED_VALUES * 32:
+        return None
+    values = [value for (value,) in wanted.distinct().take(MAX_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_LISTED_VALUES else None
+
+
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, where they lie, most rows whose key is not in ``wanted``. No wanted row is dropped.
 
@@ -44,18 +62,22 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     as they are if Spark's own estimate allows it. Otherwise they travel as a Bloom filter of fixed
     size, which lets ever more rows pass once there are millions of keys.
     """
-    keys = wanted.select(key)
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    if keys.dtypes != rows.select(key).dtypes:
-        # Equal values of different types have different hashes.
-        return rows
-    word = F.expr(f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return split_likely(rows, wanted, key)[0]
+
+
+def split_likely(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``likely_among`` keeps, and those that it drops. Neither part is shuffled."""
+    sieve, passes = wanted.select(key), key
+    if _estimated_bytes(sieve) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        if sieve.dtypes != rows.select(key).dtypes:
+            # Equal values of different types have different hashes.
+            return rows, rows.limit(0)
+        word = F.expr(f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
+        sieve = sieve.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    sieve = F.broadcast(sieve)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -20,7 +20,6 @@ from marginbook.periods import DateLike, MomentLike, date_or_today, moment_or_no
 from marginbook.sources.lake import LedgerStore, open_ledger
 from marginbook.sources.ledger import MONTH, Book
 from marginbook.sources.schemas import FACT_TABLES, MASTER_TABLES, SALES, SIDES
-from marginbook.sources.store import Store
 
 
 def delete_reports(
@@ -105,6 +104,6 @@ def apply_retention(
 
 
 def compact_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Merge the small files that appends and streams have left in a table."""
-    store = Store(spark, target)
+    """Merge the small files that appends and streams have left in a table. Buckets are kept."""
+    store = LedgerStore(spark, target)
     return store.commit(store.compacting(table)).read(table)

@@ -20,13 +20,15 @@ def booked_items(book: Book) -> DataFrame:
     This is an inner join because adaptive execution can split a huge report across tasks on either
     side of one, but not on the optional side of an outer join.
     """
-    return book.likely_items.join(book.reports.select(REPORT_HEAD), "report_id")
+    heads = book.reports.select(REPORT_HEAD)
+    return stack(items.join(heads, "report_id") for items in book.item_parts)
 
 
 def _entries(book: Book) -> DataFrame:
     """The booked items, plus one row with null item columns per empty report."""
-    used = book.likely_items.select("report_id").distinct()
-    empty = book.reports.select(REPORT_HEAD).join(used, "report_id", "left_anti")
+    empty = book.reports.select(REPORT_HEAD)
+    for items in book.item_parts:
+        empty = empty.join(items.select("report_id").distinct(), "report_id", "left_anti")
     return stack([booked_items(book), empty])
 
 

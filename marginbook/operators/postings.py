@@ -6,6 +6,7 @@ to be gone, unless they say otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +33,7 @@ from marginbook.operators.masters import has_bad_side, unknown_references, with_
 from marginbook.operators.numbering import number_rows
 from marginbook.operators.profit import NAMES, in_parts, on_side, side_amounts
 from marginbook.sources.ledger import Book, Ledger
-from marginbook.sources.schemas import BUSINESS_KEY, ITEM, ORG_DAY, PRICE, REPORT, SIDES
+from marginbook.sources.schemas import BUSINESS_KEY, ITEM, ORG_DAY, PRICE, REPORT, SALES, SIDES
 
 ACCEPTED = "accepted"
 WAREHOUSE_HOUR = ["warehouse_base_id", "hour_start"]
@@ -45,6 +46,11 @@ def countable(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("side").isin(*SIDES)).dropna(subset=[*ORG_DAY, "amount"])
 
 
+def signed_amount() -> Column:
+    """What a countable posting adds to profit."""
+    return F.when(on_side(SALES), F.col("amount")).otherwise(-F.col("amount"))
+
+
 def lacks_value() -> Column:
     """Whether a posting lacks one of the values needed to book it."""
     needed = ["side", *ORG_DAY, "title_code", "amount"]
@@ -98,7 +104,7 @@ def condensed_book(items: DataFrame, side: str, load_time: datetime) -> Book:
     )
     reports = rows.where("item_id = report_id").select(REPORT.names)
     typed = [F.col(field.name).cast(field.dataType) for field in ITEM]
-    return Book(side, reports, rows.where("overflow = ''").select(*typed, "target_date"))
+    return Book(side, reports, rows.where("overflow = ''").select(*typed, *ORG_DAY))
 
 
 def posting_hour() -> Column:
@@ -106,7 +112,7 @@ def posting_hour() -> Column:
     return hour_start(F.coalesce("posted_at", "received_at"))
 
 
-def posted_totals(postings: DataFrame, keys: list[str]) -> DataFrame:
+def posted_totals(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``posting_count``, ``sales_amount`` and ``cost_amount`` of countable postings per key."""
     posting_count = F.count("*").alias("posting_count")
     return in_parts(postings).groupBy(*keys).agg(posting_count, *side_amounts())

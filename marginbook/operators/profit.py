@@ -83,17 +83,26 @@ def with_names(rows: DataFrame, ledger: Ledger) -> DataFrame:
 def report_totals(book: Book, **measures: Column) -> DataFrame:
     """Every report with its ``item_count``, ``quantity``, ``amount`` and other item aggregates.
 
-    A report without items has 0 in all of them.
+    A report without items has 0 in all of them. In a lake, the items of a bucket are summed and
+    joined where they lie, and only the sums of its few long reports are shuffled.
     """
+    # Other aggregates than sums cannot be taken part by part.
+    parts = [book.likely_items] if measures else book.item_parts
     sums = {name: F.sum(name) for name in ("quantity", *PARTS)}
-    measures = {"item_count": F.count("*"), **sums, **measures}
-    per_report = in_parts(book.likely_items).groupBy("report_id").agg(*measures.values())
-    # These totals are as many as the reports and already shuffled, so a broadcast never pays.
-    per_report = per_report.toDF("report_id", *measures).hint("merge")
-    return book.reports.join(per_report, "report_id", "left").selectExpr(
+    measures, rows = {"item_count": F.count("*"), **sums, **measures}, book.reports
+    for number, items in enumerate(parts):
+        per_report = in_parts(items).groupBy("report_id").agg(*measures.values())
+        per_report = per_report.toDF("report_id", *[f"{name}_{number}" for name in measures])
+        # These totals are as many as the reports and already in place, so a broadcast never pays.
+        rows = rows.join(per_report.hint("merge"), "report_id", "left")
+    added = {
+        name: " + ".join(f"coalesce({name}_{number}, 0)" for number in range(len(parts)))
+        for name in measures
+    }
+    return rows.selectExpr(
         *book.reports.columns,
-        *[f"coalesce({name}, 0) AS {name}" for name in measures],
-        f"{_from_parts(*PARTS)} AS amount",
+        *[f"{terms} AS {name}" for name, terms in added.items()],
+        f"{_from_parts(*[f'({added[part]})' for part in PARTS])} AS amount",
     )
 
 

@@ -33,13 +33,16 @@ def daily_quality(ledger: Ledger) -> DataFrame:
 
 
 def table_profile(ledger: Ledger, recent_since: date) -> DataFrame:
-    """Each table's size; for reports also their recent rows, orgs and span of dates."""
+    """Each table's size; for reports also their recent rows, orgs and span of dates.
+
+    Of a whole ledger in files, only the reports are read. The other sizes come from the footers.
+    """
 
     def profile(table: str) -> DataFrame:
-        name, rows = F.lit(table).alias("table_name"), ledger.table(table)
+        name = F.lit(table).alias("table_name")
         if table not in REPORTS.values():
-            return rows.agg(name, F.count("*").alias("row_count"))
-        orgs = rows.groupBy(*ORG).agg(
+            return ledger.row_count(table).select(name, "row_count")
+        orgs = ledger.table(table).groupBy(*ORG).agg(
             F.count("*").alias("reports"),
             F.count_if(F.col("target_date") >= recent_since).alias("recent"),
             F.min("target_date").alias("first"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from calendar import monthrange
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 DateLike = date | str
 MomentLike = datetime | str
+# A function that tells the local time, or a time that stands still.
+Clock = Callable[[], MomentLike] | MomentLike
 
 
 def as_date(value: DateLike) -> date:
@@ -42,6 +46,11 @@ def moment_or_now(value: MomentLike | None) -> datetime:
     return datetime.now().replace(microsecond=0) if value is None else as_moment(value)
 
 
+def read_clock(clock: Clock | None) -> datetime:
+    """The time on a clock, or without one the present second."""
+    return moment_or_now(clock() if callable(clock) else clock)
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of business days that includes both ends."""
@@ -58,6 +67,14 @@ class Period:
         """The days from ``start`` to ``end``."""
         return cls(as_date(start), as_date(end))
 
+    @classmethod
+    def of_month(cls, month: str) -> Period:
+        """The days of a month like ``2024-09``."""
+        if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+            raise ValueError(f"expected a month like 2024-09, got {month!r}")
+        first = as_date(f"{month}-01")
+        return cls(first, first.replace(day=monthrange(first.year, first.month)[1]))
+
     @classmethod
     def last_days(cls, today: DateLike | None, days: int) -> Period:
         """The ``days`` days that end with ``today``."""

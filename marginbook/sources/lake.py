@@ -1,53 +1,148 @@
 """Opening a ledger where it lies, and changing it there.
 
 A ledger is either a plain folder of ``<table>.parquet`` or a store. A store may keep reports and
-items flat, by month or by day. Items have no date, so they lie in their report's partition.
+items flat, by month or by day. In the last two, items carry their report's org and day, lie in its
+partition, and are sorted by org like the reports.
+
+A lake is such a store that also files both in buckets by report id, so that they are joined where
+they lie. One task reads a whole bucket. The items of very long reports are therefore kept loose,
+beside the buckets, and are summed by any number of tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import replace
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
+from marginbook.frames import concurrently, materialize, stack
 from marginbook.functions.dates import month_label
+from marginbook.functions.money import sum_or_zero
+from marginbook.sources.buckets import bucketed_name, buckets_in, read_buckets, write_buckets
 from marginbook.sources.database import Database
-from marginbook.sources.ledger import MONTH, Book, Ledger, stored_columns
-from marginbook.sources.schemas import FACT_TABLES, ITEMS, LEDGER_TABLES, REPORTS, SALES, SCHEMAS
+from marginbook.sources.footers import Footers
+from marginbook.sources.ledger import IN_BUCKET, MONTH, Book, Ledger, stored_columns
+from marginbook.sources.schemas import (
+    FACT_TABLES,
+    ITEM,
+    ITEMS,
+    LEDGER_TABLES,
+    ORG_DAY,
+    REPORTS,
+    SALES,
+    SCHEMAS,
+    stored_name,
+)
+from marginbook.sources.skipping import GROUP_ROWS, skipping_options
 from marginbook.sources.store import Store, Table, Write, partition_values
-from marginbook.sources.tables import table_path
+from marginbook.sources.tables import SchemaError, table_path, verify_columns
 
 DAY = "target_date"
 # The month of rows that have none: masters, and items whose report is missing.
 NO_MONTH = "none"
+FILING_NOTE = "filing"
+ITEMS_PER_BUCKET = 8_000_000
+# Spark refuses more than 100,000 buckets.
+FEWEST_BUCKETS, MOST_BUCKETS = 4, 2**16
+
+
+class Filing(NamedTuple):
+    """How a lake files its reports and items. None of this changes a result.
+
+    ``buckets`` is also the number of tasks in a join; by default it follows the ledger's size.
+    Smaller ``group_rows`` let selective reads skip more. A report with more than ``long_report``
+    items keeps them outside the buckets.
+    """
+
+    buckets: int | None = None
+    group_rows: int = GROUP_ROWS
+    long_report: int = ITEMS_PER_BUCKET // 8
+
+    def sized_for(self, item_count: int) -> Filing:
+        """This filing with its number of buckets settled, by default as a power of two."""
+        if self.buckets is not None and self.buckets < 1:
+            raise ValueError(f"a lake needs at least one bucket, got {self.buckets}")
+        enough = 1 << (item_count // ITEMS_PER_BUCKET).bit_length()
+        return self._replace(buckets=self.buckets or min(max(enough, FEWEST_BUCKETS), MOST_BUCKETS))
+
+
+DEFAULT_FILING = Filing()
 
 
 def ledger_tables(spark: SparkSession, source: str) -> dict[str, Table]:
     """Where the ledger tables of a plain folder or a store lie."""
-    store = Store(spark, source)
+    return _tables_of(Store(spark, source), source)
+
+
+def _tables_of(store: Store, source: str) -> dict[str, Table]:
     if store.version:
         return {name: table for name, table in store.tables.items() if name in LEDGER_TABLES}
     return {name: Table(SCHEMAS[name], [table_path(source, name)]) for name in LEDGER_TABLES}
 
 
-def _ledger_of(
-    spark: SparkSession, tables: Mapping[str, Table], partitions: Collection[str] | None = None
-) -> Ledger:
-    def read(name: str) -> DataFrame:
-        if name not in tables:
+class _StoredLedger(Ledger):
+    """A ledger in Parquet files, of whose reports and items only some partitions may be wanted."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, Table],
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        super().__init__(self._open)
+        self._spark, self._tables, self._partitions = spark, tables, partitions
+        self._footers = Footers(spark)
+
+    def row_count(self, name: str) -> DataFrame:
+        """One row with a table's ``row_count``, from its files' footers."""
+        partitions = self._footers.figures(self._located(name))
+        return partitions.agg(sum_or_zero("row_count").alias("row_count"))
+
+    def _located(self, name: str) -> Table:
+        if name not in self._tables:
             raise LookupError(f"the store holds no ledger table {name}")
-        return tables[name].read(spark, partitions if name in FACT_TABLES else None)
+        return self._tables[name].only(self._partitions if name in FACT_TABLES else None)
 
-    return Ledger(read)
+    def _open(self, name: str) -> DataFrame:
+        table = self._located(name)
+        if not (buckets := max(map(buckets_in, table.folders), default=0)):
+            return table.read(self._spark)
+        alike = [folder for folder in table.folders if buckets_in(folder) == buckets]
+        parts = {True: read_buckets(self._spark, table, alike, stored_name(name, "report_id"))}
+        if others := [folder for folder in table.folders if buckets_in(folder) != buckets]:
+            parts[False] = replace(table, folders=others).read(self._spark)
+        if name in REPORTS.values():
+            return stack(parts.values())
+        return stack(rows.withColumn(IN_BUCKET, F.lit(kind)) for kind, rows in parts.items())
 
 
 def open_ledger(spark: SparkSession, source: str) -> Ledger:
     """The ledger in a plain folder, in a store or behind a JDBC URL, read with declared schemas."""
     if str(source).startswith("jdbc:"):
         return Database(source).ledger(spark)
-    return _ledger_of(spark, ledger_tables(spark, source))
+    return _StoredLedger(spark, ledger_tables(spark, source))
+
+
+def verify_ledger_columns(spark: SparkSession, source: str) -> None:
+    """Raise ``SchemaError`` unless a folder or store has all ledger tables, columns and types."""
+    tables = ledger_tables(spark, source)
+
+    def verify(name: str) -> None:
+        try:
+            table = tables[name]
+            if table.partition_by:
+                found = table.read(spark).schema
+            else:
+                found = spark.read.parquet(*table.folders, mergeSchema=True).schema
+        except (KeyError, AnalysisException) as absent:
+            raise SchemaError(f"{name} cannot be read in {source}") from absent
+        verify_columns(name, found)
+
+    concurrently(spark, verify, LEDGER_TABLES)
 
 
 class LedgerStore(Store):
@@ -61,13 +156,26 @@ class LedgerStore(Store):
     def start_from(self, source: str, tables: Iterable[str] = LEDGER_TABLES) -> LedgerStore:
         """Refer to the source's files for every table that the store lacks; nothing is copied.
 
-        A job can thus change a read-only ledger into a new target, or a store in place.
+        A job can thus change a read-only ledger into a new target, or a store in place. A store
+        that starts from a lake is filed like it.
         """
         if missing := [name for name in tables if name not in self]:
-            offered = ledger_tables(self.spark, source)
+            origin = Store(self.spark, source)
+            offered = _tables_of(origin, source)
             self.tables = {**self.tables, **{name: offered[name] for name in missing}}
+            if FILING_NOTE in origin.notes:
+                self.notes[FILING_NOTE] = origin.notes[FILING_NOTE]
         return self
 
+    @property
+    def filing(self) -> Filing:
+        """How partitioned reports and items are written. Only a lake has buckets."""
+        return Filing(**self.notes.get(FILING_NOTE, {}))
+
+    @filing.setter
+    def filing(self, filing: Filing) -> None:
+        self.notes[FILING_NOTE] = filing._asdict()
+
     @property
     def layout(self) -> str | None:
         """The partition column of reports and items."""
@@ -79,7 +187,7 @@ class LedgerStore(Store):
 
     def ledger(self, partitions: Collection[str] | None = None) -> Ledger:
         """The ledger as staged so far, or only some of its partitions."""
-        return _ledger_of(self.spark, self.tables, partitions)
+        return _StoredLedger(self.spark, self.tables, partitions)
 
     def touched_by(self, dated: DataFrame) -> list[str] | None:
         """The partitions that hold the rows' ``target_date``s; ``None``, for all, if flat."""
@@ -87,10 +195,11 @@ class LedgerStore(Store):
 
     def highest_ids(self) -> dict[str, int]:
         """The highest id of each report and item table; 0 for one that is empty or absent."""
-        highest = dict.fromkeys(FACT_TABLES, 0)
+        highest, footers = dict.fromkeys(FACT_TABLES, 0), Footers(self.spark)
         if present := [name for name in FACT_TABLES if name in self]:
             maxima = [
-                self.read(name).selectExpr(f"'{name}' AS name", "max(id)") for name in present
+                footers.figures(self.tables[name], "id").selectExpr(f"'{name}' AS of", "max(max_id)")
+                for name in present
             ]
             highest.update(stack(maxima).dropna().collect())
         return highest
@@ -105,10 +214,11 @@ class LedgerStore(Store):
     def writing_items(
         self, book: Book, partitions: Collection[str] | None = None, append: bool = False
     ) -> Write:
-        """The write of a book's items alone. Items that carry ``target_date`` save a join."""
+        """The write of a book's items alone. Items that carry their org and day save a join."""
         items = book.items
-        if self.layout and DAY not in items.columns:
-            items = items.join(book.reports.select("report_id", DAY), "report_id", "left")
+        if self.layout and not set(ORG_DAY) <= set(items.columns):
+            heads = book.reports.select("report_id", *ORG_DAY)
+            items = items.select(ITEM.names).join(heads, "report_id", "left")
         return self._writing(ITEMS[book.side], items, partitions, append)
 
     def _partition(self) -> Column:
@@ -118,9 +228,33 @@ class LedgerStore(Store):
         self, table: str, rows: DataFrame, partitions: Collection[str] | None, append: bool
     ) -> Write:
         columns = stored_columns(table)
-        if self.layout and self.layout not in SCHEMAS[table].names:
-            columns.append(self._partition().alias(self.layout))
+        if self.layout:
+            carried = {name: F.col(name) for name in ORG_DAY} | {self.layout: self._partition()}
+            own = SCHEMAS[table].names
+            columns += [value.alias(name) for name, value in carried.items() if name not in own]
         rows = rows.select(*columns)
         if table in self:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.tables[table].schema])
         return Write(table, rows, self.layout, partitions, append)
+
+    def _save(self, write: Write) -> list[str]:
+        if write.table not in FACT_TABLES or not write.partition_by:
+            return super()._save(write)
+        key, filing, rows = stored_name(write.table, "report_id"), self.filing, write.rows
+        in_files = set(rows.columns) - {write.partition_by}
+        order = [name for name in (*ORG_DAY, key) if name in in_files]
+        write = replace(write, order=order, options=skipping_options(filing.group_rows, ["id"]))
+        if not filing.buckets:
+            return super()._save(write)
+
+        loose = []
+        if write.table in ITEMS.values():
+            sizes = rows.groupBy(key).count().where(F.col("count") > filing.long_report)
+            long = materialize(sizes.select(F.col(key).alias("long_report")), "long-reports")
+            if not long.isEmpty():
+                is_long = F.col(key).eqNullSafe(F.col("long_report"))
+                loose = super()._save(replace(write, rows=rows.join(long, is_long, "left_semi")))
+                write = replace(write, rows=rows.join(long, is_long, "left_anti"))
+        location = bucketed_name(self._new_location(write), filing.buckets)
+        write_buckets(write, location, key, filing.buckets)
+        return self._partitions_at(location) + loose

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import likely_among, stack
+from marginbook.frames import as_scan_filter, likely_among, stack
 from marginbook.functions.text import code_key
 from marginbook.periods import Period
 from marginbook.sources.schemas import (
@@ -29,6 +29,8 @@ from marginbook.sources.schemas import (
 
 # The partition column of reports and items that are stored by month.
 MONTH = "target_month"
+# Where a lake keeps some items outside its buckets, this column tells the two kinds apart.
+IN_BUCKET = "in_bucket"
 
 # A list of ids, or a table whose only column holds them.
 Ids = Collection[int] | DataFrame
@@ -44,24 +46,37 @@ def stored_columns(table: str) -> list[Column]:
 class Book:
     """One side's reports and items, with the shared columns of ``schemas.REPORT`` and ``ITEM``.
 
-    Filters apply to the reports only. In a ``narrowed`` book, they may have left few of them.
+    Filters are sure to apply to the reports only. In a ``narrowed`` book, they may have left few of
+    them. A lake also offers its items as those that lie ``bucketed`` like their reports, and the
+    ``loose`` rest.
     """
 
     side: str
     reports: DataFrame
     items: DataFrame
     narrowed: bool = False
+    bucketed: DataFrame | None = None
+    loose: DataFrame | None = None
 
     @property
     def likely_items(self) -> DataFrame:
         """The reports' items and few others, picked out before anything is shuffled."""
-        return likely_among(self.items, self.reports, "report_id") if self.narrowed else self.items
+        return stack(self.item_parts)
+
+    @property
+    def item_parts(self) -> list[DataFrame]:
+        """``likely_items`` in parts to be joined one by one, so that bucketed ones stay in place."""
+        loose = self.items if self.bucketed is None else self.loose
+        if loose is not None and self.narrowed:
+            loose = likely_among(loose, self.reports, "report_id")
+        return [part for part in (self.bucketed, loose) if part is not None]
 
 
 class Ledger:
     """The eight ledger tables, each opened on first use by ``read(table name)``.
 
-    The filters narrow the reports. Items count only through their report, so they follow.
+    The filters narrow the reports. Items count only through their report, so they follow. Items
+    that carry their report's org and day, as in a lake, are filtered by these themselves.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], narrowed: bool = False) -> None:
@@ -71,6 +86,10 @@ class Ledger:
         """A table with its stored column names."""
         return self._read(name)
 
+    def row_count(self, name: str) -> DataFrame:
+        """One row with a table's ``row_count``."""
+        return self.table(name).agg(F.count("*").alias("row_count"))
+
     @property
     def companies(self) -> DataFrame:
         """``company_id`` and ``company_name``."""
@@ -89,12 +108,19 @@ class Ledger:
     def book(self, side: str) -> Book:
         """One side's reports and items."""
 
-        def shared(table: str, names: list[str]) -> DataFrame:
-            renamed = [f"{stored_name(table, name)} AS {name}" for name in names]
-            return self.table(table).selectExpr(*renamed)
-
-        reports, items = shared(REPORTS[side], REPORT.names), shared(ITEMS[side], ITEM.names)
-        return Book(side, reports, items, self._narrowed)
+        def shared(rows: DataFrame, table: str, names: list[str]) -> DataFrame:
+            return rows.selectExpr(*[f"{stored_name(table, name)} AS {name}" for name in names])
+
+        stored, parts = self.table(ITEMS[side]), {}
+        if IN_BUCKET in stored.columns:
+            parts = {"bucketed": stored.where(IN_BUCKET), "loose": stored.where(f"NOT {IN_BUCKET}")}
+        return Book(
+            side,
+            shared(self.table(REPORTS[side]), REPORTS[side], REPORT.names),
+            shared(stored, ITEMS[side], ITEM.names),
+            self._narrowed,
+            **{name: shared(rows, ITEMS[side], ITEM.names) for name, rows in parts.items()},
+        )
 
     @property
     def sales(self) -> Book:
@@ -131,19 +157,29 @@ class Ledger:
         return Ledger(read, narrowed=True)
 
     def scoped(self, company_ids: Ids | None = None, warehouse_ids: Ids | None = None) -> Ledger:
-        """Keep the reports of the listed companies and warehouses. ``None`` means all."""
+        """Keep the reports of the listed companies and warehouses. ``None`` means all.
+
+        A lake's files are sorted by org, so a few companies read little more than their own items.
+        """
         lists = {"company_id": company_ids, "warehouse_base_id": warehouse_ids}
         lists = {column: ids for column, ids in lists.items() if ids is not None}
 
-        def keep(_side: str, reports: DataFrame) -> DataFrame:
-            for column, ids in lists.items():
-                if isinstance(ids, DataFrame):
-                    reports = reports.join(ids.toDF(column), column, "left_semi")
-                else:
-                    reports = reports.where(F.col(column).isin(list(ids)))
-            return reports
+        @cache
+        def listed(column: str) -> Column | None:
+            ids = lists[column]
+            is_table = isinstance(ids, DataFrame)
+            return as_scan_filter(ids, column) if is_table else F.col(column).isin(list(ids))
+
+        def read(name: str) -> DataFrame:
+            rows = self.table(name)
+            for column in (column for column in lists if column in rows.columns):
+                if listed(column) is not None:
+                    rows = rows.where(listed(column))
+                elif name in REPORTS.values():
+                    rows = rows.join(lists[column].toDF(column), column, "left_semi")
+            return rows
 
-        return self._with_reports(keep) if lists else self
+        return Ledger(read, narrowed=True) if lists else self
 
     def titled(self, code: str) -> Ledger:
         """Keep the reports of one kind of work. Each side looks the code up in its own titles.

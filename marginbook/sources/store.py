@@ -64,21 +64,29 @@ class Table:
         """The values of the partition column that have rows."""
         return sorted(set(map(_partition_of, self.folders))) if self.partition_by else []
 
+    def only(self, partitions: Collection[str] | None) -> Table:
+        """The named partitions of this table; ``None`` names all."""
+        if partitions is None:
+            return self
+        return replace(self, folders=[f for f in self.folders if _partition_of(f) in partitions])
+
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of the named partitions."""
+        scans = self.only(partitions).scans(spark)
+        return stack(scans).select(self.schema.names) if self.partition_by else scans[0]
+
+    def scans(self, spark: SparkSession) -> list[DataFrame]:
+        """The rows as plain scans of files, with all the columns that their folders name."""
         by_base = defaultdict(list)
         for folder in self.folders:
-            if partitions is None or _partition_of(folder) in partitions:
-                base = folder.rpartition(WRITE_PREFIX)[0] if self.partition_by else None
-                by_base[base].append(folder)
+            base = folder.rpartition(WRITE_PREFIX)[0] if self.partition_by else None
+            by_base[base].append(folder)
 
         def load(base: str | None, folders: list[str]) -> DataFrame:
             reader = spark.read.format(self.format).schema(self.schema).options(**self.options)
-            if base is None:
-                return reader.load(folders)
-            return reader.option("basePath", base).load(folders).select(self.schema.names)
+            return (reader if base is None else reader.option("basePath", base)).load(folders)
 
-        return stack(load(*group) for group in by_base.items()) if by_base else load(None, [])
+        return [load(*group) for group in by_base.items()] or [load(None, [])]
 
 
 @dataclass(frozen=True)
@@ -88,6 +96,7 @@ class Write:
     They replace the whole table, unless ``append`` is set or ``partitions`` names the only
     partitions to replace. Appended rows may stand in for the folders that ``replacing`` lists.
     ``shelf`` names a subfolder of the table that keeps these files apart from its others.
+    ``order`` sorts each file of a partition.
     """
 
     table: str
@@ -99,6 +108,7 @@ class Write:
     options: Mapping[str, str] = field(default_factory=dict)
     replacing: Collection[str] = ()
     shelf: str = ""
+    order: Sequence[str] = ()
 
 
 class Store:
@@ -207,18 +217,7 @@ class Store:
         return self.tables[table]
 
     def _write(self, write: Write) -> Table:
-        kept = self._kept_folders(write)
-        home = f"{write.table}/{write.shelf}".rstrip("/")
-        folder = f"{home}/{WRITE_PREFIX}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        location = f"{self._folder.uri}/{folder}"
-        if write.partition_by is None:
-            write.rows.write.options(**write.options).save(location, write.format)
-            added = [location]
-        else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = write.rows.hint("rebalance", write.partition_by).write.options(**write.options)
-            writer.save(location, write.format, partitionBy=write.partition_by)
-            added = [f"{location}/{name}" for name in self._folder.names(folder) if "=" in name]
+        kept, added = self._kept_folders(write), self._save(write)
         if write.partitions is not None:
             if strays := set(map(_partition_of, added)) - set(write.partitions):
                 raise ValueError(f"{write.table}: rows outside the replaced partitions: {strays}")
@@ -226,6 +225,24 @@ class Store:
             write.rows.schema, kept + added, write.partition_by, write.format, write.options
         )
 
+    def _save(self, write: Write) -> list[str]:
+        location, rows = self._new_location(write), write.rows
+        if write.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", write.partition_by)
+            rows = rows.sortWithinPartitions(write.partition_by, *write.order)
+        writer = rows.write.options(**write.options)
+        writer.save(location, write.format, partitionBy=write.partition_by)
+        return self._partitions_at(location) if write.partition_by else [location]
+
+    def _new_location(self, write: Write) -> str:
+        home = f"{self._folder.uri}/{write.table}/{write.shelf}".rstrip("/")
+        return f"{home}/{WRITE_PREFIX}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _partitions_at(self, location: str) -> list[str]:
+        names = self._folder.names(location.removeprefix(f"{self._folder.uri}/"))
+        return [f"{location}/{name}" for name in names if "=" in name]
+
     def _kept_folders(self, write: Write) -> list[str]:
         old = self.tables.get(write.table)
         if old is None or not (write.append or write.partitions is not None):

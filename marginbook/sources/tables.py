@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marginbook.sources.schemas import OPTIONAL_COLUMN, SCHEMAS
 
@@ -25,13 +26,26 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's present and future files as a stream, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default, Spark would pass over a file that is a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream can only watch a single file through a pattern; this one matches a directory too.
     return reader.parquet(table_path(folder, f"{{{table}}}"))
 
 
+def verify_columns(table: str, found: StructType) -> None:
+    """Raise ``SchemaError`` unless a schema has every declared column of a table, in its type."""
+    types = {field.name: field.dataType.simpleString() for field in found}
+    problems = [
+        f"{field.name} should be {declared} but is {types.get(field.name, 'missing')}"
+        for field in SCHEMAS[table]
+        if types.get(field.name) != (declared := field.dataType.simpleString())
+    ]
+    if problems:
+        raise SchemaError(f"{table}: {'; '.join(problems)}")
+
+
 def verify_schema(spark: SparkSession, folder: str, table: str) -> None:
     """Raise ``SchemaError`` unless a ledger table's files have every declared column and type.
 
@@ -39,16 +53,9 @@ def verify_schema(spark: SparkSession, folder: str, table: str) -> None:
     reads the files' own schemas, and then looks for nulls, in case only some files lack a column.
     Parquet's null counts answer that without reading rows.
     """
-    found = dict(spark.read.option("mergeSchema", True).parquet(table_path(folder, table)).dtypes)
+    verify_columns(table, spark.read.parquet(table_path(folder, table), mergeSchema=True).schema)
     declared = read_table(spark, folder, table)
-    problems = [
-        f"{name} should be {data_type} but is {found.get(name, 'missing')}"
-        for name, data_type in declared.dtypes
-        if found.get(name) != data_type
-    ]
-    if not problems:
-        required = [name for name in declared.columns if name != OPTIONAL_COLUMN]
-        if row := declared.where(" OR ".join(f"{name} IS NULL" for name in required)).first():
-            problems = [f"some rows lack {name}" for name in required if row[name] is None]
-    if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+    required = [name for name in declared.columns if name != OPTIONAL_COLUMN]
+    if row := declared.where(" OR ".join(f"{name} IS NULL" for name in required)).first():
+        lacking = [f"some rows lack {name}" for name in required if row[name] is None]
+        raise SchemaError(f"{table}: {'; '.join(lacking)}")

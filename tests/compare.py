@@ -39,18 +39,32 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(frame: DataFrame) -> int:
-    """Run a DataFrame, and count the rows that all its shuffles wrote."""
+def _metric_total(frame: DataFrame, metric: str, operator: str = "") -> int:
+    """Run a DataFrame, and sum a metric over the operators whose names begin alike."""
 
     def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
+        value, children = node.metrics().get(metric), node.children()
+        counts = value.isDefined() and node.nodeName().startswith(operator)
+        own = value.get().value() if counts else 0
         return own + sum(below(children.apply(n)) for n in range(children.size()))
 
-    frame.collect()
-    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+    again = frame.select("*")
+    again.collect()
+    return below(again._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a DataFrame, and count the rows that all its shuffles wrote."""
+    return _metric_total(frame, "shuffleRecordsWritten")
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a DataFrame, and count the rows of Parquet files that its scans could not skip."""
+    return _metric_total(frame, "numOutputRows", "Scan parquet")
 
 
 def files_of(store: Store, table: str) -> list[Path]:
