@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginbook.functions.dates import local_time
 from marginbook.operators.layouts import DateRanges
 from marginbook.operators.updates import Pairs, remap_values
 from marginbook.periods import DateLike, MomentLike, Period, as_moment
+from marginbook.sources.exports import delivery
+from marginbook.sources.files import Folder
+from marginbook.sources.skipping import GROUP_ROWS, skipping_options
 from marginbook.sources.store import Store, Write, publish
+from marginbook.sources.tables import table_path
 
 RANGE = "range_name"
+# It lies beside a table's ranges and names their bounds. Parquet readers skip such names.
+LAYOUT_FILE = "_ranges.json"
 
 
 def append_rows(
@@ -43,20 +51,68 @@ def store_by_range(
     bounds: Sequence[DateLike],
     column: str = "target_date",
 ) -> DataFrame:
-    """Publish rows with one folder per date range; ``bounds`` are the exclusive upper ends."""
-    ranges, store = DateRanges(bounds), Store(rows.sparkSession, target)
-    layout = {"column": column, "bounds": [str(bound) for bound in ranges.bounds]}
-    store.notes.setdefault("ranges", {})[table] = layout
+    """Store rows as plain Parquet with one folder per date range; ``bounds`` are their upper ends.
+
+    A bound is the first day after its range. Any reader finds the ranges as the partitions of
+    ``<target>/<table>.parquet``, and sees each row once however often the job has run.
+    """
+    spark, ranges = rows.sparkSession, DateRanges(bounds)
     ranged = rows.withColumn(RANGE, ranges.name_of(column))
-    return store.commit(Write(table, ranged, partition_by=RANGE)).read(table)
+    layout = {"column": column, "bounds": ranges.bounds, "schema": ranged.schema.jsonValue()}
+    with delivery(spark, target, f"{table}.parquet") as draft:
+        ordered = ranged.hint("rebalance", RANGE).sortWithinPartitions(RANGE, column)
+        ordered.write.parquet(draft, partitionBy=RANGE)
+        Folder(spark, draft).create_text(LAYOUT_FILE, json.dumps(layout, default=str))
+    return _open_ranges(spark, target, table)[0]
+
+
+def _open_ranges(spark: SparkSession, target: str, table: str) -> tuple[DataFrame, DateRanges, str]:
+    """A ranged table's rows, its ranges and its date column."""
+    path = table_path(target, table)
+    if not (folder := Folder(spark, path)).has(LAYOUT_FILE):
+        raise LookupError(f"{path} is not a table of date ranges")
+    layout = json.loads(folder.read_text(LAYOUT_FILE))
+    rows = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(path)
+    return rows, DateRanges(layout["bounds"]), layout["column"]
+
+
+def read_period(
+    spark: SparkSession, target: str, table: str, start: DateLike, end: DateLike
+) -> DataFrame:
+    """A period's rows of a table from ``store_by_range``. Spark prunes all other ranges."""
+    (rows, ranges, column), period = _open_ranges(spark, target, table), Period.of(start, end)
+    return rows.where(F.col(RANGE).isin(ranges.overlapping(period)) & period.contains(column))
 
 
-def read_period(spark: SparkSession, target: str, table: str, period: Period) -> DataFrame:
-    """A period's rows of a table from ``store_by_range``. Other ranges are not even listed."""
-    store = Store(spark, target)
-    layout = store.notes["ranges"][table]
-    ranges = DateRanges(layout["bounds"]).overlapping(period)
-    return store.read(table, ranges).where(period.contains(layout["column"]))
+def read_days(days: DataFrame, target: str, table: str) -> DataFrame:
+    """The rows of a table from ``store_by_range`` whose date is in a one-column table of days.
+
+    The days may be the result of any query. Spark works them out first, and then prunes the ranges
+    that hold none of them. The calendar bounds how many there are to broadcast.
+    """
+    rows, ranges, column = _open_ranges(days.sparkSession, target, table)
+    # Spark prunes at run time only for a side that has a filter other than a test for null.
+    known = days.toDF(column).where(F.dayofmonth(column) > 0).distinct()
+    wanted = F.broadcast(known.withColumn(RANGE, ranges.name_of(column)))
+    return rows.join(wanted, [RANGE, column], "left_semi").select(rows.columns)
+
+
+def store_for_lookups(
+    rows: DataFrame, target: str, table: str, columns: Sequence[str], group_rows: int = GROUP_ROWS
+) -> DataFrame:
+    """Store rows as plain Parquet in which a value of any of the columns is quick to find.
+
+    ``<target>/<table>.parquet`` is sorted by the first column, and the others get Bloom filters. A
+    lookup then reads the row groups that hold its value, and about one in a hundred of the rest.
+    """
+    if not columns:
+        raise ValueError("name at least one column to look values up in")
+    # The last sort key lets a frequent value be spread over several tasks.
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*columns, "_origin")
+    options = skipping_options(group_rows, columns[1:])
+    with delivery(rows.sparkSession, target, f"{table}.parquet") as draft:
+        ordered.drop("_origin").write.options(**options).parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(target, table))
 
 
 def update_values(rows: DataFrame, target: str, table: str, column: str, pairs: Pairs) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Looking up rows by any column: one value, or many in a single pass."""
+"""Looking up rows by any column: one value, or many in a single pass.
+
+One value or a few reach the scan as a filter. In a lake, or in a table that was stored for lookups,
+that skips nearly all row groups.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from marginbook.frames import likely_among
+from marginbook.frames import as_scan_filter, likely_among
 from marginbook.functions.money import or_zero
 
 KEY = "lookup_key"
@@ -29,7 +33,8 @@ def _matches(table: DataFrame, column: str, keys: DataFrame, *aggregates: Column
     Unwanted rows are dropped where they lie and the others are grouped there, so neither they nor
     all rows of a frequent key cross the network.
     """
-    likely = likely_among(table, keys.toDF(column), column)
+    listed = as_scan_filter(keys, column)
+    likely = likely_among(table, keys.toDF(column), column) if listed is None else table.where(listed)
     return likely.groupBy(F.col(column).alias(KEY)).agg(*aggregates)
 
 

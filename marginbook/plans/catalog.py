@@ -15,6 +15,7 @@ AREAS = (
     "trends",
     "monitoring",
     "loading",
+    "layouts",
     "maintenance",
     "quality",
     "streams",

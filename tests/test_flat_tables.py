@@ -1,12 +1,18 @@
 """Bulk loads, date ranges, value updates and lookups on any table."""
 
+import re
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from marginbook import Period, Store
+from marginbook import Store
 from marginbook.jobs import flat
 from marginbook.operators.lookups import lookup_keys, lookup_pairs, lookup_row
 from marginbook.operators.updates import remap_values
-from tests.compare import rows_of
+from marginbook.sources.files import Folder
+from tests.compare import plan_of, rows_of, scanned_rows
 from tests.tables import frame
 
 
@@ -22,13 +28,82 @@ def test_a_stopped_load_can_be_retried(spark, target, stopping):
     assert Store(spark, target).tables["rows"].folders[:1] == first_folders
 
 
-def test_a_read_by_date_lists_only_the_matching_ranges(spark, target):
-    days = ["2022-12-31", "2023-01-31", "2023-02-01", "2023-02-28", "2023-03-01"]
-    rows = frame(spark, "day date", zip(days))
-    stored = flat.store_by_range(rows, target, "rows", ["2023-02-01", "2023-03-01"], column="day")
+DAYS = ["2022-12-31", "2023-01-31", "2023-02-01", "2023-02-28", "2023-03-01"]
+BOUNDS = ["2023-02-01", "2023-03-01"]
+
+
+@pytest.fixture
+def february_only(spark, target):
+    """A table by ranges, of which only February's can be read."""
+    stored = flat.store_by_range(frame(spark, "day date", zip(DAYS)), target, "rows", BOUNDS, "day")
     assert [name for _, name in rows_of(stored)] == [*["p202301"] * 2, *["p202302"] * 2, "pmax"]
-    found = flat.read_period(spark, target, "rows", Period.of("2023-02-02", "2023-02-28"))
-    assert found.count() == 1 and all("=p202302/" in file for file in found.inputFiles())
+    for file in Path(target, "rows.parquet").glob("*/part-*"):
+        if file.parent.name != "range_name=p202302":
+            file.write_text("Corrupted on purpose for this test: reading it would fail.")
+    return target
+
+
+def test_spark_prunes_the_ranges_outside_a_period(spark, february_only):
+    found = flat.read_period(spark, february_only, "rows", "2023-02-02", "2023-02-28")
+    assert rows_of(found) == [(date(2023, 2, 28), "p202302")]
+    assert re.search(r"PartitionFilters: \[[^]]*range_name#\d+ = p202302", plan_of(found))
+
+
+def test_spark_prunes_by_days_that_a_query_yields(spark, february_only, tmp_path):
+    days = ["2023-02-01", "2023-02-01", "2023-02-14", None]
+    frame(spark, "asked date", zip(days)).write.parquet(str(tmp_path / "days"))
+    found = flat.read_days(spark.read.parquet(str(tmp_path / "days")), february_only, "rows")
+    assert "dynamicpruningexpression(range_name" in plan_of(found)
+    assert rows_of(found) == [(date(2023, 2, 1), "p202302")]
+
+
+def test_a_plain_reader_sees_each_row_once_after_stops_and_reruns(spark, target, stopping):
+    rows, path = frame(spark, "day date", zip([*DAYS, None])), f"{target}/rows.parquet"
+    flat.store_by_range(rows, target, "rows", BOUNDS, "day")
+    with stopping():
+        flat.store_by_range(rows.limit(1), target, "rows", BOUNDS, "day")
+    assert rows_of(spark.read.parquet(path), "day") == rows_of(rows)
+    flat.store_by_range(rows, target, "rows", ["2023-01-01"], "day")
+    assert rows_of(spark.read.parquet(path), "day") == rows_of(rows)
+    assert sorted(pq.read_table(path)["range_name"].to_pylist()) == ["p202212", *["pmax"] * 5]
+
+
+def test_a_delivery_that_cannot_be_moved_into_place_brings_the_last_one_back(
+    spark, target, monkeypatch
+):
+    rows, rename = frame(spark, "day date", zip(DAYS)), Folder.rename
+    flat.store_by_range(rows, target, "rows", BOUNDS, "day")
+
+    def refuse_drafts(folder, old, new):
+        if old.startswith("_draft"):
+            raise InterruptedError("stopped for the test")
+        rename(folder, old, new)
+
+    monkeypatch.setattr(Folder, "rename", refuse_drafts)
+    with pytest.raises(InterruptedError):
+        flat.store_by_range(rows.limit(1), target, "rows", BOUNDS, "day")
+    assert spark.read.parquet(f"{target}/rows.parquet").count() == len(DAYS)
+
+
+def test_only_a_table_of_ranges_can_be_read_by_date(spark, target):
+    with pytest.raises(LookupError, match="not a table of date ranges"):
+        flat.read_period(spark, target, "rows", "2023-02-02", "2023-02-28")
+
+
+def test_lookups_read_only_the_row_groups_that_hold_their_values(spark, target):
+    scattered = ["id", "id * 7919 % 50021 AS number", "md5(string(id)) AS Code"]
+    rows = spark.range(50_000).selectExpr(*scattered)
+    stored = flat.store_for_lookups(rows, target, "rows", rows.columns, group_rows=500)
+    only_sorted = flat.store_for_lookups(rows, target, "sorted", ["id"], group_rows=500)
+    wanted = rows.where("id IN (17, 25000, 49999)").collect()
+
+    for column, kind in rows.dtypes:
+        assert lookup_row(stored, column, wanted[1][column]) == wanted[1]
+        keys = frame(spark, f"key {kind}", [(row[column],) for row in wanted])
+        found = lookup_keys(stored, column, keys)
+        assert rows_of(found, "match") == [(row,) for row in wanted]
+        assert 3 <= scanned_rows(found) <= 8 * 500
+    assert scanned_rows(lookup_keys(only_sorted, "Code", keys)) > 45_000
 
 
 def test_all_pairs_apply_at_once(spark):
