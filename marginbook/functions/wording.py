@@ -74,6 +74,11 @@ OUTLIER_HEADLINE = "⚠️ 異常値を検出しました (%d)"
 OUTLIER_DETAILS = "異常値"
 OUTLIER_FIELDS = ("組織", "日付", "金額", "理由")
 
+# A silent feed: the headline for a number of hours, title, and the time of the check.
+DELAY_HEADLINE = "⚠️ データ遅延: %d時間以上データが届いていません"
+DELAY_DETAILS = "データ遅延"
+CHECK_TIME = "確認時刻"
+
 # A failure: headline, title, and what failed, why and when.
 ERROR_HEADLINE = "❌ 粗利分析エラー"
 ERROR_DETAILS = "エラー詳細"

@@ -169,6 +169,18 @@ def alert_messages(grades: DataFrame, key: list[str], limits: AlertThresholds) -
     )
 
 
+def delay_messages(checks: DataFrame, hours: int) -> DataFrame:
+    """One warning per ``check_time`` before which nothing arrived for so many hours."""
+    figures = F.array(_field(wording.CHECK_TIME, F.col("check_time")))
+    return checks.select(
+        *_message(
+            ["delay", F.col("check_time")],
+            wording.DELAY_HEADLINE % hours,
+            attachments=F.array(_attachment("warning", wording.DELAY_DETAILS, figures)),
+        )
+    )
+
+
 def weekly_messages(comparison: DataFrame) -> DataFrame:
     """One message per week of a ``weekly_comparison``."""
     percent = F.concat(F.format_number("change_pct", 1), F.lit("%"))

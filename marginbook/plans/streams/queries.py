@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import stack, work_folder
-from marginbook.plans.defaults import TODAY
+from marginbook.plans.defaults import FEED_HISTORY, THIS_QUARTER, TODAY
 from marginbook.sources.ledger import MONTH
 from marginbook.sources.schemas import ORG_DAY
 from marginbook.sources.store import Store
-from marginbook.streaming import alerts, feed, items, profit
+from marginbook.streaming import alerts, clock, feed, items, profit
 from marginbook.streaming.runner import FILED_UNDER
 
+Start = Callable[..., StreamingQuery]
 
-def _caught_up(
-    start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, **options: object
-) -> Store:
+
+def _target_of(start: Start, spark: SparkSession, data_dir: str, **options: object) -> str:
     target = work_folder(spark, start.__name__.removeprefix("start_"))
     start(spark, data_dir, target, **options).awaitTermination()
-    return Store(spark, target)
+    return target
+
+
+def _caught_up(start: Start, spark: SparkSession, data_dir: str, **options: object) -> Store:
+    return Store(spark, _target_of(start, spark, data_dir, **options))
 
 
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +37,13 @@ def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per org and day according to the feed."""
-    days = _caught_up(profit.start_daily_profit, spark, data_dir).read(profit.POSTED_PROFIT)
-    return days.drop(FILED_UNDER)
+    return profit.read_daily_profit(spark, _target_of(profit.start_daily_profit, spark, data_dir))
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per warehouse and clock hour according to the feed."""
-    hours = _caught_up(profit.start_hourly_summary, spark, data_dir).read(profit.HOURLY_PROFIT)
-    return hours.drop(profit.HOUR_DATE, "profit_margin")
+    target = _target_of(profit.start_hourly_summary, spark, data_dir)
+    return profit.read_hourly_summary(spark, target).drop("profit_margin")
 
 
 def stream_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,12 @@ def stream_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(alerts.CURRENT_GRADES).drop(FILED_UNDER)
 
 
+def stream_clock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business's seven-day grade at every business hour of the feed, to the quarter's end."""
+    timing = {"first_day": FEED_HISTORY.start, "clock": f"{THIS_QUARTER.end} 23:59:59"}
+    return _caught_up(clock.start_clock_alerts, spark, data_dir, **timing).read(clock.ALERT_LOG)
+
+
 def stream_outlier_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice for every posting with a negative amount or one above a million yen."""
     notices = _caught_up(feed.start_outlier_notices, spark, data_dir).read(feed.OUTLIER_NOTICES)

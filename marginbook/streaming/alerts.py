@@ -1,4 +1,4 @@
-"""Re-grading each org's seven-day profit whenever new postings touch it."""
+"""Re-grading each org's seven-day profit whenever new postings touch it, or a new day begins."""
 
 from __future__ import annotations
 
@@ -12,22 +12,30 @@ from pyspark.sql.streaming import StreamingQuery
 from marginbook.frames import cached, stack
 from marginbook.functions.dates import WEEK, date_of
 from marginbook.functions.grades import DEFAULT_THRESHOLDS, NORMAL, AlertThresholds
+from marginbook.functions.money import total
 from marginbook.operators.alerts import org_alerts
 from marginbook.operators.notifications import alert_messages
+from marginbook.operators.postings import countable, signed_amount
 from marginbook.periods import DateLike, as_date, date_or_today
 from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import ORG, ORG_DAY, POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.profit import POSTED_PROFIT, stage_daily_profit, uncounted
+from marginbook.sources.tables import stream_table
 from marginbook.streaming.runner import (
     CATCH_UP,
     FILED_UNDER,
     Pace,
     commit_batch,
     filed,
+    start_steps,
     start_stream,
+    ticking,
+    unseen_postings,
 )
 
+COUNTED_POSTINGS = "counted_postings"
+RECEIVED_DATE = "received_date"
+POSTED_PROFIT = "posted_profit"
 CURRENT_GRADES = "current_grades"
 RAISED_ALERTS = "raised_alerts"
 ORG_CHECK = [*ORG, "check_date"]
@@ -37,15 +45,15 @@ def start_alert_monitor(
     spark: SparkSession,
     source: str,
     target: str,
-    today: DateLike | None = None,
+    today: DateLike | Callable[[], DateLike] | None = None,
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep each org's seven-day grades current, and queue a message whenever a level changes.
 
-    Days are graded up to ``today``, which by default moves with the clock. A posting revises the
-    checks of its day and the six after it. The first batch of a new day also grades that day for
-    all orgs, including those that have posted nothing. An ungraded check counts as NORMAL.
+    Days are graded up to ``today``: a date, a function that tells it, or by default the machine's.
+    A posting revises the checks of its day and the six after it. A timer grades each new day once
+    for all orgs, also while the feed is silent. An ungraded check counts as NORMAL.
     """
 
     def step(batch: DataFrame, store: Store) -> None:
@@ -58,9 +66,12 @@ def start_alert_monitor(
             messages = alert_messages(news, [*ORG_CHECK, "revision"], thresholds)
             return [Write(OUTBOX, messages, append=True)]
 
-        _regrade(batch, store, date_or_today(today), thresholds, announcing)
+        day = date_or_today(today() if callable(today) else today)
+        if store.notes.get("graded_until", "") < str(day) or not batch.isEmpty():
+            _regrade(batch, store, day, thresholds, announcing)
 
-    return start_stream(spark, source, POSTINGS, target, step, pace)
+    postings = stream_table(spark, source, POSTINGS, pace.files_per_batch)
+    return start_steps(ticking(postings), target, step, pace)
 
 
 def start_weekly_alerts(
@@ -120,8 +131,10 @@ def _regrade(
             F.col("target_date") <= until
         )
 
-    with cached(uncounted(batch, store, ORG_DAY)) as fresh:
-        stage_daily_profit(store, fresh)
+    received = date_of("received_at").alias(RECEIVED_DATE)
+    postings = countable(batch).select("posting_id", received, "side", "amount", *ORG_DAY)
+    with cached(unseen_postings(postings, store, {COUNTED_POSTINGS: RECEIVED_DATE})) as fresh:
+        _stage_profit(store, filed(fresh))
         posted = fresh.select("target_date").where(F.col("target_date") <= until).distinct()
         new_day = F.date_add(F.lit(graded_until + timedelta(days=1)), F.col("id").cast("int"))
         new_days = store.spark.range((until - graded_until).days).select(
@@ -145,3 +158,16 @@ def _regrade(
             )
             current = store.upserting(CURRENT_GRADES, grades, ORG_CHECK, FILED_UNDER, days)
             commit_batch(store, current, *announcing(changed))
+
+
+def _stage_profit(store: Store, fresh: DataFrame) -> None:
+    """Add new postings to the profit of their org-days, and note them as counted."""
+    key, days = [*ORG_DAY, FILED_UNDER], partition_values(fresh, FILED_UNDER)
+    parts = [fresh.select(*key, signed_amount().alias("profit_amount"))]
+    if POSTED_PROFIT in store:
+        parts.append(store.read(POSTED_PROFIT, days))
+    totals = stack(parts).groupBy(*key).agg(total("profit_amount").alias("profit_amount"))
+    store.stage(
+        Write(POSTED_PROFIT, totals, FILED_UNDER, days),
+        Write(COUNTED_POSTINGS, fresh.select("posting_id", RECEIVED_DATE), RECEIVED_DATE, append=True),
+    )

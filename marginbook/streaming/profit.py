@@ -1,86 +1,96 @@
-"""Profit straight from the feed: per org and day, and per warehouse and hour."""
+"""Profit straight from the feed: per org and day, and per warehouse and hour.
+
+Spark's state store remembers every posting id and every running total, and a batch looks up only
+its own keys there. The totals that it changed are appended to the target as their next revision. So
+a batch neither reads nor rewrites the days that it touches, and a reader takes each key's latest.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.frames import cached
 from marginbook.functions.dates import date_of, filing_day
 from marginbook.operators.postings import WAREHOUSE_HOUR, countable, posted_totals, posting_hour
 from marginbook.operators.profit import with_profit
+from marginbook.periods import DateLike, as_date
 from marginbook.sources.schemas import ORG_DAY, POSTINGS
-from marginbook.sources.store import Store, Write, partition_values
-from marginbook.streaming.runner import (
-    CATCH_UP,
-    FILED_UNDER,
-    Pace,
-    accumulated,
-    commit_batch,
-    filed,
-    start_stream,
-    unseen_postings,
-)
-
-COUNTED_POSTINGS = "counted_postings"
-POSTED_PROFIT = "posted_profit"
-HOURLY_PROFIT = "hourly_profit"
-RECEIVED_DATE = "received_date"
-HOUR_DATE = "hour_date"
+from marginbook.sources.store import Store, Write
+from marginbook.sources.tables import stream_table
+from marginbook.streaming.runner import CATCH_UP, FILED_UNDER, Pace, commit_batch, start_with_state
 
 
-def start_daily_profit(
-    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Keep profit per org and business day current; a late posting revises its own day."""
-    return start_stream(spark, source, POSTINGS, target, _update_days, pace)
+class Totals(NamedTuple):
+    """A table of revised totals. The last column of its key is the date or time it is filed by."""
 
+    table: str
+    key: Sequence[str]
 
-def start_hourly_summary(
-    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Keep profit per warehouse and clock hour current; a late posting revises its own hour."""
-    return start_stream(spark, source, POSTINGS, target, _update_hours, pace)
+    def start(self, postings: DataFrame, target: str, pace: Pace) -> StreamingQuery:
+        """Keep the table current with a stream of postings."""
+
+        def step(changed: DataFrame, store: Store) -> None:
+            revised = changed.withColumns(
+                {"revision": F.lit(store.version + 1), FILED_UNDER: filing_day(date_of(self.key[-1]))}
+            )
+            write = Write(self.table, revised, FILED_UNDER, append=True)
+            commit_batch(store, write, condense=self.latest)
 
+        totals = posted_totals(counted_once(postings, self.key), self.key)
+        return start_with_state(with_profit(totals), target, step, pace)
 
-def uncounted(batch: DataFrame, store: Store, key: list[str]) -> DataFrame:
-    """The side, amount and ``key`` of each countable posting that the store has not seen."""
-    received = date_of("received_at").alias(RECEIVED_DATE)
-    postings = countable(batch).select("posting_id", received, "side", "amount", *key)
-    return unseen_postings(postings, store, {COUNTED_POSTINGS: RECEIVED_DATE})
+    def latest(self, revisions: DataFrame) -> DataFrame:
+        """The last revision of each key."""
+        last = F.max_by(F.struct(*revisions.columns), "revision").alias("last")
+        return revisions.groupBy(*self.key).agg(last).select("last.*")
 
+    def read(self, spark: SparkSession, target: str, since: DateLike | None) -> DataFrame:
+        """The current totals, of all days or without opening those before ``since``."""
+        revisions = Store(spark, target).read(self.table)
+        if since is not None:
+            first = F.lit(as_date(since))
+            revisions = revisions.where(F.col(FILED_UNDER) >= filing_day(first))
+            revisions = revisions.where(date_of(self.key[-1]) >= first)
+        return self.latest(revisions).drop("revision", FILED_UNDER)
 
-def stage_postings(
-    store: Store, fresh: DataFrame, table: str, key: list[str], date_column: str
-) -> None:
-    """Add ``uncounted`` postings to a table of profit and note them as counted.
 
-    Only the days that they fall on are read and written.
-    """
-    days = partition_values(fresh, date_column)
-    totals = with_profit(accumulated(store, table, posted_totals(fresh, key), key, days))
-    counted = fresh.select("posting_id", RECEIVED_DATE)
-    store.stage(
-        Write(table, totals, partition_by=date_column, partitions=days),
-        Write(COUNTED_POSTINGS, counted, partition_by=RECEIVED_DATE, append=True),
-    )
+DAILY_TOTALS = Totals("daily_revisions", ORG_DAY)
+HOURLY_TOTALS = Totals("hourly_revisions", WAREHOUSE_HOUR)
 
 
-def stage_daily_profit(store: Store, fresh: DataFrame) -> None:
-    """Add ``uncounted`` postings to the profit per org and business day."""
-    stage_postings(store, filed(fresh), POSTED_PROFIT, [*ORG_DAY, FILED_UNDER], FILED_UNDER)
+def counted_once(postings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The side, amount and ``key`` of a stream's countable postings, however late a copy comes."""
+    wanted = countable(postings).select("posting_id", "side", "amount", *key)
+    return wanted.dropDuplicates(["posting_id"])
 
 
-def _update_days(batch: DataFrame, store: Store) -> None:
-    with cached(uncounted(batch, store, ORG_DAY)) as fresh:
-        stage_daily_profit(store, fresh)
-    commit_batch(store)
+def start_daily_profit(
+    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep profit per org and business day current; a late posting revises its own day."""
+    postings = stream_table(spark, source, POSTINGS, pace.files_per_batch)
+    return DAILY_TOTALS.start(postings, target, pace)
+
+
+def read_daily_profit(spark: SparkSession, target: str, since: DateLike | None = None) -> DataFrame:
+    """The current profit per org and business day in the target of the daily profit stream."""
+    return DAILY_TOTALS.read(spark, target, since)
+
+
+def start_hourly_summary(
+    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep profit per warehouse and clock hour current; a late posting revises its own hour."""
+    postings = stream_table(spark, source, POSTINGS, pace.files_per_batch)
+    return HOURLY_TOTALS.start(postings.withColumn("hour_start", posting_hour()), target, pace)
 
 
-def _update_hours(batch: DataFrame, store: Store) -> None:
-    key = [*WAREHOUSE_HOUR, HOUR_DATE]
-    hour = posting_hour()
-    timed = batch.withColumns({"hour_start": hour, HOUR_DATE: filing_day(date_of(hour))})
-    with cached(uncounted(timed, store, key)) as fresh:
-        stage_postings(store, fresh, HOURLY_PROFIT, key, HOUR_DATE)
-    commit_batch(store)
+def read_hourly_summary(
+    spark: SparkSession, target: str, since: DateLike | None = None
+) -> DataFrame:
+    """The current profit per warehouse and clock hour in the target of the hourly stream."""
+    return HOURLY_TOTALS.read(spark, target, since)

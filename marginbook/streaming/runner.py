@@ -1,19 +1,23 @@
-"""What all streams share: starting a query, recognising copies, and adding up batches."""
+"""What all streams share: starting a query, recognising copies, and committing batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import not_among, stack
 from marginbook.functions.dates import filing_day
+from marginbook.sources.files import Folder
 from marginbook.sources.store import Store, Write, partition_values
 from marginbook.sources.tables import stream_table
 
+Step = Callable[[DataFrame, Store], None]
+
 
 class Pace(NamedTuple):
     """How a stream takes its input.
@@ -30,42 +34,97 @@ CATCH_UP = Pace()
 MERGE_EVERY = 4
 # The partition column of tables that are stored by a date from the feed.
 FILED_UNDER = "filed_under"
+CHECKPOINT = "_checkpoint"
+LAST_BATCH = "last_batch"
+# State lies on the executors' disks instead of in their heaps, and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 def start_stream(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    target: str,
-    step: Callable[[DataFrame, Store], None],
-    pace: Pace,
+    spark: SparkSession, source: str, table: str, target: str, step: Step, pace: Pace
 ) -> StreamingQuery:
-    """Call ``step`` with each batch of a source table and the target store.
+    """Call ``step`` with each batch of a source table and the target store."""
+    return start_steps(stream_table(spark, source, table, pace.files_per_batch), target, step, pace)
+
+
+def start_steps(rows: DataFrame, target: str, step: Step, pace: Pace) -> StreamingQuery:
+    """Call ``step`` with the new or changed rows of each batch, and the target store.
 
     The checkpoint lies in the target, so every stream needs a target of its own.
     """
+    return _start(rows, target, lambda batch, _: step(batch, Store(batch.sparkSession, target)), pace)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        step(batch, Store(batch.sparkSession, target))
 
+def start_with_state(rows: DataFrame, target: str, step: Step, pace: Pace) -> StreamingQuery:
+    """``start_steps`` for a stream that keeps keyed state. A step has to read its whole batch.
+
+    A replayed batch finds the state as it was before, so it looks new. The store therefore notes
+    the last batch that it took, and such a replay only brings the state up to date.
+    """
+    spark = rows.sparkSession
+    if LAST_BATCH in Store(spark, target).notes and not Folder(spark, target).has(CHECKPOINT):
+        raise ValueError(f"{target} has lost its checkpoint; start the stream with a new target")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store = Store(batch.sparkSession, target)
+        if batch_id <= store.notes.get(LAST_BATCH, -1):
+            batch.write.save(format="noop", mode="append")
+        else:
+            store.notes[LAST_BATCH] = batch_id
+            step(batch, store)
+
+    # A query copies the session's settings as it starts. Those that the caller has chosen stay.
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return _start(rows, target, apply, pace)
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def _start(
+    rows: DataFrame, target: str, apply: Callable[[DataFrame, int], None], pace: Pace
+) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    rows = stream_table(spark, source, table, pace.files_per_batch)
-    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{target}/_checkpoint")
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{target}/{CHECKPOINT}")
 
 
-def commit_batch(store: Store, *writes: Write) -> None:
+def ticking(rows: DataFrame) -> DataFrame:
+    """The same stream with a timer: every trigger then runs a batch, even if nothing has arrived.
+
+    The timer is a second source, which always advances and yields no row. Unlike the timers of keyed
+    state, it also fires before the first row has ever come.
+    """
+    beats = rows.sparkSession.readStream.format("rate-micro-batch")
+    return stack([rows, beats.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()])
+
+
+def commit_batch(
+    store: Store, *writes: Write, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Commit a batch's writes, and keep the folders that batches append from piling up.
 
     Every 4th commit merges what the last 4 appended, every 16th what the last 16 did, and so on. A
-    partition then has logarithmically many folders, and a row is rewritten as rarely.
+    partition then has logarithmically many folders, and a row is rewritten as rarely. ``condense``
+    may drop merged rows that later ones have made obsolete.
     """
     store.stage(*writes)
     version, span = store.version + 1, 1
     while version % (span * MERGE_EVERY) == 0:
         span *= MERGE_EVERY
     merges = [store.compacting(table, version - span + 1) for table in store.tables if span > 1]
-    store.commit(*[merge for merge in merges if merge.replacing])
+    store.commit(*[replace(merge, rows=condense(merge.rows)) for merge in merges if merge.replacing])
 
 
 def filed(rows: DataFrame, date_column: str = "target_date") -> DataFrame:
@@ -85,18 +144,3 @@ def unseen_postings(postings: DataFrame, store: Store, tables: Mapping[str, str]
         if table in store
     ]
     return not_among(distinct, stack(stored), ["posting_id"]) if stored else distinct
-
-
-def accumulated(
-    store: Store, table: str, increments: DataFrame, key: Sequence[str], partitions: Collection[str]
-) -> DataFrame:
-    """The rows of a table's partitions with the increments' other columns added, key by key."""
-    if table not in store:
-        return increments
-    sums = [
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in increments.schema
-        if field.name not in key
-    ]
-    stored = store.read(table, partitions).select(increments.columns)
-    return stored.unionByName(increments).groupBy(*key).agg(*sums).select(increments.columns)
