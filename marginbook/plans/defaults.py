@@ -13,6 +13,7 @@ LAST_30_DAYS = Period.last_days(TODAY, 30)
 LAST_90_DAYS = Period.last_days(TODAY, 90)
 LAST_YEAR = Period.last_days(TODAY, 365)
 MONTH_TO_DATE = Period.month_to_date(TODAY)
+LAST_MONTH_END = MONTH_TO_DATE.start - timedelta(days=1)
 THIS_QUARTER = Period.of("2024-07-01", "2024-09-30")
 
 # Since when reports have been daily, and since when the live feed has run.

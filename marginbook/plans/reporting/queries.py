@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.frames import work_folder
-from marginbook.jobs import daily, exports, reports
+from marginbook.jobs import daily, exports, reports, statements
 from marginbook.operators import entries, masters, presentation, profit, rollups, scopes, titles
+from marginbook.operators.cohorts import cohort_retention
 from marginbook.operators.numbering import number_rows
+from marginbook.operators.prices import daily_prices, price_history
 from marginbook.operators.variance import profit_change_effects
-from marginbook.plans.defaults import LAST_30_DAYS, MONTH_TO_DATE, THIS_QUARTER, TODAY
+from marginbook.plans.defaults import (
+    LAST_30_DAYS,
+    LAST_MONTH_END,
+    MONTH_TO_DATE,
+    THIS_QUARTER,
+    TODAY,
+)
 from marginbook.sources.lake import open_ledger
 
 
@@ -147,3 +155,20 @@ def selected_orgs_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each company's profit moved in each finished month: volume, prices, costs or other."""
     return profit_change_effects(open_ledger(spark, data_dir), before=MONTH_TO_DATE.start)
+
+
+def company_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue every company's statement of billed work for every finished month."""
+    target = work_folder(spark, "statements")
+    return statements.issue_statements(spark, data_dir, target, today=TODAY)
+
+
+def price_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which selling price and unit cost applied when, per org, title and size, and each change."""
+    booked = open_ledger(spark, data_dir).where(F.col("target_date") <= TODAY)
+    return price_history(daily_prices(booked))
+
+
+def org_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first billing: the orgs that stay, leave and return, and their profit so far."""
+    return cohort_retention(open_ledger(spark, data_dir), LAST_MONTH_END)
