@@ -6,6 +6,9 @@ that has them, such as the lake, is changed in place, and only its touched parti
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,10 +106,10 @@ def conform_uploads(
     return stored.drop("original", "loaded_at")
 
 
-def _with_new_ids(store: LedgerStore, accepted: DataFrame) -> DataFrame:
+def _last_ids(store: LedgerStore) -> list[int]:
+    """The highest report id and the highest item id of either side."""
     last = store.highest_ids()
-    last_report, last_item = (max(map(last.get, tables.values())) for tables in (REPORTS, ITEMS))
-    return uploads.assign_ids(accepted, last_report, last_item)
+    return [max(map(last.get, tables.values())) for tables in (REPORTS, ITEMS)]
 
 
 def load_uploads(
@@ -124,7 +127,7 @@ def load_uploads(
     screened = materialize(uploads.screen_uploads(waiting, ledger), "screened-uploads")
     vetted = materialize(uploads.vet_batches(screened, ledger), "vetted-uploads")
 
-    numbered = _with_new_ids(store, vetted.where("accepted"))
+    numbered = uploads.assign_ids(vetted.where("accepted"), *_last_ids(store))
     books = [uploads.upload_book(numbered, side, load_time) for side in SIDES]
     decisions = vetted.select("upload_id", *uploads.BATCH_SIDE, "entry_count", "fault", "accepted")
     rejected = vetted.where("NOT accepted").replace("", "fault_in_batch", subset=["reasons"])
@@ -149,22 +152,8 @@ def merge_uploads(
     screened = materialize(screened, "screened-uploads")
     valid = screened.where("fault IS NULL")
     touched = store.touched_by(valid)
-    before = store.ledger(touched)
-
-    booked = uploads.booked_matches(valid, before).select(
-        *uploads.REPORT_KEY, F.col("report_id").alias("booked_id"), "created_at"
-    )
-    latest = uploads.latest_uploads(valid).join(booked, uploads.REPORT_KEY, "left")
-    numbered = _with_new_ids(store, latest)
-    numbered = numbered.withColumn("report_id", F.coalesce("booked_id", "report_id"))
-    books = [
-        updates.overlay(before.book(side), uploads.upload_book(numbered, side, load_time))
-        for side in SIDES
-    ]
-    store.commit(
-        *store.writing(*books, partitions=touched),
-        Write(INVALID_UPLOADS, screened.where("fault IS NOT NULL")),
-    )
+    numbered = stage_latest_uploads(store, valid, touched, _last_ids(store), load_time)
+    store.commit(Write(INVALID_UPLOADS, screened.where("fault IS NOT NULL")))
 
     outcome = F.when(F.col("booked_id").isNull(), "added").otherwise("replaced").alias("outcome")
     outcomes = numbered.select("side", "report_id", outcome)
@@ -178,6 +167,33 @@ def merge_uploads(
     )
 
 
+def stage_latest_uploads(
+    store: LedgerStore,
+    valid: DataFrame,
+    touched: Collection[str] | None,
+    last_ids: Sequence[int],
+    load_time: datetime,
+) -> DataFrame:
+    """Stage the ``touched`` partitions with each business key's latest upload as its report.
+
+    New reports and items are numbered on from the two ``last_ids``. Returns those uploads, each
+    with its ``report_id`` and, if it replaces a report, that same ``booked_id``.
+    """
+    before = store.ledger(touched)
+    booked = uploads.booked_matches(valid, before).select(
+        *uploads.REPORT_KEY, F.col("report_id").alias("booked_id"), "created_at"
+    )
+    latest = uploads.latest_uploads(valid).join(booked, uploads.REPORT_KEY, "left")
+    numbered = uploads.assign_ids(latest, *last_ids)
+    numbered = numbered.withColumn("report_id", F.coalesce("booked_id", "report_id"))
+    books = [
+        updates.overlay(before.book(side), uploads.upload_book(numbered, side, load_time))
+        for side in SIDES
+    ]
+    store.stage(*store.writing(*books, partitions=touched))
+    return numbered
+
+
 def close_postings(
     spark: SparkSession,
     source: str,

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marginbook.frames import work_folder
 from marginbook.functions.dates import local_time
-from marginbook.jobs import flat, ingest, loading
+from marginbook.jobs import flat, ingest, loading, nightly
 from marginbook.plans.defaults import TODAY
-from marginbook.sources.schemas import USER_REPORTS
+from marginbook.sources.schemas import ITEM_CHANGES, UPLOADS, USER_REPORTS
 from marginbook.sources.tables import read_table
 
 # When the workers' daily reports were loaded, and their date ranges: one per month of 2023.
@@ -44,6 +44,12 @@ def upload_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.merge_uploads(spark, data_dir, work_folder(spark, "merged-uploads"))
 
 
+def nightly_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take corrections and uploads into one ledger, and give its profit before and after each."""
+    changes, uploads = (read_table(spark, data_dir, table) for table in (ITEM_CHANGES, UPLOADS))
+    return nightly.run_nightly(spark, data_dir, changes, uploads, work_folder(spark, "nightly"))
+
+
 def posting_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the whole feed into a new ledger, and list its items."""
     return loading.close_postings(spark, data_dir, work_folder(spark, "closed-days"))
