@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginbook.functions.grades import AlertThresholds
 from marginbook.jobs import (
     audits,
+    backups,
     change_log,
     daily,
     exports,
@@ -27,16 +28,19 @@ from marginbook.jobs import (
     ingest,
     loading,
     maintenance,
+    nightly,
     notifications,
     reports,
+    statements,
 )
 from marginbook.operators import constraints, lookups
 from marginbook.operators.layouts import RetentionPolicy
 from marginbook.plans.catalog import run_query
 from marginbook.session import build_session
 from marginbook.sources.database import Database
+from marginbook.sources.lake import Filing
 from marginbook.sources.store import Store
-from marginbook.streaming import alerts, feed, items, profit
+from marginbook.streaming import alerts, clock, feed, items, profit
 from marginbook.streaming.runner import Pace
 
 
@@ -64,6 +68,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "trend-report": reports.write_trend_report,
     "daily-profit": daily.write_daily_profit,
     "org-usage": reports.write_org_usage,
+    "issue-statements": statements.issue_statements,
+    "fetch-statements": statements.fetch_statements,
     "export-csv": exports.export_profit_csv,
     "export-json": exports.export_trend_json,
     "export-selected": exports.export_selected_orgs,
@@ -75,7 +81,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "compare-weeks": notifications.compare_weeks,
     "due-summaries": notifications.run_due_summaries,
     "daily-audits": audits.run_daily_audits,
+    "verify-backup": backups.verify_backup,
     "ingest": ingest.ingest_ledger,
+    "describe-lake": ingest.describe_lake,
     "extract-database": ingest.extract_database,
     "load-database": ingest.load_database,
     "extract-increment": ingest.extract_increment,
@@ -83,6 +91,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "conform-uploads": loading.conform_uploads,
     "load-uploads": loading.load_uploads,
     "merge-uploads": loading.merge_uploads,
+    "nightly-run": nightly.run_nightly,
     "close-postings": loading.close_postings,
     "delete-reports": maintenance.delete_reports,
     "repair-amounts": maintenance.repair_amounts,
@@ -94,6 +103,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "refresh-profit": daily.refresh_daily_profit,
     "append-rows": flat.append_rows,
     "store-by-range": flat.store_by_range,
+    "read-period": flat.read_period,
+    "read-days": flat.read_days,
+    "store-for-lookups": flat.store_for_lookups,
     "update-values": flat.update_values,
     "conform-table": constraints.conform_table,
     "lookup-row": lookups.lookup_row,
@@ -108,6 +120,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-silences": feed.start_silence_watch,
     "stream-profit": profit.start_daily_profit,
     "stream-hourly": profit.start_hourly_summary,
+    "posted-profit": profit.read_daily_profit,
+    "hourly-profit": profit.read_hourly_summary,
+    "stream-clock-alerts": clock.start_clock_alerts,
     "stream-alerts": alerts.start_alert_monitor,
     "stream-weekly-alerts": alerts.start_weekly_alerts,
     "stream-items": items.start_item_upsert,
@@ -124,10 +139,11 @@ OPTION_FORMS: dict[str, dict[str, Any]] = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "DateLike": {"metavar": "YYYY-MM-DD"},
-    "MomentLike": {"metavar": "YYYY-MM-DDThh:mm:ss"},
+    **dict.fromkeys(("MomentLike", "Clock"), {"metavar": "YYYY-MM-DDThh:mm:ss"}),
     "Ids": {"type": int, "nargs": "+", "metavar": "ID"},
     "tuple[int, int]": {"type": int, "nargs": 2, "metavar": ("WIDTH", "HEIGHT")},
     "Sequence[DateLike]": {"nargs": "+", "metavar": "YYYY-MM-DD"},
+    "Sequence[str]": {"nargs": "+"},
     **dict.fromkeys(PARQUET_TYPES, {"metavar": "PARQUET_PATH"}),
 }
 # Groups of settings, which get one option per field, and the types of those fields.
@@ -135,6 +151,8 @@ SETTING_TYPES = {
     AlertThresholds: (Decimal, Decimal, Decimal),
     RetentionPolicy: (int, int, int),
     Pace: (str, int),
+    Filing: (int, int, int),
+    clock.Schedule: (int, int, str),
 }
 
 
@@ -151,7 +169,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any, **form
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, default = parameter.annotation.removesuffix(" | None"), parameter.default
+    kind, default = parameter.annotation.partition(" | ")[0], parameter.default
     if kind == "Database":
         parser.add_argument("--url", required=True, help="JDBC URL")
         parser.add_argument(
