@@ -32,3 +32,8 @@ def document_key() -> Column:
 def once(value: Column) -> Column:
     """Compute a costly column once per row, instead of wherever later expressions mention it."""
     return F.explode(F.array(value))
+
+
+def is_finite(vector: Column) -> Column:
+    """True for an array of finite numbers only; otherwise false or null."""
+    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))

@@ -6,7 +6,8 @@ that score is the cosine that the query needs in the bucket:
 
 * above 1, the query is not sent to the bucket at all;
 * near 1, its largest coordinates confine those of any result to narrow intervals;
-* otherwise, only vectors that are too short are left out.
+* otherwise, only vectors that are too short are left out, and one matrix product with the rest
+  raises the scores that the queries must reach.
 
 What remains is multiplied out exactly. Buckets and queries meet in tiles of bounded size, so
 neither side has to fit anywhere as a whole.
@@ -15,6 +16,7 @@ neither side has to fit anywhere as a whole.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from marginbook.llm.rows import is_finite
 from marginbook.llm.tasks import Batches, map_batches, stored
 
 BUCKET_RATIO = 1.1
@@ -34,8 +37,7 @@ FOCUS_COORDINATES = 4
 COORDINATE_PRUNING_FROM = 0.85
 # Bounds are loosened by this share, so that rounding can never exclude a result.
 SLACK = 1e-6
-# Products of vectors up to these lengths fit their number type.
-MAX_NORMS = {"long": 3e9, "double": 1e150}
+LONGS = np.iinfo(np.int64)
 MIN_NORM = 1e-150
 
 
@@ -52,9 +54,10 @@ def top_inner_products(
     longs; otherwise they are doubles. Ties go to the smaller ``vec_id``. With fewer than ``k``
     vectors all are returned, and with an empty table nothing.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or it is so
-    long that scores could overflow (``MAX_NORMS``). Shorter arrays are padded with zeros. Repeated
-    rows count as often as they occur, as queries and as results.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Every
+    other vector does, however long, and it is an error if one of the best scores overflows. Shorter
+    arrays are padded with zeros. Repeated rows count as often as they occur, as queries and as
+    results. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -93,11 +96,14 @@ def top_inner_products(
         .cogroup(vector_tiles.groupBy(*tile))
         .applyInArrow(
             lambda left, right: _search_tile(left, right, k, exclude_own_id),
-            f"query long, query_id long, vec_id long, score {number}",
+            f"query long, query_id long, vec_id long, score {number}, fits boolean",
         )
     )
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("the score of %d for %d overflows", "vec_id", "query_id"))
+    score = F.when(F.col("fits"), F.col("score")).otherwise(overflow)
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
@@ -105,8 +111,8 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     return (
-        typed.withColumn("norm", F.sqrt(squares) + MIN_NORM)
-        .where(F.col("vec_id").isNotNull() & (F.col("norm") <= MAX_NORMS[number]))
+        typed.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
+        .withColumn("norm", F.sqrt(squares) + MIN_NORM)
         .withColumn("serial", F.monotonically_increasing_id())
     )
 
@@ -134,8 +140,14 @@ def _floors(k: int, exclude_own_id: bool, queries: pa.Table, seeds: pa.Table) ->
     scores = left.astype(float) @ right.astype(float).T
     if exclude_own_id:
         scores[queries["vec_id"].to_numpy()[:, None] == seeds["vec_id"].to_numpy()] = -np.inf
-    rounding = SLACK * queries["norm"].to_numpy() * seeds["norm"].to_numpy().max()
-    return np.partition(scores, -k, axis=1)[:, -k] - rounding
+    return _kth_best(scores - SLACK * np.outer(queries["norm"], seeds["norm"]), k)
+
+
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Each row's k-th highest finite score, or minus infinity if it has fewer."""
+    if scores.shape[1] < k:
+        return np.full(len(scores), -np.inf)
+    return np.partition(np.where(np.isfinite(scores), scores, -np.inf), -k, axis=1)[:, -k]
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -163,40 +175,60 @@ def feasible_by_coordinates(query: np.ndarray, directions: np.ndarray, cosine: f
     return np.flatnonzero(((values >= low - SLACK) & (values <= high + SLACK)).all(axis=1))
 
 
+def _candidates(
+    queries: pa.Table, vectors: pa.Table, k: int, exclude_own_id: bool
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query's row with the places of the vectors, longest first, that may be among its best."""
+    left, right = (matrix.astype(float) for matrix in _matrices(queries, vectors))
+    ids, norms = vectors["vec_id"].to_numpy(), vectors["norm"].to_numpy()
+    query_ids, query_norms, floors = (queries[c].to_numpy() for c in ("vec_id", "norm", "floor"))
+    shortest = np.nan_to_num(floors / (query_norms * (1 + SLACK)))
+    cosines = shortest / norms.max(initial=MIN_NORM)
+    long_enough, directions = (-norms).searchsorted(-shortest, "right"), right / norms[:, None]
+
+    for row in np.flatnonzero(cosines >= COORDINATE_PRUNING_FROM):
+        unit = left[row] / query_norms[row]
+        yield row, feasible_by_coordinates(unit, directions[: long_enough[row]], cosines[row])
+    others = np.flatnonzero(cosines < COORDINATE_PRUNING_FROM)
+    others = others[np.argsort(long_enough[others])]
+    for start in range(0, len(others), QUERIES_AT_ONCE):
+        rows = others[start : start + QUERIES_AT_ONCE]
+        reach = long_enough[rows[-1]]
+        scores, error = left[rows] @ right[:reach].T, SLACK * np.outer(query_norms[rows], norms[:reach])
+        if exclude_own_id:
+            scores[query_ids[rows, None] == ids[:reach]] = -np.inf
+        raised = np.maximum(floors[rows], _kth_best(scores - error, k))
+        yield from zip(rows, map(np.flatnonzero, ~(scores + error < raised[:, None])))
+
+
 def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    """Each query's best ``k`` of one shard of a bucket, as far as they reach its floor."""
+    """Each query's best ``k`` of one shard of a bucket, as far as they may reach its floor."""
     vectors = vectors.sort_by([("norm", "descending")])
     left, right = _matrices(queries, vectors)
-    ids, norms = vectors["vec_id"].to_numpy(), vectors["norm"].to_numpy()
-    query_ids, query_norms, floors = (queries[c].to_numpy() for c in ("vec_id", "norm", "floor"))
-    directions, top, score_type = right / norms[:, None], norms.max(initial=MIN_NORM), right.dtype
-    if query_norms.max(initial=0) * top < 2**52:
-        # Doubles multiply much faster, and hold integers of this size exactly.
-        left, right = left.astype(float), right.astype(float)
-
-    asked, found, scores = [np.zeros(0, int)], [ids[:0]], [np.zeros(0, score_type)]
-    for row, (query, norm, floor) in enumerate(zip(left, query_norms, floors)):
-        long_enough = np.count_nonzero(norms * (norm * (1 + SLACK)) >= floor)
-        if floor >= COORDINATE_PRUNING_FROM * norm * top:
-            cosine = floor / (norm * top)
-            places = feasible_by_coordinates(query / norm, directions[:long_enough], cosine)
-        else:
-            places = slice(long_enough)
-        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        products, candidates = np.einsum("ij,j->i", right[places], query), ids[places]
-        good = products >= floor
+    ids, query_ids, score_type = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), right.dtype
+    limits = LONGS if score_type == LONGS.dtype else np.finfo(float)
+    largest = math.prod(side["norm"].to_numpy().max(initial=0) for side in (queries, vectors))
+    if limits is LONGS and largest * (1 + SLACK) > LONGS.max:
+        left, right = left.astype(object), right.astype(object)
+
+    asked, found, scores = [np.zeros(0, int)], [ids[:0]], [np.zeros(0, right.dtype)]
+    for row, places in _candidates(queries, vectors, k, exclude_own_id):
         if exclude_own_id:
-            good &= candidates != query_ids[row]
-        best = np.flatnonzero(good)[np.lexsort((candidates[good], -products[good]))[:k]]
+            places = places[ids[places] != query_ids[row]]
+        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+        products = np.nan_to_num((right[places] * left[row]).sum(axis=1), nan=limits.max)
+        best = np.lexsort((ids[places], -products))[:k]
         asked.append(np.full(len(best), row))
-        found.append(candidates[best])
-        scores.append(products[best].astype(score_type))
-    rows = np.concatenate(asked)
+        found.append(ids[places[best]])
+        scores.append(products[best])
+    rows, exact = np.concatenate(asked), np.concatenate(scores)
+    held = exact.clip(limits.min, limits.max)
     return pa.table(
         {
             "query": queries["query"].take(rows),
             "query_id": query_ids[rows],
             "vec_id": np.concatenate(found),
-            "score": np.concatenate(scores),
+            "score": held.astype(score_type),
+            "fits": held == exact if limits is LONGS else np.abs(held) < limits.max,
         }
     )

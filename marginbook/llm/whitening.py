@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from marginbook.llm.eigen import eigenpairs
-from marginbook.llm.rows import unpacked, whole_row
+from marginbook.llm.rows import is_finite, unpacked, whole_row
 from marginbook.llm.tasks import Batches, map_batches, ship_library, step_settings
 
 
@@ -112,11 +112,6 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
 
-def is_finite(vector: Column) -> Column:
-    """True for an array of finite numbers only; otherwise false or null."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < np.inf)
-
-
 def _sums(vectors: DataFrame, whole: bool) -> tuple[int, list]:
     """The number of vectors and the sum of each dimension, which is exact for integers."""
     counted = F.posexplode(F.concat(F.array(F.lit(1)), "vector")).alias("place", "entry")

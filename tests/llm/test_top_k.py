@@ -5,6 +5,7 @@ from importlib import resources
 
 import duckdb
 import numpy as np
+import pytest
 
 from marginbook.llm.queries import nearest_vectors
 from marginbook.llm.top_k import feasible_by_coordinates, top_inner_products
@@ -43,10 +44,28 @@ def test_vectors_of_very_different_lengths_with_many_ties(spark):
 
 def test_integer_scores_are_exact_beyond_the_reach_of_doubles(spark):
     vectors = [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**31, 3]), (4, [-(2**31), 0])]
-    frame = table(spark, [*vectors, (5, [2**62, 0])], INTEGERS)
+    frame = table(spark, vectors, INTEGERS)
     assert_rows(top_inner_products(frame, frame, 2), all_products(vectors, vectors, 2))
 
 
+@pytest.mark.parametrize(("schema", "huge"), [(INTEGERS, 2**62), (DOUBLES, 2.0**1000)])
+def test_a_huge_vector_takes_part_unless_a_best_score_overflows(spark, schema, huge):
+    one, zero = huge // huge, huge - huge
+    vectors = [(1, [one, zero]), (2, [huge, one]), (3, [-huge, zero]), (4, [zero, one])]
+    frame = table(spark, vectors, schema)
+    found = top_inner_products(frame, frame, 2, exclude_own_id=True)
+    assert_rows(found, all_products(vectors, vectors, 2, exclude_own_id=True))
+    with pytest.raises(Exception, match="overflows"):
+        top_inner_products(frame, frame, 1).collect()
+
+
+def test_the_query_keeps_a_very_long_vector(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (100, [3e6, 0.0]), (1, [0.5, 0.0]), (2, [math.inf, 1e30])]
+    table(spark, rows, DOUBLES).write.parquet(str(tmp_path / "embeddings.parquet"))
+    scaled = [(n, [int(1024 * x) for x in vector]) for n, vector in rows[:3]]
+    assert_rows(nearest_vectors(spark, str(tmp_path)), all_products(scaled[:2], scaled, 10, True))
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-0.5]), (3, []), (4, [0.0, 1.0, 7.0])]
     unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf])]
