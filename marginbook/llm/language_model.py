@@ -49,19 +49,16 @@ class LanguageModel:
         return pa.ListArray.from_arrays(offsets, sums.ravel(), mask=pa.array(~lettered))
 
 
-def train_language_model(
-    labelled: DataFrame, rows_per_language: int = 5000, max_languages: int = 200
-) -> LanguageModel:
+def train_language_model(labelled: DataFrame, rows_per_language: int = 5000) -> LanguageModel:
     """Fit the model to rows of ``text`` and ``lang``.
 
-    It learns the ``max_languages`` most frequent labels, each from a hash sample of about
-    ``rows_per_language`` whole texts. Rows with a null text or label are ignored. Without any rows,
-    the model knows no language.
+    It learns every label, each from a hash sample of about ``rows_per_language`` whole texts, and
+    takes 256 kB per label. Rows with a null text or label are ignored. Without any rows, the model
+    knows no language.
     """
     rows = labelled.select("text", "lang").dropna().where(F.col("lang") != UNDETERMINED)
-    distinct_texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
-    labels = rows.groupBy("lang").agg(distinct_texts).orderBy(F.desc("texts"), "lang")
-    sizes = dict(sorted(labels.limit(max_languages).collect()))
+    distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = dict(sorted(rows.groupBy("lang").agg(distinct_texts).collect()))
     counts = np.zeros((len(sizes), BUCKETS))
     if sizes:
         label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
@@ -80,12 +77,12 @@ def train_language_model(
 def _tally(batches: Batches) -> Batches:
     for batch in batches:
         labels = batch["label"].to_numpy()
-        counts = np.zeros((labels.max(initial=0) + 1) * BUCKETS, np.int64)
-        for rows, texts in text_runs(batch["text"]):
-            buckets, bounds = _trigrams(texts)
-            np.add.at(counts, np.repeat(labels[rows] * BUCKETS, np.diff(bounds)) + buckets, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+        for label in np.unique(labels):
+            counts = np.zeros(BUCKETS, np.int64)
+            for _, texts in text_runs(batch["text"].filter(labels == label)):
+                counts += np.bincount(_trigrams(texts)[0], minlength=BUCKETS)
+            buckets = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": label * BUCKETS + buckets, "n": counts[buckets]})
 
 
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -52,6 +52,14 @@ def test_origin_decides_ambiguous_texts_but_not_clear_ones(spark, model):
     assert [row.language for row in sorted(collect(judged))] == [case[0] for case in cases]
 
 
+def test_every_labelled_language_is_learnt(spark):
+    rng = random.Random(17)
+    alphabets = ["".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in range(205)]
+    docs = table(spark, [(prose(rng, 40, a), f"x{n}") for n, a in enumerate(alphabets)], LABELLED)
+    judged = identify_languages(docs, train_language_model(docs), keep_text=False).collect()
+    assert [row.accepted and row.language == row.lang for row in judged] == [True] * 205
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 + 34!", "совсем другой язык", EITHER, FRENCH, GERMAN * 1000]
     docs = table(spark, [(n, text, None, None) for n, text in enumerate(texts)], PAGES)
