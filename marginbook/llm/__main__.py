@@ -17,6 +17,7 @@ COMMANDS = {
     "group-near-duplicates": queries.near_duplicate_components,
     "find-contamination": queries.benchmark_contamination,
     "replace-pii": queries.surrogate_documents,
+    "scan-secrets": queries.leaked_secrets,
     "whiten-embeddings": queries.whitened_vectors,
     "build-manifest": queries.manifest_nodes,
 }

@@ -8,11 +8,14 @@ distance. Sampling a few positions of the output then gives a locality-sensitive
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import HASH_BASE, mix, ranges
+from marginbook.llm.arrays import HASH_BASE, mix
 
 # A walk takes two steps per word, and draws their bits from one 64-bit number per word.
 MAX_WINDOW_WORDS = 32
@@ -21,6 +24,7 @@ SAMPLES_PER_WALK = 6
 MAX_WALKS = 256
 CALIBRATION_TRIALS = 400
 WALKED_WORDS_AT_ONCE = 2**18
+MAX_FILTER_BITS = 27
 
 
 class Embedding:
@@ -33,6 +37,11 @@ class Embedding:
         shape = MAX_WALKS, SAMPLES_PER_WALK, SAMPLED_POSITIONS
         self.positions = random.integers(2 * width, size=shape)[:walks]
 
+    def portions(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows that each stand for a window, in parts that can be walked at once."""
+        size = WALKED_WORDS_AT_ONCE // (self.width * len(self.seeds))
+        return (rows[first : first + size] for first in range(0, len(rows), size))
+
     def signatures(self, windows: np.ndarray) -> np.ndarray:
         """The signatures of each row of word hashes, by walk, sample and row."""
         walks, count, stride = len(self.seeds), len(windows), self.width + 1
@@ -54,6 +63,9 @@ class Embedding:
         return signatures
 
 
+embedding_for = lru_cache(maxsize=None)(Embedding)
+
+
 @lru_cache(maxsize=None)
 def walks_for_recall(width: int, edits: int, recall: float) -> int:
     """How many walks it takes until that share of windows collide after so many random edits.
@@ -79,41 +91,21 @@ def walks_for_recall(width: int, edits: int, recall: float) -> int:
     raise ValueError(f"a recall of {recall} is out of reach at {edits} edits in {width} words")
 
 
-class WindowIndex:
-    """The signatures of some passages of one width, each of which may be ``edits`` away."""
-
-    def __init__(self, passages: np.ndarray, edits: int, recall: float) -> None:
-        self.width, self.edits = passages.shape[1], edits
-        self.embedding = Embedding(self.width, walks_for_recall(self.width, edits, recall))
-        self.windows_at_once = WALKED_WORDS_AT_ONCE // (self.width * len(self.embedding.seeds))
-        parts = np.array_split(passages, len(passages) // self.windows_at_once + 1)
-        signatures = np.dstack([self.embedding.signatures(part) for part in parts]).ravel()
-        order = np.argsort(signatures)
-        self.signatures, self.passages = signatures[order], (order % len(passages)).astype(np.int32)
-        self.present = HashFilter(signatures)
-
-    def collisions(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window's start and a passage that have a signature in common."""
-        pairs = [np.zeros(0, np.int64)]
-        for first in range(0, len(starts), self.windows_at_once):
-            part = starts[first : first + self.windows_at_once]
-            windows = words.take(part[:, None] + np.arange(self.width), mode="clip")
-            signatures = self.embedding.signatures(windows).ravel()
-            likely = np.flatnonzero(self.present.may_hold(signatures))
-            low = self.signatures.searchsorted(signatures[likely])
-            sizes = self.signatures.searchsorted(signatures[likely], "right") - low
-            window_starts = np.repeat(part[likely % len(part)], sizes)
-            pairs.append(np.unique(window_starts << 32 | self.passages[ranges(low, sizes)]))
-        return np.divmod(np.concatenate(pairs), 2**32)
-
-
 class HashFilter:
-    """A set of 64-bit hashes that may claim one which it lacks, but never denies one it holds."""
+    """A set of 64-bit hashes that may claim one which it lacks, but never denies one it holds.
+
+    Spark folds a table's only column into it. It takes at most 16 MB, and then grows less selective.
+    """
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        bits = min(len(hashes).bit_length() + 5, 24)
-        self.shift, self.slots = np.uint64(64 - bits), np.zeros(2**bits, bool)
-        self.slots[hashes >> self.shift] = True
+    def __init__(self, hashes: DataFrame) -> None:
+        bits = min(hashes.count().bit_length() + 6, MAX_FILTER_BITS)
+        slots = hashes.toDF("hash").select(F.shiftrightunsigned("hash", 64 - bits).alias("slot"))
+        filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot))"))
+        places, contents = (column.to_numpy() for column in filled.toArrow().columns)
+        words = np.zeros(2 ** (bits - 6), "<i8")
+        words[places] = contents
+        self.shift, self.bytes = np.uint64(64 - bits), words.view(np.uint8)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self.slots.take((hashes >> self.shift).view(np.int64))
+        slots = (hashes >> self.shift).view(np.int64)
+        return (self.bytes.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)

@@ -1,44 +1,49 @@
 """Finding benchmark items in training documents, even after light editing.
 
-Item-sized windows of each document are embedded by CGK walks and looked up by sampled signatures
-(see ``cgk``), with as many repetitions as the target recall takes. Every collision is then verified
-by the exact edit distance between the item, or a fragment of it, and the text around the window.
+Items and item-sized windows of the documents are embedded by CGK walks and reduced to sampled
+signatures (see ``cgk``), with as many repetitions as the target recall takes. Spark joins the two
+sets of signatures, so the benchmark may have any size. Every collision is then verified by the exact
+edit distance between the item, or a fragment of it, and the text around the window.
 
-Windows with too few of the benchmark's word pairs to be near any item are not embedded; that loses
-no match. The benchmark travels to the documents, which are read once and never shuffled.
+Only two filters of bounded size travel to every task: of the benchmark's word pairs, and of its
+signatures. They spare nearly all windows the walks and the join, and lose no match.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.frames import work_folder
-from marginbook.llm.arrays import HASH_BASE, bounds_of, ranges
-from marginbook.llm.cgk import MAX_WINDOW_WORDS, HashFilter, WindowIndex
+from marginbook.frames import split_likely
+from marginbook.llm.arrays import HASH_BASE, binary_column, bounds_of
+from marginbook.llm.cgk import MAX_WINDOW_WORDS, HashFilter, embedding_for, walks_for_recall
 from marginbook.llm.edit_distance import best_match
 from marginbook.llm.rows import unpacked, whole_row
-from marginbook.llm.tasks import ship_library
-from marginbook.llm.words import Texts, folded_alphabet, split_words, text_runs
+from marginbook.llm.tasks import Batches, map_batches, per_text, settled, stored
+from marginbook.llm.words import Texts, Words, split_words, text_runs, unspaced_alphabet
 
+# So many words in a row give a benchmark item away, even without the rest of it.
+FRAGMENT_WORDS = 13
 # Items of nearly the same length share a window width, so that one embedding serves them all.
 WINDOW_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 24, 28, MAX_WINDOW_WORDS)
 MATCHES = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 MATCH_TYPE = pa.struct(
     [("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]
 )
-
-IndexOf = Callable[[Iterable[tuple[str, int]]], "_ItemIndex"]
-Indexes = Callable[[], Iterable["_ItemIndex"]]
+# A pattern is ``size`` words of an item from its word ``first`` on. A piece of it begins ``offset``
+# words later, and may be ``edits`` away. A ``sketch`` has one of 64 bits set for each word.
+PIECE = ["item", "first", "size", "offset"]
+INDEX = ["signature", "sketch", *PIECE, "width", "edits", "walks"]
+PROBE = ["signature", "nearby", "text_key", "start"]
 
 
 def find_contamination(
@@ -46,13 +51,13 @@ def find_contamination(
     benchmark: DataFrame,
     max_edit_rate: float = 0.2,
     target_recall: float = 0.95,
-    chars_per_pass: int = 4_000_000,
     fragment_words: int | None = None,
 ) -> DataFrame:
     """Every row with ``contaminated`` and its ``matches`` among the benchmark's items.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case.
-    An item of n words matches a passage that at most ``max_edit_rate * n`` inserted, deleted or
+    In scripts without spaces, such as Chinese, Japanese and Thai, every character is a word. An
+    item of n words matches a passage that at most ``max_edit_rate * n`` inserted, deleted or
     replaced words turn into it. A match has the ``item_id``, the ``edits``, and the character
     offsets ``start`` and ``end`` of the closest passage found; matches are in the order of the
     text.
@@ -61,174 +66,196 @@ def find_contamination(
     A text that does not hold the whole item then matches it by the closest such fragment.
 
     Nothing false is reported and unedited items are always found. Items at the very limit are found
-    with about ``target_recall`` or better, closer ones more surely. A benchmark of up to
-    ``chars_per_pass`` is broadcast. A larger one is indexed by tasks in parts of about that size,
-    which executors keep on disk and apply to each batch of documents one after the other.
+    with about ``target_recall`` or better, closer ones more surely.
 
-    Null and wordless texts match nothing, on either side. Items with equal texts count as the one
-    with the smallest id. Each row is judged alone, so null and repeated ids do not matter. An empty
+    Null and wordless texts match nothing, on either side, and long ones are searched whole. Items
+    with equal texts count as the one with the smallest id. Each row is judged alone, so null and
+    repeated ids do not matter. The two results replace columns of the same names. An empty
     benchmark leaves every row clean, and an empty table gives an empty table.
     """
-    if not 0 <= max_edit_rate <= 0.25 or not 0 < target_recall < 1:
-        raise ValueError("need a max_edit_rate from 0 to 0.25 and a target_recall between 0 and 1")
-    if fragment_words is not None and fragment_words < 1:
-        raise ValueError("a fragment needs at least one word")
-
-    def build(part: Iterable[tuple[str, int]]) -> _ItemIndex:
-        return _ItemIndex(sorted(part), max_edit_rate, target_recall, fragment_words)
-
-    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("id"))
-    passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / chars_per_pass)
-
-    ship_library(docs.sparkSession)
-    indexes = _filed_indexes(items, passes, build) if passes > 1 else _broadcast_index(items, build)
-
-    def search(column: pa.Array) -> pa.Array:
-        found: list[list[tuple]] = [[] for _ in range(len(column))]
-        for index in indexes():
-            for run, texts in text_runs(column):
-                for matches, more in zip(found[run], index.search(texts)):
-                    matches += more
+    patterns = _Patterns(max_edit_rate, target_recall, fragment_words)
+    rows = docs.select(whole_row(), F.xxhash64("text").alias("text_key"))
+    texts = rows.select("text_key", "row.text")
+    suspects = settled(partial(_suspects, texts, benchmark, patterns), "suspect-texts")
+
+    def verify(column: pa.Array, collisions: pa.Array) -> pa.Array:
+        found = [
+            patterns.verified(words, number, run.bounds[number], items.as_py() or [])
+            for part, run in text_runs(column)
+            for words in [split_words(run, unspaced_alphabet())]
+            for number, items in enumerate(collisions[part])
+        ]
         return pa.array(found, pa.list_(MATCH_TYPE))
 
-    # The mark keeps the optimizer from searching again for a filter on the result.
-    matches_in = F.arrow_udf(search, MATCHES).asNondeterministic()
-    rows = docs.select(whole_row()).withColumn("matches", matches_in("row.text"))
-    keyed = F.transform("matches", lambda match: F.struct(match["start"], match.alias("match")))
-    return unpacked(rows, contaminated=F.size("matches") > 0, matches=F.sort_array(keyed)["match"])
-
-
-def _broadcast_index(items: DataFrame, build: IndexOf) -> Indexes:
-    """Index items whose counted size is small. Tasks call the result to get the index."""
-    shared = items.sparkSession.sparkContext.broadcast(build(map(tuple, items.collect())))
-    return lambda: [shared.value]
-
-
-def _filed_indexes(items: DataFrame, parts: int, build: IndexOf) -> Indexes:
-    """Index items in tasks, as one file per part. Tasks call the result to load each in turn."""
-    spark = items.sparkSession
-
-    def index_part(part: pa.Table) -> pa.Table:
-        index = build(zip(part["text"].to_pylist(), part["id"].to_pylist()))
-        return pa.table({"index": [pickle.dumps(index)]})
-
-    number = F.pmod(F.xxhash64("text"), F.lit(parts))
-    dealt = items.withColumn("part", number).repartition(parts, "part")
-    built = dealt.groupBy("part").applyInArrow(index_part, "index binary")
-    folder = work_folder(spark, "benchmark-index")
-    built.write.option("maxRecordsPerFile", 1).parquet(folder)
-    files = spark.read.schema(built.schema).parquet(folder).inputFiles()
-    for file in files:
-        spark.sparkContext.addFile(file)
-
-    def load() -> Iterator[_ItemIndex]:
-        for file in files:
-            with pq.ParquetFile(SparkFiles.get(file.rpartition("/")[2])) as local:
-                yield from map(pickle.loads, local.read()["index"].to_pylist())
-
-    return load
+    # The mark keeps the optimizer from verifying again for a filter on the result.
+    matches_in = F.arrow_udf(verify, MATCHES).asNondeterministic()
+    likely, clean = split_likely(rows, suspects, "text_key")
+    checked = likely.join(suspects, "text_key", "left")
+    judged = checked.select("row", matches_in("row.text", "items").alias("matches")).union(
+        clean.select("row", F.array().cast(MATCHES))
+    )
+    return unpacked(judged, contaminated=F.size("matches") > 0, matches=F.col("matches"))
+
+
+def _suspects(texts: DataFrame, benchmark: DataFrame, patterns: _Patterns) -> DataFrame:
+    """Per ``text_key``: the ``items`` that it collides with, each with its words and the places."""
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
+    words = per_text(texts.sparkSession, _word_bytes, distinct.text, "binary").alias("words")
+    number = F.monotonically_increasing_id().alias("item")
+    items = stored(distinct.select(number, "item_id", words), "benchmark-items")
+    index = stored(map_batches(items, patterns.signed, _longs(INDEX)), "benchmark-index")
+    pairs = stored(map_batches(items, _listed_pairs, "pair long"), "benchmark-pairs")
+
+    shapes = index.groupBy("width").agg(F.max("edits"), F.max("walks")).collect()
+    filters = HashFilter(pairs), HashFilter(index.select("signature"))
+    probing = partial(_probes, shapes, texts.sparkSession.sparkContext.broadcast(filters))
+    # An edit takes at most one of a piece's words from the neighbourhood of its window.
+    collisions = (
+        map_batches(texts, probing, _longs(PROBE))
+        .join(index, "signature")
+        .where("bit_count(sketch & ~nearby) <= edits")
+        .selectExpr("text_key", "item", "size", "first", "start - offset AS origin")
+    )
+    return (
+        collisions.distinct()
+        .groupBy("text_key", "item")
+        .agg(F.collect_list(F.array("size", "first", "origin")).alias("places"))
+        .join(items, "item")
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("items"))
+    )
+
+
+def _longs(names: list[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _long_batch(names: list[str], *columns: np.ndarray | int) -> pa.RecordBatch:
+    return pa.record_batch([c.astype(np.int64).ravel() for c in np.broadcast_arrays(*columns)], names)
+
+
+def _word_bytes(texts: Texts) -> pa.Array:
+    words = split_words(texts, unspaced_alphabet())
+    return binary_column(words.hashes, words.bounds)
 
 
 def _word_pairs(words: np.ndarray) -> np.ndarray:
     return words[:-1] * np.uint64(HASH_BASE) + words[1:]
 
 
-class _ItemIndex:
-    """One part of a benchmark, ready to be searched for.
-
-    The embedding blurs with the number of edits, so an item longer than the widest window is
-    indexed as several equal pieces. One of them has at most its even share of the edits.
-
-    Fragments are further items, numbered after the whole ones. ``owners`` says whose they are.
-    """
-
-    def __init__(
-        self,
-        items: Sequence[tuple[str, int]],
-        edit_rate: float,
-        recall: float,
-        fragment_words: int | None = None,
-    ) -> None:
-        self.ids = [item_id for _, item_id in items]
-        words = split_words(Texts([text for text, _ in items]), folded_alphabet())
-        self.words, self.firsts, self.sizes = words.hashes, words.bounds[:-1], np.diff(words.bounds)
-        self.owners = np.arange(len(items))
-        if fragment_words:
-            counts = np.where(self.sizes > fragment_words, self.sizes - fragment_words + 1, 0)
-            self.owners = np.append(self.owners, np.repeat(self.owners, counts))
-            self.firsts = np.append(self.firsts, ranges(self.firsts, counts))
-            self.sizes = np.append(self.sizes, np.full(counts.sum(), fragment_words))
-        self.allowed = np.floor(np.round(self.sizes * edit_rate, 6)).astype(int)
-        self.pairs = HashFilter(_word_pairs(self.words))
-
-        pieces = defaultdict(list)
-        for item in np.flatnonzero(self.sizes):
-            count = math.ceil(self.sizes[item] / MAX_WINDOW_WORDS)
-            length = self.sizes[item] // count
-            width = max(width for width in WINDOW_WIDTHS if width <= length)
-            pieces[width] += [(item, n * length, self.allowed[item] // count) for n in range(count)]
-        self.indexes = []
-        for width, listed in pieces.items():
-            item, offset, edits = np.array(listed).T
-            passages = self.words[(self.firsts[item] + offset)[:, None] + np.arange(width)]
-            self.indexes.append((WindowIndex(passages, int(edits.max()), recall), item, offset))
-
-    def search(self, texts: Texts) -> list[list[tuple]]:
-        """Per text, the closest verified passage for each item."""
-        words = split_words(texts, folded_alphabet())
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        found_whole: set[tuple[int, int]] = set()
-        for item, low, high in self._suspect_regions(words.hashes):
-            owner = int(self.owners[item])
-            pattern = self.words[self.firsts[item] :][: self.sizes[item]].tolist()
-            first_text = words.bounds.searchsorted(low, "right") - 1
-            for text in range(first_text, words.bounds.searchsorted(high)):
-                if item != owner and (text, owner) in found_whole:
-                    continue
-                region = slice(max(low, words.bounds[text]), min(high, words.bounds[text + 1]))
-                passage = words.hashes[region].tolist()
-                if sum(map(set(passage).__contains__, pattern)) < len(pattern) - self.allowed[item]:
-                    continue
+def _listed_pairs(items: Batches) -> Batches:
+    for batch in items:
+        words = np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint64)
+        yield _long_batch(["pair"], _word_pairs(words))
+
+
+def _sketches(windows: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce(np.uint64(1) << (windows & np.uint64(63)), axis=1)
+
+
+def _probes(shapes: list[tuple[int, int, int]], filters: Broadcast, texts: Batches) -> Batches:
+    """The signatures of the texts' windows, as far as the benchmark may have them too."""
+    pairs, signatures = filters.value
+    for batch in texts:
+        for rows, run in text_runs(batch["text"]):
+            words, keys = split_words(run, unspaced_alphabet()), batch["text_key"][rows].to_numpy()
+            count, known = len(words.hashes), pairs.may_hold(_word_pairs(words.hashes))
+            known_before = bounds_of(np.pad(known, (0, MAX_WINDOW_WORDS)))
+            for width, edits, walks in shapes:
+                within = known_before[width - 1 :][:count] - known_before[:count]
+                # One edit spoils at most two of a window's word pairs.
+                likely = np.flatnonzero(within >= width - 1 - 2 * edits)
+                embedding = embedding_for(width, walks)
+                for starts in embedding.portions(likely):
+                    nearby = words.hashes.take(starts[:, None] + np.arange(width + edits), mode="clip")
+                    signed = embedding.signatures(nearby[:, :width]).ravel()
+                    kept = np.flatnonzero(signatures.may_hold(signed))
+                    text = words.bounds.searchsorted(starts, "right") - 1
+                    about = _sketches(nearby), keys[text], starts - words.bounds[text]
+                    yield _long_batch(PROBE, signed[kept], *[a[kept % len(starts)] for a in about])
+
+
+@dataclass(frozen=True)
+class _Patterns:
+    """Signs and verifies what is searched for: whole items and, if asked for, their fragments."""
+
+    edit_rate: float
+    recall: float
+    fragment_words: int | None
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.edit_rate <= 0.25 or not 0 < self.recall < 1:
+            raise ValueError("need a max_edit_rate from 0 to 0.25 and a target_recall below 1")
+        if self.fragment_words is not None and self.fragment_words < 1:
+            raise ValueError("a fragment needs at least one word")
+
+    def _allowed(self, size: int) -> int:
+        return math.floor(round(size * self.edit_rate, 6))
+
+    def signed(self, items: Batches) -> Batches:
+        """The rows of ``INDEX`` for some items.
+
+        The embedding blurs with the number of edits, so a pattern longer than the widest window is
+        indexed as several equal pieces. One of them has at most its even share of the edits.
+        """
+        for batch in items:
+            listed, pieces, begin = batch["words"].to_pylist(), defaultdict(list), 0
+            for item, length in zip(batch["item"].to_pylist(), (len(w) // 8 for w in listed)):
+                for first, size in self._spans(length):
+                    count = math.ceil(size / MAX_WINDOW_WORDS)
+                    width = max(width for width in WINDOW_WIDTHS if width <= size // count)
+                    pieces[width, self._allowed(size) // count] += [
+                        (begin + first + offset, item, first, size, offset)
+                        for offset in range(0, size // count * count, size // count)
+                    ]
+                begin += length
+            words = np.frombuffer(b"".join(listed), np.uint64)
+            for (width, edits), alike in pieces.items():
+                walks = walks_for_recall(width, edits, self.recall)
+                embedding = embedding_for(width, walks)
+                for part in embedding.portions(np.array(alike)):
+                    windows = words[part[:, :1] + np.arange(width)]
+                    marks = embedding.signatures(windows), _sketches(windows)
+                    yield _long_batch(INDEX, *marks, *part.T[1:], width, edits, walks)
+
+    def _spans(self, length: int) -> Iterator[tuple[int, int]]:
+        if length:
+            yield 0, length
+        if self.fragment_words and length > self.fragment_words:
+            yield from ((n, self.fragment_words) for n in range(length - self.fragment_words + 1))
+
+    def verified(self, words: Words, text: int, shift: int, items: list[dict]) -> list[tuple]:
+        """The closest passage of one text for each of the items that it really holds."""
+        own, matches = slice(words.bounds[text], words.bounds[text + 1]), []
+        for item in items:
+            item_words = np.frombuffer(item["words"], np.uint64).tolist()
+            if closest := self._closest(item_words, words.hashes[own], item["places"]):
+                edits, start, end = closest
+                span = words.starts[own][start] - shift, words.ends[own][end - 1] - shift
+                matches.append((item["item_id"], *span, edits))
+        return sorted(matches, key=lambda match: (*match[1:], match[0] is not None, match[0]))
+
+    def _closest(self, item: list[int], text: np.ndarray, places: list[list[int]]) -> tuple | None:
+        best = None
+        for size, first, low, high in self._regions(places):
+            if best and (best[0] == 0 or size < best[-1]):
+                break
+            limit = best[0] - 1 if best else self._allowed(size)
+            pattern, passage = item[first : first + size], text[low:high].tolist()
+            if sum(map(set(passage).__contains__, pattern)) >= size - limit:
                 edits, start, end = best_match(pattern, passage)
-                if edits <= self.allowed[item] and edits < best[text].get(owner, [math.inf])[-1]:
-                    span = words.starts[region][start], words.ends[region][end - 1]
-                    best[text][owner] = self.ids[owner], *(span - texts.bounds[text]), edits
-                    if item == owner:
-                        found_whole.add((text, owner))
-        return [list(found.values()) for found in best]
-
-    def _suspect_regions(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items in order, each with ranges of words around the windows that collide with it."""
-        known = self.pairs.may_hold(_word_pairs(words))
-        known_before = bounds_of(np.pad(known, (0, MAX_WINDOW_WORDS)))
-        regions = []
-        for index, items, offsets in self.indexes:
-            within = known_before[index.width - 1 :][: len(words)] - known_before[: len(words)]
-            # One edit spoils at most two of a window's word pairs.
-            starts = np.flatnonzero(within >= index.width - 1 - 2 * index.edits)
-            starts, pieces = index.collisions(words, starts)
-            item, origin = items[pieces], starts - offsets[pieces]
-            margin = 2 * self.allowed[item] + index.width // 2
-            low = np.maximum(origin - margin, 0)
-            high = np.minimum(origin + self.sizes[item] + margin, len(words))
-            likely = item < len(self.ids)
-            if not likely.all():
-                rest = ~likely
-                likely[rest] = self._has_enough_words(words, item[rest], low[rest], high[rest])
-            regions += zip(item[likely].tolist(), low[likely].tolist(), high[likely].tolist())
+                if edits <= limit:
+                    best = edits, low + start, low + end, size
+        return best and best[:-1]
 
+    def _regions(self, places: list[list[int]]) -> list[list[int]]:
+        """Per pattern, the whole item first: the ranges of words around its colliding windows."""
         merged: list[list[int]] = []
-        for item, low, high in sorted(regions):
-            if merged and merged[-1][0] == item and low <= merged[-1][2]:
-                merged[-1][2] = max(merged[-1][2], high)
+        for size, first, origin in sorted(places, key=lambda place: (-place[0], place)):
+            margin = 2 * self._allowed(size) + min(size, MAX_WINDOW_WORDS) // 2
+            low, high = max(origin - margin, 0), origin + size + margin
+            if merged and merged[-1][:2] == [size, first] and low <= merged[-1][3]:
+                merged[-1][3] = high
             else:
-                merged.append([item, low, high])
-        return map(tuple, merged)
-
-    def _has_enough_words(
-        self, words: np.ndarray, fragments: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """Rules out at once the many ranges that lack more of a fragment's words than allowed."""
-        nearby = words.take(low + np.arange((high - low).max())[:, None], mode="clip")
-        patterns = self.words[self.firsts[fragments] + np.arange(self.sizes[fragments[0]])[:, None]]
-        return sum((nearby != word).all(axis=0) for word in patterns) <= self.allowed[fragments]
+                merged.append([size, first, low, high])
+        return merged

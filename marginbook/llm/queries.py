@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginbook.frames import stack, work_folder
 from marginbook.llm import warc
 from marginbook.llm.best_fit_packing import pack_best_fit
-from marginbook.llm.decontamination import find_contamination
+from marginbook.llm.decontamination import FRAGMENT_WORDS, find_contamination
 from marginbook.llm.jaccard_join import jaccard_components
 from marginbook.llm.language_id import identify_languages, page_evidence
 from marginbook.llm.language_model import train_language_model
@@ -21,10 +21,11 @@ from marginbook.llm.line_dedup import dedup_lines
 from marginbook.llm.merkle import build_manifest
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.pii import replace_pii
-from marginbook.llm.rows import once
+from marginbook.llm.rows import is_finite, once
+from marginbook.llm.secret_scan import scan_secrets, train_secret_forest
 from marginbook.llm.substring_dedup import dedup_substrings
 from marginbook.llm.top_k import top_inner_products
-from marginbook.llm.whitening import fit_whitening, identity_error, is_finite, whiten
+from marginbook.llm.whitening import fit_whitening, identity_error, whiten
 from marginbook.sources.tables import table_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -81,14 +82,7 @@ def _base32_sha1(content: Column) -> Column:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest integer inner product."""
-
-    def scaled(component: Column) -> Column:
-        value = component.cast("double") * VECTOR_SCALE
-        return F.when(F.abs(value) < 2.0**63, F.floor(value))
-
-    vectors = corpus_table(spark, folder, "embeddings").select(
-        "vec_id", F.transform("embedding", scaled).alias("embedding")
-    )
+    vectors = _integer_vectors(spark, folder)
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return top_inner_products(queries, vectors, k=10, exclude_own_id=True)
 
@@ -114,9 +108,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, whether and where it holds items of the benchmark."""
+    """For every document, whether and where it holds items of the benchmark, or fragments."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return find_contamination(docs, corpus_table(spark, folder, "benchmark")).drop("text")
+    benchmark = corpus_table(spark, folder, "benchmark")
+    return find_contamination(docs, benchmark, fragment_words=FRAGMENT_WORDS).drop("text")
 
 
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +123,17 @@ def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return replace_pii(docs, spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
 
 
+def leaked_secrets(spark: SparkSession, folder: str, reviewed: DataFrame | None = None) -> DataFrame:
+    """The credentials in all documents, after a forest has dismissed the false alarms.
+
+    The forest learns from ``reviewed`` findings, by default the folder's ``reviewed_findings``.
+    """
+    if reviewed is None:
+        reviewed = corpus_table(spark, folder, "reviewed_findings")
+    docs = corpus_table(spark, folder, "documents")
+    return scan_secrets(docs, train_secret_forest(reviewed), path="source")
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, Jaccard 0.8 or more."""
     return jaccard_components(corpus_table(spark, folder, "documents"))

@@ -7,13 +7,14 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import materialize, work_folder
+from marginbook.frames import work_folder
 from marginbook.llm.words import Texts, text_runs
 from marginbook.sources.files import Folder
 
@@ -27,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _lock = threading.Lock()
 _shipped_to: set[str] = set()
+_made: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables that a step has made")
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -70,8 +72,31 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     Later steps then survive lost executors, and a job holds one step's shuffle files at a time.
     """
-    with step_settings(rows.sparkSession):
-        return materialize(rows, label)
+    spark = rows.sparkSession
+    folder = work_folder(spark, label)
+    with step_settings(spark):
+        rows.write.parquet(folder)
+    _made.get([]).append((spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def settled(step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the result of a step, and remove the tables that the step itself stored on its way.
+
+    These are new folders with random names, which only ``stored`` has written and nothing else knows.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _made.set(made)
+    try:
+        try:
+            rows = step()
+        finally:
+            _made.reset(outer)
+        return stored(rows, label)
+    finally:
+        for spark, folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

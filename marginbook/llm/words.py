@@ -18,6 +18,20 @@ from marginbook.llm.arrays import bounds_of, runs_of, span_hashes
 RUN_BYTES = 2**18
 # Unicode has no letters or digits beyond its first four planes.
 LETTER_PLANES_END = 0x40000
+# A symbol with this bit is a word by itself, whatever stands next to it.
+ALONE = 1 << 31
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana, and the Chinese characters.
+UNSPACED_BLOCKS = [
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3005, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+]
+CLOSING_MARKS = ".,;:!?…。、，！？"
 
 
 class Texts:
@@ -67,11 +81,47 @@ def spaced_alphabet() -> np.ndarray:
     return alphabet
 
 
+@cache
+def unspaced_alphabet() -> np.ndarray:
+    """``folded_alphabet``, in which each character of a script without spaces stands alone."""
+    alphabet = folded_alphabet().copy()
+    for first, last in UNSPACED_BLOCKS:
+        block = alphabet[first : last + 1]
+        block[block != 0] |= ALONE
+    return alphabet
+
+
+@cache
+def _signed_alphabet() -> np.ndarray:
+    alphabet = folded_alphabet().copy()
+    others = np.flatnonzero(alphabet[:LETTER_PLANES_END] == 0).tolist()
+    signs = np.array([code for code in others if unicodedata.category(chr(code))[0] in "PS"])
+    alphabet[signs] = signs | ALONE
+    return alphabet
+
+
 def split_words(texts: Texts, alphabet: np.ndarray) -> Words:
-    """The longest runs of characters that the alphabet does not map to 0."""
-    symbols = alphabet.take(texts.codes)
-    edges = np.flatnonzero(np.diff(symbols != 0, prepend=False))
+    """The longest runs of characters that the alphabet neither maps to 0 nor leaves alone."""
+    return _words_of(alphabet.take(texts.codes), texts)
+
+
+def split_words_and_signs(texts: Texts) -> Words:
+    """Words in lower case, and each sign or symbol, except ``CLOSING_MARKS`` before white space."""
+    symbols = _signed_alphabet().take(texts.codes)
+    signs = np.flatnonzero(symbols >= ALONE)
+    marks = signs[np.isin(texts.codes[signs], list(map(ord, CLOSING_MARKS)))]
+    last_in_row = marks[np.diff(marks, append=-1) != 1]
+    symbols[marks[symbols[last_in_row[last_in_row.searchsorted(marks)] + 1] == 0]] = 0
+    return _words_of(symbols, texts)
+
+
+def _words_of(symbols: np.ndarray, texts: Texts) -> Words:
+    edges = np.flatnonzero(np.diff(symbols.view(np.int32) > 0, prepend=False))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
+    if symbols.max(initial=0) >= ALONE:
+        alone = np.flatnonzero(symbols >= ALONE)
+        places = starts.searchsorted(alone)
+        starts, ends = np.insert(starts, places, alone), np.insert(ends, places, alone + 1)
     return Words(
         span_hashes(symbols, starts, ends), starts, ends, starts.searchsorted(texts.bounds)
     )

@@ -3,10 +3,10 @@
 import random
 import re
 
-from pyspark.sql import functions as F
+import pytest
 
-from marginbook.llm.cgk import walks_for_recall
-from marginbook.llm.decontamination import _ItemIndex, find_contamination
+from marginbook.llm.cgk import Embedding, walks_for_recall
+from marginbook.llm.decontamination import find_contamination
 from marginbook.llm.queries import benchmark_contamination, corpus_table
 from tests.compare import assert_rows
 from tests.llm.corpus import collect, edited, levenshtein, prose, table, words
@@ -20,9 +20,10 @@ def test_more_edits_and_more_recall_take_more_walks():
     assert walks_for_recall(24, 5, 0.9) < walks_for_recall(24, 5, 0.99)
 
 
-def test_recall_at_the_limit_and_no_match_beyond_it(spark):
+@pytest.mark.parametrize("space", [" ", ""], ids=["words", "chinese"])
+def test_recall_at_the_limit_and_no_match_beyond_it(spark, space):
     rng = random.Random(11)
-    pool = words(rng, 300)
+    pool = words(rng, 300) if space else [chr(0x4E00 + n) for n in range(300)]
     items = [rng.choices(pool, k=size) for size in (5, 9, 12, 15, 20, 27, 30, 35, 50, 64, 110)]
     planted = []
     for item_id, item in list(enumerate(items)) * 30:
@@ -31,18 +32,19 @@ def test_recall_at_the_limit_and_no_match_beyond_it(spark):
     distances = [levenshtein(items[item_id], text, anywhere=True) for item_id, text in planted]
     expected = {n for n, (item, _) in enumerate(planted) if distances[n] <= len(items[item]) // 5}
 
-    docs = table(spark, [(n, " ".join(text)) for n, (_, text) in enumerate(planted)])
-    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    docs = table(spark, [(n, space.join(text)) for n, (_, text) in enumerate(planted)])
+    benchmark = table(spark, list(enumerate(map(space.join, items))), ITEMS)
     found = [row for row in collect(find_contamination(docs, benchmark)) if row.contaminated]
     assert {row.doc_id for row in found} <= expected and len(expected) < len(planted) - 30
     assert len(found) >= 0.95 * len(expected)
     for row in found:
         [(item_id, start, end, edits)] = row.matches
         assert item_id == planted[row.doc_id][0]
-        assert edits == levenshtein(items[item_id], row.text[start:end].split())
+        passage = row.text[start:end]
+        assert edits == levenshtein(items[item_id], passage.split() if space else passage)
 
 
-def test_odd_rows_with_a_benchmark_in_several_parts(spark):
+def test_odd_rows(spark):
     question, huge = "What is the capital of Perú, and why?", prose(random.Random(12), 200_000)
     other = "Name three rivers that flow north."
     items = [(7, question), (3, question), (None, other), (4, None), (5, ""), (6, "?!")]
@@ -51,7 +53,7 @@ def test_odd_rows_with_a_benchmark_in_several_parts(spark):
         *[(None, "語 WHAT is the\ncapital of PERÚ and why")] * 2,
         (5, f"{other} {huge} {question}"),
     ]
-    result = find_contamination(table(spark, rows), table(spark, items, ITEMS), chars_per_pass=30)
+    result = find_contamination(table(spark, rows), table(spark, items, ITEMS))
     end = len(rows[-1][1]) - 1
     assert_rows(
         [(row.doc_id, row.contaminated, row.matches) for row in collect(result)],
@@ -63,18 +65,18 @@ def test_odd_rows_with_a_benchmark_in_several_parts(spark):
     )
 
 
-def test_a_large_benchmark_is_indexed_by_tasks_and_no_document_is_rewritten(
-    spark, tmp_path, monkeypatch
-):
+def test_tasks_sign_the_benchmark_and_nothing_needs_a_broadcast_join(spark, monkeypatch):
     rng = random.Random(14)
-    benchmark = table(spark, [(n, prose(rng, 20)) for n in range(40)], ITEMS)
-    benchmark.select(F.col("item_id").alias("doc_id"), "text").write.parquet(f"{tmp_path}/docs")
-    docs = spark.read.parquet(f"{tmp_path}/docs")
-    # Tasks import the class for themselves, so only this process cannot build an index.
-    monkeypatch.setattr(_ItemIndex, "__init__", None)
-    result = find_contamination(docs, benchmark, chars_per_pass=1000)
-    assert sorted(result.inputFiles()) == sorted(docs.inputFiles())
-    assert_rows(result.select("doc_id", "matches.item_id"), [(n, [n]) for n in range(40)])
+    rows = [(n, prose(rng, 20)) for n in range(400)]
+    # Tasks import the class for themselves, so only this process cannot compute a signature.
+    monkeypatch.setattr(Embedding, "signatures", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        result = find_contamination(table(spark, rows), table(spark, rows[:300], ITEMS))
+        expected = [(n, [n] * (n < 300)) for n in range(400)]
+        assert_rows(result.select("doc_id", "matches.item_id"), expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_every_fragment_is_found_and_the_whole_item_comes_first(spark):
@@ -111,5 +113,17 @@ def test_every_verbatim_item_in_the_sample_documents_is_found(spark, data_root):
         (doc, n) for doc, text in normalised("documents") for n, item in items if item in text
     }
     result = benchmark_contamination(spark, folder).collect()
-    found = {(row.doc_id, m.item_id) for row in result for m in row.matches if m.edits == 0}
-    assert found == expected and expected
+    found = {(row.doc_id, m.item_id): m.edits for row in result for m in row.matches}
+    assert expected and all(found[pair] == 0 for pair in expected)
+
+    def fragments(text):
+        return set(zip(*[text.split()[n:] for n in range(13)]))
+
+    item_fragments = [(n, fragments(item)) for n, item in items]
+    quoted = {
+        (doc, n)
+        for doc, held in [(doc, fragments(text)) for doc, text in normalised("documents")]
+        for n, wanted in item_fragments
+        if not wanted.isdisjoint(held)
+    }
+    assert {pair for pair in found if found[pair] == 0} <= quoted | expected <= set(found)
