@@ -18,6 +18,7 @@ from marginbook.llm.arrays import binary_column, mix
 from marginbook.llm.tasks import Batches, map_batches
 
 ENTRIES_PER_BUCKET = 250_000
+BUCKETS_PER_TASK = 8
 ENTRIES_PER_PACKING = 500_000
 # A key with more entries than this in one packing is spread over all buckets.
 FREQUENT = 16
@@ -56,6 +57,9 @@ def shared_entries(
         return pa.table({name: np.ascontiguousarray(entries[name]) for name, _ in fields})
 
     packs = map_batches(rows, pack, "bucket long, entries binary")
+    tasks = math.ceil(buckets / BUCKETS_PER_TASK)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        packs = packs.repartition(tasks, "bucket")
     return packs.groupBy("bucket").applyInArrow(sift, schema)
 
 

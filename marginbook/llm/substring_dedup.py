@@ -1,7 +1,7 @@
 """Removing text that already occurs earlier in the corpus, by hashing lines or paragraphs.
 
-Every unit is normalised to its lower-case words and hashed to 128 bits. Digests are grouped over
-the whole corpus, the earliest occurrence of each stays, and the others are cut out.
+Every unit is normalised to its lower-case words and its signs, and hashed to 128 bits. Digests are
+grouped over the whole corpus, the earliest occurrence of each stays, and the others are cut out.
 
 A passage that was pasted into the middle of a line is no unit, so runs of words are digested in the
 same way. They are picked by their content (winnowing, Schleimer et al. 2003), so every copy of a
@@ -19,12 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.frames import likely_among, measured
+from marginbook.frames import likely_among, measured, split_likely
 from marginbook.llm.arrays import mix, ranges, span_hashes
 from marginbook.llm.rows import unpacked, whole_row
 from marginbook.llm.sieve import Entries, shared_entries
 from marginbook.llm.tasks import stored
-from marginbook.llm.words import Texts, Words, folded_alphabet, split_words, text_runs
+from marginbook.llm.words import (
+    Texts,
+    Words,
+    folded_alphabet,
+    split_words,
+    split_words_and_signs,
+    text_runs,
+)
 
 OCCURRENCE = "key long, key_rest long, rank long, variant long, start int, end int"
 # The number of a run's first word in its text. Lines and paragraphs have ``NO_RUN`` instead.
@@ -48,15 +55,17 @@ def dedup_substrings(
     text, and ``removed_chars`` is their total length.
 
     A ``unit`` is a ``line``, or a ``paragraph`` between blank lines; it goes with the line breaks
-    after it. Every unit with a word is compared, unless ``min_words`` asks for more. Case,
-    punctuation and spacing are ignored. A repeated passage of at least ``passage_words`` words is
-    cut from its first word to its last, wherever it stands. One that is up to a fifth shorter may
-    be cut too, and a still shorter one only as a unit. ``None`` compares whole units only.
+    after it. Every unit with a word is compared, unless ``min_words`` asks for more. Case, spacing
+    and the punctuation that closes a clause are ignored, but all other signs and symbols count. A
+    repeated passage of at least ``passage_words`` words is cut from its first word to its last,
+    wherever it stands. One that is up to a fifth shorter may be cut too, and a still shorter one
+    only as a unit. ``None`` compares whole units only.
 
     The occurrence with the smallest value in the integer column ``rank`` stays, then the earliest
     in its text. Null ranks come last, and ties go by a hash of id and text. Rows that agree in all
-    three are one document and get the same result. Null and empty texts stay as they are, and an
-    empty table gives an empty table.
+    three are one document and get the same result. Null and empty texts stay as they are, and long
+    ones are compared whole. The results replace columns of the same names, and an empty table gives
+    an empty table.
     """
     units = _Units(unit, min_words, passage_words)
     rows = docs.select(
@@ -81,8 +90,11 @@ def dedup_substrings(
     cut_out = F.arrow_udf(_cut_out, "text string, removed array<struct<start: int, end: int>>")
     affected_text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     result = cut_out.asNondeterministic()(affected_text, "cuts")
+    likely, untouched = split_likely(rows, cuts, "variant")
+    nothing = F.struct(F.lit(None).alias("text"), F.array().alias("removed"))
+    cut = likely.join(cuts, DOCUMENT, "left").select("row", "cuts", result.alias("result"))
     return unpacked(
-        rows.join(cuts, DOCUMENT, "left").withColumn("result", result),
+        cut.union(untouched.select("row", F.lit(None), nothing)),
         text=F.coalesce("result.text", "row.text"),
         removed=F.col("result.removed"),
         removed_chars=F.coalesce(F.length(affected_text) - F.length("result.text"), F.lit(0)),
@@ -149,14 +161,14 @@ class _Units:
     def entries(self, batch: pa.RecordBatch) -> Iterator[Entries]:
         """Every text's lines or paragraphs, and its picked runs."""
         for rows, texts in text_runs(batch["text"]):
-            words = split_words(texts, folded_alphabet())
-            whole = _occurrences(batch[rows], texts, words, *self._whole_units(texts, words))
+            words, signs = split_words(texts, folded_alphabet()), split_words_and_signs(texts)
+            whole = _occurrences(batch[rows], texts, signs, *self._whole_units(texts, words))
             yield {**whole, "word": NO_RUN}
             if self.passage_words:
                 firsts = self._runs(words)
                 spans = words.starts[firsts], words.ends[firsts + self.run_words - 1]
                 origins = words.bounds[words.bounds.searchsorted(firsts, "right") - 1]
-                yield {**_occurrences(batch[rows], texts, words, *spans), "word": firsts - origins}
+                yield {**_occurrences(batch[rows], texts, signs, *spans), "word": firsts - origins}
 
     def passages(self, batch: pa.RecordBatch) -> Iterator[Entries]:
         """Every passage that holds one of the runs that begin at a text's ``anchors``."""
@@ -168,7 +180,7 @@ class _Units:
             highest = np.minimum(runs, words.bounds[text + 1] - self.passage_words)
             firsts = np.unique(ranges(lowest, highest - lowest + 1))
             spans = words.starts[firsts], words.ends[firsts + self.passage_words - 1]
-            yield _occurrences(batch[rows], texts, words, *spans)
+            yield _occurrences(batch[rows], texts, split_words_and_signs(texts), *spans)
 
     def _whole_units(self, texts: Texts, words: Words) -> np.ndarray:
         """The starts and ends of the lines or paragraphs that have enough words."""

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from marginbook.llm.queries import corpus_table, deduplicated_passages
 from marginbook.llm.substring_dedup import dedup_substrings
 from tests.compare import assert_rows
 from tests.llm.corpus import collect, prose, table, words
@@ -44,6 +45,13 @@ def test_repeated_lines_are_cut_however_short_or_rare(spark):
     assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
 
 
+def test_lines_that_differ_in_a_sign_both_stay(spark):
+    first = ["x = a + b", "balance: 100", "x = y", "1.5", "$5", "a - b c", "f(x)"]
+    second = ["x = a - b", "balance: -100", "x != y", "1,5", "€5", "a b - c", "f[x]"]
+    rows = [(1, "\n".join(first)), (2, "\n".join(second)), (3, "X=A+B;\nBalance 100...")]
+    assert_rows(dedup_substrings(table(spark, rows)).select("doc_id", "text"), [*rows[:2], (3, "")])
+
+
 def test_paragraphs_are_equal_however_their_lines_break(spark):
     rows = [
         (1, "one two\nthree four\n\nfive six seven"), (2, "one two\n \nOne\ntwo three four\n\nend")
@@ -93,6 +101,26 @@ def test_overlapping_excerpts_against_a_scan_of_all_passages(spark, width):
         assert required[row.doc_id] <= cut <= allowed[row.doc_id]
 
 
+def test_the_sample_documents_against_a_scan_of_all_lines_and_passages(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    texts = [row.text for row in sorted(corpus_table(spark, folder, "documents").collect())]
+    located = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    plain = [[word[0].lower() for word in found] for found in located]
+    required, allowed, seen = repeated_words(plain, 50), repeated_words(plain, 40), set()
+    for number, text in enumerate(texts):
+        for line in re.finditer(".+", text):
+            unit = tuple(re.findall(r"[^\W_]+|\S", re.sub(r"[.,;:!?]+(?!\S)", "", line[0].lower())))
+            inside = {n for n, w in enumerate(located[number]) if line.start() <= w.start() < line.end()}
+            for words_to_cut in (required[number], allowed[number]) if unit in seen else ():
+                words_to_cut |= inside
+            seen.add(unit)
+    for number, row in enumerate(sorted(deduplicated_passages(spark, folder).collect())):
+        starts = [word.start() for word in located[number]]
+        cut = {n for n, at in enumerate(starts) if any(a <= at < b for a, b in row.removed)}
+        assert required[number] <= cut <= allowed[number]
+    assert sum(map(bool, required)) > 10
+
+
 def test_odd_rows(spark):
     line, huge = prose(random.Random(8), 25), prose(random.Random(9), 200_000)
     rows = [(1, None), (2, ""), (3, line), (3, line), (None, line), (4, huge), (5, huge)]
