@@ -5,11 +5,15 @@ similar line contains one segment unchanged and only slightly shifted (Pass-Join
 Segments are indexed by length band and position; each line probes the few substrings that could be
 such a segment of a line no longer than itself. Candidates are verified by banded bit-parallel edit
 distance.
+
+Lines from one template share segments without being similar. The rule above holds for any cut, so
+the lines under such a crowded key are cut again, at the places where they differ. They then meet
+only if they also share one of those segments.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.frames import measured
 from marginbook.llm.arrays import mix, span_hashes
 from marginbook.llm.edit_distance import banded_distance
 from marginbook.llm.linking import BLOCK_ITEMS, similarity_classes
@@ -29,6 +34,10 @@ PADDING = " \t\r"
 # Lengths that agree in this many leading bits form a band, and are cut at the same places.
 BAND_BITS = 4
 HISTOGRAM_BINS = 64
+ENTRY = "key long, id long, primary boolean"
+# A key with more lines than a crowd gets a new cut, chosen on a sample, if that parts enough of its
+# unlike lines. These settings affect only speed.
+CROWD, SAMPLED_LINES, PARTED_SHARE, MAX_RECUTS = 16, 128, 0.4, 4
 
 
 def dedup_lines(
@@ -43,7 +52,8 @@ def dedup_lines(
     Adds ``kept_lines`` and ``removed_lines``, which count lines of at least ``min_chars``. Shorter
     and blank lines always stay. First means the smallest ``doc_id``, then the earliest line; null
     ids come last. Null and empty texts stay as they are. Rows with the same id and text are one
-    document, and all get its result. An empty table gives an empty table.
+    document, and all get its result. Texts and lines of any length are compared whole. The two
+    counts replace columns of the same names, and an empty table gives an empty table.
     """
     classes = line_classes(docs, max_edits, min_chars, full_edits_chars, block_items)
     firsts = classes.groupBy("class_id").agg(F.min("first").alias("first")).select("first.*")
@@ -98,22 +108,103 @@ def line_classes(
     entries = shared_entries(
         distinct.select("id", "line"),
         partial(_segment_entries, max_edits, full_edits_chars),
-        "key long, id long, primary boolean",
+        ENTRY,
         expected=distinct.count() * len(_probes(max_edits)),
     )
-    keys = entries.groupBy("id").agg(
-        F.collect_list(F.when(F.col("primary"), F.col("key"))).alias("index_keys"),
-        F.collect_list("key").alias("probe_keys"),
-    )
-    contents = distinct.selectExpr("id", "line AS content", "copies AS weight")
-    items = stored(stored(keys, "line-keys").join(contents, "id"), "line-candidates")
+    items = _with_keys(distinct.selectExpr("id", "line AS content", "copies AS weight"), entries)
     verifier_of = partial(_LineVerifier, max_edits, full_edits_chars)
+    for _ in range(MAX_RECUTS):
+        cuts = _cuts_for_crowded_keys(items, verifier_of)
+        lines_to_cut, pairs = cuts.selectExpr("sum(listed)", "sum(pow(listed, 2))").first()
+        if not pairs or pairs < CROWD * items.count():
+            break
+        items = _cut_again(items, cuts, expected=lines_to_cut * len(_probes(max_edits)))
     roots = similarity_classes(items, verifier_of, block_items)
     return distinct.join(roots, "id", "left").select(
         "line", "copies", "first", F.coalesce("root", "id").alias("class_id")
     )
 
 
+def _with_keys(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines that have entries, as the items of ``similarity_classes``."""
+    keys = entries.groupBy("id").agg(
+        F.collect_list(F.when(F.col("primary"), F.col("key"))).alias("index_keys"),
+        F.collect_list("key").alias("probe_keys"),
+    )
+    return stored(stored(keys, "line-keys").join(lines, "id"), "line-candidates")
+
+
+def _cuts_for_crowded_keys(
+    items: DataFrame, verifier_of: Callable[[list[str]], _LineVerifier]
+) -> DataFrame:
+    """New segment ``bounds`` for the keys under which many lines are ``listed``."""
+
+    def choose(sample: pa.Table) -> pa.Table:
+        bounds = _parting_bounds(verifier_of(sample["content"].to_pylist()), sample["chars"][0].as_py())
+        chosen = sample.select(["key", "listed"]).slice(0, len(bounds))
+        return chosen.append_column("bounds", pa.array(bounds, pa.list_(pa.int64())))
+
+    indexed = items.selectExpr("id", "length(content) AS length", "explode(index_keys) AS key")
+    sizes = indexed.groupBy("key").agg(F.count("*").alias("listed"), F.min("length").alias("chars"))
+    crowded = sizes.where(F.col("listed") > CROWD)
+    drawn = F.pmod(F.xxhash64("id"), F.col("listed")) < SAMPLED_LINES
+    sample = indexed.join(measured(crowded), "key").where(drawn)
+    return stored(
+        sample.join(items.select("id", "content"), "id")
+        .groupBy("key")
+        .applyInArrow(choose, "key long, listed long, bounds array<long>"),
+        "line-cuts",
+    )
+
+
+def _parting_bounds(sample: _LineVerifier, chars: int) -> list[np.ndarray]:
+    """A cut of the first ``chars`` that spreads the lines' differences evenly, if one is worthwhile.
+
+    It has enough segments for the longest line that their band can hold.
+    """
+    edits = int(sample.allowed(chars + (chars >> BAND_BITS - 1)))
+    codes = Texts([line[:chars] for line in sample.lines]).codes.reshape(-1, chars + 1)
+    order = np.random.default_rng(0).permutation(len(codes))
+    unlike = np.abs(np.diff(sample.histograms[order], axis=0)).sum(axis=1) > 2 * edits
+    differences = np.diff(codes[order], axis=0)[unlike] != 0
+    if not differences.any():
+        return []
+    # Pairs that differ in few places have the fewest chances to be parted, and so weigh most.
+    weights = np.cumsum(differences.sum(axis=1).clip(1) ** -2.0 @ differences)
+    inner = weights.searchsorted(weights[-1] * np.arange(1, edits + 1) / (edits + 1)) + 1
+    bounds = np.array([0, *inner, chars])
+    per_segment = np.diff(np.pad(differences, ((0, 0), (1, 0))).cumsum(axis=1)[:, bounds])
+    return [bounds] if per_segment.all(axis=1).mean() >= PARTED_SHARE else []
+
+
+def _cut_again(items: DataFrame, cuts: DataFrame, expected: int) -> DataFrame:
+    """The items with each key of ``cuts`` replaced by the keys of that key's new segments."""
+    entries = items.withColumn("key", F.explode(F.array_distinct("probe_keys"))).select(
+        "key", "id", F.array_contains("index_keys", F.col("key")).alias("primary"), "content"
+    )
+    finer = shared_entries(entries.join(cuts, "key"), _finer_entries, ENTRY, expected)
+    others = entries.drop("content").join(cuts, "key", "left_anti")
+    return _with_keys(items.select("id", "content", "weight"), others.unionByName(finer))
+
+
+def _finer_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+    """The probes of lines for the segments between their crowded key's ``bounds``."""
+    segment_counts = batch["bounds"].value_lengths().to_numpy() - 1
+    for count in np.unique(segment_counts).tolist():
+        alike, (segment, shift) = batch.filter(segment_counts == count), _probes(count - 1).T
+        for rows, texts in text_runs(alike["content"]):
+            bounds = alike["bounds"][rows].flatten().to_numpy().reshape(-1, count + 1)
+            starts, ends = bounds[:, segment] + shift, bounds[:, segment + 1] + shift
+            line, probe = np.nonzero((starts >= 0) & (ends < np.diff(texts.bounds)[:, None]))
+            spans = (texts.bounds[line] + edge[line, probe] for edge in (starts, ends))
+            crowded, ids, primary = (np.asarray(alike[c][rows])[line] for c in ("key", "id", "primary"))
+            yield {
+                "key": span_hashes(texts.codes, *spans) + mix(crowded + segment[probe]),
+                "id": ids,
+                "primary": primary & (shift[probe] == 0),
+            }
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(PADDING))
 

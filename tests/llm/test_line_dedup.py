@@ -5,7 +5,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from marginbook.llm.line_dedup import _segment_entries, dedup_lines
+from marginbook.llm import linking
+from marginbook.llm.line_dedup import _finer_entries, _segment_entries, dedup_lines, line_classes
 from tests.llm.corpus import collect, edited, first_reachable, levenshtein, prose, table
 
 
@@ -21,6 +22,32 @@ def test_a_line_probes_a_segment_of_every_shorter_line_within_reach(max_edits):
         assert set(indexed) & set(entries["key"][entries["id"] == 1])
 
 
+def test_any_new_cut_keeps_similar_lines_together():
+    rng = random.Random(4)
+    for _ in range(500):
+        line, edits = rng.choices("abcé語", k=rng.randint(12, 40)), rng.randint(1, 3)
+        pair = sorted(["".join(line), "".join(edited(rng, line, edits, "xyz"))], key=len)
+        bounds = [0, *sorted(rng.choices(range(len(pair[0]) + 1), k=edits + 1))]
+        lines = {"key": [7, 7], "id": [0, 1], "primary": [True, False], "content": pair}
+        [entries] = _finer_entries(pa.record_batch({**lines, "bounds": [bounds] * 2}))
+        assert set(entries["key"][entries["primary"]]) & set(entries["key"][entries["id"] == 1])
+
+
+def test_lines_from_a_template_do_not_all_meet(spark, monkeypatch):
+    rng, visits, plan_visits = random.Random(5), [], linking._visits
+    templates = ["This entry was posted by the forum member: ", "This entry was moved away by a moderator: "]
+    lines = [rng.choice(templates) + prose(rng, 9).replace(" ", "")[:14] for _ in range(6000)]
+    # The misspellings are made up for the test.
+    variants = {"".join(edited(rng, line, 3, "#")): line for line in lines[:300]}
+    monkeypatch.setattr(linking, "_visits", lambda rows: visits.append(plan_visits(rows)) or visits[0])
+    docs = table(spark, list(enumerate([*lines, *variants])))
+    classes = dict(line_classes(docs, block_items=32).select("line", "class_id").collect())
+    assert len(set(classes.values())) == len(lines)
+    assert all(classes[variant] == classes[line] for variant, line in variants.items())
+    # Without new cuts, every line would visit about 190 blocks.
+    assert visits[0].count() < 10 * len(lines)
+
+
 @pytest.mark.parametrize("lengths", [(28, 40), (8, 28)])
 def test_only_the_first_line_of_each_class_stays(spark, lengths):
     rng = random.Random(3)
