@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 
@@ -13,31 +14,37 @@ class Script:
     letters: str
     consonants: str
     vowels: str
+    initials: str
     female_names: str
     male_names: str
     titles: str
+    family_names: str = ""
     # Pairs of a family name's ending for men and for women. Invented names take the first pair.
     family_endings: tuple[tuple[str, str], ...] = (("", ""),)
 
 
-# Common given names, forms of address and family-name endings.
+# Common names, forms of address and family-name endings.
 SCRIPTS = (
     Script(
         letters="A-Za-zÀ-ÖØ-öø-ɏ",
         consonants="bcdfghklmnprstvw",
         vowels="aeiou",
+        initials=string.ascii_uppercase,
         female_names="Alice Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Hannah"
         " Isabel Jane Jennifer Jessica Julia Keiko Laura Linda Lucía Margaret Maria Marie Mary"
         " Monika Nathalie Olivia Patricia Sabine Sarah Sophie Susan Yoko",
         male_names="Andreas Antonio Bob Carlos Charles Daniel David François George Hiroshi James"
-        " Javier John José Joseph Juan Klaus Luis Michael Miguel Nicolas Paul Peter Philippe Pierre"
-        " Richard Robert Stefan Takeshi Thomas William Wolfgang",
+        " Javier John José Joseph Juan Kevin Klaus Luis Michael Miguel Nicolas Paul Peter Philippe"
+        " Pierre Richard Robert Stefan Takeshi Thomas William Wolfgang",
         titles="Dr Frau Herr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta",
+        family_names="Brown Davis Dubois Garcia Johnson Jones Lopez Martin Martinez Miller Müller"
+        " Rodriguez Schmidt Schneider Smith Taylor Williams Wilson",
     ),
     Script(
         letters="А-яЁё",
         consonants="бвгдзклмнпрст",
         vowels="аеиоу",
+        initials="АБВГДЕЖЗИКЛМНОПРСТУФХЭЮЯ",
         female_names="Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
         male_names="Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
         titles="г-жа г-н господин госпожа",
@@ -47,9 +54,40 @@ SCRIPTS = (
         letters="Ά-ώ",
         consonants="βγδζκλμνπρτφ",
         vowels="αειου",
+        initials="ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧ",
         female_names="Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
         male_names="Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
         titles="κυρία κύριος",
         family_endings=(("όπουλος", "οπούλου"), ("άκης", "άκη")),
     ),
 )
+
+# Small words that may stand inside a name.
+PARTICLES = "al bin da de del der di du la van von"
+
+
+@dataclass(frozen=True)
+class HanNames:
+    """Names in Chinese characters: a family name, and right after it a given name."""
+
+    family_names: str
+    female_characters: str
+    male_characters: str
+    honorifics: str
+
+
+# Common Japanese and Chinese family names, characters of given names, and forms of address.
+HAN_NAMES = (
+    HanNames(
+        family_names="佐藤 鈴木 高橋 田中 伊藤 渡辺 山本 中村 小林 加藤 吉田 山田 佐々木 松本 井上 木村",
+        female_characters="子美花香奈恵愛優菜結衣咲",
+        male_characters="太郎一健翔介雄浩誠拓也樹",
+        honorifics="さん 様 氏 君 先生",
+    ),
+    HanNames(
+        family_names="王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙 马 朱 胡 郭 何 林 罗 郑",
+        female_characters="芳娜敏静丽艳娟秀英玲婷霞",
+        male_characters="伟强磊军勇杰涛明超刚鹏辉",
+        honorifics="先生 女士 小姐 老师",
+    ),
+)

@@ -1,12 +1,13 @@
 """Replacing personal data by realistic surrogates, in Spark SQL alone.
 
-Mentions of e-mail addresses, IPv4 addresses, payment cards, social security and phone numbers and
-personal names are reduced to entities, so that ``+1 (212) 555-0100`` and ``212-555-0100`` are the
-same one. Each entity draws a replacement of its own type from a keyed hash. A draw that equals any
-real entity of the corpus, or another entity's replacement, is drawn again. So equal entities stay
-equal, and distinct ones distinct. Each mention then shows the replacement in its own format.
-
-Given names form a closed list, so a keyed permutation within each gender and script replaces them.
+Mentions of e-mail and IP addresses, payment cards, bank accounts, social security and phone numbers
+and personal names are reduced to entities, so that ``+1 (212) 555-0100`` and ``212-555-0100`` are
+the same one. Each entity draws a replacement of its own type from a keyed hash. A draw that equals
+any real entity of the corpus, or another entity's replacement, is drawn again. So equal entities
+stay equal, and distinct ones distinct. Each mention then shows the replacement in its own format.
+
+Every word of a name is an entity. Listed given names and initials form closed sets, so a keyed
+permutation within each gender and script replaces them.
 """
 
 from __future__ import annotations
@@ -14,25 +15,32 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.frames import measured, stack
-from marginbook.llm.person_names import SCRIPTS, Script
+from marginbook.frames import likely_among, measured, split_likely, stack
+from marginbook.llm.person_names import HAN_NAMES, PARTICLES, SCRIPTS, HanNames, Script
 from marginbook.llm.rows import once, unpacked, whole_row
-from marginbook.llm.tasks import stored
+from marginbook.llm.tasks import settled, stored
 
-OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-# The layouts of numeric identifiers. The first that fits decides a mention's kind.
+OCTET, HEXTET, HAN = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}+", "[一-鿿々]"
+# The layouts of identifiers. The first that fits decides a mention's kind.
 NUMBERS = {
     "ipv4": rf"(?:{OCTET}\.){{3}}{OCTET}",
     "card": r"\d{16}|3\d{14}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[.-])\d{3,4}[ .-]\d{4}"
-    r"|\+\d(?:[ -]?\d){7,13}",
+    r"|\+\d(?:[ -]?\d){7,13}|(?<!\d )(?:\d{3} \d{3}|0\d{1,3} \d{3,4}) \d{4}(?! \d)",
+}
+CODES = {
+    "ipv6": rf"(?={HEXTET}:)(?=[A-Fa-f:]*+\d)"
+    rf"(?:(?:{HEXTET}:){{7}}{HEXTET}|(?:{HEXTET}:){{1,6}}(?::{HEXTET}){{1,6}})",
+    "iban": r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
 }
+HAN_FAMILIES = "|".join(name for names in HAN_NAMES for name in names.family_names.split())
 # The end of a phone number identifies it, with or without country code and trunk prefix.
 SUBSCRIBER_DIGITS = 9
 MAX_DRAWS = 24
@@ -44,74 +52,135 @@ def replace_pii(docs: DataFrame, key: str, scripts: Sequence[Script] = SCRIPTS)
     """Every row with surrogates in its ``text``, their number ``n_replaced``, and ``replaced``.
 
     ``replaced`` lists each mention's ``kind``, and its ``start`` and ``end`` as character offsets
-    into the original text. No original value is returned, but the work tables in the shared folder
-    hold them, and query plans show a value derived from ``key``. Protect both like the input.
-
-    A name is a listed given name or a title, followed by a capitalised family name. Once a document
-    has named a person, their given and family names are replaced wherever they stand alone in it.
-    The same ``key`` gives the same surrogates in every run, except where a collision forces a new
-    draw. ``ValueError`` is raised if a format has too few values to keep its entities distinct.
-
-    Each row is handled on its own, so null and repeated ids do not matter. Null and empty texts
-    stay as they are, and an empty table gives an empty table.
+    into the original text. No original value is returned, and the work tables that held them are
+    removed. Query plans show a value derived from ``key``, so protect them like the input.
+
+    A name is a whole run of capitalised words and initials, from a title or a known name on. Known
+    are the listed names, and those that any text gives after a title or as a ``first.last``
+    mailbox; nothing else marks a name. Once a text has named a person, each word of that name is
+    replaced wherever it stands in it. The same ``key`` gives the same surrogates in every run,
+    except where a collision forces a new draw. ``ValueError`` is raised if a format has too few
+    values to keep its entities distinct.
+
+    ``docs`` is read several times, and must hold the same texts each time. Null and repeated ids do
+    not matter. Null and empty texts stay as they are, and long ones are treated whole. The results
+    replace columns of the same names, and an empty table gives an empty table.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    style = _Style(key, scripts)
-    found = stored(style.with_mentions(docs.select(whole_row())), "mentions")
-    affected = found.where("n_mentions > 0")
-    pieces = F.posexplode(F.arrays_zip("mentions", "gap_lengths")).alias("place", "piece")
+    rows = docs.select(whole_row(), F.unhex(F.sha2("text", 256)).alias("text_key"))
+    texts = rows.select("text_key", "row.text")
+    rewritten = settled(partial(_rewritten, texts, _Style(key, scripts)), "surrogate-texts")
+    likely, untouched = split_likely(rows, rewritten, "text_key")
+    replaced = F.coalesce("replaced", F.array().cast(SPANS))
+    return unpacked(
+        stack([likely.join(rewritten, "text_key", "left"), untouched]),
+        text=F.coalesce("new_text", "row.text"),
+        n_replaced=F.size(replaced),
+        replaced=replaced,
+    )
+
+
+def _rewritten(texts: DataFrame, style: _Style) -> DataFrame:
+    """The ``new_text`` and the ``replaced`` spans of each distinct text with personal data."""
+    affected = stored(_affected_texts(texts, style), "affected-texts")
+    pattern = style.pattern(F.col("names"))
+    found = stored(
+        likely_among(texts, affected, "text_key")
+        .dropDuplicates(["text_key"])
+        .join(affected, "text_key")
+        .select(
+            "text_key",
+            F.regexp_extract_all("text", pattern, 0).alias("mentions"),
+            F.split("text", pattern).alias("gaps"),
+        ),
+        "mentions",
+    )
+    pieces = F.arrays_zip("mentions", F.transform("gaps", lambda gap: F.length(gap)))
     mentions = (
-        affected.select("serial", pieces)
-        .select("serial", "place", "piece.*")
-        .toDF("serial", "place", "mention", "gap")
+        found.select("text_key", F.posexplode(pieces).alias("place", "piece"))
+        .select("text_key", "place", "piece.*")
+        .toDF("text_key", "place", "mention", "gap")
         .where("mention IS NOT NULL")
         .withColumn("kind", once(style.kind(F.col("mention"))))
         .withColumn("entity", once(style.entity(F.col("mention"))))
     )
     surrogates = _assign(mentions.select(*ENTITY).distinct(), style)
-    so_far = Window.partitionBy("serial").orderBy("place")
+    so_far = Window.partitionBy("text_key").orderBy("place")
     end = F.sum(F.col("gap") + F.length("mention")).over(so_far)
     span = F.struct(F.col("end") - F.length("mention"), "end", "kind").alias("span")
     rendered = style.rendered(F.col("mention"), F.col("surrogate")).alias("text")
     replacements = (
         mentions.join(surrogates, ENTITY)
         .withColumn("end", end)
-        .groupBy("serial")
+        .groupBy("text_key")
         .agg(F.sort_array(F.collect_list(F.struct(span, rendered))).alias("new"))
     )
-    gaps = F.split("row.text", style.pattern(F.col("names")))
-    rewritten = affected.join(replacements, "serial").select(
-        "row",
-        _interleaved(gaps, F.col("new.text")).alias("text"),
+    return found.join(replacements, "text_key").select(
+        "text_key",
+        _interleaved(F.col("gaps"), F.col("new.text")).alias("new_text"),
         F.col("new.span").cast(SPANS).alias("replaced"),
     )
-    untouched = found.where("n_mentions = 0").select("row", "row.text", F.array().cast(SPANS))
-    return unpacked(
-        rewritten.union(untouched),
-        text=F.col("text"),
-        n_replaced=F.size("replaced"),
-        replaced=F.col("replaced"),
+
+
+def _affected_texts(texts: DataFrame, style: _Style) -> DataFrame:
+    """The texts with an identifier or a person, and the words of the ``names`` in each.
+
+    A run of capitalised words offers clues, such as ``given kevin``. It is a name from the word of
+    any clue on that is listed, or that a title or a mailbox somewhere in the corpus confirms.
+    """
+    look = F.array_distinct(F.regexp_extract_all("text", F.lit(style.first_look), 0))
+    seen = stored(texts.select("text_key", F.explode(look).alias("seen")), "first-look")
+    text, is_identifier = F.col("seen"), F.col("seen").rlike(rf"[\d@]|{HAN}")
+    words = F.regexp_extract_all("seen", F.lit(style.whole_words(style.name_word)), 0)
+    runs = seen.where(~is_identifier).withColumn("words", once(words))
+    runs = runs.select("*", F.posexplode("words").alias("place", "word"))
+
+    def clue(*parts: Column | str) -> Column:
+        return F.lower(F.concat_ws(" ", *map(F.lit, parts)))
+
+    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+    is_titled, is_inverted = text.rlike(rf"^{style.title}\.? "), text.contains(",")
+    role = F.when(following.isNull() | is_inverted, "family").otherwise("given")
+    mailbox = F.regexp_extract("seen", r"^(\p{L}{2,}[._]\p{L}{2,})\d*@", 1)
+    known = stack(
+        rows.select(confirmed.alias("clue"))
+        for rows, confirmed in [
+            (runs.where(is_titled), clue(role, word)),
+            (seen.where(mailbox != ""), clue("pair", F.translate(mailbox, "._", "  "))),
+            (texts.sparkSession.range(1), F.explode(F.split(F.lit(",".join(style.listed)), ","))),
+        ]
+    )
+    offered = runs.where(is_titled | following.isNotNull()).withColumn(
+        "clue", F.explode(F.array(clue(role, word), clue("pair", word, following)))
     )
+    named = offered.join(measured(known.distinct()), "clue", "left_semi").select(
+        "text_key", F.explode(F.slice("words", F.col("place") + 1, F.size("words"))).alias("word")
+    )
+    spellings = named.withColumn("word", F.explode(F.array(word, F.upper(word), F.initcap(word))))
+    everything = stack([spellings, seen.where(is_identifier).select("text_key")])
+    return everything.groupBy("text_key").agg(F.collect_set("word").alias("names"))
 
 
 def _assign(entities: DataFrame, style: _Style) -> DataFrame:
     """Each entity with a ``surrogate`` that is no real entity and no other one's surrogate."""
     waiting = entities = stored(entities, "entities")
-    settled: list[DataFrame] = []
+    # Family names that stand alone in Chinese characters only change places.
+    real = entities.where(~F.col("entity").rlike(f"^(?:{HAN_FAMILIES})$"))
+    granted: list[DataFrame] = []
     for draw in range(MAX_DRAWS):
         seeded = waiting.withColumn("seed", once(style.keyed(*ENTITY, F.lit(str(draw)))))
         drawn = seeded.select(*ENTITY, once(style.surrogate(draw)).alias("surrogate"))
-        taken = stack([entities.toDF("kind", "surrogate"), *settled]).select("kind", "surrogate")
+        taken = stack([real.toDF("kind", "surrogate"), *granted]).select("kind", "surrogate")
         first_claims = (
             drawn.join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate")
             .agg(F.min("entity").alias("entity"))
         )
-        settled.append(stored(first_claims, "surrogates"))
-        if settled[-1].count() == waiting.count():
-            return measured(stack(settled))
-        waiting = stored(waiting.join(settled[-1], ENTITY, "left_anti"), "entities")
+        granted.append(stored(first_claims, "surrogates"))
+        if granted[-1].count() == waiting.count():
+            return measured(stack(granted))
+        waiting = stored(waiting.join(granted[-1], ENTITY, "left_anti"), "entities")
     raise ValueError(f"{waiting.count()} entities found no free surrogate in {MAX_DRAWS} draws")
 
 
@@ -122,24 +191,35 @@ class _Style:
         self.scripts = scripts
         self.key = hashlib.sha256(key.encode()).digest()
         pools = [names.split() for s in scripts for names in (s.female_names, s.male_names)]
+        given = [name for pool in pools for name in pool]
+        families = [name for script in scripts for name in script.family_names.split()]
+        roles = {"given": given, "family": families}
+        self.listed = [f"{role} {name.lower()}" for role in roles for name in roles[role]]
+        pools += [script.initials for script in scripts]
+        pools += [names.family_names.split() for names in HAN_NAMES]
         cycles = [sorted(pool, key=self._keyed_order) for pool in pools]
-        self.given = {old: new for c in cycles for old, new in zip(c, c[1:] + c[:1])}
+        self.swaps = {old: new for c in cycles for old, new in zip(c, c[1:] + c[:1])}
 
-        letters = "".join(script.letters for script in scripts)
-        self.word_end = f"(?![{letters}0-9])"
-        self.word_start = f"(?<![{letters}0-9])"
-        local, label = f"[{letters}0-9._%+-]", f"[{letters}0-9-]"
-        email = rf"{local}{{1,64}}+@{label}++(?:\.{label}++){{1,16}}"
+        self.letters = "".join(script.letters for script in scripts)
+        local, label = f"[{self.letters}0-9._%+-]", f"[{self.letters}0-9-]"
+        email = rf"(?:{local}{{1,64}}+|{HAN}{{1,4}}\d*+)@{label}++(?:\.{label}++){{1,16}}"
         number = rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(NUMBERS.values())})(?!\.\d)"
-        given = _any_of(self.given)
-        self.titles = [title for script in scripts for title in script.titles.split()]
-        capitalised = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++"
+        han_name = f"(?={HAN})(?:{'|'.join(map(_han_pattern, HAN_NAMES))})"
+        self.identifiers = "|".join([email, *CODES.values(), number, han_name])
+
+        self.title = _any_of(title for script in scripts for title in script.titles.split())
+        capitalised = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}(?:\p{Ll}++|\p{Lu}++)"
+        self.name_word = word = rf"(?!{self.title}[. ]){capitalised}(?:-{capitalised})?"
+        onward = rf" (?:\p{{Lu}}\. ?|{_any_of(PARTICLES.split())} ){{0,3}}{word}(?!{local}*+@)"
+        inverted = rf"{word}, {_any_of(given)}(?! \p{{Lu}}\p{{L}})"
+        run = rf"(?:{self.title}\.?|{word})(?:{onward}){{1,15}}"
         # The lookahead spares nearly all words the long lists of alternatives.
-        person = (
-            rf"(?=[{letters}-]{{2,16}}+\.? \p{{Lu}})(?:{_any_of(self.titles)}\.?|{given}) "
-            rf"(?:{given} ){{0,3}}{capitalised}(?:-{capitalised})?"
-        )
-        self.alternatives = f"{email}|{number}|{person}"
+        before_capital = rf"(?=[{self.letters}'’-]{{2,40}}+[.,]? (?:[a-z]{{2,3}} ){{0,2}}\p{{Lu}})"
+        self.first_look = self.whole_words(f"{self.identifiers}|{before_capital}(?:{run}|{inverted})")
+
+    def whole_words(self, pattern: str) -> str:
+        """What matches a pattern, but not inside a word."""
+        return f"(?<![{self.letters}0-9])(?:{pattern})(?![{self.letters}0-9])"
 
     def _keyed_order(self, name: str) -> bytes:
         return hmac.digest(self.key, name.encode(), "sha256")
@@ -152,39 +232,26 @@ class _Style:
         return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
     def pattern(self, names: Column) -> Column:
-        """What matches any mention, and any of these single words."""
-        alternatives = F.concat_ws("|", F.lit(self.alternatives), names)
-        return F.concat(F.lit(f"{self.word_start}(?:"), alternatives, F.lit(f"){self.word_end}"))
-
-    def with_mentions(self, rows: DataFrame) -> DataFrame:
-        """Adds a ``serial``, the ``names`` of a row's people, its ``mentions`` and their gaps."""
-        no_names = F.array().cast("array<string>")
-        first_look = F.regexp_extract_all("row.text", self.pattern(no_names), 0)
-        people = F.filter("first_look", lambda mention: self.kind(mention) == "person")
-        words = F.flatten(F.transform(people, lambda person: F.split(person, r"\.? ")))
-        second_look = F.regexp_extract_all("row.text", self.pattern(F.col("names")), 0)
-        mentions = F.when(F.size("names") > 0, second_look).otherwise(F.col("first_look"))
-        gaps = F.when(F.size("mentions") > 0, F.split("row.text", self.pattern(F.col("names"))))
-        return (
-            rows.withColumn("first_look", once(F.coalesce(first_look, no_names)))
-            .withColumn("names", once(F.array_except(words, F.lit(self.titles))))
-            .select("row", "names", once(mentions).alias("mentions"))
-            .withColumn("gap_lengths", F.transform(gaps, lambda gap: F.length(gap)))
-            .withColumn("n_mentions", F.size("mentions"))
-            .withColumn("serial", F.monotonically_increasing_id())
-        )
+        """What matches any identifier, any of these words of names, and the initials before them."""
+        # Longer words come first, so that a double name is not taken for its first half.
+        listed = F.concat_ws("|", F.lit("(?!)"), F.sort_array(names, asc=False))
+        initial = r"\p{Lu}(?=\. ?(?:\p{Lu}\. ?){0,3}(?:NAMES))"
+        template = self.whole_words(f"{self.identifiers}|NAMES|{initial}")
+        return F.replace(F.lit(template), F.lit("NAMES"), listed)
 
     def kind(self, mention: Column) -> Column:
         """Which type of entity a mention is."""
-        kinds = F.when(mention.contains("@"), "email")
-        for kind, layout in NUMBERS.items():
+        kinds = F.when(mention.contains("@"), "email").when(mention.rlike(HAN), "han_person")
+        for kind, layout in (NUMBERS | CODES).items():
             kinds = kinds.when(mention.rlike(f"^(?:{layout})$"), kind)
         return kinds.otherwise("person")
 
     def entity(self, mention: Column) -> Column:
-        """A mention without its format. For a person, the family name in its male form."""
+        """A mention without its format. A family name takes its male form."""
         digits = F.regexp_replace(mention, r"\D", "")
-        family = F.substring_index(mention, " ", -1)
+        zeros = F.repeat(F.lit("0:"), 9 - F.size(F.split(mention, ":")))
+        hextets = F.replace(F.lower(mention), F.lit("::"), F.concat(F.lit(":"), zeros))
+        family = F.initcap(mention)
         for male, female in self._gendered_endings():
             family = F.regexp_replace(family, f"{female}$", male)
         return _by_kind(
@@ -193,7 +260,10 @@ class _Style:
             card=digits,
             ssn=digits,
             phone=F.right(F.substr(digits, F.lit(2)), F.lit(SUBSCRIBER_DIGITS)),
+            ipv6=F.regexp_replace(hextets, r"\b0+(?=\w)", ""),
+            iban=F.translate(mention, " ", ""),
             person=family,
+            han_person=F.translate(mention, " ", ""),
         )
 
     def surrogate(self, draw: int) -> Column:
@@ -205,6 +275,9 @@ class _Style:
         labels = self._scrambled(F.regexp_replace(domain, r"[^.]+$", ""), self.keyed(domain))
         octets = [_random(seed, F.lit(n), 223 if n == 0 else 254) + 1 for n in range(4)]
         card_body = F.concat(F.left(entity, F.lit(1)), _random_digits(seed, F.length(entity) - 2))
+        hextets = [_random(seed, F.lit(n), 2**16) for n in range(6)]
+        country, account = F.left(entity, F.lit(2)), F.substr(entity, F.lit(5))
+        account = F.upper(self._scrambled(F.lower(account), seed))
         return _by_kind(
             email=F.concat(self._scrambled(mailbox, seed), F.lit("@"), labels, suffix),
             ipv4=F.format_string("%d.%d.%d.%d", *octets),
@@ -212,7 +285,11 @@ class _Style:
             # Numbers that begin with 9 are never issued.
             ssn=F.concat(F.lit("9"), _random_digits(seed, F.lit(8))),
             phone=_random_digits(seed, F.length(entity)),
+            # This prefix is reserved for documentation.
+            ipv6=F.format_string("2001:db8" + ":%x" * 6, *hextets),
+            iban=F.concat(country, _iban_digits(F.concat(account, country)), account),
             person=self._by_script(entity, lambda script: _family_name(script, seed, 2 + longer)),
+            han_person=F.coalesce(*[self._han_name(names, longer) for names in HAN_NAMES]),
         )
 
     def rendered(self, mention: Column, surrogate: Column) -> Column:
@@ -220,6 +297,7 @@ class _Style:
         digits = F.regexp_replace(mention, r"\D", "")
         new_digits = F.concat(F.left(digits, F.length(digits) - F.length(surrogate)), surrogate)
         number = _interleaved(F.split(mention, r"\d"), F.split(new_digits, ""))
+        spaced = F.regexp_replace(surrogate, f"^(?:{HAN_FAMILIES})", "$0 ")
         cased = F.zip_with(
             F.split(mention, ""),
             F.split(surrogate, ""),
@@ -231,23 +309,44 @@ class _Style:
             card=number,
             ssn=number,
             phone=number,
-            person=self._rendered_person(mention, surrogate),
+            ipv6=surrogate,
+            iban=_interleaved(F.split(mention, r"\w"), F.split(surrogate, "")),
+            person=self._rendered_name(mention, surrogate),
+            han_person=F.when(mention.contains(" "), spaced).otherwise(surrogate),
         )
 
-    def _rendered_person(self, mention: Column, family: Column) -> Column:
+    def _rendered_name(self, mention: Column, invented: Column) -> Column:
+        word = F.initcap(mention)
+
         def inflected(script: Script) -> Column:
             male, female = script.family_endings[0]
-            is_female = mention.rlike(_any_of([end for _, end in script.family_endings]) + "$")
-            return F.when(is_female, F.regexp_replace(family, f"{male}$", female)).otherwise(family)
-
-        given = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in self.given.items())))
-        words = F.split(mention, " ")
-
-        def replaced(word: Column, place: Column) -> Column:
-            as_family = F.when(place == F.size(words) - 1, self._by_script(family, inflected))
-            return F.coalesce(F.try_element_at(given, word), as_family, word)
-
-        return F.array_join(F.transform(words, replaced), " ")
+            is_female = word.rlike(_any_of([end for _, end in script.family_endings]) + "$")
+            as_female = F.regexp_replace(invented, f"{male}$", female)
+            return F.when(is_female, as_female).otherwise(invented)
+
+        new = F.coalesce(self._swapped(word), self._by_script(invented, inflected))
+        return F.when(mention == F.upper(mention), F.upper(new)).otherwise(new)
+
+    def _swapped(self, name: Column) -> Column:
+        """The successor of a listed name or an initial in its keyed cycle; null for any other."""
+        pairs = ",".join(f"{old}:{new}" for old, new in self.swaps.items())
+        return F.try_element_at(F.str_to_map(F.lit(pairs)), name)
+
+    def _han_name(self, names: HanNames, longer: int) -> Column:
+        """Another family name and a given name of the same gender; null for another language."""
+        entity, seed = F.col("entity"), F.col("seed")
+        family = F.regexp_extract(entity, f"^{_any_of(names.family_names.split())}", 0)
+        size = F.length(entity) - F.length(family)
+
+        def drawn(place: Column) -> Column:
+            female, male = (
+                _random_choice(seed, place, pool)
+                for pool in (names.female_characters, names.male_characters)
+            )
+            return F.when(entity.rlike(f"[{names.female_characters}]$"), female).otherwise(male)
+
+        given = F.array_join(F.transform(F.sequence(F.lit(1), size + longer), drawn), "")
+        return F.concat(self._swapped(family), F.when(size > 0, given).otherwise(""))
 
     def _gendered_endings(self) -> list[tuple[str, str]]:
         return [pair for script in self.scripts for pair in script.family_endings if any(pair)]
@@ -260,9 +359,11 @@ class _Style:
 
     def _scrambled(self, text: Column, seed: Column) -> Column:
         """Random digits for digits, and vowels and consonants of the same script for letters."""
+        han_characters = "".join(n.female_characters + n.male_characters for n in HAN_NAMES)
 
         def swapped(old: Column, place: Column) -> Column:
             new = F.when(old.rlike(r"\d"), _random_choice(seed, place, "0123456789"))
+            new = new.when(old.rlike(HAN), _random_choice(seed, place, han_characters))
             for script in self.scripts:
                 for these, pool in ((script.vowels,) * 2, (script.letters, script.consonants)):
                     new = new.when(old.rlike(f"[{these}]"), _random_choice(seed, place, pool))
@@ -271,7 +372,7 @@ class _Style:
         return F.array_join(F.transform(F.split(text, ""), swapped), "")
 
 
-def _any_of(words: Sequence[str]) -> str:
+def _any_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, words))})"
 
 
@@ -310,6 +411,25 @@ def _luhn_digit(body: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _iban_digits(account_and_country: Column) -> Column:
+    """The two check digits that make a bank account number valid."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder, F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(account_and_country, ""), F.lit(0), appended)
+    return F.format_string("%02d", 98 - remainder * 100 % 97)
+
+
+def _han_pattern(names: HanNames) -> str:
+    """A family name of one character is also an ordinary word, and so needs more to confirm it."""
+    families, honorific = names.family_names.split(), _any_of(names.honorifics.split())
+    usual = f"[{names.female_characters}{names.male_characters}]"
+    if min(map(len, families)) > 1:
+        return f"{_any_of(families)}(?: (?={usual}))?(?:(?!{honorific}){HAN}){{0,3}}"
+    return f"{_any_of(families)}(?:{HAN}{{0,2}}?(?={honorific})|{usual}{{1,2}})"
+
+
 def _interleaved(gaps: Column, fillings: Column) -> Column:
     """The first gap, the first filling, the second gap and so on, as one text."""
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, new: F.concat_ws("", gap, new)), "")

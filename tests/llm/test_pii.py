@@ -1,14 +1,18 @@
 """Surrogates for personal data. All people, addresses and numbers are made up for the tests."""
 
+import ipaddress
+import random
 import re
 import string
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marginbook.llm.person_names import SCRIPTS
 from marginbook.llm.pii import replace_pii
 from tests.compare import assert_rows, plan_of
-from tests.llm.corpus import collect, table
+from tests.llm.corpus import collect, prose, table, words
 
 LATIN, CYRILLIC, _ = SCRIPTS
 CLEAN = "Version 2.0.1 of 2024-09-20 costs 1,234.50 in New York; see 999.1.1.1 or 1.2.3.4.5, Mary."
@@ -20,6 +24,12 @@ TEXTS = {
     "cyrillic": "Анна Иванова и Сергей Иванов",
     "again": "212.555.0100",
     "clean": CLEAN,
+    "titled": "Dear Mr. Kevin Miller, Dr. Oluwaseun van der Berg; tarquin.oakes@example.org",
+    "learnt": "Yesterday Oluwaseun Adeyemi saw Tarquin Oakes and Maria Garcia Lopez",
+    "spellings": "John F. Kennedy, JOHN SMITH and Smith, John",
+    "han": "田中太郎と田中さん。王伟说 王伟@example.com",
+    "spaced": "+44 20 7946 0958 or 020 7946 0958 or 212 555 0100",
+    "codes": "2001:0DB8::1 is 2001:db8:0:0:0:0:0:1, DE89 3704 0044 0532 0130 00 is DE89370400440532013000",
 }
 
 
@@ -64,6 +74,67 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert not re.search("Анна|Иванов|Сергей", replaced["cyrillic"].text)
 
 
+def test_whole_names_go_in_every_spelling(replaced):
+    layouts = {
+        "titled": r"Dear Mr\. \w+ \w+, Dr\. (\w+) van der \w+; \S+",
+        "learnt": r"Yesterday (\w+) \w+ saw \w+ \w+ and \w+ \w+ \w+",
+        "spellings": r"(\w+) [A-EG-Z]\. \w+, (\w+) (\w+) and (\w+), \1",
+        "han": r"(\w{2,3})\w\wと\1さん。\w\w说 [一-鿿]{2}@\w+\.com",
+    }
+    found = {name: re.fullmatch(layouts[name], replaced[name].text).groups() for name in layouts}
+    assert found["titled"] == found["learnt"]
+    given, loud_given, loud_family, family = found["spellings"]
+    assert (loud_given, loud_family) == (given.upper(), family.upper())
+    originals = "kevin miller oluwaseun berg tarquin oakes adeyemi maria garcia lopez john kennedy"
+    for name in layouts:
+        parts = [part for part in [*originals.split(), "smith", "田中", "王伟"] if part in TEXTS[name].lower()]
+        assert not [part for part in parts if part in replaced[name].text.lower()]
+
+
+def test_other_layouts_of_one_number_agree(replaced):
+    layout = r"\+44 2(\d \d{4} \d{4}) or 02\1 or (\d{3} \d{3} \d{4})"
+    london, new_york = re.fullmatch(layout, replaced["spaced"].text).groups()
+    assert london != "0 7946 0958" and new_york == replaced["again"].text.replace(".", " ")
+    address, grouped, iban = re.fullmatch(r"(\S+) is \1, (.+) is (DE\d{20})", replaced["codes"].text).groups()
+    assert ipaddress.ip_address(address) != ipaddress.ip_address("2001:db8::1")
+    assert grouped.replace(" ", "") == iban not in TEXTS["codes"]
+    assert int(f"{iban[4:]}1314{iban[2:4]}") % 97 == 1
+
+
+def test_random_texts_against_what_was_planted(spark):
+    rng, texts, planted = random.Random(3), [], []
+    families = [f"Q{word}" for word in words(rng, 40)]
+    for _ in range(60):
+        text, mentions = "", []
+        for _ in range(rng.randint(0, 6)):
+            family, number = rng.choice(families), rng.randint(10, 60)
+            prefix, mention, entity = rng.choice(
+                [
+                    ("Dr. ", rng.choice([family, family.upper()]), family),
+                    ("", rng.choice(["212-555-01", "(212) 555 01"]) + str(number), number),
+                    ("", rng.choice([str.lower, str])(f"{family}@example.com"), f"{family}@"),
+                ]
+            )
+            text += f"{prose(rng, 3, 'abcé語')} {prefix}"
+            mentions.append((len(text), len(text) + len(mention), entity))
+            text += f"{mention} and "
+        texts.append(text)
+        planted.append(mentions)
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, pairs = set(shared.glob("*")), set()
+    for row in collect(replace_pii(table(spark, list(enumerate(texts))), "first key")):
+        mentions = planted[row.doc_id]
+        assert [span[:2] for span in row.replaced] == [mention[:2] for mention in mentions]
+        edges = [0, *[edge for mention in mentions for edge in mention[:2]], None]
+        gaps = [re.escape(texts[row.doc_id][a:b]) for a, b in zip(edges[::2], edges[1::2])]
+        shown = re.fullmatch("(.+?)".join(gaps), row.text).groups()
+        pairs |= {(m[2], re.sub(r"\W", "", new.lower())) for m, new in zip(mentions, shown)}
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) > 60
+    [left] = set(shared.glob("*")) - before
+    assert not [family for family in families if family in str(pq.read_table(left).to_pylist())]
+
+
 def test_clean_text_is_left_alone(replaced):
     assert (replaced["clean"].text, replaced["clean"].n_replaced) == (CLEAN, 0)
 
