@@ -25,12 +25,20 @@ PROVIDER_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|
 TOKEN = r"[A-Za-z0-9+/_-]"
 PROVIDER_KEY = rf"{PROVIDER_PREFIX}{TOKEN}{{12,}}+(?:\.{TOKEN}{{8,}}+){{0,2}}"
 LONG_TOKEN = rf"(?={TOKEN}{{20}})(?=[A-Za-z+/_-]*+\d){TOKEN}++={{0,2}}"
-ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?!//)(?=[^\s"',;]{0,63}?[\d_$!@#%&*])[^\s"',;]{8,}+"""
+ASSIGNMENT = r"""[=:][ \t]{0,16}["']?"""
+NO_ADDRESS = r"(?!//|[A-Za-z0-9+:]{2,24}://)"
+ASSIGNED_VALUE = rf"""(?<={ASSIGNMENT})(?=[^\s"',;]{{0,63}}?[\d_$!@#%&*])[^\s"',;]{{8,}}+"""
+# Behind one of these names, even a value of letters alone may be a secret.
+SECRET_NAME = r"""(?i:password|passwd|passphrase|pwd|pass|secret|token|key)["']?[ \t]{0,16}"""
+NAMED_VALUE = rf"""(?<={ASSIGNMENT})(?<={SECRET_NAME}{ASSIGNMENT})[^\s"',;]{{8,}}+"""
+URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]++(?=@)"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
 CANDIDATE = (
-    rf"(?<!{TOKEN})(?=\S{{8}})(?:{PRIVATE_KEY}|{PROVIDER_KEY}|{ASSIGNED_VALUE}|{LONG_TOKEN})"
+    rf"(?<!{TOKEN})(?=\S{{8}})(?:{PRIVATE_KEY}|{URL_PASSWORD}|{PROVIDER_KEY}"
+    rf"|(?<!\w ){NO_ADDRESS}(?:{ASSIGNED_VALUE}|{NAMED_VALUE})|{LONG_TOKEN})"
 )
 CONTEXT_CHARS = 48
+AFTER_URL_USER = r"://[^\s/:@]*:$"
 
 # Words that identifiers and placeholders are commonly made of.
 DICTIONARY = tuple(
@@ -41,10 +49,13 @@ DICTIONARY = tuple(
     " response sample secret server service session set setting string system table test text"
     " time todo token type update user value version xxx your".split()
 )
+# Keys of these kinds find things instead of unlocking them.
+PLAIN_KEY = "(?:cache|foreign|idempotency|object|partition|primary|public|row|sort)"
 # Words that tell what a neighbouring value, or a file, is for.
 NEIGHBOURS = {
-    "credential": "password|passwd|pwd|secret|token|key|credential|auth|bearer",
+    "credential": rf"pass|pwd|secret|token|(?<!{PLAIN_KEY}_?)key|credential|auth|bearer",
     "checksum": r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|integrity|\bid|_id",
+    "lookup": f"{PLAIN_KEY}_?key",
     "example": "example|sample|dummy|fake|placeholder",
 }
 PATHS = {
@@ -77,11 +88,13 @@ def scan_secrets(
     A finding has ``doc_id``, ``path``, the character offsets ``start`` and ``end``, the ``rule``
     that found it and its ``score``, but not the secret itself. ``path`` names a column of file
     names or sources. A null path counts as an empty one, and null and empty texts have no findings.
-    Every row is scanned, whether its id is null or repeated. An empty table gives an empty table.
+    Every row is scanned whole, however long, and whether its id is null or repeated. Other columns
+    are ignored, and an empty table gives an empty table.
     """
     rules = {"private_key": PRIVATE_KEY, "provider_key": PROVIDER_KEY, "long_token": LONG_TOKEN}
     fitting = [F.when(F.col("value").rlike(f"^{rules[name]}$"), name) for name in rules]
-    rule = F.coalesce(*fitting, F.lit("assigned_value")).alias("rule")
+    in_address = F.when(F.col("before").rlike(AFTER_URL_USER), "url_password")
+    rule = F.coalesce(in_address, *fitting, F.lit("assigned_value")).alias("rule")
     secrets = forest.scored(find_candidates(docs, path)).where(F.col("score") >= min_score)
     return secrets.select("doc_id", "path", "start", "end", rule, "score")
 
@@ -182,7 +195,8 @@ def _described(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         "repeats": per_character(r"(.)(?=\1)"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
         "provider_format": value.rlike(f"^(?:{PROVIDER_PREFIX}|{PRIVATE_KEY})"),
-        "assigned": before.rlike(r"""[=:] ?["']?$"""),
+        "assigned": before.rlike(f"{ASSIGNMENT}$"),
+        "in_address": before.rlike(AFTER_URL_USER),
         **{f"after_{kind}_word": nearest_word.rlike(NEIGHBOURS[kind]) for kind in NEIGHBOURS},
         **{
             f"near_{kind}_word": F.concat_ws(" ", before, after).rlike(NEIGHBOURS[kind])

@@ -5,6 +5,7 @@ import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from marginbook.llm.secret_scan import (
     DICTIONARY,
@@ -74,6 +75,32 @@ def test_false_alarms_go_and_odd_rows_are_scanned(spark, forest):
     )
 
 
+def test_candidates_are_cut_out_exactly(spark):
+    cases = {
+        "password = correcthorsebattery": ["correcthorsebattery"],
+        '"API_KEY":   "QwErTyUiOpAsDfGh"': ["QwErTyUiOpAsDfGh"],
+        "url=postgres://app_1:s3cr:t@db.example.com:5432/shop": ["s3cr:t"],
+        "title: Somethinglong, see https://example.com/a": [],
+    }
+    found = find_candidates(table(spark, list(enumerate(cases)))).select("doc_id", "value")
+    assert_rows(found, [(n, value) for n, values in enumerate(cases.values()) for value in values])
+
+
+def test_the_compiled_trees_vote_like_the_fitted_ones(spark, monkeypatch):
+    fit, fitted = RandomForestClassifier.fit, []
+
+    def remembering(classifier, examples):
+        fitted.extend([examples, fit(classifier, examples)])
+        return fitted[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", remembering)
+    noisy = [(*row[:-1], row[-1] != (n % 7 == 0)) for n, row in enumerate(reviewed_findings(21, 300))]
+    forest = train_secret_forest(table(spark, noisy, FINDINGS), trees=3)
+    examples, model = fitted
+    for tree, compiled in zip(model.trees, forest.trees, strict=True):
+        assert tree.depth > 3 and tree.transform(examples).where(f"prediction != {compiled}").isEmpty()
+
+
 def test_empty_tables(spark, forest):
     assert scan_secrets(table(spark, []), forest).collect() == []
     untrained = train_secret_forest(table(spark, [], FINDINGS))
