@@ -63,6 +63,7 @@ BLANK_LINE = b"\r\n\r\n"
 
 GZIP_FORMAT, GZIP_LEVEL = 31, 3
 MAX_RECORDS_PER_FILE = 100_000
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 MAX_READ_BYTES = 2**21
 # The records that start within so many bytes of a file are read by the same task.
 STRETCH_BYTES = 2**22
@@ -162,8 +163,12 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]], max_gap: int) -> Iterator
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop prints addresses without escaping them, but Arrow expects a proper URI."""
-    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
+    """Arrow's file system for an address as Hadoop prints it: unescaped, and with its own schemes.
+
+    Arrow finds credentials in the executors' environment, not in Spark's settings.
+    """
+    scheme, _, rest = address.partition(":")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}")
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
