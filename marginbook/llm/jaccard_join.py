@@ -50,7 +50,8 @@ def jaccard_components(
 
     A null or wordless text is linked with nothing. Repeated rows each get a result row, and rows
     that share an id are still judged by their own texts. A null id is never a ``component_id``
-    unless the component has no other. An empty table gives an empty table.
+    unless the component has no other. Long texts are compared whole, other columns are ignored, and
+    an empty table gives an empty table.
     """
     return _grouped(docs, Partitioning(threshold), width, block_items).select(
         "document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id")
@@ -64,6 +65,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return unpacked(rows.dropDuplicates(["document"]))
 
 
+def near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The ``document`` keys of the components of ``jaccard_components`` that hold several texts."""
+    members = stored(_grouped(docs, Partitioning(threshold), width, BLOCK_ITEMS), "members")
+    varied = members.where("document.variant != first.variant").select("first").distinct()
+    return members.join(measured(varied), "first", "left_semi").select("document").distinct()
+
+
 def _grouped(docs: DataFrame, scheme: Partitioning, width: int, block_items: int) -> DataFrame:
     """Each row's ``document`` and ``n_shingles``, and the ``first`` document of its component."""
     if width < 1:

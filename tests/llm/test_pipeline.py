@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,24 +22,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts = {
         1: f"{first}\n{footer}",
         2: f"{second}\n{footer}!",
+        4: f"{third}\n{footer}?",
         3: prose(rng, 50_000, "abcdefgh"),
         None: prose(rng, 40, "abcdefgh"),
         10: None,
         11: "",
         12: "совсем другой язык",
-        20: second,
+        20: footer,
+        21: second,
         30: f"{first} {prose(rng, 5, 'abcdefgh')}",
-        40: f"{third} {item}",
+        40: f"{prose(rng, 90, 'abcdefgh')} {item}",
     }
     rows = [(n, text, "en" if n in (1, 3) else None, None, None) for n, text in texts.items()]
     table(spark, [(1, item)], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = table(spark, [*rows, rows[0]], DOCUMENTS)
-    columns, left = docs.dtypes, set(texts)
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{10, 11, 12}, {20}, {30}, {40}]):
+    columns, left, removals = docs.dtypes, set(texts), [{10, 11, 12}, {20}, {21, 30}, {40}]
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, removals):
         docs, left = stored(stage(spark, docs, str(tmp_path)), name), left - removed
         assert docs.dtypes == columns and {row.doc_id for row in collect(docs)} == left
 
-    kept = {**{doc_id: texts[doc_id] for doc_id in left}, 2: second}
+    kept = {**{doc_id: texts[doc_id] for doc_id in left}, 4: third}
     assert sorted(row.n_chars for row in docs.collect()) == sorted(map(len, kept.values()))
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
@@ -60,10 +63,25 @@ def test_an_item_of_three_lines_goes_with_every_document_that_quotes_it(
     bodies = {n: f"{prose(rng, 60)} {quote} {prose(rng, 60)}" for n, quote in quotes.items()}
     table(spark, [(1, item)], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = [(n, f"{body}\n{footer}", None, None, None) for n, body in bodies.items()]
-    docs = table(spark, rows, DOCUMENTS)
+    blank = [(5, None, None, None, None), (6, "", None, None, 0)]
+    docs = table(spark, rows + blank, DOCUMENTS)
     for name, stage in corpus_pipeline.STAGES[1:4]:
         docs = stored(stage(spark, docs, str(tmp_path)), name)
-    assert [(row.doc_id, row.text) for row in collect(docs)] == [(4, bodies[4])]
+    assert sorted(row[:2] for row in collect(docs)) == [(4, bodies[4]), (5, None), (6, "")]
+
+
+def test_a_near_copy_of_many_lines_is_not_packed_and_no_work_table_is_left(spark, tmp_path):
+    rng = random.Random(23)
+    lines = [prose(rng, 20, "abcdefgh") for _ in range(13)]
+    texts = [lines[:10], [*lines[:9], f"{lines[9]} abcdef abcdef"], lines[:10], lines[9:]]
+    rows = [(n, "\n".join(text), "en", None, None) for n, text in enumerate(texts)]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/_SUCCESS"))
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 3}
+    [result] = set(shared.glob("*/_SUCCESS")) ^ before
+    assert result.parent.name.startswith("packing-")
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
