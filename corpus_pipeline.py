@@ -7,25 +7,23 @@ tables. Every stage but the last returns the columns that it was given.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook import build_session
-from marginbook.llm.decontamination import find_contamination
-from marginbook.llm.jaccard_join import drop_near_duplicates
+from marginbook.llm.decontamination import FRAGMENT_WORDS, find_contamination
+from marginbook.llm.jaccard_join import drop_near_duplicates, near_copies
 from marginbook.llm.language_id import identify_languages
 from marginbook.llm.language_model import train_language_model
 from marginbook.llm.line_dedup import dedup_lines
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.queries import SEPARATOR_ID, corpus_table, default_tokenizer_file
-from marginbook.llm.rows import unpacked, whole_row
-from marginbook.llm.tasks import step_settings, stored
+from marginbook.llm.rows import document_key, unpacked, whole_row
+from marginbook.llm.tasks import settled, step_settings, stored
 from marginbook.sources.store import Store, Write
 
-# So many words in a row give a benchmark item away, even without the rest of it.
-FRAGMENT_WORDS = 13
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are confidently in one of the languages that ``lang`` names anywhere.
@@ -41,16 +39,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that nearly repeat earlier ones, with ``n_chars`` up to date.
 
-    A document goes if it consisted of such lines. Null and empty texts pass unchanged. So does a
-    text with benchmark material: without some of its lines, decontamination might not know it.
+    A document goes if it consisted of such lines. Null and empty texts pass unchanged. So do texts
+    that a later stage has to judge whole, because it might not know them without some of their
+    lines: those with a near copy, and those with benchmark material.
     """
-    cleaned = dedup_lines(docs.select(whole_row(), "doc_id", "text"))
-    left = cleaned.where("kept_lines > 0 OR removed_lines = 0")
-    uncut = F.when(F.col("removed_lines") > 0, F.col("row.text"))
-    texts = left.select("row", F.col("text").alias("rest"), uncut.alias("text"))
-    searched = _search_benchmark(spark, texts, sf_dir)
-    text = F.when(F.col("contaminated"), F.col("row.text")).otherwise(F.col("rest"))
-    return unpacked(searched, text=text, n_chars=F.length(text).cast("long"))
+    # Each search gives its work tables back before the next one begins.
+    copies = settled(partial(near_copies, docs), "near-copies")
+    keyed = docs.select(whole_row(), document_key(), "doc_id", "text")
+    quoting = settled(partial(_quoting_documents, spark, keyed.drop("row"), sf_dir), "quoting")
+    spared = stored(copies.union(quoting).distinct().withColumn("spared", F.lit(True)), "spared")
+
+    cleaned = dedup_lines(keyed).join(spared, "document", "left")
+    text = F.when(F.col("spared"), F.col("row.text")).otherwise(F.col("text"))
+    left = cleaned.where("spared OR kept_lines > 0 OR removed_lines = 0")
+    return unpacked(left, text=text, n_chars=F.length(text).cast("long"))
+
+
+def _quoting_documents(spark: SparkSession, keyed: DataFrame, sf_dir: str) -> DataFrame:
+    return _search_benchmark(spark, keyed, sf_dir).where("contaminated").select("document")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -92,12 +98,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder.
 
-    An empty table stays empty, and further columns pass through whatever they are called.
+    A stage's work tables are removed when it ends, and at the end only the packed result is left.
+    An empty table stays empty, texts of any length are taken whole, and further columns pass through
+    whatever they are called.
     """
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+
+    def filter_and_pack() -> DataFrame:
+        docs = corpus_table(spark, sf_dir, "documents")
+        for name, stage in filters:
+            docs = settled(partial(stage, spark, docs, sf_dir), name)
+        return last_stage(spark, docs, sf_dir)
+
+    return settled(filter_and_pack, last_name)
 
 
 def run_into(spark: SparkSession, source: str, target: str) -> dict[str, int]:
