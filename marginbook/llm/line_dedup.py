@@ -169,9 +169,11 @@ def _parting_bounds(sample: _LineVerifier, chars: int) -> list[np.ndarray]:
     differences = np.diff(codes[order], axis=0)[unlike] != 0
     if not differences.any():
         return []
-    # Pairs that differ in few places have the fewest chances to be parted, and so weigh most.
-    weights = np.cumsum(differences.sum(axis=1).clip(1) ** -2.0 @ differences)
-    inner = weights.searchsorted(weights[-1] * np.arange(1, edits + 1) / (edits + 1)) + 1
+    # Pairs that differ in few places have the fewest chances to be parted, so they decide.
+    counts = differences.sum(axis=1)
+    weights = differences[counts <= np.quantile(counts, 1 / 3)].sum(axis=0)
+    shares = weights.sum() * np.arange(1, edits + 1) / (edits + 1)
+    inner = (weights.cumsum() - weights / 2).searchsorted(shares)
     bounds = np.array([0, *inner, chars])
     per_segment = np.diff(np.pad(differences, ((0, 0), (1, 0))).cumsum(axis=1)[:, bounds])
     return [bounds] if per_segment.all(axis=1).mean() >= PARTED_SHARE else []
