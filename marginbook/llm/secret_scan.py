@@ -26,7 +26,7 @@ TOKEN = r"[A-Za-z0-9+/_-]"
 PROVIDER_KEY = rf"{PROVIDER_PREFIX}{TOKEN}{{12,}}+(?:\.{TOKEN}{{8,}}+){{0,2}}"
 LONG_TOKEN = rf"(?={TOKEN}{{20}})(?=[A-Za-z+/_-]*+\d){TOKEN}++={{0,2}}"
 ASSIGNMENT = r"""[=:][ \t]{0,16}["']?"""
-NO_ADDRESS = r"(?!//|[A-Za-z0-9+:]{2,24}://)"
+NO_ADDRESS = r"(?!//|\d{2,5}/|[A-Za-z0-9+:]{2,24}://)"
 ASSIGNED_VALUE = rf"""(?<={ASSIGNMENT})(?=[^\s"',;]{{0,63}}?[\d_$!@#%&*])[^\s"',;]{{8,}}+"""
 # Behind one of these names, even a value of letters alone may be a secret.
 SECRET_NAME = r"""(?i:password|passwd|passphrase|pwd|pass|secret|token|key)["']?[ \t]{0,16}"""
