@@ -94,7 +94,8 @@ def walks_for_recall(width: int, edits: int, recall: float) -> int:
 class HashFilter:
     """A set of 64-bit hashes that may claim one which it lacks, but never denies one it holds.
 
-    Spark folds a table's only column into it. It takes at most 16 MB, and then grows less selective.
+    Spark folds a table's only column into it. It takes at most 16 MB, and then grows less
+    selective.
     """
 
     def __init__(self, hashes: DataFrame) -> None:

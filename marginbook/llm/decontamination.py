@@ -2,8 +2,8 @@
 
 Items and item-sized windows of the documents are embedded by CGK walks and reduced to sampled
 signatures (see ``cgk``), with as many repetitions as the target recall takes. Spark joins the two
-sets of signatures, so the benchmark may have any size. Every collision is then verified by the exact
-edit distance between the item, or a fragment of it, and the text around the window.
+sets of signatures, so the benchmark may have any size. Every collision is then verified by the
+exact edit distance between the item, or a fragment of it, and the text around the window.
 
 Only two filters of bounded size travel to every task: of the benchmark's word pairs, and of its
 signatures. They spare nearly all windows the walks and the join, and lose no match.
@@ -131,7 +131,8 @@ def _longs(names: list[str]) -> str:
 
 
 def _long_batch(names: list[str], *columns: np.ndarray | int) -> pa.RecordBatch:
-    return pa.record_batch([c.astype(np.int64).ravel() for c in np.broadcast_arrays(*columns)], names)
+    filled = np.broadcast_arrays(*columns)
+    return pa.record_batch([column.astype(np.int64).ravel() for column in filled], names)
 
 
 def _word_bytes(texts: Texts) -> pa.Array:
@@ -167,7 +168,8 @@ def _probes(shapes: list[tuple[int, int, int]], filters: Broadcast, texts: Batch
                 likely = np.flatnonzero(within >= width - 1 - 2 * edits)
                 embedding = embedding_for(width, walks)
                 for starts in embedding.portions(likely):
-                    nearby = words.hashes.take(starts[:, None] + np.arange(width + edits), mode="clip")
+                    reach = starts[:, None] + np.arange(width + edits)
+                    nearby = words.hashes.take(reach, mode="clip")
                     signed = embedding.signatures(nearby[:, :width]).ravel()
                     kept = np.flatnonzero(signatures.may_hold(signed))
                     text = words.bounds.searchsorted(starts, "right") - 1

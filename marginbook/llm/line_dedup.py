@@ -140,7 +140,8 @@ def _cuts_for_crowded_keys(
     """New segment ``bounds`` for the keys under which many lines are ``listed``."""
 
     def choose(sample: pa.Table) -> pa.Table:
-        bounds = _parting_bounds(verifier_of(sample["content"].to_pylist()), sample["chars"][0].as_py())
+        lines = verifier_of(sample["content"].to_pylist())
+        bounds = _parting_bounds(lines, sample["chars"][0].as_py())
         chosen = sample.select(["key", "listed"]).slice(0, len(bounds))
         return chosen.append_column("bounds", pa.array(bounds, pa.list_(pa.int64())))
 
@@ -158,7 +159,7 @@ def _cuts_for_crowded_keys(
 
 
 def _parting_bounds(sample: _LineVerifier, chars: int) -> list[np.ndarray]:
-    """A cut of the first ``chars`` that spreads the lines' differences evenly, if one is worthwhile.
+    """A cut of the first ``chars`` that spreads the lines' differences evenly, if that helps.
 
     It has enough segments for the longest line that their band can hold.
     """
@@ -199,7 +200,9 @@ def _finer_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
             starts, ends = bounds[:, segment] + shift, bounds[:, segment + 1] + shift
             line, probe = np.nonzero((starts >= 0) & (ends < np.diff(texts.bounds)[:, None]))
             spans = (texts.bounds[line] + edge[line, probe] for edge in (starts, ends))
-            crowded, ids, primary = (np.asarray(alike[c][rows])[line] for c in ("key", "id", "primary"))
+            crowded, ids, primary = (
+                np.asarray(alike[name][rows])[line] for name in ("key", "id", "primary")
+            )
             yield {
                 "key": span_hashes(texts.codes, *spans) + mix(crowded + segment[probe]),
                 "id": ids,

@@ -57,7 +57,8 @@ class Manifest:
 
     A node has its ``digest``, and its ``position`` among the ``width`` nodes on one ``level`` of a
     ``tree``, which is named by its source. Leaves have their ``doc_id``. The nodes of the tree over
-    the subroots are marked as ``upper``; its leaves name their ``source`` and that tree's ``height``.
+    the subroots are marked as ``upper``; its leaves name their ``source`` and that tree's
+    ``height``.
     """
 
     nodes: DataFrame

@@ -215,7 +215,8 @@ class _Style:
         run = rf"(?:{self.title}\.?|{word})(?:{onward}){{1,15}}"
         # The lookahead spares nearly all words the long lists of alternatives.
         before_capital = rf"(?=[{self.letters}'’-]{{2,40}}+[.,]? (?:[a-z]{{2,3}} ){{0,2}}\p{{Lu}})"
-        self.first_look = self.whole_words(f"{self.identifiers}|{before_capital}(?:{run}|{inverted})")
+        names = f"{before_capital}(?:{run}|{inverted})"
+        self.first_look = self.whole_words(f"{self.identifiers}|{names}")
 
     def whole_words(self, pattern: str) -> str:
         """What matches a pattern, but not inside a word."""
@@ -232,7 +233,7 @@ class _Style:
         return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
     def pattern(self, names: Column) -> Column:
-        """What matches any identifier, any of these words of names, and the initials before them."""
+        """What matches any identifier, any of these names, and the initials before them."""
         # Longer words come first, so that a double name is not taken for its first half.
         listed = F.concat_ws("|", F.lit("(?!)"), F.sort_array(names, asc=False))
         initial = r"\p{Lu}(?=\. ?(?:\p{Lu}\. ?){0,3}(?:NAMES))"

@@ -123,7 +123,9 @@ def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return replace_pii(docs, spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY))
 
 
-def leaked_secrets(spark: SparkSession, folder: str, reviewed: DataFrame | None = None) -> DataFrame:
+def leaked_secrets(
+    spark: SparkSession, folder: str, reviewed: DataFrame | None = None
+) -> DataFrame:
     """The credentials in all documents, after a forest has dismissed the false alarms.
 
     The forest learns from ``reviewed`` findings, by default the folder's ``reviewed_findings``.

@@ -83,7 +83,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def settled(step: Callable[[], DataFrame], label: str) -> DataFrame:
     """Store the result of a step, and remove the tables that the step itself stored on its way.
 
-    These are new folders with random names, which only ``stored`` has written and nothing else knows.
+    These are new folders with random names, which only ``stored`` has written and nothing else
+    knows.
     """
     made: list[tuple[SparkSession, str]] = []
     outer = _made.set(made)

@@ -100,8 +100,8 @@ def top_inner_products(
         )
     )
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    overflow = F.raise_error(F.format_string("the score of %d for %d overflows", "vec_id", "query_id"))
-    score = F.when(F.col("fits"), F.col("score")).otherwise(overflow)
+    message = F.format_string("the score of %d for %d overflows", "vec_id", "query_id")
+    score = F.when(F.col("fits"), F.col("score")).otherwise(F.raise_error(message))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
@@ -178,7 +178,7 @@ def feasible_by_coordinates(query: np.ndarray, directions: np.ndarray, cosine: f
 def _candidates(
     queries: pa.Table, vectors: pa.Table, k: int, exclude_own_id: bool
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each query's row with the places of the vectors, longest first, that may be among its best."""
+    """Each query's row with the places of the sorted vectors that may be among its best."""
     left, right = (matrix.astype(float) for matrix in _matrices(queries, vectors))
     ids, norms = vectors["vec_id"].to_numpy(), vectors["norm"].to_numpy()
     query_ids, query_norms, floors = (queries[c].to_numpy() for c in ("vec_id", "norm", "floor"))
@@ -194,7 +194,8 @@ def _candidates(
     for start in range(0, len(others), QUERIES_AT_ONCE):
         rows = others[start : start + QUERIES_AT_ONCE]
         reach = long_enough[rows[-1]]
-        scores, error = left[rows] @ right[:reach].T, SLACK * np.outer(query_norms[rows], norms[:reach])
+        scores = left[rows] @ right[:reach].T
+        error = SLACK * np.outer(query_norms[rows], norms[:reach])
         if exclude_own_id:
             scores[query_ids[rows, None] == ids[:reach]] = -np.inf
         raised = np.maximum(floors[rows], _kth_best(scores - error, k))
@@ -205,7 +206,8 @@ def _search_tile(queries: pa.Table, vectors: pa.Table, k: int, exclude_own_id: b
     """Each query's best ``k`` of one shard of a bucket, as far as they may reach its floor."""
     vectors = vectors.sort_by([("norm", "descending")])
     left, right = _matrices(queries, vectors)
-    ids, query_ids, score_type = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), right.dtype
+    ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+    score_type = right.dtype
     limits = LONGS if score_type == LONGS.dtype else np.finfo(float)
     largest = math.prod(side["norm"].to_numpy().max(initial=0) for side in (queries, vectors))
     if limits is LONGS and largest * (1 + SLACK) > LONGS.max:

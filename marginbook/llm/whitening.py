@@ -69,7 +69,8 @@ def fit_whitening(
     origin = np.array(origin, np.int64 if whole else float)
     excess, scatter = _scatter(vectors, origin)
     if whole:
-        excess = np.array([total - count * at for total, at in zip(sums, origin.tolist())], np.int64)
+        exact = [total - count * at for total, at in zip(sums, origin.tolist())]
+        excess = np.array(exact, np.int64)
     if not np.isfinite(scatter).all():
         raise OverflowError("the vectors are too large for their scatter to fit a double")
     values, directions = eigenpairs(scatter)

@@ -13,7 +13,8 @@ def digest(*texts: str) -> str:
 
 
 def leaf_of(row: Sequence) -> str:
-    return digest(*["-" if value is None else f"{len(str(value).encode())}:{value}" for value in row])
+    fields = ["-" if value is None else f"{len(str(value).encode())}:{value}" for value in row]
+    return digest(*fields)
 
 
 def fold(leaf: str, proof: Sequence[tuple[str, str]]) -> str:

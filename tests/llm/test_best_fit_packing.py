@@ -59,7 +59,8 @@ def optimum(lengths, capacity):
     """The fewest bins, from the best number and last load for every subset of the pieces."""
     best = [(0, capacity)]
     for subset in range(1, 2 ** len(lengths)):
-        before = [(*best[subset ^ 1 << n], size) for n, size in enumerate(lengths) if subset >> n & 1]
+        held = [n for n in range(len(lengths)) if subset >> n & 1]
+        before = [(*best[subset ^ 1 << n], lengths[n]) for n in held]
         best.append(
             min(
                 (bins, load + size) if load + size <= capacity else (bins + 1, size)
@@ -167,7 +168,8 @@ def test_the_sample_documents(spark, data_root, plain_ids):
     pieces = best_fit_pieces(spark, folder).collect()
     covered, filled = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.piece):
-        assert (piece.piece, piece.start) == (len(covered[piece.doc_id]), sum(covered[piece.doc_id]))
+        earlier = covered[piece.doc_id]
+        assert (piece.piece, piece.start) == (len(earlier), sum(earlier))
         assert piece.length == 1024 or piece.piece == 0
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
         covered[piece.doc_id].append(piece.length)

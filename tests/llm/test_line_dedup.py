@@ -35,11 +35,14 @@ def test_any_new_cut_keeps_similar_lines_together():
 
 def test_lines_from_a_template_do_not_all_meet(spark, monkeypatch):
     rng, visits, plan_visits = random.Random(5), [], linking._visits
-    templates = ["This entry was posted by the forum member: ", "This entry was moved away by a moderator: "]
+    events = ["posted by the forum member", "moved away by a moderator"]
+    templates = [f"This entry was {event}: " for event in events]
     lines = [rng.choice(templates) + prose(rng, 9).replace(" ", "")[:14] for _ in range(6000)]
     # The misspellings are made up for the test.
     variants = {"".join(edited(rng, line, 3, "#")): line for line in lines[:300]}
-    monkeypatch.setattr(linking, "_visits", lambda rows: visits.append(plan_visits(rows)) or visits[0])
+    monkeypatch.setattr(
+        linking, "_visits", lambda housed: visits.append(plan_visits(housed)) or visits[0]
+    )
     docs = table(spark, list(enumerate([*lines, *variants])))
     classes = dict(line_classes(docs, block_items=32).select("line", "class_id").collect())
     assert len(set(classes.values())) == len(lines)

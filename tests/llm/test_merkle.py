@@ -63,7 +63,8 @@ def test_a_stored_manifest_names_changed_missing_and_added_rows(spark, tmp_path)
 def test_a_single_row_is_its_own_root(spark):
     row = (1, None, None, None, None)
     docs, leaf = table(spark, [row], DOCUMENTS), plain_merkle.digest("1:1----")
-    assert_rows(build_manifest(docs).verify(docs), [(1, leaf, leaf, leaf, [], leaf, "intact", True)])
+    found = build_manifest(docs).verify(docs)
+    assert_rows(found, [(1, leaf, leaf, leaf, [], leaf, "intact", True)])
 
 
 def test_an_empty_table_has_no_root(spark):
@@ -74,7 +75,7 @@ def test_an_empty_table_has_no_root(spark):
 
 
 def test_a_frequent_key_is_numbered_across_partitions(spark):
-    rows = spark.range(0, 900, numPartitions=9).selectExpr("id", "if(id % 3 = 0, NULL, id % 2) AS k")
+    rows = spark.range(0, 900, 1, 9).selectExpr("id", "if(id % 3 = 0, NULL, id % 2) AS k")
     numbered = rows_of(with_positions(rows.sortWithinPartitions("k", "id"), "k"))
     for key in (None, 0, 1):
         assert [row[2:] for row in numbered if row[1] == key] == [(n, 300) for n in range(300)]

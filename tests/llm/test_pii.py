@@ -29,7 +29,8 @@ TEXTS = {
     "spellings": "John F. Kennedy, JOHN SMITH and Smith, John",
     "han": "田中太郎と田中さん。王伟说 王伟@example.com",
     "spaced": "+44 20 7946 0958 or 020 7946 0958 or 212 555 0100",
-    "codes": "2001:0DB8::1 is 2001:db8:0:0:0:0:0:1, DE89 3704 0044 0532 0130 00 is DE89370400440532013000",
+    "codes": "2001:0DB8::1 is 2001:db8:0:0:0:0:0:1,"
+    " DE89 3704 0044 0532 0130 00 is DE89370400440532013000",
 }
 
 
@@ -85,17 +86,20 @@ def test_whole_names_go_in_every_spelling(replaced):
     assert found["titled"] == found["learnt"]
     given, loud_given, loud_family, family = found["spellings"]
     assert (loud_given, loud_family) == (given.upper(), family.upper())
-    originals = "kevin miller oluwaseun berg tarquin oakes adeyemi maria garcia lopez john kennedy"
-    for name in layouts:
-        parts = [part for part in [*originals.split(), "smith", "田中", "王伟"] if part in TEXTS[name].lower()]
-        assert not [part for part in parts if part in replaced[name].text.lower()]
+    originals = "miller oluwaseun berg tarquin oakes adeyemi garcia lopez kennedy smith"
+    texts = " ".join(replaced[name].text.lower() for name in layouts)
+    # A listed given name may well be the surrogate of another, but never its own.
+    assert not [part for part in [*originals.split(), "田中", "王伟"] if part in texts]
+    assert given != "John" and "Kevin" not in replaced["titled"].text
+    assert "Maria" not in replaced["learnt"].text
 
 
 def test_other_layouts_of_one_number_agree(replaced):
     layout = r"\+44 2(\d \d{4} \d{4}) or 02\1 or (\d{3} \d{3} \d{4})"
     london, new_york = re.fullmatch(layout, replaced["spaced"].text).groups()
     assert london != "0 7946 0958" and new_york == replaced["again"].text.replace(".", " ")
-    address, grouped, iban = re.fullmatch(r"(\S+) is \1, (.+) is (DE\d{20})", replaced["codes"].text).groups()
+    layout = r"(\S+) is \1, (.+) is (DE\d{20})"
+    address, grouped, iban = re.fullmatch(layout, replaced["codes"].text).groups()
     assert ipaddress.ip_address(address) != ipaddress.ip_address("2001:db8::1")
     assert grouped.replace(" ", "") == iban not in TEXTS["codes"]
     assert int(f"{iban[4:]}1314{iban[2:4]}") % 97 == 1

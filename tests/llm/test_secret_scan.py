@@ -94,11 +94,13 @@ def test_the_compiled_trees_vote_like_the_fitted_ones(spark, monkeypatch):
         return fitted[-1]
 
     monkeypatch.setattr(RandomForestClassifier, "fit", remembering)
-    noisy = [(*row[:-1], row[-1] != (n % 7 == 0)) for n, row in enumerate(reviewed_findings(21, 300))]
+    findings = enumerate(reviewed_findings(21, 300))
+    noisy = [(*row[:-1], row[-1] != (n % 7 == 0)) for n, row in findings]
     forest = train_secret_forest(table(spark, noisy, FINDINGS), trees=3)
     examples, model = fitted
     for tree, compiled in zip(model.trees, forest.trees, strict=True):
-        assert tree.depth > 3 and tree.transform(examples).where(f"prediction != {compiled}").isEmpty()
+        assert tree.depth > 3
+        assert tree.transform(examples).where(f"prediction != {compiled}").isEmpty()
 
 
 def test_empty_tables(spark, forest):

@@ -39,7 +39,8 @@ def test_lines_against_a_plain_scan_in_the_order_of_rank(spark):
 
 
 def test_repeated_lines_are_cut_however_short_or_rare(spark):
-    texts = ["All rights reserved.\nHome\n\none", "all rights reserved\n\ntwo\nHOME", "one", "two 2"]
+    texts = ["All rights reserved.\nHome\n\none", "all rights reserved\n\ntwo\nHOME"]
+    texts += ["one", "two 2"]
     result = dedup_substrings(table(spark, list(enumerate(texts))))
     expected = [texts[0], "\ntwo\n", "", "two 2"]
     assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
@@ -110,7 +111,8 @@ def test_the_sample_documents_against_a_scan_of_all_lines_and_passages(spark, da
     for number, text in enumerate(texts):
         for line in re.finditer(".+", text):
             unit = tuple(re.findall(r"[^\W_]+|\S", re.sub(r"[.,;:!?]+(?!\S)", "", line[0].lower())))
-            inside = {n for n, w in enumerate(located[number]) if line.start() <= w.start() < line.end()}
+            span = range(*line.span())
+            inside = {n for n, word in enumerate(located[number]) if word.start() in span}
             for words_to_cut in (required[number], allowed[number]) if unit in seen else ():
                 words_to_cut |= inside
             seen.add(unit)

@@ -23,7 +23,8 @@ def plain_whitening(vectors, components):
     centred = vectors - vectors.mean(axis=0)
     values, directions = np.linalg.eigh(centred.T @ centred / len(vectors))
     leading = np.argsort(-values)[:components]
-    return centred @ directions[:, leading] / np.sqrt(values[leading]), values[leading] / sum(values)
+    whitened = centred @ directions[:, leading] / np.sqrt(values[leading])
+    return whitened, values[leading] / sum(values)
 
 
 def assert_equal_up_to_signs(actual, expected):
