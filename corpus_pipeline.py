@@ -99,8 +99,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder.
 
     A stage's work tables are removed when it ends, and at the end only the packed result is left.
-    An empty table stays empty, texts of any length are taken whole, and further columns pass through
-    whatever they are called.
+    An empty table stays empty, texts of any length are taken whole, and further columns pass
+    through whatever they are called.
     """
     *filters, (last_name, last_stage) = STAGES
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
-MAX_LISTED_VALUES = 500
+MAX_LISTED_VALUES, MAX_LISTED_BYTES = 500, 16_000
 # Values of these types are the same after a trip through Python.
 LISTABLE_TYPES = ("tinyint", "smallint", "int", "bigint", "string")
 
@@ -49,7 +49,8 @@ def as_scan_filter(wanted: DataFrame, column: str) -> Column | None:
 
     It is ``None`` unless these are few. A table that Spark takes for large is not even read.
     """
-    if wanted.dtypes[0][1] not in LISTABLE_TYPES or _estimated_bytes(wanted) > MAX_LISTED_VALUES * 32:
+    [(_, kind)] = wanted.dtypes
+    if kind not in LISTABLE_TYPES or _estimated_bytes(wanted) > MAX_LISTED_BYTES:
         return None
     values = [value for (value,) in wanted.distinct().take(MAX_LISTED_VALUES + 1)]
     return F.col(column).isin(values) if len(values) <= MAX_LISTED_VALUES else None

@@ -37,7 +37,8 @@ def verify_backup(
     blocks = materialize(block_checks(*copies, ignore), "block-checks")
     # Stored alone, a few suspect blocks are known to be few, and are broadcast to the rows.
     suspect = materialize(blocks.where("NOT agree").select("table_name", "block"), "suspect-blocks")
-    store = Store(spark, target).stage(Write(DIFFERENCES, row_differences(*copies, suspect, ignore)))
+    differences = row_differences(*copies, suspect, ignore)
+    store = Store(spark, target).stage(Write(DIFFERENCES, differences))
 
     tables = spark.range(1).select(F.explode(F.lit(list(LEDGER_TABLES))).alias("table_name"))
     verdicts = (

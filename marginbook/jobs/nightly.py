@@ -132,18 +132,21 @@ def _stage_uploads(
 
 
 def _before_free_ids(last: int, changes: DataFrame, column: str) -> int:
-    """Step over the ids that the change log names. A wild one far ahead does not use up the rest."""
+    """Step over the ids that the change log names, but not out to a wild one far ahead."""
     ahead = changes.where(F.col(column).between(last + 1, min(last + FREE_IDS, 2**63 - 1)))
     named = ahead.agg(F.max(column)).first()[0]
     return last if named is None else _before_free_ids(named, changes, column)
 
 
-def _profit_gained(before: Ledger, store: LedgerStore, touched: Collection[str] | None) -> DataFrame:
+def _profit_gained(
+    before: Ledger, store: LedgerStore, touched: Collection[str] | None
+) -> DataFrame:
     signed = [
         daily_profit(ledger).select(*ORG_DAY, (F.col("profit_amount") * sign).alias("gain"))
         for sign, ledger in ((-1, before), (1, store.ledger(touched)))
     ]
-    return stack(signed).groupBy(*ORG_DAY).agg(money(F.sum("gain")).alias("gain")).where("gain != 0")
+    gains = stack(signed).groupBy(*ORG_DAY).agg(money(F.sum("gain")).alias("gain"))
+    return gains.where("gain != 0")
 
 
 def _check(store: LedgerStore, opening: Ledger, strict: bool) -> None:

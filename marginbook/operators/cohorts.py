@@ -59,8 +59,9 @@ def cohort_retention(ledger: Ledger, until: date) -> DataFrame:
 def _with_quiet_months(observed: DataFrame, until: date) -> DataFrame:
     """Follow each of a cohort's months with rows of zeros up to its next one."""
     following = F.lead("month").over(Window.partitionBy("cohort").orderBy("month"))
-    gap = F.coalesce(month_number(following) - 1, month_number(F.lit(until))) - month_number("month")
-    spread = observed.withColumn("gap", gap).withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
+    last = F.coalesce(month_number(following) - 1, month_number(F.lit(until)))
+    gaps = observed.withColumn("gap", last - month_number("month"))
+    spread = gaps.withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
 
     def figure(name: str) -> Column:
         return F.when(F.col("later") == 0, F.col(name)).otherwise(0).alias(name)

@@ -34,9 +34,9 @@ def grade_hours(
 ) -> DataFrame:
     """Per ``check_time``, a full hour: the grade of its last seven days, and ``feed_silent``.
 
-    ``posted`` has parts of the ``profit_amount`` of org-days, and ``arrivals`` any rows of the feed,
-    both with their ``seen_from``. Every org with a posting counts with seven days, of which those
-    without one are 0. A check that finds no org is ``NO_DATA``.
+    ``posted`` has parts of the ``profit_amount`` of org-days, and ``arrivals`` any rows of the
+    feed, both with their ``seen_from``. Every org with a posting counts with seven days, of which
+    those without one are 0. A check that finds no org is ``NO_DATA``.
     """
     so_far = Window.partitionBy(*ORG_DAY).orderBy("seen_from")
     # The calendar bounds an org's rows, so one shuffle by org serves all steps up to the last.

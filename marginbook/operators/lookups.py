@@ -33,8 +33,10 @@ def _matches(table: DataFrame, column: str, keys: DataFrame, *aggregates: Column
     Unwanted rows are dropped where they lie and the others are grouped there, so neither they nor
     all rows of a frequent key cross the network.
     """
-    listed = as_scan_filter(keys, column)
-    likely = likely_among(table, keys.toDF(column), column) if listed is None else table.where(listed)
+    if (listed := as_scan_filter(keys, column)) is not None:
+        likely = table.where(listed)
+    else:
+        likely = likely_among(table, keys.toDF(column), column)
     return likely.groupBy(F.col(column).alias(KEY)).agg(*aggregates)
 
 

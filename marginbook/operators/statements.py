@@ -32,7 +32,8 @@ def statement_lines(ledger: Ledger) -> DataFrame:
         .join(heads, "report_id")
         for items in book.item_parts
     )
-    lines = per_report.groupBy(*STATEMENT, *LINE).agg(F.sum("item_count").alias("item_count"), *sums)
+    item_count = F.sum("item_count").alias("item_count")
+    lines = per_report.groupBy(*STATEMENT, *LINE).agg(item_count, *sums)
     numbered = number_rows(lines.orderBy(*STATEMENT, *LINE), "number")
     statements = numbered.groupBy(*STATEMENT).agg(
         F.min("number").alias("first"), total("amount").alias("statement_total")

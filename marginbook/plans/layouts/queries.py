@@ -36,8 +36,8 @@ def lake_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_customer_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake, and fetch all entries of the three companies that were billed most."""
     lake = open_ledger(spark, _new_lake(spark, data_dir))
-    billed = profit.report_totals(lake.sales).groupBy("company_id").agg(F.sum("amount").alias("sum"))
-    largest = billed.orderBy(F.desc("sum"), "company_id").limit(LARGEST_CUSTOMERS)
+    billed = profit.report_totals(lake.sales).groupBy("company_id").sum("amount")
+    largest = billed.orderBy(F.desc("sum(amount)"), "company_id").limit(LARGEST_CUSTOMERS)
     return entries.flat_entries(lake.scoped(largest.select("company_id")))
 
 

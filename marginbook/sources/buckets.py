@@ -1,8 +1,9 @@
 """Spark's bucketed tables: rows filed by a hash of one column, so that joins on it need no shuffle.
 
 The files are ordinary Parquet, and Spark learns of their buckets only from its catalog. So their
-folders carry the number of buckets in their names, and are declared as an external table on reading.
-Dropping such a table never removes a file, and the session's own in-memory catalog is enough.
+folders carry the number of buckets in their names, and are declared as an external table on
+reading. Dropping such a table never removes a file, and the session's own in-memory catalog is
+enough.
 """
 
 from __future__ import annotations

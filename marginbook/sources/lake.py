@@ -197,10 +197,8 @@ class LedgerStore(Store):
         """The highest id of each report and item table; 0 for one that is empty or absent."""
         highest, footers = dict.fromkeys(FACT_TABLES, 0), Footers(self.spark)
         if present := [name for name in FACT_TABLES if name in self]:
-            maxima = [
-                footers.figures(self.tables[name], "id").selectExpr(f"'{name}' AS of", "max(max_id)")
-                for name in present
-            ]
+            figures = {name: footers.figures(self.tables[name], "id") for name in present}
+            maxima = [figures[name].selectExpr(f"'{name}' AS t", "max(max_id)") for name in present]
             highest.update(stack(maxima).dropna().collect())
         return highest
 

@@ -65,7 +65,7 @@ class Book:
 
     @property
     def item_parts(self) -> list[DataFrame]:
-        """``likely_items`` in parts to be joined one by one, so that bucketed ones stay in place."""
+        """``likely_items`` in parts to join one by one, so that bucketed items stay in place."""
         loose = self.items if self.bucketed is None else self.loose
         if loose is not None and self.narrowed:
             loose = likely_among(loose, self.reports, "report_id")

@@ -167,7 +167,8 @@ def _stage_profit(store: Store, fresh: DataFrame) -> None:
     if POSTED_PROFIT in store:
         parts.append(store.read(POSTED_PROFIT, days))
     totals = stack(parts).groupBy(*key).agg(total("profit_amount").alias("profit_amount"))
+    counted = fresh.select("posting_id", RECEIVED_DATE)
     store.stage(
         Write(POSTED_PROFIT, totals, FILED_UNDER, days),
-        Write(COUNTED_POSTINGS, fresh.select("posting_id", RECEIVED_DATE), RECEIVED_DATE, append=True),
+        Write(COUNTED_POSTINGS, counted, RECEIVED_DATE, append=True),
     )

@@ -80,12 +80,13 @@ def start_clock_alerts(
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Grade the business's last seven days at every scheduled hour, whether or not anything arrives.
+    """Grade the business's last seven days at every scheduled hour, even if nothing arrives.
 
     Checks run from ``first_day`` (default: today) to ``last_day`` (default: for ever). Each is made
-    once, in the first batch after the ``clock`` has reached it, and sees the postings received until
-    its own time. It waits while unread files hold such postings, so a restart makes the missed
-    checks as they would have been. A posting delivered after that counts for later checks only.
+    once, in the first batch after the ``clock`` has reached it, and sees the postings received
+    until its own time. It waits while unread files hold such postings, so a restart makes the
+    missed checks as they would have been. A posting delivered after that counts for later checks
+    only.
 
     Every check goes to the alert log. The outbox gets one message for each level but NORMAL and
     NO_DATA, and one for each check that finds nothing received in the two hours before it.

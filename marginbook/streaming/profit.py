@@ -34,9 +34,8 @@ class Totals(NamedTuple):
         """Keep the table current with a stream of postings."""
 
         def step(changed: DataFrame, store: Store) -> None:
-            revised = changed.withColumns(
-                {"revision": F.lit(store.version + 1), FILED_UNDER: filing_day(date_of(self.key[-1]))}
-            )
+            day = filing_day(date_of(self.key[-1]))
+            revised = changed.withColumns({"revision": F.lit(store.version + 1), FILED_UNDER: day})
             write = Write(self.table, revised, FILED_UNDER, append=True)
             commit_batch(store, write, condense=self.latest)
 

@@ -59,7 +59,11 @@ def start_steps(rows: DataFrame, target: str, step: Step, pace: Pace) -> Streami
 
     The checkpoint lies in the target, so every stream needs a target of its own.
     """
-    return _start(rows, target, lambda batch, _: step(batch, Store(batch.sparkSession, target)), pace)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        step(batch, Store(batch.sparkSession, target))
+
+    return _start(rows, target, apply, pace)
 
 
 def start_with_state(rows: DataFrame, target: str, step: Step, pace: Pace) -> StreamingQuery:
@@ -103,8 +107,8 @@ def _start(
 def ticking(rows: DataFrame) -> DataFrame:
     """The same stream with a timer: every trigger then runs a batch, even if nothing has arrived.
 
-    The timer is a second source, which always advances and yields no row. Unlike the timers of keyed
-    state, it also fires before the first row has ever come.
+    The timer is a second source, which always advances and yields no row. Unlike the timers of
+    keyed state, it also fires before the first row has ever come.
     """
     beats = rows.sparkSession.readStream.format("rate-micro-batch")
     return stack([rows, beats.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()])
@@ -124,7 +128,8 @@ def commit_batch(
     while version % (span * MERGE_EVERY) == 0:
         span *= MERGE_EVERY
     merges = [store.compacting(table, version - span + 1) for table in store.tables if span > 1]
-    store.commit(*[replace(merge, rows=condense(merge.rows)) for merge in merges if merge.replacing])
+    needed = [merge for merge in merges if merge.replacing]
+    store.commit(*[replace(merge, rows=condense(merge.rows)) for merge in needed])
 
 
 def filed(rows: DataFrame, date_column: str = "target_date") -> DataFrame:

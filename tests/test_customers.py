@@ -8,6 +8,7 @@ from marginbook import Store
 from marginbook.jobs.statements import STATEMENTS, fetch_statements, issue_statements
 from marginbook.operators.cohorts import cohort_retention
 from marginbook.operators.prices import daily_prices, price_history
+from marginbook.sources.schemas import ORG
 from tests.compare import assert_rows, rewritten, rows_of, scanned_rows
 from tests.tables import Report, january
 
@@ -64,7 +65,7 @@ def test_only_finished_months_are_issued(spark, worked_dir, target, month):
 
 def test_fetching_one_company_skips_the_others(spark, source_of, target):
     items = [("S", 1, price, price) for price in range(50)]
-    booked = [Report("sales", (company * 37 % 200, 1), "2024-01-01", items) for company in range(200)]
+    booked = [Report("sales", (n * 37 % 200, 1), "2024-01-01", items) for n in range(200)]
     issue_statements(spark, source_of(booked), target, today=TODAY, group_rows=1000)
     assert 50 <= scanned_rows(fetch_statements(spark, target, 77)) <= 400
 
@@ -77,9 +78,9 @@ def test_prices_form_runs(ledger_of):
         4: [("S", 1, 12, 0)],
         9: [("S", 1, 10, 0)],
     }
-    ledger = ledger_of([Report("sales", (1, 1), january(day), items) for day, items in days.items()])
+    booked = [Report("sales", (1, 1), january(day), items) for day, items in days.items()]
     assert_rows(
-        price_history(daily_prices(ledger)).drop("side", "company_id", "warehouse_base_id", "title_id"),
+        price_history(daily_prices(ledger_of(booked))).drop("side", *ORG, "title_id"),
         [
             (None, january(3), january(3), 1, 4, None, None, True),
             ("S", january(1), january(3), 2, 10, None, None, False),

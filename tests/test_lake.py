@@ -123,7 +123,7 @@ def test_a_lake_can_be_filed_anew_in_place(spark, worked_dir, worked, target):
         assert_rows(daily_profit(lake), daily_profit(worked))
 
 
-@pytest.mark.parametrize(("items", "buckets"), [(0, 4), (10**8, 16), (10**10, 2048), (10**13, 2**16)])
+@pytest.mark.parametrize("items, buckets", [(0, 4), (10**8, 16), (10**10, 2048), (10**13, 2**16)])
 def test_the_number_of_buckets_follows_the_size(items, buckets):
     assert Filing().sized_for(items).buckets == buckets
 
@@ -147,9 +147,9 @@ def test_a_lake_is_described_without_reading_a_row(spark, lake_dir, target):
         footer = int.from_bytes(content[-8:-4], "little") + 8
         file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
 
-    half = COMPANIES * ITEMS_EACH // 2
+    described, half = ingest.describe_lake(spark, target), COMPANIES * ITEMS_EACH // 2
     assert_rows(
-        ingest.describe_lake(spark, target).where(F.col("table_name").isin(SALES_ITEMS, "companies")),
+        described.where(F.col("table_name").isin(SALES_ITEMS, "companies")),
         [
             ("companies", "none", 3, 1, 3),
             (SALES_ITEMS, "2024-01", half, 1, half),

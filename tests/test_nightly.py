@@ -39,7 +39,7 @@ def test_two_nights_on_a_lake(spark, source_of, target, stopping):
     # The first change moves an item. The others name the ids that would be next, and a wild one.
     changes = [change(1, 2, 2, 55), change(2, 5, 4, 9), change(3, 2**63 - 1, kind="delete")]
     uploads = [upload(1, "2024/01/02", "7"), upload(2, "2024-01-03", "3", "cost")]
-    uploads += [upload(3, "2024-01-03", "20"), upload(3, "2024-01-03", "20"), upload(4, "soon", "1")]
+    uploads += [*[upload(3, "2024-01-03", "20")] * 2, upload(4, "soon", "1")]
     source = source_of(BOOKED, sales_item_changes=changes, report_uploads=uploads)
     ingest.ingest_ledger(spark, source, target)
     ingested = Store(spark, target)
@@ -103,13 +103,16 @@ def test_a_backup_is_held_against_a_lake(spark, source_of, target, tmp_path):
             ("warehouse_bases", 1, "changed", ["name"], None, None),
         ],
     )
-    verdicts = {row[0]: row[1:] for row in Store(spark, target).read(backups.TABLE_VERDICTS).collect()}
+    stored = Store(spark, target).read(backups.TABLE_VERDICTS)
+    verdicts = {row[0]: row[1:] for row in stored.collect()}
     assert set(verdicts) == set(LEDGER_TABLES) and verdicts[SALES_ITEMS] == (4, 5, 4, False)
-    assert (verdicts["companies"], verdicts["cost_daily_reports"]) == ((3, 3, 0, True), (0, 0, 0, True))
+    assert verdicts["companies"] == (3, 3, 0, True)
+    assert verdicts["cost_daily_reports"] == (0, 0, 0, True)
 
 
 def test_rows_that_agree_are_not_shuffled(spark, ledger_of):
-    live, backup = (ledger_of([Report("sales", (1, 1), "2024-01-01", [n, *[1] * 9999])]) for n in (1, 2))
+    reports = [Report("sales", (1, 1), "2024-01-01", [first, *[1] * 9999]) for first in (1, 2)]
+    live, backup = (ledger_of([report]) for report in reports)
     blocks = block_checks(live, backup)
     suspect = spark.createDataFrame(blocks.where("NOT agree").toArrow())
     differences = row_differences(live, backup, suspect)
@@ -123,7 +126,8 @@ def test_an_incomplete_backup_is_an_error(spark, worked_dir, target, tmp_path):
     with pytest.raises(SchemaError, match="companies cannot be read"):
         backups.verify_backup(spark, worked_dir, backup, target)
     companies = pq.read_table(f"{worked_dir}/companies.parquet").drop_columns("name")
-    pq.write_table(companies.set_column(0, "id", companies["id"].cast("int32")), f"{backup}/companies.parquet")
+    narrowed = companies.set_column(0, "id", companies["id"].cast("int32"))
+    pq.write_table(narrowed, f"{backup}/companies.parquet")
     with pytest.raises(SchemaError, match="id should be bigint but is int; name should be string"):
         backups.verify_backup(spark, worked_dir, backup, target)
     with pytest.raises(ValueError, match="cannot ignore id"):

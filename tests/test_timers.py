@@ -128,7 +128,7 @@ def test_a_running_monitor_grades_a_new_day_once_while_the_feed_is_silent(spark,
     assert store.version == 2
 
 
-@pytest.mark.parametrize("schedule", [Schedule(10, 9), Schedule(9, 24), Schedule(weekdays="monday")])
+@pytest.mark.parametrize("schedule", [Schedule(10, 9), Schedule(9, 24), Schedule(9, 9, "monday")])
 def test_an_impossible_schedule_is_refused(spark, worked_dir, target, schedule):
     with pytest.raises(ValueError):
         start_clock_alerts(spark, worked_dir, target, schedule=schedule)
