@@ -31,7 +31,7 @@ from marginbook.llm.linking import BLOCK_ITEMS, similarity_classes
 from marginbook.llm.rows import document_key, unpacked, whole_row
 from marginbook.llm.set_partition import Partitioning, Sets, allocate, shingle_sets
 from marginbook.llm.sieve import Entries, shared_entries
-from marginbook.llm.tasks import Batches, map_batches, per_text, stored
+from marginbook.llm.tasks import Batches, map_batches, per_text, settled, stored
 from marginbook.llm.words import RUN_BYTES, Texts, text_runs
 
 DIGEST = ["digest", "digest_rest"]
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The ``document`` keys of the components of ``jaccard_components`` that hold several texts."""
-    members = stored(_grouped(docs, Partitioning(threshold), width, BLOCK_ITEMS), "members")
+    members = _grouped(docs, Partitioning(threshold), width, BLOCK_ITEMS)
     varied = members.where("document.variant != first.variant").select("first").distinct()
     return members.join(measured(varied), "first", "left_semi").select("document").distinct()
 
@@ -76,6 +76,10 @@ def _grouped(docs: DataFrame, scheme: Partitioning, width: int, block_items: int
     """Each row's ``document`` and ``n_shingles``, and the ``first`` document of its component."""
     if width < 1:
         raise ValueError("a shingle needs at least one word")
+    return settled(partial(_members, docs, scheme, width, block_items), "set-members")
+
+
+def _members(docs: DataFrame, scheme: Partitioning, width: int, block_items: int) -> DataFrame:
     texts = docs.select(document_key(), "text")
     profile = per_text(docs.sparkSession, partial(_profiles, scheme, width), texts.text, PROFILE)
     profiles = texts.select("document", profile.alias("profile")).select("document", "profile.*")

@@ -86,7 +86,8 @@ def identify_languages(
     A text that is null or has no letters is ``und`` with confidence 0. A text that no known
     language explains is ``und`` too, and ``und`` is never accepted. Null or unknown declarations
     say nothing, and null addresses form one host. Ties go to ``und``, then to the first language in
-    the alphabet. Repeated rows each count towards their host. An empty table gives an empty table.
+    the alphabet. Repeated rows each count towards their host, and long texts are scored whole. The
+    results replace columns of the same names, and an empty table gives an empty table.
     """
     spark, names = docs.sparkSession, model.hypotheses
     shared = spark.sparkContext.broadcast(model)

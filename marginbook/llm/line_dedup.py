@@ -27,7 +27,7 @@ from marginbook.llm.edit_distance import banded_distance
 from marginbook.llm.linking import BLOCK_ITEMS, similarity_classes
 from marginbook.llm.rows import document_key, once, unpacked, whole_row
 from marginbook.llm.sieve import Entries, shared_entries
-from marginbook.llm.tasks import stored
+from marginbook.llm.tasks import settled, stored
 from marginbook.llm.words import Texts, text_runs
 
 PADDING = " \t\r"
@@ -55,9 +55,13 @@ def dedup_lines(
     document, and all get its result. Texts and lines of any length are compared whole. The two
     counts replace columns of the same names, and an empty table gives an empty table.
     """
-    classes = line_classes(docs, max_edits, min_chars, full_edits_chars, block_items)
-    firsts = classes.groupBy("class_id").agg(F.min("first").alias("first")).select("first.*")
-    kept = firsts.groupBy("document").agg(F.collect_list("line_no").alias("kept"))
+
+    def first_lines() -> DataFrame:
+        classes = line_classes(docs, max_edits, min_chars, full_edits_chars, block_items)
+        firsts = classes.groupBy("class_id").agg(F.min("first").alias("first")).select("first.*")
+        return firsts.groupBy("document").agg(F.collect_list("line_no").alias("kept"))
+
+    kept = settled(first_lines, "kept-lines")
     rows = (
         docs.select(whole_row(), document_key())
         .join(kept, "document", "left")

@@ -36,7 +36,8 @@ def pack_documents(
 
     ``tokenizer_file`` is a ``tokenizers`` definition on the submitting machine. Documents keep the
     order in which they are read. A null or empty text is the separator alone. Every row is packed,
-    whether its id is null, repeated or unique. An empty table gives an empty table.
+    whether its id is null, repeated or unique. A long text is cut over as many sequences as it
+    takes. Other columns are ignored, and an empty table gives an empty table.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.llm.rows import once, unpacked, whole_row
-from marginbook.llm.tasks import stored
+from marginbook.llm.tasks import settled, stored
 
 # The prefixes by which well-known services mark their keys.
 PROVIDER_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|eyJ)"
@@ -95,8 +95,13 @@ def scan_secrets(
     fitting = [F.when(F.col("value").rlike(f"^{rules[name]}$"), name) for name in rules]
     in_address = F.when(F.col("before").rlike(AFTER_URL_USER), "url_password")
     rule = F.coalesce(in_address, *fitting, F.lit("assigned_value")).alias("rule")
-    secrets = forest.scored(find_candidates(docs, path)).where(F.col("score") >= min_score)
-    return secrets.select("doc_id", "path", "start", "end", rule, "score")
+
+    def findings() -> DataFrame:
+        secrets = forest.scored(find_candidates(docs, path)).where(F.col("score") >= min_score)
+        return secrets.select("doc_id", "path", "start", "end", rule, "score")
+
+    # The work tables hold the secrets themselves, and must not outlive the scan.
+    return settled(findings, "secret-findings")
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:

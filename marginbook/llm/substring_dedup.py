@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from marginbook.frames import likely_among, measured, split_likely
 from marginbook.llm.arrays import mix, ranges, span_hashes
 from marginbook.llm.rows import unpacked, whole_row
 from marginbook.llm.sieve import Entries, shared_entries
-from marginbook.llm.tasks import stored
+from marginbook.llm.tasks import settled, stored
 from marginbook.llm.words import (
     Texts,
     Words,
@@ -73,19 +74,7 @@ def dedup_substrings(
         F.coalesce(F.col(rank).cast("long"), F.lit(LAST_RANK)).alias("rank"),
         F.xxhash64("doc_id", "text").alias("variant"),
     )
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = rows.select(*DOCUMENT, "row.text")
-    repeated = shared_entries(texts, units.entries, UNIT, expected=size // BYTES_PER_UNIT)
-    repeated = stored(repeated, "repeated-units")
-
-    later = _later(repeated)
-    if units.slack:
-        later = stored(later, "later-units")
-        ends = _later(_passages_at_edges(texts, repeated, later, units))
-        later = later.drop("word").unionByName(ends)
-    cuts = later.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    # Storing the cuts frees the digests' shuffles before the texts are moved.
-    cuts = stored(cuts, "cuts")
+    cuts = settled(partial(_cuts, rows.select(*DOCUMENT, "row.text"), units), "cuts")
 
     cut_out = F.arrow_udf(_cut_out, "text string, removed array<struct<start: int, end: int>>")
     affected_text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
@@ -101,6 +90,19 @@ def dedup_substrings(
     )
 
 
+def _cuts(texts: DataFrame, units: _Units) -> DataFrame:
+    """The spans to cut out of each document that has any."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    repeated = shared_entries(texts, units.entries, UNIT, expected=size // BYTES_PER_UNIT)
+    repeated = stored(repeated, "repeated-units")
+    later = _later(repeated)
+    if units.slack:
+        later = stored(later, "later-units")
+        ends = _later(_passages_at_edges(texts, repeated, later, units))
+        later = later.drop("word").unionByName(ends)
+    return later.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+
+
 def _later(occurrences: DataFrame) -> DataFrame:
     """All occurrences but the first of each digest."""
     firsts = occurrences.groupBy(*DIGEST).agg(F.min(F.struct(*DOCUMENT, "end")).alias("first"))

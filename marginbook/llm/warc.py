@@ -82,8 +82,8 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty for null. Among equal payloads, the page with the
     largest id (then URL; nulls are smallest) is the ``response``. The others are ``revisit``
     records that refer to it and hold no payload. Repeated rows each get a record of the same type.
-    White space and control characters in a URL are percent-encoded. An empty table writes no
-    archive.
+    White space and control characters in a URL are percent-encoded. A page of any length is one
+    record. Other columns are ignored, and an empty table writes no archive.
 
     ``folder`` must not hold an index yet. Each task attempt writes files of its own, of about
     ``file_bytes`` at most, and only successful attempts enter the index. So a lost executor can
@@ -91,6 +91,8 @@ def write_archives(
     """
     spark = pages.sparkSession
     home = Folder(spark, folder).uri
+    # An address that tasks could not open fails here, before any of them runs.
+    _locate(home)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"),

@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from marginbook.llm import language_id
 from marginbook.llm.language_id import identify_languages, page_evidence
 from marginbook.llm.language_model import train_language_model
 from marginbook.llm.queries import corpus_table
+from marginbook.llm.words import Texts
 from tests.compare import assert_rows
 from tests.llm.corpus import collect, prose, table
 
@@ -52,6 +55,40 @@ def test_origin_decides_ambiguous_texts_but_not_clear_ones(spark, model):
     assert [row.language for row in sorted(collect(judged))] == [case[0] for case in cases]
 
 
+def test_posteriors_against_plain_arithmetic(spark, model):
+    rng = random.Random(18)
+    hosts = [(end, name, part) for end in ("de", "fr", "org") for name in "xy" for part in "ab"]
+    texts, tags = [GERMAN[:9], FRENCH[:9], EITHER, FRENCH], [None, "de", "fr"]
+    cases = [(rng.choice(texts), rng.choice(hosts), rng.choice(tags)) for _ in range(80)]
+    names, votes = np.array(model.hypotheses), []
+    for text, host, tag in cases:
+        odds = np.exp(model.log_likelihoods(Texts([text])).to_pylist()[0])
+        odds *= np.where(names == tag, language_id.DECLARATION_ODDS, 1)
+        odds *= np.where(names == host[0], language_id.SUFFIX_ODDS, 1)
+        votes.append(odds / odds.sum())
+
+    expected = []
+    for number, (_, host, _) in enumerate(cases):
+        nested = [sum(v for v, c in zip(votes, cases) if c[1][:n] == host[:n]) for n in range(4)]
+        prior = np.full(3, 1 / 3)
+        for group, member in zip(nested, [*nested[1:], votes[number]]):
+            prior = group - member + language_id.PRIOR_DOCUMENTS * prior
+            prior /= prior.sum()
+        odds = prior * votes[number]
+        expected.append((number, names[odds.argmax()], float(odds.max() / odds.sum())))
+    address = "http://{2}.site{1}.{0}/".format
+    rows = [(n, text, address(*host), tag) for n, (text, host, tag) in enumerate(cases)]
+    judged = identify_languages(table(spark, rows, PAGES), model, "url", "tag", keep_text=False)
+    assert_rows(judged.select("doc_id", "language", "confidence"), expected)
+
+
+def test_a_tie_goes_to_the_first_language_and_results_replace_their_namesakes(spark):
+    twins = train_language_model(table(spark, [(GERMAN, "nl"), (GERMAN, "de")], LABELLED))
+    docs = table(spark, [(GERMAN, "old")], "text string, Language string")
+    [row] = collect(identify_languages(docs, twins))
+    assert row[:2] == (GERMAN, "de") and row.confidence == pytest.approx(0.5)
+
+
 def test_every_labelled_language_is_learnt(spark):
     rng = random.Random(17)
     alphabets = ["".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in range(205)]
