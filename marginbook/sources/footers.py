@@ -36,7 +36,7 @@ class Footers:
         return sibling
 
     def figures(self, table: Table, *columns: str) -> DataFrame:
-        """Per non-empty ``partition``: ``row_count``, and ``min_`` and ``max_`` of non-null columns.
+        """Per filled ``partition``: ``row_count``, and ``min_`` and ``max_`` of non-null columns.
 
         The partition is text, or null if the table has none. Spark finds a column's extremes in a
         footer by its position, so files from outside a store are scanned for them instead.
