@@ -119,7 +119,7 @@ def line_classes(
     verifier_of = partial(_LineVerifier, max_edits, full_edits_chars)
     for _ in range(MAX_RECUTS):
         cuts = _cuts_for_crowded_keys(items, verifier_of)
-        lines_to_cut, pairs = cuts.selectExpr("sum(listed)", "sum(pow(listed, 2))").first()
+        lines_to_cut, pairs = cuts.selectExpr("sum(probing)", "sum(1D * probing * listed)").first()
         if not pairs or pairs < CROWD * items.count():
             break
         items = _cut_again(items, cuts, expected=lines_to_cut * len(_probes(max_edits)))
@@ -138,26 +138,38 @@ def _with_keys(lines: DataFrame, entries: DataFrame) -> DataFrame:
     return stored(stored(keys, "line-keys").join(lines, "id"), "line-candidates")
 
 
+def _entries(items: DataFrame) -> DataFrame:
+    """The items' entries again, each with its line and that line's length."""
+    sized = items.withColumn("length", F.length("content"))
+    keyed = sized.withColumn("key", F.explode(F.array_distinct("probe_keys")))
+    primary = F.array_contains("index_keys", F.col("key")).alias("primary")
+    return keyed.select("key", "id", primary, "content", "length")
+
+
 def _cuts_for_crowded_keys(
     items: DataFrame, verifier_of: Callable[[list[str]], _LineVerifier]
 ) -> DataFrame:
-    """New segment ``bounds`` for the keys under which many lines are ``listed``."""
+    """New segment ``bounds`` for the keys with many lines ``probing`` for those ``listed``."""
 
     def choose(sample: pa.Table) -> pa.Table:
         lines = verifier_of(sample["content"].to_pylist())
         bounds = _parting_bounds(lines, sample["chars"][0].as_py())
-        chosen = sample.select(["key", "listed"]).slice(0, len(bounds))
+        chosen = sample.select(["key", "probing", "listed"]).slice(0, len(bounds))
         return chosen.append_column("bounds", pa.array(bounds, pa.list_(pa.int64())))
 
-    indexed = items.selectExpr("id", "length(content) AS length", "explode(index_keys) AS key")
-    sizes = indexed.groupBy("key").agg(F.count("*").alias("listed"), F.min("length").alias("chars"))
-    crowded = sizes.where(F.col("listed") > CROWD)
-    drawn = F.pmod(F.xxhash64("id"), F.col("listed")) < SAMPLED_LINES
-    sample = indexed.join(measured(crowded), "key").where(drawn)
+    entries = _entries(items).select("key", "id", "primary", "length")
+    sizes = entries.groupBy("key").agg(
+        F.count("*").alias("probing"),
+        F.count_if("primary").alias("listed"),
+        F.min("length").alias("chars"),
+    )
+    crowded = sizes.where((F.col("probing") > CROWD) & (F.col("listed") > 0))
+    drawn = F.pmod(F.xxhash64("id"), F.col("probing")) < SAMPLED_LINES
+    sample = entries.join(measured(crowded), "key").where(drawn).drop("primary", "length")
     return stored(
         sample.join(items.select("id", "content"), "id")
         .groupBy("key")
-        .applyInArrow(choose, "key long, listed long, bounds array<long>"),
+        .applyInArrow(choose, "key long, probing long, listed long, bounds array<long>"),
         "line-cuts",
     )
 
@@ -186,11 +198,9 @@ def _parting_bounds(sample: _LineVerifier, chars: int) -> list[np.ndarray]:
 
 def _cut_again(items: DataFrame, cuts: DataFrame, expected: int) -> DataFrame:
     """The items with each key of ``cuts`` replaced by the keys of that key's new segments."""
-    entries = items.withColumn("key", F.explode(F.array_distinct("probe_keys"))).select(
-        "key", "id", F.array_contains("index_keys", F.col("key")).alias("primary"), "content"
-    )
+    entries = _entries(items)
     finer = shared_entries(entries.join(cuts, "key"), _finer_entries, ENTRY, expected)
-    others = entries.drop("content").join(cuts, "key", "left_anti")
+    others = entries.select(finer.columns).join(cuts, "key", "left_anti")
     return _with_keys(items.select("id", "content", "weight"), others.unionByName(finer))
 
 
