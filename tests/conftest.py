@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Many short queries finish sooner with only the JVM's quick compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
+            " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             f" -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
         },
     )

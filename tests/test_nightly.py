@@ -67,7 +67,8 @@ def test_two_nights_on_a_lake(spark, source_of, target, stopping):
 
 def test_a_run_that_would_break_a_key_publishes_nothing(spark, source_of, target, monkeypatch):
     source = source_of(BOOKED, report_uploads=[upload(1, "2024-01-03", "1")])
-    monkeypatch.setattr(nightly, "_before_free_ids", lambda *_: 0)
+    # The ledger has three reports and four items, so the new item gets the id of a booked one.
+    monkeypatch.setattr(nightly, "_before_free_ids", lambda *_: 3)
     with pytest.raises(IntegrityError, match="primary_key"):
         run(spark, source, target)
     assert Store(spark, target).version == 0
