@@ -35,9 +35,9 @@ PADDING = " \t\r"
 BAND_BITS = 4
 HISTOGRAM_BINS = 64
 ENTRY = "key long, id long, primary boolean"
-# A key with more lines than a crowd gets a new cut, chosen on a sample, if that parts enough of its
-# unlike lines. These settings affect only speed.
-CROWD, SAMPLED_LINES, PARTED_SHARE, MAX_RECUTS = 16, 128, 0.4, 4
+# A key with more lines than a crowd gets a new cut, chosen on a sample, if that parts nearly all of
+# them. Lines that stay together would only multiply their entries. None of this changes a result.
+CROWD, SAMPLED_LINES, PARTED_SHARE, MAX_RECUTS = 16, 128, 0.95, 4
 
 
 def dedup_lines(
@@ -183,8 +183,8 @@ def _parting_bounds(sample: _LineVerifier, chars: int) -> list[np.ndarray]:
     codes = Texts([line[:chars] for line in sample.lines]).codes.reshape(-1, chars + 1)
     order = np.random.default_rng(0).permutation(len(codes))
     unlike = np.abs(np.diff(sample.histograms[order], axis=0)).sum(axis=1) > 2 * edits
-    differences = np.diff(codes[order], axis=0)[unlike] != 0
-    if not differences.any():
+    everywhere = np.diff(codes[order], axis=0) != 0
+    if not (differences := everywhere[unlike]).any():
         return []
     # Pairs that differ in few places have the fewest chances to be parted, so they decide.
     counts = differences.sum(axis=1)
@@ -192,7 +192,7 @@ def _parting_bounds(sample: _LineVerifier, chars: int) -> list[np.ndarray]:
     shares = weights.sum() * np.arange(1, edits + 1) / (edits + 1)
     inner = (weights.cumsum() - weights / 2).searchsorted(shares)
     bounds = np.array([0, *inner, chars])
-    per_segment = np.diff(np.pad(differences, ((0, 0), (1, 0))).cumsum(axis=1)[:, bounds])
+    per_segment = np.diff(np.pad(everywhere, ((0, 0), (1, 0))).cumsum(axis=1)[:, bounds])
     return [bounds] if per_segment.all(axis=1).mean() >= PARTED_SHARE else []
 
 
