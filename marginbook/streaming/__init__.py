@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep tables current as raw input arrives.
 
 No business day is ever closed and a copy may come weeks after its original, so a watermark would
-lose rows. Streams that only add postings up therefore remember all ids and totals in Spark's state
-store, on disk. The others look their memory up in the target store, in date partitions of which a
-batch reads only those it touches. Either way, a replayed batch finds nothing new to do.
+lose rows. Streams that must take a posting once therefore remember all ids in Spark's state store,
+on disk, where a batch looks up only its own. The others work their rows out anew from the date
+partitions that a batch touches. Either way, a replayed batch finds nothing new to do.
 
 Each ``start_*`` function returns a ``StreamingQuery``. Its ``pace`` decides whether it catches up
 and ends, or keeps running.

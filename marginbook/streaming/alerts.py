@@ -1,11 +1,15 @@
-"""Re-grading each org's seven-day profit whenever new postings touch it, or a new day begins."""
+"""Re-grading each org's seven-day profit whenever new postings touch it, or a new day begins.
+
+Spark's state store lets each posting through once. What a batch adds to each org-day is appended to
+the target, so it reads no earlier posting and rewrites no earlier profit.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,26 +19,23 @@ from marginbook.functions.grades import DEFAULT_THRESHOLDS, NORMAL, AlertThresho
 from marginbook.functions.money import total
 from marginbook.operators.alerts import org_alerts
 from marginbook.operators.notifications import alert_messages
-from marginbook.operators.postings import countable, signed_amount
+from marginbook.operators.postings import signed_amount
 from marginbook.periods import DateLike, as_date, date_or_today
 from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import ORG, ORG_DAY, POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
 from marginbook.sources.tables import stream_table
+from marginbook.streaming.profit import counted_once
 from marginbook.streaming.runner import (
     CATCH_UP,
     FILED_UNDER,
     Pace,
     commit_batch,
     filed,
-    start_steps,
-    start_stream,
+    start_with_state,
     ticking,
-    unseen_postings,
 )
 
-COUNTED_POSTINGS = "counted_postings"
-RECEIVED_DATE = "received_date"
 POSTED_PROFIT = "posted_profit"
 CURRENT_GRADES = "current_grades"
 RAISED_ALERTS = "raised_alerts"
@@ -67,11 +68,12 @@ def start_alert_monitor(
             return [Write(OUTBOX, messages, append=True)]
 
         day = date_or_today(today() if callable(today) else today)
-        if store.notes.get("graded_until", "") < str(day) or not batch.isEmpty():
-            _regrade(batch, store, day, thresholds, announcing)
+        with cached(batch.groupBy(*ORG_DAY).agg(_gain())) as gains:
+            if store.notes.get("graded_until", "") < str(day) or not gains.isEmpty():
+                _regrade(gains, store, day, thresholds, announcing)
 
     postings = stream_table(spark, source, POSTINGS, pace.files_per_batch)
-    return start_steps(ticking(postings), target, step, pace)
+    return start_with_state(ticking(counted_once(postings, ORG_DAY)), target, step, pace)
 
 
 def start_weekly_alerts(
@@ -89,10 +91,13 @@ def start_weekly_alerts(
     """
 
     def step(batch: DataFrame, store: Store) -> None:
-        sunday = F.next_day(F.date_sub(date_of(F.max("received_at")), 1), "Sunday")
-        if not (batch_end := batch.agg(sunday).first()[0]):
-            return
+        last_arrival = F.max("received_at").alias("received_at")
+        sunday = F.next_day(F.date_sub(date_of(last_arrival), 1), "Sunday")
+        with cached(batch.groupBy(*ORG_DAY).agg(_gain(), last_arrival)) as sums:
+            if batch_end := sums.agg(sunday).first()[0]:
+                close_week(sums.dropna(subset=ORG_DAY).drop("received_at"), store, batch_end)
 
+    def close_week(gains: DataFrame, store: Store, batch_end: date) -> None:
         def announcing(changed: DataFrame) -> list[Write]:
             raised = changed.where(F.col("alert_level") != NORMAL).select(
                 F.lit(batch_end).alias("batch_end"),
@@ -105,19 +110,32 @@ def start_weekly_alerts(
             messages = alert_messages(raised, [*ORG_CHECK, "batch_end"], thresholds)
             return [Write(RAISED_ALERTS, raised, append=True), Write(OUTBOX, messages, append=True)]
 
-        _regrade(batch, store, min(batch_end, date_or_today(last_check)), thresholds, announcing)
+        _regrade(gains, store, min(batch_end, date_or_today(last_check)), thresholds, announcing)
+
+    postings = stream_table(spark, source, POSTINGS, pace.files_per_batch)
+    # Every arrival moves the clock, even one that adds no profit.
+    rows = stack([counted_once(postings, ORG_DAY), postings.select("received_at")])
+    return start_with_state(rows, target, step, pace)
+
+
+def _gain() -> Column:
+    return total(signed_amount()).alias("profit_amount")
 
-    return start_stream(spark, source, POSTINGS, target, step, pace)
+
+def _summed(gains: DataFrame) -> DataFrame:
+    """One row per org-day, in the columns of the stored gains."""
+    sums = gains.groupBy(*ORG_DAY, FILED_UNDER).agg(total("profit_amount").alias("profit_amount"))
+    return sums.select(gains.columns)
 
 
 def _regrade(
-    batch: DataFrame,
+    gains: DataFrame,
     store: Store,
     today: date,
     thresholds: AlertThresholds,
     announcing: Callable[[DataFrame], list[Write]],
 ) -> None:
-    """Count a batch, grade the checks that it touches or that are newly due, and commit them.
+    """Add a batch's gains, grade the checks that they touch or that are newly due, and commit.
 
     ``announcing`` gets the grades that differ from their ``previous_level``.
     """
@@ -131,44 +149,26 @@ def _regrade(
             F.col("target_date") <= until
         )
 
-    received = date_of("received_at").alias(RECEIVED_DATE)
-    postings = countable(batch).select("posting_id", received, "side", "amount", *ORG_DAY)
-    with cached(unseen_postings(postings, store, {COUNTED_POSTINGS: RECEIVED_DATE})) as fresh:
-        _stage_profit(store, filed(fresh))
-        posted = fresh.select("target_date").where(F.col("target_date") <= until).distinct()
-        new_day = F.date_add(F.lit(graded_until + timedelta(days=1)), F.col("id").cast("int"))
-        new_days = store.spark.range((until - graded_until).days).select(
-            new_day.alias("target_date")
-        )
-        checks = stack([spread(posted, 0, WEEK - 1), new_days])
-        days = partition_values(filed(checks), FILED_UNDER)
-
-        daily = store.read(
-            POSTED_PROFIT, partition_values(filed(spread(checks, 1 - WEEK, 0)), FILED_UNDER)
+    store.stage(Write(POSTED_PROFIT, filed(gains), FILED_UNDER, append=True))
+    posted = gains.select("target_date").where(F.col("target_date") <= until).distinct()
+    new_day = F.date_add(F.lit(graded_until + timedelta(days=1)), F.col("id").cast("int"))
+    new_days = store.spark.range((until - graded_until).days).select(new_day.alias("target_date"))
+    checks = stack([spread(posted, 0, WEEK - 1), new_days])
+    days = partition_values(filed(checks), FILED_UNDER)
+
+    in_reach = partition_values(filed(spread(checks, 1 - WEEK, 0)), FILED_UNDER)
+    stored = store.read(POSTED_PROFIT, in_reach)
+    if until == graded_until:
+        stored = stored.join(gains.select(*ORG).distinct(), ORG, "left_semi")
+    # One shuffle by org serves both the sums and the windows over them.
+    daily = _summed(stored.repartition(*ORG))
+    is_due = F.col("check_date") == F.col("due_date")
+    due = org_alerts(daily, until, thresholds).join(checks.toDF("due_date"), is_due, "semi")
+    with cached(filed(due, "check_date")) as grades:
+        known = store.read(CURRENT_GRADES, days) if CURRENT_GRADES in store else grades.limit(0)
+        before = known.select(*ORG_CHECK, F.col("alert_level").alias("previous_level"))
+        changed = grades.join(before, ORG_CHECK, "left").where(
+            "alert_level IS DISTINCT FROM previous_level"
         )
-        if until == graded_until:
-            daily = daily.join(fresh.select(*ORG).distinct(), ORG, "left_semi")
-        is_due = F.col("check_date") == F.col("due_date")
-        due = org_alerts(daily, until, thresholds).join(checks.toDF("due_date"), is_due, "semi")
-        with cached(filed(due, "check_date")) as grades:
-            known = store.read(CURRENT_GRADES, days) if CURRENT_GRADES in store else grades.limit(0)
-            before = known.select(*ORG_CHECK, F.col("alert_level").alias("previous_level"))
-            changed = grades.join(before, ORG_CHECK, "left").where(
-                "alert_level IS DISTINCT FROM previous_level"
-            )
-            current = store.upserting(CURRENT_GRADES, grades, ORG_CHECK, FILED_UNDER, days)
-            commit_batch(store, current, *announcing(changed))
-
-
-def _stage_profit(store: Store, fresh: DataFrame) -> None:
-    """Add new postings to the profit of their org-days, and note them as counted."""
-    key, days = [*ORG_DAY, FILED_UNDER], partition_values(fresh, FILED_UNDER)
-    parts = [fresh.select(*key, signed_amount().alias("profit_amount"))]
-    if POSTED_PROFIT in store:
-        parts.append(store.read(POSTED_PROFIT, days))
-    totals = stack(parts).groupBy(*key).agg(total("profit_amount").alias("profit_amount"))
-    counted = fresh.select("posting_id", RECEIVED_DATE)
-    store.stage(
-        Write(POSTED_PROFIT, totals, FILED_UNDER, days),
-        Write(COUNTED_POSTINGS, counted, RECEIVED_DATE, append=True),
-    )
+        current = store.upserting(CURRENT_GRADES, grades, ORG_CHECK, FILED_UNDER, days)
+        commit_batch(store, current, *announcing(changed), condense={POSTED_PROFIT: _summed})

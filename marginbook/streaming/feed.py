@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.frames import cached, stack
 from marginbook.functions.dates import date_of, month_label
-from marginbook.functions.grades import ABNORMAL_AMOUNT
+from marginbook.functions.grades import ABNORMAL_AMOUNT, is_abnormal
 from marginbook.operators import postings
 from marginbook.operators.notifications import outlier_messages
 from marginbook.sources.lake import open_ledger
 from marginbook.sources.outbox import OUTBOX
 from marginbook.sources.schemas import POSTINGS
 from marginbook.sources.store import Store, Write, partition_values
+from marginbook.sources.tables import stream_table
 from marginbook.streaming.runner import (
     CATCH_UP,
     FILED_UNDER,
@@ -22,7 +23,7 @@ from marginbook.streaming.runner import (
     commit_batch,
     filed,
     start_stream,
-    unseen_postings,
+    start_with_state,
 )
 
 ACCEPTED_POSTINGS = "accepted_postings"
@@ -39,14 +40,14 @@ def start_posting_ingest(
 ) -> StreamingQuery:
     """Store each valid posting once, by business day, and quarantine the others with a verdict.
 
-    The source's masters are read anew for every batch. A posting keeps its first verdict.
+    The source's masters are read anew for every batch. A posting keeps its first verdict. Copies
+    are recognised in the state store, so no stored posting is read to find them.
     """
 
     def step(batch: DataFrame, store: Store) -> None:
         dated = filed(batch).withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
         layout = {ACCEPTED_POSTINGS: FILED_UNDER, QUARANTINED_POSTINGS: ARRIVAL_MONTH}
-        fresh = unseen_postings(dated, store, layout)
-        with cached(postings.vet_postings(fresh, open_ledger(store.spark, source))) as vetted:
+        with cached(postings.vet_postings(dated, open_ledger(store.spark, source))) as vetted:
             accepted = F.col("verdict") == postings.ACCEPTED
             parts = {
                 ACCEPTED_POSTINGS: vetted.where(accepted).drop(ARRIVAL_MONTH),
@@ -55,7 +56,8 @@ def start_posting_ingest(
             writes = [Write(name, rows, layout[name], append=True) for name, rows in parts.items()]
             commit_batch(store, *writes)
 
-    return start_stream(spark, source, POSTINGS, target, step, pace)
+    feed = stream_table(spark, source, POSTINGS, pace.files_per_batch)
+    return start_with_state(feed.dropDuplicates(["posting_id"]), target, step, pace)
 
 
 def start_outlier_notices(
@@ -65,20 +67,25 @@ def start_outlier_notices(
     limit: int = ABNORMAL_AMOUNT,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Record a notice and queue a message for each posting with a negative or too large amount."""
+    """Record a notice and queue a message for each posting with a negative or too large amount.
+
+    Only the ids of these postings are shuffled and remembered.
+    """
 
     def step(batch: DataFrame, store: Store) -> None:
         ledger = open_ledger(store.spark, source)
         raised = postings.outlier_notices(batch, ledger, limit)
         dated = raised.withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
-        with cached(unseen_postings(dated, store, {OUTLIER_NOTICES: ARRIVAL_MONTH})) as notices:
+        with cached(dated) as notices:
             commit_batch(
                 store,
                 Write(OUTLIER_NOTICES, notices, ARRIVAL_MONTH, append=True),
                 Write(OUTBOX, outlier_messages(notices), append=True),
             )
 
-    return start_stream(spark, source, POSTINGS, target, step, pace)
+    feed = stream_table(spark, source, POSTINGS, pace.files_per_batch)
+    abnormal = feed.where(is_abnormal(limit=limit)).dropDuplicates(["posting_id"])
+    return start_with_state(abnormal, target, step, pace)
 
 
 def start_silence_watch(

@@ -37,7 +37,7 @@ class Totals(NamedTuple):
             day = filing_day(date_of(self.key[-1]))
             revised = changed.withColumns({"revision": F.lit(store.version + 1), FILED_UNDER: day})
             write = Write(self.table, revised, FILED_UNDER, append=True)
-            commit_batch(store, write, condense=self.latest)
+            commit_batch(store, write, condense={self.table: self.latest})
 
         totals = posted_totals(counted_once(postings, self.key), self.key)
         return start_with_state(with_profit(totals), target, step, pace)

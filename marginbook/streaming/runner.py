@@ -1,4 +1,4 @@
-"""What all streams share: starting a query, recognising copies, and committing batches."""
+"""What all streams share: starting a query, keeping its state, and committing batches."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.frames import not_among, stack
+from marginbook.frames import stack
 from marginbook.functions.dates import filing_day
 from marginbook.sources.files import Folder
-from marginbook.sources.store import Store, Write, partition_values
+from marginbook.sources.store import Store, Write
 from marginbook.sources.tables import stream_table
 
 Step = Callable[[DataFrame, Store], None]
+Condensers = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 class Pace(NamedTuple):
@@ -35,6 +36,7 @@ MERGE_EVERY = 4
 # The partition column of tables that are stored by a date from the feed.
 FILED_UNDER = "filed_under"
 CHECKPOINT = "_checkpoint"
+FINISHED_BATCHES = f"{CHECKPOINT}/commits"
 LAST_BATCH = "last_batch"
 # State lies on the executors' disks instead of in their heaps, and only its changes are uploaded.
 STATE_SETTINGS = {
@@ -50,12 +52,7 @@ _starting = threading.Lock()
 def start_stream(
     spark: SparkSession, source: str, table: str, target: str, step: Step, pace: Pace
 ) -> StreamingQuery:
-    """Call ``step`` with each batch of a source table and the target store."""
-    return start_steps(stream_table(spark, source, table, pace.files_per_batch), target, step, pace)
-
-
-def start_steps(rows: DataFrame, target: str, step: Step, pace: Pace) -> StreamingQuery:
-    """Call ``step`` with the new or changed rows of each batch, and the target store.
+    """Call ``step`` with each batch of a source table and the target store.
 
     The checkpoint lies in the target, so every stream needs a target of its own.
     """
@@ -63,18 +60,21 @@ def start_steps(rows: DataFrame, target: str, step: Step, pace: Pace) -> Streami
     def apply(batch: DataFrame, _batch_id: int) -> None:
         step(batch, Store(batch.sparkSession, target))
 
-    return _start(rows, target, apply, pace)
+    return _start(stream_table(spark, source, table, pace.files_per_batch), target, apply, pace)
 
 
 def start_with_state(rows: DataFrame, target: str, step: Step, pace: Pace) -> StreamingQuery:
-    """``start_steps`` for a stream that keeps keyed state. A step has to read its whole batch.
+    """``start_stream`` for rows that pass keyed state. A step has to read its whole batch.
 
     A replayed batch finds the state as it was before, so it looks new. The store therefore notes
     the last batch that it took, and such a replay only brings the state up to date.
     """
     spark = rows.sparkSession
-    if LAST_BATCH in Store(spark, target).notes and not Folder(spark, target).has(CHECKPOINT):
+    folder, has_state = Folder(spark, target), LAST_BATCH in Store(spark, target).notes
+    if has_state and not folder.has(CHECKPOINT):
         raise ValueError(f"{target} has lost its checkpoint; start the stream with a new target")
+    if not has_state and folder.has(FINISHED_BATCHES) and folder.names(FINISHED_BATCHES):
+        raise ValueError(f"{target} was filled by a stream without state; choose a new target")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, target)
@@ -114,38 +114,25 @@ def ticking(rows: DataFrame) -> DataFrame:
     return stack([rows, beats.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()])
 
 
-def commit_batch(
-    store: Store, *writes: Write, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
+def commit_batch(store: Store, *writes: Write, condense: Condensers | None = None) -> None:
     """Commit a batch's writes, and keep the folders that batches append from piling up.
 
     Every 4th commit merges what the last 4 appended, every 16th what the last 16 did, and so on. A
     partition then has logarithmically many folders, and a row is rewritten as rarely. ``condense``
-    may drop merged rows that later ones have made obsolete.
+    gives, per table, a function that says the same as its merged rows in fewer.
     """
     store.stage(*writes)
     version, span = store.version + 1, 1
     while version % (span * MERGE_EVERY) == 0:
         span *= MERGE_EVERY
     merges = [store.compacting(table, version - span + 1) for table in store.tables if span > 1]
-    needed = [merge for merge in merges if merge.replacing]
-    store.commit(*[replace(merge, rows=condense(merge.rows)) for merge in needed])
+    needed = {merge.table: merge for merge in merges if merge.replacing}
+    for table, condensed in (condense or {}).items():
+        if table in needed:
+            needed[table] = replace(needed[table], rows=condensed(needed[table].rows))
+    store.commit(*needed.values())
 
 
 def filed(rows: DataFrame, date_column: str = "target_date") -> DataFrame:
     """Add the partition that a row's date belongs in. The date itself stays as it was sent."""
     return rows.withColumn(FILED_UNDER, filing_day(date_column))
-
-
-def unseen_postings(postings: DataFrame, store: Store, tables: Mapping[str, str]) -> DataFrame:
-    """The distinct postings that none of the tables, given with their date partition, holds yet.
-
-    Copies are exact, so an earlier copy can only lie in the partition of the same date.
-    """
-    distinct = postings.distinct()
-    stored = [
-        store.read(table, partition_values(postings, date_column)).select("posting_id")
-        for table, date_column in tables.items()
-        if table in store
-    ]
-    return not_among(distinct, stack(stored), ["posting_id"]) if stored else distinct
