@@ -21,13 +21,14 @@ from marginbook.operators.uploads import REPORT_KEY, screen_uploads
 from marginbook.periods import MomentLike, moment_or_now
 from marginbook.sources.lake import LedgerStore
 from marginbook.sources.ledger import MONTH, Book, Ledger
-from marginbook.sources.schemas import ITEMS, LEDGER_TABLES, ORG_DAY, REPORTS, SALES
-from marginbook.sources.store import Write
+from marginbook.sources.schemas import FACT_TABLES, ITEMS, LEDGER_TABLES, ORG_DAY, REPORTS, SALES
+from marginbook.sources.store import Store, Write
 
 PROFIT_BRIDGE = "profit_bridge"
 TAKEN_CHANGES, QUARANTINED_CHANGES = "taken_changes", "quarantined_changes"
 TAKEN_UPLOADS, QUARANTINED_UPLOADS = "taken_uploads", "quarantined_uploads"
 KNOWN_VIOLATIONS = "known_violations"
+LAST_NIGHT = "last_nightly_version"
 CHANGE_ORDER, UPLOAD_ORDER = ["changed_at", "change_id"], ["received_at", "upload_id"]
 # New ids begin where so many in a row are free, which is more than any night needs.
 FREE_IDS = 2**40
@@ -48,6 +49,9 @@ def run_nightly(
     Each change and upload is taken once, in the first run that meets it, or quarantined with its
     reason. It never undoes a later one that an earlier run took.
 
+    In a lake, daily profit is summed again only for the months that changed since the last night,
+    through this run or any other job.
+
     Nothing is published if the run would break a key or a reference. Violations that the ledger
     already had are listed in a table, or with ``strict`` stop the run too. Returns every org-day's
     profit before, between and after the two inputs of the last run that had any.
@@ -66,8 +70,10 @@ def run_nightly(
     reloads = _stage_uploads(store, new_uploads, changes, moment_or_now(load_time))
     _check(store, opening, strict)
 
-    closing = daily_profit(store.ledger()).withColumn(MONTH, month_label())
-    closing = store.stage(Write(DAILY_PROFIT, closing, MONTH)).read(DAILY_PROFIT)
+    months = _outdated_months(store, target)
+    closing = daily_profit(store.ledger(months)).withColumn(MONTH, month_label())
+    closing = store.stage(Write(DAILY_PROFIT, closing, MONTH, months)).read(DAILY_PROFIT)
+    store.notes[LAST_NIGHT] = store.version + 1
     corrected = F.col("profit_amount") - or_zero("reloaded")
     bridge = (
         closing.join(corrections.toDF(*ORG_DAY, "corrected"), ORG_DAY, "left")
@@ -82,6 +88,22 @@ def run_nightly(
     return store.commit(Write(PROFIT_BRIDGE, bridge)).read(PROFIT_BRIDGE)
 
 
+def _outdated_months(store: LedgerStore, target: str) -> list[str] | None:
+    """The months with other reports or items than last night; ``None`` if any may be outdated."""
+    if store.layout != MONTH or LAST_NIGHT not in store.notes:
+        return None
+    then, now = Store(store.spark, target, store.notes[LAST_NIGHT]).tables, store.tables
+    if then[DAILY_PROFIT] != now.get(DAILY_PROFIT) or then[REPORTS[SALES]].partition_by != MONTH:
+        return None
+    changed = {
+        month
+        for name in FACT_TABLES
+        for month in {*then[name].partitions, *now[name].partitions}
+        if then[name].only([month]).folders != now[name].only([month]).folders
+    }
+    return sorted(changed)
+
+
 def _unmet(rows: DataFrame, store: LedgerStore, key: str, *logs: str) -> DataFrame:
     met = [store.read(log).select(key) for log in logs if log in store]
     return not_among(rows, stack(met), [key]) if met else rows

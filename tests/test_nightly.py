@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from marginbook import Store, open_ledger
-from marginbook.jobs import backups, ingest, nightly
+from marginbook.jobs import backups, daily, ingest, maintenance, nightly
 from marginbook.jobs.change_log import IntegrityError
 from marginbook.jobs.daily import DAILY_PROFIT
 from marginbook.operators.copies import block_checks, row_differences
 from marginbook.operators.profit import daily_profit
+from marginbook.sources.lake import LedgerStore
 from marginbook.sources.schemas import ITEM_CHANGES, LEDGER_TABLES, UPLOADS
 from marginbook.sources.tables import SchemaError, read_table
 from tests.compare import assert_rows, rewritten, rows_of, shuffled_rows
@@ -63,6 +64,24 @@ def test_two_nights_on_a_lake(spark, source_of, target, stopping):
     add_file(source, UPLOADS, [upload(5, "2024-01-02", "999", at="2024-06-01")])
     second_night = [(january(1), 40, 41, 41), (january(2), 7, 7, 7), (january(3), 17, 17, 17)]
     assert run(spark, source, target) == second_night
+    assert rewritten(store, Store(spark, target), DAILY_PROFIT) == {"2024-01"}
+
+
+def test_a_night_catches_up_with_what_other_jobs_changed(spark, source_of, target):
+    source = source_of([*BOOKED, Report("cost", (1, 1), "2023-09-01", [2])])
+    ingest.ingest_ledger(spark, source, target)
+    run(spark, source, target)
+    first_night = Store(spark, target)
+    maintenance.delete_reports(spark, target, target, "target_date < '2023-07-01'")
+    add_file(source, ITEM_CHANGES, [change(1, 1, 1, 101)])
+    run(spark, source, target)
+
+    store = Store(spark, target)
+    assert rewritten(first_night, store, DAILY_PROFIT) == {"2023-06", "2024-01"}
+    assert rows_of(store.read(DAILY_PROFIT), "profit_amount") == [(-2,), (10,), (91,)]
+    assert nightly._outdated_months(LedgerStore(spark, target), target) == []
+    daily.write_daily_profit(spark, source, target)
+    assert nightly._outdated_months(LedgerStore(spark, target), target) is None
 
 
 def test_a_run_that_would_break_a_key_publishes_nothing(spark, source_of, target, monkeypatch):
