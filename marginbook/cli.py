@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marginbook.frames import work_area
 from marginbook.functions.grades import AlertThresholds
 from marginbook.jobs import (
     audits,
@@ -219,7 +220,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status: 1 if the job refused its input."""
     given = build_parser().parse_args(arguments)
-    job, spark = COMMANDS[given.command], SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session()
+    with work_area(spark):
+        return _run(COMMANDS[given.command], given, spark)
+
+
+def _run(job: Callable[..., Any], given: argparse.Namespace, spark: SparkSession) -> int:
     parameters = inspect.signature(job).parameters.values()
     try:
         result = job(*[_value(parameter, given, spark) for parameter in parameters])

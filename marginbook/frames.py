@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,10 @@ LISTABLE_TYPES = ("tinyint", "smallint", "int", "bigint", "string")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Each open area holds its path, once something has asked for a folder in it.
+_work_areas: list[list[str]] = []
+_choosing = threading.Lock()
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames. A column that one of them lacks is null in its rows."""
@@ -81,7 +86,33 @@ def split_likely(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFram
     return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
 
 
+@contextmanager
+def work_area(spark: SparkSession) -> Iterator[None]:
+    """Gather the work folders of a ``with`` block in one new folder, and remove that at its end.
+
+    Publish or write results inside the block, since the DataFrames that jobs return may read those
+    folders. The area serves all threads of the process, so put it around all that runs at once.
+    """
+    _work_areas.append([])
+    try:
+        yield
+    finally:
+        for made in _work_areas.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the innermost ``work_area``, or a ``lasting_folder`` outside any."""
+    if not _work_areas:
+        return lasting_folder(spark, label)
+    with _choosing:
+        if not (area := _work_areas[-1]):
+            area.append(lasting_folder(spark, "run"))
+    return _new_path(area[0], label)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 
     Only a session that runs in one process may leave that setting unset; it then gets a temporary
@@ -90,7 +121,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"{(shared or _single_process_folder()).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _new_path(shared or _single_process_folder(), label)
+
+
+def _new_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 @cache

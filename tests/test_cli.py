@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from marginbook import Store
+from marginbook import Store, open_ledger, work_area
 from marginbook.cli import COMMANDS, main
+from marginbook.frames import concurrently, materialize
 from marginbook.plans.catalog import all_queries
 from marginbook.sources.store import publish
-from tests.tables import posting
+from tests.compare import rows_of
+from tests.tables import Report, change, posting
 
 
 @pytest.fixture
@@ -77,6 +79,28 @@ def test_tables_are_given_as_paths(run, worked_dir, target):
     assert "p20240101" in printed
 
 
+def test_a_command_leaves_its_result_and_no_work_folder(run, spark, source_of, target):
+    booked = [Report("sales", (1, 1), "2024-01-01", [10])]
+    source = source_of(booked, sales_item_changes=[change(1, 1, 1, 25)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    assert "25.000" in run("refresh-profit", source=source, target=target)[1]
+    assert run("merge-changes", source=source, target=target)[0] == 0
+    assert set(shared.glob("*")) == before
+    assert rows_of(open_ledger(spark, target).sales.items, "amount") == [(25,)]
+
+
+def test_a_failed_run_removes_the_work_of_its_threads_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, before = materialize(spark.range(3), "earlier"), set(shared.glob("*"))
+    with pytest.raises(InterruptedError), work_area(spark):
+        concurrently(spark, lambda size: materialize(spark.range(size), "part"), [1, 2])
+        [area] = set(shared.glob("*")) - before
+        assert len(list(area.glob("part-*"))) == 2
+        raise InterruptedError
+    assert set(shared.glob("*")) == before and earlier.count() == 3
+
+
 def test_a_stream_runs_until_it_has_caught_up(run, source_of, target):
     source = source_of(ledger_postings=[posting(1, "2024-01-01", -5)])
     assert run("stream-outliers", source=source, target=target)[0] == 0
