@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from marginbook import build_session
+from marginbook import build_session, work_area
 from marginbook.llm import queries
 from marginbook.llm.tasks import step_settings
 from marginbook.sources.store import publish
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     has_key = spark.conf.get(queries.SURROGATE_KEY_SETTING, None)
     if query is queries.surrogate_documents and not has_key:
         parser.error(f"set {queries.SURROGATE_KEY_SETTING}: published surrogates need a secret key")
-    with step_settings(spark):
+    with work_area(spark), step_settings(spark):
         result = publish(query(spark, options.source), options.target, query.__name__)
     print(f"{query.__name__}: {result.count()} rows")
 

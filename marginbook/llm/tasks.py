@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import work_folder
+from marginbook.frames import lasting_folder, work_folder
 from marginbook.llm.words import Texts, text_runs
 from marginbook.sources.files import Folder
 
@@ -43,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        folder = Folder(spark, work_folder(spark, "library"))
+        folder = Folder(spark, lasting_folder(spark, "library"))
         folder.create_bytes("marginbook-tasks.zip", content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.uri}/marginbook-tasks.zip")
         _shipped_to.add(spark.sparkContext.applicationId)

@@ -1,5 +1,7 @@
 """Running operators and the pipeline into a store. All texts are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -21,8 +23,13 @@ def source(spark, tmp_path):
     return str(folder)
 
 
-def test_a_command_publishes_its_result(spark, source, target, capsys):
+def test_a_command_publishes_its_result_and_leaves_no_work_table(spark, source, target, capsys):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
     main(["find-contamination", "--source", source, "--target", target])
+    assert set(shared.rglob("_SUCCESS")) == before
+    # Executors that join later still have to fetch the library.
+    assert list(shared.glob("library-*/*.zip"))
     result = Store(spark, target).read("benchmark_contamination")
     assert_rows(result.select("doc_id", "contaminated"), [(1, True), (2, True), (3, False)])
     assert "benchmark_contamination: 3 rows" in capsys.readouterr().out
