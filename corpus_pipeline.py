@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook import build_session
+from marginbook import build_session, work_area
 from marginbook.llm.decontamination import FRAGMENT_WORDS, find_contamination
 from marginbook.llm.jaccard_join import drop_near_duplicates, near_copies
 from marginbook.llm.language_id import identify_languages
@@ -118,6 +118,7 @@ def run_into(spark: SparkSession, source: str, target: str) -> dict[str, int]:
 
     A run that was stopped goes on after its last finished stage. A target belongs to one input:
     ``ValueError`` is raised if files of the source were added, removed or rewritten in between.
+    No work table outlives its stage.
     """
     store, docs = Store(spark, target), corpus_table(spark, source, "documents")
     inputs = [_file_marks(docs), _file_marks(corpus_table(spark, source, "benchmark"))]
@@ -125,7 +126,7 @@ def run_into(spark: SparkSession, source: str, target: str) -> dict[str, int]:
         raise ValueError(f"{target} was started from other input files; choose a new target")
     for name, stage in STAGES:
         if name not in store:
-            with step_settings(spark):
+            with work_area(spark), step_settings(spark):
                 store.commit(Write(name, stage(spark, docs, source)))
         docs = store.read(name)
     return {name: store.read(name).count() for name, _ in STAGES}
