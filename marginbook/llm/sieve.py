@@ -56,11 +56,11 @@ def shared_entries(
         entries = _sharing(np.frombuffer(b"".join(packs["entries"].to_pylist()), record))
         return pa.table({name: np.ascontiguousarray(entries[name]) for name, _ in fields})
 
-    packs = map_batches(rows, pack, "bucket long, entries binary")
-    tasks = math.ceil(buckets / BUCKETS_PER_TASK)
-    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        packs = packs.repartition(tasks, "bucket")
-    return packs.groupBy("bucket").applyInArrow(sift, schema)
+    packs = map_batches(rows, pack, "bucket int, entries binary")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(buckets / BUCKETS_PER_TASK))
+    # Buckets are dealt out in turn. Hashing so few numbers would give some tasks several shares.
+    return packs.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(sift, schema)
 
 
 def _gathered(parts: Iterable[Entries], record: np.dtype) -> Iterator[np.ndarray]:
@@ -87,7 +87,7 @@ def _packed(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     route[surplus] += mix(surplus)
     bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order].astype(np.int64)
+    bucket = bucket[order].astype(np.int32)
     bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     packs = binary_column(entries.take(order), bounds)
     return pa.record_batch({"bucket": bucket[bounds[:-1]], "entries": packs})

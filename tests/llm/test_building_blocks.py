@@ -80,6 +80,19 @@ def test_the_sieve_keeps_every_shared_key_and_drops_the_others(spark):
     assert sorted(row.id for row in kept.collect()) == [5, 6, 7, *range(100, 400)]
 
 
+def test_the_sieve_gives_every_task_the_same_share_in_one_shuffle(spark):
+    tasks = max(12, spark.sparkContext.defaultParallelism)
+    kept = sieve.shared_entries(
+        spark.range(tasks * 20_000, numPartitions=2).selectExpr("xxhash64(id DIV 2) AS key"),
+        lambda batch: [{"key": np.asarray(batch["key"])}],
+        "key long",
+        expected=tasks * sieve.BUCKETS_PER_TASK * sieve.ENTRIES_PER_BUCKET,
+    )
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    shares = [share for _, share in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == tasks and sum(shares) == tasks * 20_000 and max(shares) < 21_000
+
+
 def test_the_sieve_spreads_a_key_that_holds_a_third_of_all_entries():
     entries = np.zeros(30_000, [("key", np.int64), ("frequent", bool)])
     entries["key"] = mix(np.minimum(np.arange(30_000), 20_000))
