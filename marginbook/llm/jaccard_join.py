@@ -7,7 +7,9 @@ The join follows the pigeonhole scheme of ``set_partition``:
    look, since it has an allocation that costs nothing. That is most of a corpus.
 3. The other sets also index their one-deletion neighbourhoods. The lengths of the index lists price
    each segment, and every set takes the cheapest allocation, which avoids shared boilerplate.
-4. The candidates that the chosen probes find are verified on the whole sets.
+4. Where many sets crowd a key without being similar, their tokens that no other of them has are
+   counted. Two sets that have too many of these between them are no candidates.
+5. The candidates that the chosen probes find are verified on the whole sets.
 
 Shingles are compared as 64-bit hashes, and whole sets as 128-bit digests.
 """
@@ -87,7 +89,8 @@ def _members(docs: DataFrame, scheme: Partitioning, width: int, block_items: int
 
     sets = stored(_contested_sets(texts, profiles, scheme, width), "shingle-sets")
     items = stored(_allocated_keys(sets, scheme).join(sets.select("id", "content"), "id"), "probes")
-    roots = similarity_classes(items, partial(_SetVerifier, scheme.threshold), block_items)
+    verifier_of = partial(_SetVerifier, scheme.threshold)
+    roots = similarity_classes(items, verifier_of, block_items, partial(_slacks, sets, scheme))
 
     names = sets.select("id", F.struct(*DIGEST).alias("name"))
     renamed = roots.join(names, "id").join(names.toDF("root", "root_name"), "root")
@@ -237,6 +240,27 @@ def _probe_keys(
     return np.concatenate([key[(level >= 1) & (equal_costs > 0)], near_keys])
 
 
+def _slacks(sets: DataFrame, scheme: Partitioning, crowd: DataFrame) -> DataFrame:
+    """The ``slack`` of the crowd's sets. Those of two similar sets add up to zero or more.
+
+    At threshold t, their intersection times 1 + t is at least t times the sum of their sizes. It is
+    no larger than the number of tokens that either set shares with anyone in the crowd.
+    """
+    crowd = stored(sets.select("id", "content", "n_shingles").join(crowd, "id"), "crowd")
+    tokens = shared_entries(crowd, _token_entries, "key long, id long", _total_shingles(crowd))
+    counted = crowd.join(tokens.groupBy("id").count(), "id", "left").fillna(0, "count")
+    shared, union = scheme.threshold.as_integer_ratio()
+    slack = F.col("count") * (union + shared) - F.col("n_shingles") * (2 * shared)
+    return counted.select("id", slack.alias("slack"))
+
+
+def _token_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+    ids, sizes = batch["id"].to_numpy(), batch["n_shingles"].to_numpy()
+    for rows in runs_of(sizes, RUN_BYTES // 8):
+        tokens = np.frombuffer(b"".join(batch["content"][rows].to_pylist()), np.int64)
+        yield {"key": tokens, "id": np.repeat(ids[rows], sizes[rows])}
+
+
 class _SetVerifier:
     """Counts the tokens that a visitor shares with many sets of a block at once."""
 

@@ -9,6 +9,10 @@ once it is known to be in the same class. Two passes make use of that:
 2. Indexed items are housed in bounded blocks, similar ones together. An item visits each block that
    holds a candidate of another class, once, and is verified against those candidates there.
 
+Items from one template can crowd a key without being similar, and would all visit each other. So a
+measure may give them a slack, such that two items are only similar if their slacks add up to zero
+or more. An item then stays away from the blocks in which nobody has enough slack for it.
+
 The second pass leaves out no candidate that could change a class, so the result is exact.
 """
 
@@ -33,6 +37,8 @@ BLOCK_ITEMS = 512
 BLOCK_BYTES = 8 * 2**20
 # A block is copied to one more task for every so many visitors per place in it.
 VISITORS_PER_PLACE = 2
+# Slack is worth a pass of its own once the crowded items without a family fill so many blocks.
+STRANGER_BLOCKS = 8
 ROWS_AT_ONCE = 256
 
 
@@ -47,6 +53,7 @@ class Verifier(Protocol):
 
 
 VerifierOf = Callable[[list], Verifier]
+SlackOf = Callable[[DataFrame], DataFrame]
 
 
 class _Guest(NamedTuple):
@@ -59,20 +66,30 @@ class _Guest(NamedTuple):
 
 
 def similarity_classes(
-    items: DataFrame, verifier_of: VerifierOf, block_items: int = BLOCK_ITEMS
+    items: DataFrame,
+    verifier_of: VerifierOf,
+    block_items: int = BLOCK_ITEMS,
+    slack_of: SlackOf | None = None,
 ) -> DataFrame:
     """``id`` and ``root``, the smallest id of its class, of every item that is not itself a root.
 
     ``items`` is a stored table with a unique ``id``, the ``content`` to verify, the arrays
     ``index_keys`` and ``probe_keys``, and a ``weight`` that is highest for a family's most typical
-    member. Weights and ``block_items`` affect only speed.
+    member. ``slack_of`` turns a table of some ``id`` into their ``id`` and ``slack``, which need
+    only hold for the pairs among these. Weights, slacks and ``block_items`` affect only speed.
     """
     indexed = items.select("id", "weight", F.explode("index_keys").alias("key"))
     hub = F.max(F.struct("weight", "id"))["id"].alias("hub")
     hubs = stored(indexed.groupBy("key").agg(hub, F.count("*").alias("listed")), "hubs")
 
-    families = _families(items, hubs.where(F.col("listed") > block_items), verifier_of)
-    housed = stored(_housing(items, hubs, families, block_items), "housing")
+    crowded = hubs.where(F.col("listed") > block_items)
+    families, rated = _families(items, crowded, verifier_of), items.withColumn("slack", F.lit(0.0))
+    if slack_of and not crowded.isEmpty():
+        crowd = _crowd(items, crowded)
+        if crowd.join(families, "id", "left_anti").count() > STRANGER_BLOCKS * block_items:
+            slacks = slack_of(crowd).select("id", F.col("slack").cast("double"))
+            rated = items.join(slacks, "id", "left").fillna(float("inf"), "slack")
+    housed = stored(_housing(rated, hubs, families, block_items), "housing")
     guests = _guests(items, housed, stored(_visits(housed), "visits"), block_items)
     ordered = guests.repartition("block", "lane").sortWithinPartitions("block", "lane", "visiting")
     links = map_batches(ordered, partial(_link_blocks, verifier_of), LINK_SCHEMA)
@@ -101,43 +118,56 @@ def _families(items: DataFrame, crowded: DataFrame, verifier_of: VerifierOf) ->
     )
 
 
+def _crowd(items: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The ``id`` of all items that meet under a crowded key, as visitors or as residents."""
+    probes, indexed = (
+        items.select("id", F.explode(keys).alias("key")).join(crowded, "key", "left_semi")
+        for keys in ("probe_keys", "index_keys")
+    )
+    sought = indexed.join(measured(probes.select("key").distinct()), "key", "left_semi")
+    return probes.select("id").union(sought.select("id")).distinct()
+
+
 def _housing(items: DataFrame, hubs: DataFrame, families: DataFrame, block_items: int) -> DataFrame:
-    """Each item's keys, its ``label`` (the class so far) and, if it is indexed, its ``block``.
+    """Each item's keys, slack and ``label`` (the class so far) and, if it is indexed, ``block``.
 
-    Items live together if most of their keys have the same hub and they are of the same family.
+    Items live together if most of their keys have the same hub, they are of the same family, and
+    their slacks have the same sign.
     """
     votes = items.select("id", F.explode("index_keys").alias("key")).join(hubs, "key")
     favourites = votes.groupBy("id").agg(F.mode("hub", deterministic=True).alias("hub"))
     room = F.greatest(F.lit(1 / block_items), F.octet_length("content") / BLOCK_BYTES)
     located = stored(
-        items.select("id", "index_keys", "probe_keys", room.alias("room"))
+        items.select("id", "index_keys", "probe_keys", "slack", room.alias("room"))
         .join(favourites, "id", "left")
         .join(families, "id", "left")
-        .withColumn("district", F.xxhash64(F.coalesce("hub", "id"), "root")),
+        .withColumn("district", F.xxhash64(F.coalesce("hub", "id"), "root", F.col("slack") < 0)),
         "districts",
     )
     districts = located.groupBy("district").agg(F.ceil(F.sum("room")).alias("blocks"))
     block = F.xxhash64("district", F.pmod(F.xxhash64("id"), F.col("blocks")))
     label = F.coalesce("root", "id")
     return located.join(measured(districts), "district").select(
-        "id", "index_keys", "probe_keys", label.alias("label"), block.alias("block")
+        "id", "index_keys", "probe_keys", "slack", label.alias("label"), block.alias("block")
     )
 
 
 def _visits(housed: DataFrame) -> DataFrame:
-    """Each ``id`` with every ``block`` that holds one of its candidates under another label."""
+    """Each ``id`` with every ``block`` whose candidates have another label and enough slack."""
+    most, enough = F.max("slack").alias("most"), F.col("slack") + F.col("most") >= 0
     routes = (
-        housed.select("block", "label", F.explode("index_keys").alias("key"))
+        housed.select("block", "label", "slack", F.explode("index_keys").alias("key"))
         .groupBy("key", "block")
-        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"))
+        .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"), most)
     )
-    routes = measured(routes)
-    probes = housed.select("id", "label", F.explode("probe_keys").alias("key"))
+    routes = measured(routes).withColumn("tight", F.col("most") < 0)
+    probes = housed.select("id", "label", "slack", F.explode("probe_keys").alias("key"))
     # Labels are met before blocks, so that a family's members do not each pass all of its blocks.
-    labels = measured(routes.select("key", "only_label").distinct())
+    labels = measured(routes.groupBy("key", "only_label", "tight").agg(F.max("most").alias("most")))
     foreign = probes.join(labels, "key").where(~F.col("label").eqNullSafe(F.col("only_label")))
-    route = F.xxhash64("key", "only_label").alias("route")
-    reached = foreign.select("id", route).join(routes.select("block", route), "route")
+    route = F.xxhash64("key", "only_label", "tight").alias("route")
+    hopeful = foreign.where(enough).select("id", "slack", route)
+    reached = hopeful.join(routes.select("block", "most", route), "route").where(enough)
     return reached.select("id", "block").distinct()
 
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from marginbook.llm import linking
 from marginbook.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from marginbook.llm.queries import corpus_table, near_duplicate_components
 from marginbook.llm.set_partition import allocate
@@ -56,6 +57,36 @@ def test_families_around_the_threshold_with_shared_boilerplate(spark, threshold,
     assert len(originals) < len({row[2] for row in expected}) < 250
 
 
+def test_texts_from_a_template_do_not_all_meet(spark, monkeypatch):
+    rng, visits, plan_visits = random.Random(6), [], linking._visits
+
+    def counted(housed):
+        visits.append(plan_visits(housed).count())
+        return plan_visits(housed)
+
+    # Any two share 96 of 124 shingles, which is just too few. Thirty also have a near copy.
+    template = prose(rng, 100)
+    texts = [f"{template} {prose(rng, 14)}" for _ in range(1600)]
+    rows = list(enumerate([*texts, *(f"{text} again" for text in texts[:30])]))
+    monkeypatch.setattr(linking, "_visits", counted)
+    found = jaccard_components(table(spark, rows), block_items=16)
+    assert_rows(found.drop("n_shingles"), [(n, n % len(texts)) for n, _ in rows])
+    # Without slack, every text would visit about 100 blocks.
+    assert visits[0] < 10 * len(rows)
+
+
+def test_slack_loses_no_link_on_the_threshold(spark):
+    rng, rows = random.Random(7), []
+    # With 96 shingles in common, two texts are linked if they add at most 24 words between them.
+    for added in ([12, 12, *[13] * 40], [10, *[14, 15] * 20], [0, *[24, 25] * 20], range(5, 30)):
+        template = words(rng, 100)
+        rows += [" ".join(template + words(rng, count)) for count in added]
+    rows = list(enumerate(rows))
+    expected = all_pairs(rows)
+    assert len({component for *_, component in expected}) == 41 + 21 + 21 + 11
+    assert_rows(jaccard_components(table(spark, rows), block_items=3), expected)
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     edge, huge = words(rng, 104), prose(rng, 150_000)
