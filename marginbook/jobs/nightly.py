@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.frames import materialize, not_among, stack
+from marginbook.frames import likely_among, materialize, not_among, stack
 from marginbook.functions.dates import month_label
 from marginbook.functions.money import money, or_zero
 from marginbook.jobs.change_log import IntegrityError
@@ -19,9 +19,17 @@ from marginbook.operators.constraints import key_violations, reference_violation
 from marginbook.operators.profit import daily_profit
 from marginbook.operators.uploads import REPORT_KEY, screen_uploads
 from marginbook.periods import MomentLike, moment_or_now
-from marginbook.sources.lake import LedgerStore
+from marginbook.sources.lake import NO_MONTH, LedgerStore
 from marginbook.sources.ledger import MONTH, Book, Ledger
-from marginbook.sources.schemas import FACT_TABLES, ITEMS, LEDGER_TABLES, ORG_DAY, REPORTS, SALES
+from marginbook.sources.schemas import (
+    FACT_TABLES,
+    ITEMS,
+    LEDGER_TABLES,
+    MASTER_TABLES,
+    ORG_DAY,
+    REPORTS,
+    SALES,
+)
 from marginbook.sources.store import Store, Write
 
 PROFIT_BRIDGE = "profit_bridge"
@@ -50,7 +58,8 @@ def run_nightly(
     reason. It never undoes a later one that an earlier run took.
 
     In a lake, daily profit is summed again only for the months that changed since the last night,
-    through this run or any other job.
+    through this run or any other job. If that night found no violation and the masters are the
+    same, only those months are checked, and the others are read for their ids alone.
 
     Nothing is published if the run would break a key or a reference. Violations that the ledger
     already had are listed in a table, or with ``strict`` stop the run too. Returns every org-day's
@@ -68,9 +77,10 @@ def run_nightly(
 
     corrections = _stage_changes(store, new_changes)
     reloads = _stage_uploads(store, new_uploads, changes, moment_or_now(load_time))
-    _check(store, opening, strict)
-
     months = _outdated_months(store, target)
+    if months is None or not _still_sound(store, target, months):
+        _check(store, opening, strict)
+
     closing = daily_profit(store.ledger(months)).withColumn(MONTH, month_label())
     closing = store.stage(Write(DAILY_PROFIT, closing, MONTH, months)).read(DAILY_PROFIT)
     store.notes[LAST_NIGHT] = store.version + 1
@@ -171,6 +181,27 @@ def _profit_gained(
     return gains.where("gain != 0")
 
 
+def _still_sound(store: LedgerStore, target: str, months: Collection[str]) -> bool:
+    """Whether last night's check and a look at the changed months rule out any violation.
+
+    A business key lies within one month, and so does a report with its items. Only ids can collide
+    across months.
+    """
+    last_night = Store(store.spark, target, store.notes[LAST_NIGHT])
+    same_masters = all(last_night.tables[name] == store.tables[name] for name in MASTER_TABLES)
+    if not same_masters or not last_night.read(KNOWN_VIOLATIONS).isEmpty():
+        return False
+    suspect = {*months, NO_MONTH}
+    stored = {month for name in FACT_TABLES for month in store.tables[name].partitions}
+    changed, others = store.ledger(sorted(suspect)), store.ledger(sorted(stored - suspect))
+
+    def taken_ids(table: str) -> DataFrame:
+        ids, other_ids = (ledger.table(table).select("id") for ledger in (changed, others))
+        return likely_among(other_ids, ids, "id").join(ids, "id", "left_semi")
+
+    return stack([_violations(changed), *map(taken_ids, FACT_TABLES)]).isEmpty()
+
+
 def _check(store: LedgerStore, opening: Ledger, strict: bool) -> None:
     found = store.stage(Write(KNOWN_VIOLATIONS, _violations(store.ledger()))).read(KNOWN_VIOLATIONS)
     if not strict and not found.isEmpty():

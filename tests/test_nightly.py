@@ -13,6 +13,7 @@ from marginbook.operators.copies import block_checks, row_differences
 from marginbook.operators.profit import daily_profit
 from marginbook.sources.lake import LedgerStore
 from marginbook.sources.schemas import ITEM_CHANGES, LEDGER_TABLES, UPLOADS
+from marginbook.sources.store import Write
 from marginbook.sources.tables import SchemaError, read_table
 from tests.compare import assert_rows, rewritten, rows_of, shuffled_rows
 from tests.tables import Report, add_file, change, january
@@ -93,6 +94,32 @@ def test_a_run_that_would_break_a_key_publishes_nothing(spark, source_of, target
     assert Store(spark, target).version == 0
 
 
+def test_later_nights_check_the_whole_lake_only_in_doubt(spark, source_of, target, monkeypatch):
+    source = source_of([Report("sales", (2, 1), "2023-05-01", [1]), *BOOKED])
+    ingest.ingest_ledger(spark, source, target)
+    run(spark, source, target)
+    add_file(source, UPLOADS, [upload(1, "2024-01-03", "1")])
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError, match="primary_key"):
+        # The new report and item get the ids of those in May, a month that has not changed.
+        patch.setattr(nightly, "_before_free_ids", lambda *_: 0)
+        run(spark, source, target)
+    with monkeypatch.context() as patch:
+        patch.setattr(nightly, "_check", lambda *_: pytest.fail("the whole ledger was checked"))
+        assert run(spark, source, target)[-1] == (january(3), 0, 0, 1)
+
+    store = LedgerStore(spark, target)
+    assert nightly._still_sound(store, target, [])
+    store.stage(Write("companies", store.read("companies").where("id != 2")))
+    assert not nightly._still_sound(store, target, [])
+
+
+def test_a_known_violation_in_an_unchanged_month_is_not_forgotten(spark, source_of, target):
+    source = source_of([*BOOKED, BOOKED[2]])
+    ingest.ingest_ledger(spark, source, target)
+    run(spark, source, target)
+    assert not nightly._still_sound(LedgerStore(spark, target), target, ["2024-01"])
+
+
 def test_earlier_violations_stop_a_strict_run(spark, source_of, target):
     with pytest.raises(IntegrityError, match="business_key"):
         run(spark, source_of([*BOOKED, BOOKED[0]]), target, strict=True)
