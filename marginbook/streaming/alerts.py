@@ -115,7 +115,7 @@ def start_weekly_alerts(
     postings = stream_table(spark, source, POSTINGS, pace.files_per_batch)
     # Every arrival moves the clock, even one that adds no profit.
     rows = stack([counted_once(postings, ORG_DAY), postings.select("received_at")])
-    return start_with_state(rows, target, step, pace)
+    return start_with_state(rows, target, step, pace, often_resumed=True)
 
 
 def _gain() -> Column:

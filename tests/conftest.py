@@ -63,6 +63,19 @@ def worked(spark, worked_dir):
     return open_ledger(spark, worked_dir)
 
 
+@pytest.fixture
+def session_with(spark):
+    """Makes a separate session with other settings."""
+
+    def make(settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return make
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "the target")
