@@ -66,6 +66,15 @@ def fit_item_profiles(items: DataFrame) -> DataFrame:
     return groups.select("level", *PEERS, profile)
 
 
+def _with_profile(rows: DataFrame, profiles: DataFrame, level: str) -> DataFrame:
+    """Add ``<level>_profile``. A null size joins like any other value."""
+    peer = {name: f"peer_{name}" for name in LEVELS[level]}
+    fitted = profiles.where(F.col("level") == level).select(*peer, "profile")
+    same = [F.expr(f"{name} {'<=>' if name == 'size' else '='} {peer[name]}") for name in peer]
+    fitted = fitted.toDF(*peer.values(), f"{level}_profile")
+    return rows.join(fitted, same, "left").drop(*peer.values())
+
+
 def score_items(items: DataFrame, profiles: DataFrame, cutoff: float = UNUSUAL_SCORE) -> DataFrame:
     """Every item with a signed score per measure, in spreads from the usual value.
 
@@ -74,14 +83,11 @@ def score_items(items: DataFrame, profiles: DataFrame, cutoff: float = UNUSUAL_S
     every item that it was learnt from; ``peers`` is their number. Items of a title that the
     profiles have never seen get null scores.
     """
-    # Inside an array, a null size joins like any other value.
-    size_key = F.array("size").alias("size_key")
-    rows = items.select("*", size_key)
-    for level, columns in LEVELS.items():
-        key = ["size_key" if name == "size" else name for name in columns]
-        fitted = profiles.where(F.col("level") == level).select("*", size_key)
-        fitted = fitted.select(*key, F.col("profile").alias(f"{level}_profile"))
-        rows = rows.join(fitted, key, "left")
+    # The narrowest level is the one that outgrows a broadcast. It goes first, so that the items are
+    # shuffled once, and before they carry any profile.
+    rows = items
+    for level in reversed(LEVELS):
+        rows = _with_profile(rows, profiles, level)
 
     def blended(estimate: Callable[[Column], Column]) -> Column:
         widest, *narrower = (F.col(f"{level}_profile") for level in LEVELS)

@@ -62,6 +62,11 @@ def shuffled_rows(frame: DataFrame) -> int:
     return _metric_total(frame, "shuffleRecordsWritten")
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a DataFrame, and sum the uncompressed size of the rows that its shuffles wrote."""
+    return _metric_total(frame, "dataSize", "Exchange")
+
+
 def scanned_rows(frame: DataFrame) -> int:
     """Run a DataFrame, and count the rows of Parquet files that its scans could not skip."""
     return _metric_total(frame, "numOutputRows", "Scan parquet")

@@ -1,9 +1,12 @@
 """How much one task holds, and how much is shuffled, once tables are too large to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from marginbook.frames import materialize, stack
+from marginbook.models import anomalies
 from marginbook.operators import constraints
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_of, shuffled_bytes
 
 ROWS, PARTITIONS = 100_000, 32
 
@@ -28,3 +31,28 @@ def test_rows_are_not_sorted_to_find_a_few_orphans(tight):
     assert_rows(orphans.collect(), lost)
     joins = [line for line in plan_of(orphans).splitlines() if "Join" in line]
     assert "BroadcastHashJoin" in joins[0] and "REPARTITION_BY_NUM" in plan_of(orphans)
+
+
+def test_items_are_shuffled_without_their_profiles(tight):
+    ones = ["title_id", "warehouse_base_id", "quantity", "price", "amount"]
+    items = tight.range(ROWS // 10).selectExpr(
+        "'sales' AS side",
+        "id AS item_id",
+        "id AS report_id",
+        "id % 1000 AS company_id",
+        "date'2024-01-01' AS target_date",
+        "CASE WHEN id < 1000 THEN '' END AS size",
+        *[f"1 AS {name}" for name in ones],
+    )
+    fitted = materialize(anomalies.fit_item_profiles(items), "profiles")
+    # Stored level by level, the wide ones are known to be small before anything runs.
+    profiles = stack(
+        materialize(fitted.where(F.col("level") == level).coalesce(1), "level").withColumn(
+            "level", F.lit(level)
+        )
+        for level in anomalies.LEVELS
+    )
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    scored = anomalies.score_items(items, profiles)
+    assert 0 < shuffled_bytes(scored) < 200 * ROWS // 10
+    assert rows_of(scored.select("size", "peers").distinct()) == [("", 1), (None, 9)]
