@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marginbook import build_session, open_ledger
 from marginbook.sources.files import Folder
 from tests.awkward import write_awkward_tables
+from tests.compare import shuffled_rows
 from tests.tables import WORKED_EXAMPLE, write_ledger
 
 
@@ -106,3 +108,21 @@ def stopping(monkeypatch):
             yield
 
     return context
+
+
+@pytest.fixture
+def shuffles_of(spark, monkeypatch):
+    """From now on, lists how many rows are shuffled to write each table that has some column."""
+
+    def watch(column):
+        counts = []
+
+        def counting(rows):
+            if column in rows.columns:
+                counts.append(shuffled_rows(rows))
+            return DataFrameWriter(rows)
+
+        monkeypatch.setattr(type(spark.range(0)), "write", property(counting))
+        return counts
+
+    return watch

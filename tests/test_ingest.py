@@ -128,6 +128,38 @@ def test_a_redated_report_takes_its_items_to_another_month_of_the_copy(spark, so
     assert rows_of(daily_profit(february), "sales_amount") == [(5,)]
 
 
+def test_an_increment_does_not_shuffle_the_items_that_stay(
+    session_with, source_of, target, shuffles_of
+):
+    spark = session_with(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        }
+    )
+    reports = [(number, 1, 1, f"2023-01-{number:02}", 1) for number in range(1, 21)]
+    items = [(number, number % 20 + 1, "S", 1, 1, 1) for number in range(2000)]
+    items.append((2000, 21, "S", 1, 1, 7))
+
+    def extract():
+        source = source_of(sales_daily_reports=reports, sales_daily_report_items=items)
+        ingest.extract_increment(spark, source, target)
+        return source
+
+    extract()
+    # A report moves, a missing one arrives, and an item goes to a report that does not change.
+    later = ("2024-01-01", "2024-05-01")
+    reports[2] = (3, 1, 1, "2023-02-01", 1, *later)
+    reports.append((21, 1, 1, "2023-02-02", 1, *later))
+    items[0] = (0, 2, "S", 1, 1, 50, *later)
+    shuffled = shuffles_of("sales_daily_report_id")
+    assert_same_ledger(spark, target, extract(), FACT_TABLES)
+    assert 0 < sum(shuffled) < len(items) / 2
+    for month, amounts in (("01", [(99,), (150,)]), ("02", [(7,), (100,)])):
+        days = open_ledger(spark, target).between(Period.of(f"2023-{month}-01", f"2023-{month}-02"))
+        assert rows_of(daily_profit(days), "sales_amount") == amounts
+
+
 def execute(spark, database, statement):
     with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
         connection.createStatement().executeUpdate(statement)
