@@ -128,6 +128,15 @@ def test_the_number_of_buckets_follows_the_size(items, buckets):
     assert Filing().sized_for(items).buckets == buckets
 
 
+def test_many_short_reports_get_more_buckets(spark, source_of, target, monkeypatch):
+    assert Filing().sized_for(23_000_000, 10_000_000).buckets == 16
+    monkeypatch.setattr("marginbook.sources.lake.REPORTS_PER_BUCKET", 2)
+    source = source_of([Report("cost", (1, 1), date(2024, 1, day), [day]) for day in range(1, 11)])
+    ingest.ingest_ledger(spark, source, target)
+    assert LedgerStore(spark, target).filing.buckets == 8
+    assert_rows(*(daily_profit(open_ledger(spark, folder)) for folder in (target, source)))
+
+
 def test_counts_come_from_footers_without_changing_the_session(spark, plain_dir, lake_dir):
     settings = spark.conf.getAll
     scanned = table_profile(open_ledger(spark, plain_dir).where(F.lit(True)), date(2024, 2, 1))
