@@ -42,14 +42,22 @@ def master_list(ledger: Ledger, sizes: Mapping[str, int] | None = None) -> DataF
     return numbered.select(table, "id", list_no, "code", "name", "disabled")
 
 
-def with_references(rows: DataFrame, ledger: Ledger) -> DataFrame:
+def unknown_companies(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Each ``company_id`` of the rows that the master lacks, once."""
+    return rows.select("company_id").distinct().join(ledger.companies, "company_id", "left_anti")
+
+
+def with_references(
+    rows: DataFrame, ledger: Ledger, strangers: DataFrame | None = None
+) -> DataFrame:
     """Look up the company, warehouse and side's title code of unchecked rows.
 
     Adds ``title_id``, and the flags that ``unknown_references`` reads. Companies are many, so each
-    distinct id is looked up once and only the unknown ones come back to the rows.
+    distinct id is looked up once and only the unknown ones come back to the rows. A caller that has
+    cached the ``unknown_companies`` can pass them in; if they are few, no row is then shuffled.
     """
-    named = rows.select("company_id").distinct()
-    strangers = measured(named.join(ledger.companies, "company_id", "left_anti"))
+    if strangers is None:
+        strangers = measured(unknown_companies(rows, ledger))
     warehouses = ledger.warehouses.select("warehouse_base_id", F.lit(True).alias("warehouse_known"))
     return (
         _with_title_id(rows, ledger)

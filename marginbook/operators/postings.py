@@ -57,16 +57,22 @@ def lacks_value() -> Column:
     return F.greatest(*[F.col(name).isNull() for name in needed])
 
 
-def vet_postings(postings: DataFrame, ledger: Ledger, business_rules: bool = True) -> DataFrame:
+def vet_postings(
+    postings: DataFrame,
+    ledger: Ledger,
+    business_rules: bool = True,
+    strangers: DataFrame | None = None,
+) -> DataFrame:
     """Add ``verdict``, the first fault or ``accepted``, and an accepted posting's ``title_id``.
 
-    Without ``business_rules``, future dates and negative amounts pass.
+    Without ``business_rules``, future dates and negative amounts pass. ``strangers`` are the
+    postings' ``unknown_companies``, if the caller already has them.
     """
     faults = {"bad_side": has_bad_side(), "missing_value": lacks_value(), **unknown_references()}
     if business_rules:
         faults["future_date"] = F.col("target_date") > date_of("received_at")
         faults["negative_amount"] = F.col("amount") < 0
-    vetted = with_references(postings, ledger).withColumn("fault", first_of(faults))
+    vetted = with_references(postings, ledger, strangers).withColumn("fault", first_of(faults))
     return vetted.select(
         *postings.columns,
         F.coalesce("fault", F.lit(ACCEPTED)).alias("verdict"),

@@ -10,6 +10,7 @@ from marginbook.frames import cached, stack
 from marginbook.functions.dates import date_of, month_label
 from marginbook.functions.grades import ABNORMAL_AMOUNT, is_abnormal
 from marginbook.operators import postings
+from marginbook.operators.masters import unknown_companies
 from marginbook.operators.notifications import outlier_messages
 from marginbook.sources.lake import open_ledger
 from marginbook.sources.outbox import OUTBOX
@@ -41,13 +42,16 @@ def start_posting_ingest(
     """Store each valid posting once, by business day, and quarantine the others with a verdict.
 
     The source's masters are read anew for every batch. A posting keeps its first verdict. Copies
-    are recognised in the state store, so no stored posting is read to find them.
+    are recognised in the state store, so no stored posting is read to find them. A batch's unknown
+    companies are found first and sent to the postings, so those of a busy company stay spread out.
     """
 
     def step(batch: DataFrame, store: Store) -> None:
-        dated = filed(batch).withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
+        ledger = open_ledger(store.spark, source)
         layout = {ACCEPTED_POSTINGS: FILED_UNDER, QUARANTINED_POSTINGS: ARRIVAL_MONTH}
-        with cached(postings.vet_postings(dated, open_ledger(store.spark, source))) as vetted:
+        with cached(batch) as arrived, cached(unknown_companies(arrived, ledger)) as strangers:
+            dated = filed(arrived).withColumn(ARRIVAL_MONTH, month_label(date_of("received_at")))
+            vetted = postings.vet_postings(dated, ledger, strangers=strangers)
             accepted = F.col("verdict") == postings.ACCEPTED
             parts = {
                 ACCEPTED_POSTINGS: vetted.where(accepted).drop(ARRIVAL_MONTH),
