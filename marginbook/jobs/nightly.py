@@ -137,14 +137,16 @@ def _taken(
 def _stage_changes(store: LedgerStore, screened: DataFrame) -> DataFrame:
     """Stage the corrected sales items, and return what that adds to each org-day's profit."""
     usable = _taken(item_changes.usable(screened), store, TAKEN_CHANGES, ["item_id"], CHANGE_ORDER)
-    touched = store.touched_by(item_changes.touched_reports(store.ledger().sales, usable))
+    reports = item_changes.touched_reports(store.ledger().sales, usable)
+    reports = materialize(reports.select("report_id", "target_date"), "corrected-reports")
+    touched = store.touched_by(reports)
     before = store.ledger(touched)
     items = item_changes.apply_changes(before.sales.items, usable)
     store.stage(
         store.writing_items(Book(SALES, before.sales.reports, items), touched),
         Write(QUARANTINED_CHANGES, item_changes.ignored(screened), append=True),
     )
-    return _profit_gained(before, store, touched)
+    return _profit_gained(before, store.ledger(touched), reports.withColumn("side", F.lit(SALES)))
 
 
 def _stage_uploads(
@@ -158,9 +160,9 @@ def _stage_uploads(
         for tables, column in ((REPORTS, "sales_daily_report_id"), (ITEMS, "item_id"))
     ]
     before = store.ledger(touched)
-    stage_latest_uploads(store, valid, touched, last_ids, load_time)
+    reports = stage_latest_uploads(store, valid, touched, last_ids, load_time)
     store.stage(Write(QUARANTINED_UPLOADS, screened.where("fault IS NOT NULL"), append=True))
-    return _profit_gained(before, store, touched)
+    return _profit_gained(before, store.ledger(touched), reports)
 
 
 def _before_free_ids(last: int, changes: DataFrame, column: str) -> int:
@@ -170,12 +172,11 @@ def _before_free_ids(last: int, changes: DataFrame, column: str) -> int:
     return last if named is None else _before_free_ids(named, changes, column)
 
 
-def _profit_gained(
-    before: Ledger, store: LedgerStore, touched: Collection[str] | None
-) -> DataFrame:
+def _profit_gained(before: Ledger, after: Ledger, changed: DataFrame) -> DataFrame:
+    """What each org-day gained. Only the ``changed`` reports are summed; the others cancel out."""
     signed = [
         daily_profit(ledger).select(*ORG_DAY, (F.col("profit_amount") * sign).alias("gain"))
-        for sign, ledger in ((-1, before), (1, store.ledger(touched)))
+        for sign, ledger in ((-1, before.among(changed)), (1, after.among(changed)))
     ]
     gains = stack(signed).groupBy(*ORG_DAY).agg(money(F.sum("gain")).alias("gain"))
     return gains.where("gain != 0")

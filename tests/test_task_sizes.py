@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.frames import materialize, stack
+from marginbook.jobs.nightly import run_nightly
 from marginbook.models import anomalies
 from marginbook.operators import constraints
+from marginbook.sources.schemas import ITEM_CHANGES, UPLOADS
+from marginbook.sources.tables import read_table
 from tests.compare import assert_rows, plan_of, rows_of, shuffled_bytes
+from tests.tables import Report, change, january
 
 ROWS, PARTITIONS = 100_000, 32
 
@@ -23,6 +27,11 @@ def tight(session_with):
     )
 
 
+def assert_in_small_tasks(result, rows):
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) < 2 * rows / PARTITIONS
+
+
 def test_rows_are_not_sorted_to_find_a_few_orphans(tight):
     lost = [(-1, ROWS), (-1, ROWS), (-2, ROWS), (-3, -7)]
     odd = tight.createDataFrame([*lost, (-4, None)], "id long, parent_id long")
@@ -56,3 +65,24 @@ def test_items_are_shuffled_without_their_profiles(tight):
     scored = anomalies.score_items(items, profiles)
     assert 0 < shuffled_bytes(scored) < 200 * ROWS // 10
     assert rows_of(scored.select("size", "peers").distinct()) == [("", 1), (None, 9)]
+
+
+def test_keys_are_compared_in_small_tasks(tight):
+    rows = tight.range(ROWS).selectExpr("id", "id DIV 2 AS pair")
+    assert_in_small_tasks(constraints.duplicate_keys(rows, ["pair"]), ROWS // 2)
+
+
+def test_a_night_sums_only_changed_reports_for_its_gains(spark, source_of, target, shuffles_of):
+    orgs = [(company, warehouse) for company in (1, 2, 3) for warehouse in (1, 2)]
+    booked = [Report("sales", org, january(day), [10]) for org in orgs for day in range(1, 31)]
+    upload = (1, 1, "sales", 1, 1, "2024-01-03", "shipment", [("S", "1", "2", "2")])
+    source = source_of(booked, sales_item_changes=[change(1, 1, 2, 7)], report_uploads=[upload])
+    inputs = [read_table(spark, source, table) for table in (ITEM_CHANGES, UPLOADS)]
+    shuffled = shuffles_of("opening_profit")
+    bridge = run_nightly(spark, source, *inputs, target)
+    assert 0 < sum(shuffled) < 2 * len(booked)
+    assert rows_of(bridge.where("closing_profit != 10 OR opening_profit != 10")) == [
+        (1, 1, january(1), 10, 0, 0),
+        (1, 1, january(2), 10, 17, 17),
+        (1, 1, january(3), 10, 10, 2),
+    ]
