@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.frames import stack
+from marginbook.frames import dealt_out, stack
 from marginbook.functions.money import money, or_zero, total
 from marginbook.sources.ledger import Book, Ledger
 from marginbook.sources.schemas import BUSINESS_KEY, ORG_DAY
@@ -26,9 +26,15 @@ def booked_items(book: Book) -> DataFrame:
 
 def _entries(book: Book) -> DataFrame:
     """The booked items, plus one row with null item columns per empty report."""
-    empty = book.reports.select(REPORT_HEAD)
+    reports = book.dealt_reports
+    empty = reports.select(REPORT_HEAD)
     for items in book.item_parts:
-        empty = empty.join(items.select("report_id").distinct(), "report_id", "left_anti")
+        # An anti join would be moved to before the reports are dealt out.
+        filled = items.select("report_id").distinct().withColumn("filled", F.lit(True))
+        empty = empty.join(filled, "report_id", "left").where("filled IS NULL").drop("filled")
+    if reports is not book.reports:
+        # If both parts lay alike, a later grouping would keep a huge report from being split.
+        empty = dealt_out(empty)
     return stack([booked_items(book), empty])
 
 

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook import Ledger
 from marginbook.frames import materialize, stack
 from marginbook.jobs.nightly import run_nightly
 from marginbook.models import anomalies
-from marginbook.operators import constraints
-from marginbook.sources.schemas import ITEM_CHANGES, UPLOADS
+from marginbook.operators import constraints, entries
+from marginbook.sources.schemas import ITEM_CHANGES, ITEMS, REPORTS, SCHEMAS, UPLOADS
 from marginbook.sources.tables import read_table
 from tests.compare import assert_rows, plan_of, rows_of, shuffled_bytes
 from tests.tables import Report, change, january
@@ -27,6 +28,20 @@ def tight(session_with):
     )
 
 
+@pytest.fixture
+def half_empty(tight):
+    """A ledger of ``ROWS`` sales reports, of which half have one item and half have none."""
+
+    def read(table):
+        size = {REPORTS["sales"]: ROWS, ITEMS["sales"]: ROWS // 2}.get(table, 0)
+        values = {"id": "id", "sales_daily_report_id": "id", "amount": "1"}
+        return tight.range(size).select(
+            [F.expr(values.get(f.name, "NULL")).cast(f.dataType) for f in SCHEMAS[table]]
+        ).toDF(*SCHEMAS[table].names)
+
+    return Ledger(read)
+
+
 def assert_in_small_tasks(result, rows):
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows and max(sizes) < 2 * rows / PARTITIONS
@@ -86,3 +101,7 @@ def test_a_night_sums_only_changed_reports_for_its_gains(spark, source_of, targe
         (1, 1, january(2), 10, 17, 17),
         (1, 1, january(3), 10, 10, 2),
     ]
+
+
+def test_empty_reports_are_found_in_small_tasks(half_empty):
+    assert_in_small_tasks(entries.flat_entries(half_empty).where("item_id IS NULL"), ROWS // 2)
