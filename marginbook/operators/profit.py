@@ -89,7 +89,7 @@ def report_totals(book: Book, **measures: Column) -> DataFrame:
     # Other aggregates than sums cannot be taken part by part.
     parts = [book.likely_items] if measures else book.item_parts
     sums = {name: F.sum(name) for name in ("quantity", *PARTS)}
-    measures, rows = {"item_count": F.count("*"), **sums, **measures}, book.reports
+    measures, rows = {"item_count": F.count("*"), **sums, **measures}, book.dealt_reports
     for number, items in enumerate(parts):
         per_report = in_parts(items).groupBy("report_id").agg(*measures.values())
         per_report = per_report.toDF("report_id", *[f"{name}_{number}" for name in measures])

@@ -7,7 +7,7 @@ from marginbook import Ledger
 from marginbook.frames import materialize, stack
 from marginbook.jobs.nightly import run_nightly
 from marginbook.models import anomalies
-from marginbook.operators import constraints, entries
+from marginbook.operators import constraints, entries, profit
 from marginbook.sources.schemas import ITEM_CHANGES, ITEMS, REPORTS, SCHEMAS, UPLOADS
 from marginbook.sources.tables import read_table
 from tests.compare import assert_rows, plan_of, rows_of, shuffled_bytes
@@ -105,3 +105,9 @@ def test_a_night_sums_only_changed_reports_for_its_gains(spark, source_of, targe
 
 def test_empty_reports_are_found_in_small_tasks(half_empty):
     assert_in_small_tasks(entries.flat_entries(half_empty).where("item_id IS NULL"), ROWS // 2)
+
+
+def test_reports_meet_their_totals_in_small_tasks(half_empty):
+    totals = profit.report_totals(half_empty.sales)
+    assert_in_small_tasks(totals.where("amount = item_count"), ROWS)
+    assert rows_of(totals.groupBy("amount").count()) == [(0, ROWS // 2), (1, ROWS // 2)]
